@@ -1,8 +1,13 @@
 """The switches of the network and how each one writes its logs."""
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
+FEEDS_SETTING = "spark.switchtally.feeds"
+
 SLOT_SECONDS = 600
 
 
@@ -17,13 +22,19 @@ class Feed:
     units: str
     zone: str
 
+    def __post_init__(self) -> None:
+        if len(self.code) != 4 or self.extension not in ("txt", "csv"):
+            raise ValueError(f"{self.file_pattern} needs a four-character code and txt or csv")
+        if self.units not in ("bits", "bytes"):
+            raise ValueError(f"switch {self.code} must count bits or bytes, not {self.units}")
+
     @property
     def file_pattern(self) -> str:
         return f"psx_{self.code}_*.{self.extension}"
 
 
 # The six switches. Zone names of this family invert the sign: Etc/GMT-5 is UTC+5.
-FEEDS = (
+DEFAULT_FEEDS = (
     Feed(0, "66.1", "txt", "|", "bits", "Etc/GMT-5"),
     Feed(1, "66.2", "txt", "|", "bits", "Etc/GMT-5"),
     Feed(2, "66.3", "txt", "|", "bits", "Etc/GMT-5"),
@@ -33,8 +44,16 @@ FEEDS = (
 )
 
 
-def feeds_with_codes(codes: Iterable[str], feeds: Sequence[Feed] = FEEDS) -> tuple[Feed, ...]:
-    """Pick feeds by switch code; a code that no feed has is an error, not an empty load."""
+def network_feeds(codes: Iterable[str] | None = None) -> tuple[Feed, ...]:
+    """All feeds, or those with the given switch codes.
+
+    Another network is described in ``spark.switchtally.feeds``, as a JSON list of objects with
+    the fields of ``Feed``.
+    """
+    described = SparkSession.active().conf.get(FEEDS_SETTING, None)
+    feeds = tuple(Feed(**fields) for fields in json.loads(described)) if described else DEFAULT_FEEDS
+    if codes is None:
+        return feeds
     wanted = set(codes)
     unknown = wanted - {feed.code for feed in feeds}
     if unknown:

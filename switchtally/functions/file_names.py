@@ -1,13 +1,15 @@
 """What the name of a log file, ``psx_<code>_<yyyy-MM-dd HH:mm:ss>.<txt|csv>``, tells."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from switchtally.feeds import SLOT_SECONDS, Feed
+from switchtally.feeds import SLOT_SECONDS, Feed, network_feeds
 from switchtally.functions.columns import as_column
-from switchtally.functions.times import CLOCK, ISO_DATE, floor_time, localize
+from switchtally.functions.time_parsing import CLOCK, ISO_DATE
+from switchtally.functions.times import floor_time, warehouse_zone
 
 _LOG_NAME = rf"(?s)\Apsx_.{{4}}_{ISO_DATE} {CLOCK}\.(?:txt|csv)\z"
 
@@ -29,7 +31,9 @@ def file_code(name: Column | str) -> Column:
 def file_time(name: Column | str) -> Column:
     """The time in a log file's name, or null if this is not the name of a log file."""
     name = as_column(name)
-    return F.when(name.rlike(_LOG_NAME), localize(F.substring(name, 10, 19)))
+    seconds_on_clock = F.to_unix_timestamp(F.substring(name, 10, 19).try_cast("timestamp_ntz"))
+    time = F.to_utc_timestamp(F.timestamp_seconds(seconds_on_clock), warehouse_zone())
+    return F.when(name.rlike(_LOG_NAME), time)
 
 
 def file_slot(name: Column | str) -> Column:
@@ -37,9 +41,8 @@ def file_slot(name: Column | str) -> Column:
     return floor_time(file_time(name), SLOT_SECONDS)
 
 
-def feed_value(name: Column | str, feeds: Sequence[Feed], value: Callable[[Feed], str]) -> Column:
+def feed_value(name: Column | str, value: Callable[[Feed], str]) -> Column:
     """A property of the feed whose code and extension a file has; null if no feed has both."""
-    known = F.create_map(
-        *(F.lit(part) for feed in feeds for part in (feed.code + feed.extension, value(feed)))
-    )
+    values = json.dumps({feed.code + feed.extension: value(feed) for feed in network_feeds()})
+    known = F.from_json(F.lit(values), "map<string, string>")
     return F.try_element_at(known, F.concat(file_code(name), F.substring_index(name, ".", -1)))

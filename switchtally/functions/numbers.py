@@ -1,11 +1,9 @@
 """Exact integer arithmetic on counters and ranks."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from switchtally.feeds import FEEDS, Feed
+from switchtally.feeds import network_feeds
 from switchtally.functions.columns import as_column
 
 
@@ -19,10 +17,10 @@ def ceil_div(dividend: Column, divisor: Column | int) -> Column:
     return int_div(dividend + divisor - 1, divisor)
 
 
-def in_bytes(counter: str, feeds: Sequence[Feed] = FEEDS) -> Column:
+def in_bytes(counter: str) -> Column:
     """A report's counter in bytes, given that some switches (``id_psx``) count bits."""
-    counts_bits = F.col("id_psx").isin([feed.id_psx for feed in feeds if feed.units == "bits"])
-    return F.when(counts_bits, int_div(counter, 8)).otherwise(F.col(counter))
+    counting_bits = [feed.id_psx for feed in network_feeds() if feed.units == "bits"]
+    return F.when(F.col("id_psx").isin(counting_bits), int_div(counter, 8)).otherwise(F.col(counter))
 
 
 def total_bytes() -> Column:

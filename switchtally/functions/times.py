@@ -1,4 +1,4 @@
-"""Reading, cutting and printing times.
+"""Cutting, moving and printing times.
 
 Instants are stored as Spark timestamps. Dates, hours and times written without an offset belong
 to the *warehouse zone*. Nothing here depends on ``spark.sql.session.timeZone``.
@@ -10,8 +10,6 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from switchtally.functions.columns import as_column
-
 ZONE_SETTING = "spark.switchtally.zone"
 DEFAULT_ZONE = "Europe/Moscow"
 
@@ -19,14 +17,6 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# Spark's own cast also accepts bare dates, bare clock times and padding, so the accepted
-# spellings are pinned by pattern and the cast only judges whether the date and time are real.
-ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-CLOCK = r"\d\d:\d\d:\d\d"
-_ISO_TIME = rf"\A{ISO_DATE}[T ]{CLOCK}(?:\.\d+)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
-_DAY_FIRST_TIME = r"(\d\d?)[-./](\d\d?)[-./]((?!0000)\d{4}) (\d\d?:\d\d:\d\d)"
-_EPOCH_SECONDS = r"\A\d{10}\z"
-
 _WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 Moment = datetime | str
@@ -34,7 +24,7 @@ Moment = datetime | str
 
 def warehouse_zone() -> str:
     """The zone named by the session's ``spark.switchtally.zone``, by default Moscow."""
-    return SparkSession.active().conf.get(ZONE_SETTING, DEFAULT_ZONE)
+    return ZoneInfo(SparkSession.active().conf.get(ZONE_SETTING, DEFAULT_ZONE)).key
 
 
 def as_datetime(moment: Moment) -> datetime:
@@ -48,48 +38,6 @@ def instant(moment: Moment) -> Column:
     return F.lit(as_datetime(moment).isoformat()).cast("timestamp")
 
 
-def _seconds_on_clock(text: Column) -> Column:
-    """Year-first wall-clock text as seconds since that clock showed 1970; null if not real."""
-    elapsed = text.try_cast("timestamp_ntz") - F.expr(_WALL_CLOCK_EPOCH)
-    return elapsed.cast("interval second").cast("bigint")
-
-
-def localize(text: Column, zone: Column | str | None = None) -> Column:
-    """The instant at which clocks in ``zone`` show the year-first ``text``."""
-    zone = warehouse_zone() if zone is None else zone
-    return F.to_utc_timestamp(F.timestamp_seconds(_seconds_on_clock(text)), zone)
-
-
-def parse_day_first(text: Column | str, zone: Column | str | None = None) -> Column:
-    """Read ``d-M-yyyy H:mm:ss``, also with dots or slashes; null for anything else."""
-    # Any other text matches the last branch, which leaves every group empty and so no date.
-    pattern = rf"(?s)\A(?:{_DAY_FIRST_TIME}|.*)\z"
-    return localize(F.regexp_replace(text, pattern, "$3-$2-$1 $4"), zone)
-
-
-def _parse_iso(text: Column) -> Column:
-    clock = F.substring(text, 1, 19)
-    sign = F.substring(text, -6, 1)
-    hours, minutes = F.substring(text, -5, 2), F.substring(text, -2, 2)
-    distance = hours.try_cast("int") * HOUR + minutes.try_cast("int") * MINUTE
-    offset = F.when(sign == "+", distance).when(sign == "-", -distance).when(text.endswith("Z"), 0)
-    return F.coalesce(F.timestamp_seconds(_seconds_on_clock(clock) - offset), localize(clock))
-
-
-def parse_report_time(text: Column | str) -> Column:
-    """Read ISO text, day-first text or ten-digit epoch seconds as a whole-second instant.
-
-    Fractions are cut off. Anything else, padded text and impossible dates included, gives null.
-    """
-    text = as_column(text)
-    return (
-        F.when(text.isNull(), None)
-        .when(text.rlike(_ISO_TIME), _parse_iso(text))
-        .when(text.rlike(_EPOCH_SECONDS), F.timestamp_seconds(text.try_cast("bigint")))
-        .otherwise(parse_day_first(text))
-    )
-
-
 def _local_seconds(time: Column | str) -> Column:
     return F.unix_seconds(F.from_utc_timestamp(time, warehouse_zone()))
 

@@ -4,14 +4,14 @@ A job that takes a ``name`` does nothing if a load of that name has already fini
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from switchtally.feeds import FEEDS, Feed, feeds_with_codes
 from switchtally.jobs import layers
 from switchtally.jobs.maintenance import UPKEEP, compact_reports_beside
 from switchtally.operators.sessions import hourly_partials
+from switchtally.runtime import cached
 from switchtally.sources.switch_logs import LogFolder
 from switchtally.warehouse import Load, Warehouse
 from switchtally.warehouse.lookups import partitions_for, upsert
@@ -29,8 +29,9 @@ def load_reports(
     warehouse: Warehouse, staged: DataFrame, name: str, with_totals: bool = True
 ) -> dict:
     """Type staged rows and merge them into the typed table and, if asked, the session totals."""
+    work = partial(layers.merge_reports, staged=staged, with_totals=with_totals)
     with warehouse.turn(layers.MERGING):
-        return Load.once(warehouse, name, lambda load: layers.merge_reports(load, staged, with_totals))
+        return Load.once(warehouse, name, work)
 
 
 def load_hourly_totals(warehouse: Warehouse, reports: DataFrame) -> None:
@@ -43,10 +44,14 @@ def load_hourly_totals(warehouse: Warehouse, reports: DataFrame) -> None:
     partials = hourly_partials(reports)
 
     def work(load: Load) -> None:
-        for partition in partitions_for(warehouse, PARTIALS, partials):
-            if not partition.load_id.startswith(f"{_HOURLY_LOAD}-"):
-                raise ValueError(f"{partition.parent} holds totals that were not loaded by hour")
-        upsert(load, PARTIALS, partials, ["batch_hour", "id_psx"])
+        if not warehouse.partitions(PARTIALS):
+            load.write({PARTIALS: partials})
+            return
+        with cached(partials):
+            for stored in partitions_for(warehouse, PARTIALS, partials):
+                if not stored.load_id.startswith(f"{_HOURLY_LOAD}-"):
+                    raise ValueError(f"{stored.parent} holds totals that were not loaded by hour")
+            upsert(load, PARTIALS, partials, ["batch_hour", "id_psx"])
 
     with warehouse.turn(layers.MERGING), warehouse.turn(UPKEEP):
         Load.anew(warehouse, _HOURLY_LOAD, work)
@@ -68,13 +73,18 @@ def upsert_messages(warehouse: Warehouse, messages: DataFrame, name: str) -> dic
     return record
 
 
-def load_logs(warehouse: Warehouse, log_folder: str, feeds: Sequence[Feed] = FEEDS) -> dict:
+def load_logs(
+    warehouse: Warehouse,
+    log_folder: str,
+    codes: Sequence[str] | None = None,
+    in_switch_zones: bool = False,
+) -> dict:
     """Carry a folder of switch logs through all layers and return the load's record.
 
     The load is named after the set of files, so running it again on the same files does nothing.
     After files were added, reports that are already stored count as copies.
     """
-    logs = LogFolder(warehouse.spark, log_folder, feeds)
+    logs = LogFolder(warehouse.spark, log_folder, codes, in_switch_zones=in_switch_zones)
 
     def work(load: Load) -> None:
         with logs.checked() as checked:
@@ -89,4 +99,4 @@ def load_logs(warehouse: Warehouse, log_folder: str, feeds: Sequence[Feed] = FEE
 
 def backfill_switch(warehouse: Warehouse, log_folder: str, code: str) -> dict:
     """Load one switch's log files. Days and switches that get no report are not touched."""
-    return load_logs(warehouse, log_folder, feeds_with_codes([code]))
+    return load_logs(warehouse, log_folder, [code])

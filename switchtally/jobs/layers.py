@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchtally.functions.times import day_key, instant, utc_text
+from switchtally.jobs.arrivals import numbered_last
 from switchtally.operators import log_lines, messages
 from switchtally.operators.changes import (
     corrects_end,
@@ -22,7 +23,7 @@ from switchtally.operators.sessions import hourly_partials, merge_by_hour
 from switchtally.runtime import cached
 from switchtally.schemas import REPORT_KEY, SESSION_KEY
 from switchtally.warehouse import Load, Warehouse
-from switchtally.warehouse.lookups import narrow_to_keys, partitions_for
+from switchtally.warehouse.lookups import candidates_for, narrow_to_keys
 from switchtally.warehouse.tables import (
     BAD_LINES,
     BAD_MESSAGES,
@@ -72,12 +73,10 @@ def merge_reports(load: Load, staged: DataFrame, with_totals: bool = True) -> No
     """Bring the typed table and the session totals up to date with some staged rows.
 
     The rows count as later than all stored ones. A report that is already stored takes their
-    values and keeps its place; this holds as long as retention has not removed it. The load notes
-    ``after_seq``, which the ``last_seq`` of its rows exceeds and that of no earlier row does.
+    values and keeps its place; this holds as long as retention has not removed it.
     """
     warehouse = load.warehouse
-    load.notes["after_seq"] = after_seq = _latest_arrival(warehouse)
-    typed = typed_reports(staged if after_seq is None else _numbered_after(staged, after_seq))
+    typed = typed_reports(numbered_last(load, staged))
     rejected = {BAD_REPORTS: rejected_reports(staged)}
 
     if not warehouse.partitions(REPORTS):
@@ -87,29 +86,12 @@ def merge_reports(load: Load, staged: DataFrame, with_totals: bool = True) -> No
         return
 
     with cached(typed):
-        same_days = warehouse.read(REPORTS, partitions_for(warehouse, REPORTS, typed))
-        stored = narrow_to_keys(same_days, typed, REPORT_KEY, typed.count())
+        stored = candidates_for(warehouse, REPORTS, typed, REPORT_KEY)
         with cached(report_changes(stored, typed)) as changes:
             totals = {PARTIALS: _total_changes(warehouse, changes)} if with_totals else {}
             load.write({REPORTS: changes, **totals, **rejected})
 
 
-def _latest_arrival(warehouse: Warehouse) -> int | None:
-    """The highest arrival number in use. The totals are consulted only if no report is left."""
-    for table, column in ((REPORTS, "last_seq"), (PARTIALS, "end_seq")):
-        if warehouse.partitions(table):
-            return warehouse.read(table).agg(F.max(column)).first()[0]
-    return None
-
-
-def _numbered_after(staged: DataFrame, after_seq: int) -> DataFrame:
-    """Each source counts arrivals on its own, so shift ``seq`` if it is not above ``after_seq``."""
-    first = staged.agg(F.min("seq")).first()[0]
-    if first is None or first > after_seq:
-        return staged
-    return staged.withColumn("seq", F.col("seq") - first + (after_seq + 1))
-
-
 def _total_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     partials = total_adjustments(changes)
     unsettled = changes.filter(corrects_end()).select(*SESSION_KEY)

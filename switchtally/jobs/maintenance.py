@@ -7,11 +7,13 @@ that finish meanwhile are not among these, so ingestion can go on. A stop loses
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchtally.functions.times import Moment, day_key, instant, plus_seconds
+from switchtally.jobs.arrivals import LAST_SEQ
 from switchtally.operators.reports import latest_copies
 from switchtally.operators.sessions import merge_partials
 from switchtally.runtime import side_by_side
@@ -35,18 +37,45 @@ def _by_day_and_switch(partitions: Iterable[Partition]) -> list[list[Partition]]
     return list(groups.values())
 
 
+def _is_compacted(partition: Partition) -> bool:
+    return partition.load_id.startswith(f"{_COMPACTED}-")
+
+
 def _uncompacted(
-    warehouse: Warehouse, table: Table, since: int | None, before: int | None
+    warehouse: Warehouse, table: Table, since: int | None = None, before: int | None = None
 ) -> list[Partition]:
     """The partitions in a range of days, unless nothing was added since they were compacted."""
 
-    def is_due(group: list[Partition]) -> bool:
-        day = int(group[0].values[table.partition_by[0]])
-        in_range = (since is None or day >= since) and (before is None or day < before)
-        return in_range and (len(group) > 1 or not group[0].load_id.startswith(f"{_COMPACTED}-"))
+    def day(partition: Partition) -> int:
+        return int(partition.values[table.partition_by[0]])
+
+    return [
+        partition
+        for group in _by_day_and_switch(warehouse.partitions(table))
+        if len(group) > 1 or not _is_compacted(group[0])
+        for partition in group
+        if (since is None or day(partition) >= since) and (before is None or day(partition) < before)
+    ]
 
-    groups = _by_day_and_switch(warehouse.partitions(table))
-    return [partition for group in groups if is_due(group) for partition in group]
+
+def _rewrite(
+    warehouse: Warehouse,
+    table: Table,
+    label: str,
+    replaced: list[Partition],
+    remaining: DataFrame | None,
+) -> None:
+    """Put ``remaining`` in the place of some partitions, handing on their bound on arrivals."""
+
+    def work(load: Load) -> None:
+        bounds = [warehouse.ledger.record(part.load_name).get(LAST_SEQ) for part in replaced]
+        load.notes[LAST_SEQ] = None if None in bounds else max(bounds)
+        if remaining is not None:
+            load.write({table: remaining})
+        load.replace(table, replaced)
+
+    if replaced:
+        Load.anew(warehouse, label, work)
 
 
 def _compact(
@@ -55,12 +84,8 @@ def _compact(
     partitions: list[Partition],
     fold: Callable[[DataFrame], DataFrame],
 ) -> None:
-    def work(load: Load) -> None:
-        load.write({table: fold(warehouse.read(table, partitions))})
-        load.replace(table, partitions)
-
     if partitions:
-        Load.anew(warehouse, _COMPACTED, work)
+        _rewrite(warehouse, table, _COMPACTED, partitions, fold(warehouse.read(table, partitions)))
 
 
 def compact_reports(
@@ -95,7 +120,23 @@ def compact_totals(
         _compact(warehouse, PARTIALS, _uncompacted(warehouse, PARTIALS, since, before), fold)
 
 
-def apply_retention(warehouse: Warehouse, as_of: Moment, keep: timedelta = RETENTION) -> None:
+def compact_files(warehouse: Warehouse, table: Table, min_loads: int = 100) -> None:
+    """Gather an append-only table's small loads into few files, once ``min_loads`` have piled up.
+
+    No row changes, and rows that were gathered before are not rewritten.
+    """
+    with warehouse.turn(UPKEEP):
+        loose = (part for part in warehouse.partitions(table) if not _is_compacted(part))
+        piles = (group for group in _by_day_and_switch(loose) if len(group) >= min_loads)
+        _compact(warehouse, table, [part for pile in piles for part in pile], lambda rows: rows)
+
+
+def apply_retention(
+    warehouse: Warehouse,
+    as_of: Moment,
+    keep: timedelta = RETENTION,
+    tables: Iterable[Table] = (STAGING, REPORTS),
+) -> None:
     """Expire the staged and typed reports that landed ``keep`` or longer before ``as_of``.
 
     Wholly expired partitions are dropped unread but for their landing times; only those that the
@@ -104,7 +145,10 @@ def apply_retention(warehouse: Warehouse, as_of: Moment, keep: timedelta = RETEN
     cutoff = plus_seconds(instant(as_of), -int(keep.total_seconds()))
     is_current = F.col("created_at") > cutoff
 
-    def expire(table: Table, candidates: DataFrame) -> None:
+    def expire(table: Table) -> None:
+        candidates = warehouse.read(table)
+        if "ingest_day" in table.partition_by:
+            candidates = candidates.filter(F.col("ingest_day") <= day_key(cutoff))
         affected = (
             candidates.groupBy(*table.partition_columns)
             .agg(F.bool_and(is_current).alias("all_stay"), F.bool_or(is_current).alias("some_stay"))
@@ -113,19 +157,8 @@ def apply_retention(warehouse: Warehouse, as_of: Moment, keep: timedelta = RETEN
             .collect()
         )
         mixed = [Partition(row.path) for row in affected if row.some_stay]
-
-        def work(load: Load) -> None:
-            if mixed:
-                load.write({table: warehouse.read(table, mixed).filter(is_current)})
-            load.replace(table, (Partition(row.path) for row in affected))
-
-        if affected:
-            Load.anew(warehouse, RETAINED, work)
+        remaining = warehouse.read(table, mixed).filter(is_current) if mixed else None
+        _rewrite(warehouse, table, RETAINED, [Partition(row.path) for row in affected], remaining)
 
     with warehouse.turn(UPKEEP):
-        old_days = warehouse.read(STAGING).filter(F.col("ingest_day") <= day_key(cutoff))
-        side_by_side(
-            warehouse.spark,
-            lambda: expire(STAGING, old_days),
-            lambda: expire(REPORTS, warehouse.read(REPORTS)),
-        )
+        side_by_side(warehouse.spark, *(partial(expire, table) for table in tables))

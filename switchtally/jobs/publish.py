@@ -1,5 +1,6 @@
 """Publishing the switches' log files to the report topic."""
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from switchtally.feeds import SLOT_SECONDS
 from switchtally.functions.file_names import base_name, file_time
 from switchtally.functions.times import Moment, as_datetime, plus_seconds
-from switchtally.operators.log_lines import invalid_lines, valid_reports
+from switchtally.operators.log_lines import invalid_lines, rebase_times, valid_reports
 from switchtally.operators.messages import encode_reports, file_header
 from switchtally.runtime import side_by_side
 from switchtally.sources.switch_logs import LogFolder
@@ -17,43 +18,78 @@ from switchtally.warehouse import Load, Warehouse
 from switchtally.warehouse.tables import BAD_LINES
 
 
-def _publish(warehouse: Warehouse, logs: LogFolder, topic: Topic, batch: str | None = None) -> None:
-    name = f"published-{logs.fingerprint(topic.address)}"
+def _publish(
+    warehouse: Warehouse,
+    logs: LogFolder,
+    topic: Topic,
+    batch: str | None = None,
+    anchor: Moment | None = None,
+) -> None:
+    name = f"published-{logs.fingerprint(f'{topic.address} {anchor}')}"
 
     def work(load: Load) -> None:
         with logs.checked() as checked:
-            messages = encode_reports(valid_reports(checked, "seq", "file_path"))
+            reports = valid_reports(checked, "seq", "file_path")
+            if anchor is not None:
+                reports = rebase_times(reports, logs.files(), anchor)
             side_by_side(
                 warehouse.spark,
-                lambda: topic.publish(messages, batch or name),
+                lambda: topic.publish(encode_reports(reports), batch or name),
                 lambda: load.write({BAD_LINES: invalid_lines(checked)}),
             )
 
     Load.once(warehouse, name, work)
 
 
-def publish_logs(warehouse: Warehouse, log_folder: str, topic: Topic) -> None:
+def publish_logs(
+    warehouse: Warehouse,
+    log_folder: str,
+    topic: Topic,
+    anchor: Moment | None = None,
+    in_switch_zones: bool = False,
+) -> None:
     """Send every valid log line as a message, and put the others in the warehouse's quarantine.
 
-    A set of files that was already published to this topic is not sent again.
+    With an ``anchor``, old logs are replayed as if their first slot had been then. A set of files
+    that was already published to this topic in the same way is not sent again.
     """
-    _publish(warehouse, LogFolder(warehouse.spark, log_folder), topic)
+    logs = LogFolder(warehouse.spark, log_folder, in_switch_zones=in_switch_zones)
+    _publish(warehouse, logs, topic, anchor=anchor)
 
 
 class Bookmark:
     """The first slot that the publisher called ``name`` has yet to publish."""
 
     def __init__(self, warehouse: Warehouse, name: str = "logs"):
+        if not re.fullmatch(r"[a-z0-9_]+", name):
+            raise ValueError("a bookmark name consists of lower-case letters, digits and '_'")
         self.name = name
         self._folder = warehouse.folder
         self._file = f"_bookmarks/{name}.json"
 
+    def _saved(self, field: str) -> datetime | None:
+        value = (self._folder.read_json(self._file) or {}).get(field)
+        return as_datetime(value) if value else None
+
     def load(self) -> datetime | None:
-        saved = self._folder.read_json(self._file)
-        return as_datetime(saved["next_slot"]) if saved else None
+        return self._saved("next_slot")
+
+    def step_end(self) -> datetime | None:
+        """Where the step that was under way at a stop was going to end."""
+        return self._saved("step_end")
+
+    def save(self, next_slot: Moment | None, step_end: Moment | None = None) -> None:
+        moments = {"next_slot": next_slot, "step_end": step_end}
+        saved = {field: as_datetime(moment).isoformat() for field, moment in moments.items() if moment}
+        self._folder.write_json(self._file, saved)
 
-    def save(self, next_slot: Moment) -> None:
-        self._folder.write_json(self._file, {"next_slot": as_datetime(next_slot).isoformat()})
+
+def _end_of_step(pending: LogFolder, slots: int) -> datetime | None:
+    earliest = pending.earliest_slots(slots + 1)
+    if not earliest:
+        return None
+    # A file off the ten-minute grid must not end up behind the bookmark unpublished.
+    return min([earliest[:slots][-1] + timedelta(seconds=SLOT_SECONDS), *earliest[slots:]])
 
 
 def publish_from_bookmark(
@@ -64,7 +100,7 @@ def publish_from_bookmark(
     slots_per_step: int = 144,
     max_steps: int | None = None,
 ) -> int:
-    """Publish the slots from the bookmark on, oldest first, and return how many there were.
+    """Publish the slots from the bookmark on, oldest first, and return the number of steps.
 
     The slots of a step are published together and the bookmark is saved after them. Without a
     saved bookmark, publishing starts at the first slot. A file that turns up behind the bookmark
@@ -72,22 +108,19 @@ def publish_from_bookmark(
     """
     bookmark = bookmark or Bookmark(warehouse)
     logs = LogFolder(warehouse.spark, log_folder)
-    published = steps = 0
+    steps = 0
     while max_steps is None or steps < max_steps:
         since = bookmark.load()
-        pending = logs.between(since).earliest_slots(slots_per_step + 1)
-        step, later = pending[:slots_per_step], pending[slots_per_step:]
-        if not step:
+        until = bookmark.step_end() or _end_of_step(logs.between(since), slots_per_step)
+        if until is None:
             break
-        # A file off the ten-minute grid must not end up behind the bookmark unpublished.
-        until = min([step[-1] + timedelta(seconds=SLOT_SECONDS), *later])
-        batch = f"{bookmark.name}-from-{int(since.timestamp()) if since else 'start'}"
+        # A step that is stopped is repeated over the same slots, and so recognised if it was done.
+        bookmark.save(since, step_end=until)
+        batch = f"{bookmark.name}-until-{int(until.timestamp())}"
         _publish(warehouse, logs.between(since, until), topic, batch)
         bookmark.save(until)
-        published, steps = published + len(step), steps + 1
-        if not later:
-            break
-    return published
+        steps += 1
+    return steps
 
 
 def published_slots(logs: LogFolder, topic: Topic) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,9 +76,14 @@ def train(examples: DataFrame) -> PipelineModel:
 
 
 def with_score(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Add ``score``, the chance that the line is compromised, to rows of ``traffic_features``."""
-    score = vector_to_array("probability")[1]
-    return model.transform(features).select(*features.columns, score.alias("score"))
+    """Add ``score``, the chance that the line is compromised, to rows of ``traffic_features``.
+
+    The weights go into a plain expression, so scoring builds no vectors and ships no model.
+    """
+    assembler, regression = model.stages
+    weighted = zip(assembler.getInputCols(), regression.coefficients.toArray().tolist())
+    margin = sum((F.col(name) * weight for name, weight in weighted), F.lit(regression.intercept))
+    return features.withColumn("score", 1 / (1 + F.exp(-margin)))
 
 
 def quality(scored: DataFrame) -> dict[str, float | None]:

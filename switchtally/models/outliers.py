@@ -1,7 +1,7 @@
 """What is normal for a session, learned without labels."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchtally.functions.numbers import log_size
@@ -76,11 +76,10 @@ def upload_baselines(sessions: DataFrame, deviations: float = 3.0) -> DataFrame:
 
     plans = describe(values, F.count("*"))
     while True:
-        progress = Observation()
-        plans = materialize(plans.observe(progress, F.count_if("clips").alias("unsettled")))
-        if not progress.get["unsettled"]:
-            break
+        plans = materialize(plans)
         bounds = plans.filter("clips").select("id_plan", "sessions", "low", "high")
+        if bounds.isEmpty():
+            break
         remaining = values.join(bounds, "id_plan").filter(value.between(F.col("low"), F.col("high")))
         plans = plans.filter(~F.col("clips")).unionByName(describe(remaining, F.max("sessions")))
 

@@ -1,6 +1,6 @@
 """Grouping the clients that share phone numbers or e-mail addresses."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchtally.operators.dimensions import ACCOUNT_COLUMNS, winning_rows
@@ -33,10 +33,11 @@ def _shorten_paths(links: DataFrame) -> DataFrame:
     )
 
 
-def _store_with_digest(links: DataFrame) -> tuple[DataFrame, dict]:
-    digest = Observation()
-    measures = F.count("*").alias("links"), F.bit_xor(F.xxhash64("node", "parent")).alias("hash")
-    return materialize(links.observe(digest, *measures)), digest.get
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node has two parents and no parent has one of its own."""
+    ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "member"))
+    roles = ends.groupBy("member").agg(F.sum("is_child").alias("parents"), F.count("*").alias("links"))
+    return roles.filter((F.col("parents") > 0) & (F.col("links") > 1)).isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,16 +48,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes needed grow with the logarithm of the longest chain.
     """
     one, other = (F.col(name) for name in edges.columns)
-    links, digest = _store_with_digest(
+    links = materialize(
         edges.filter(one != other)
         .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
         .distinct()
     )
-    while True:
-        previous = digest
-        links, digest = _store_with_digest(_shorten_paths(links))
-        if digest == previous:
-            return links
+    while not _are_stars(links):
+        links = materialize(_shorten_paths(links))
+    return links
 
 
 def linked_clients(accounts: DataFrame, persons: DataFrame, companies: DataFrame) -> DataFrame:

@@ -6,23 +6,18 @@ of every column, and that is joined to the file's lines. No task needs a whole f
 """
 
 import re
-from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchtally.feeds import FEEDS, Feed
+from switchtally.feeds import network_feeds
 from switchtally.functions.columns import first_that_applies, with_computed
 from switchtally.functions.file_names import base_name, feed_value, file_code, file_time
-from switchtally.functions.times import (
-    Moment,
-    instant,
-    parse_day_first,
-    plus_seconds,
-    seconds_between,
-)
+from switchtally.functions.time_parsing import parse_day_first
+from switchtally.functions.times import Moment, instant, plus_seconds, seconds_between
+from switchtally.runtime import materialize
 from switchtally.schemas import INTEGER_FIELDS, REPORT_FIELDS, WIRE_NAMES
 
 LOG_FIELDS = tuple(name for name in REPORT_FIELDS if name != "source_file")
@@ -33,21 +28,25 @@ _MISSPELLED_DURATION = "Duartion"
 _SIX_INTEGERS = r"\A-?\d+(?:;-?\d+){5}\z"
 
 
-def feed_slot(name: Column, feeds: Sequence[Feed] = FEEDS) -> Column:
+def feed_slot(name: Column) -> Column:
     """The slot of a feed's file, given its base name; null for any other file."""
-    return F.when(feed_value(name, feeds, lambda feed: feed.code).isNotNull(), file_time(name))
+    return F.when(feed_value(name, lambda feed: feed.code).isNotNull(), file_time(name))
 
 
-def describe_files(headers: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def describe_files(headers: DataFrame) -> DataFrame:
     """Work out, once per file, all that its lines need from its ``file_path`` and ``header``.
 
     ``layout`` holds the position of each log field and ``width`` the number of columns. The
     layout is null unless the header names every field exactly once. Files of no feed are dropped.
     """
     name = base_name("file_path")
-    separator = feed_value(name, feeds, lambda feed: re.escape(feed.delimiter))
     named = headers.withColumns(
-        {"source_file": name, "slot": feed_slot(name, feeds), "separator": separator}
+        {
+            "source_file": name,
+            "slot": feed_slot(name),
+            "separator": feed_value(name, lambda feed: re.escape(feed.delimiter)),
+            "switch_zone": feed_value(name, lambda feed: feed.zone),
+        }
     ).filter(F.col("slot").isNotNull())
 
     def spelled_right(title: Column) -> Column:
@@ -65,40 +64,35 @@ def describe_files(headers: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFra
     )
 
 
-def with_file_descriptions(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def with_file_descriptions(lines: DataFrame) -> DataFrame:
     """Prepare a table of ``file_path``, ``line_no`` and ``line_text`` for ``check_lines``."""
     first_lines = lines.filter(F.col("line_no") == 1).select(
         "file_path", F.col("line_text").alias("header")
     )
     headers = lines.select("file_path").distinct().join(first_lines, "file_path", "left")
-    # With a shuffle of its own on this side, Spark can split a huge file on the other.
-    files = describe_files(headers, feeds).hint("rebalance")
+    # Once its size is known, Spark can broadcast the list of files and leave the lines in place.
+    files = materialize(describe_files(headers))
     return lines.filter(F.col("line_no") > 1).join(files, "file_path")
 
 
-def switch_zone(feeds: Sequence[Feed] = FEEDS) -> Column:
-    """The zone where the switch that wrote ``source_file`` stands."""
-    return feed_value("source_file", feeds, lambda feed: feed.zone)
-
-
-def check_lines(described: DataFrame, zone: Column | None = None) -> DataFrame:
+def check_lines(described: DataFrame, in_switch_zones: bool = False) -> DataFrame:
     """Add each non-empty line's typed report fields, or the ``reason`` why it is invalid.
 
-    Log times carry no offset. They are read in ``zone``, by default the warehouse's.
+    Log times carry no offset. They are read as warehouse time or, with ``in_switch_zones``, as
+    local to where their switch stands.
     """
     lines = described.filter(F.col("line_text") != "")
     cut = with_computed(lines, cells=F.split("line_text", F.col("separator")))
-    cells = {
-        field: F.get("cells", F.get("layout", position))
-        for position, field in enumerate(LOG_FIELDS)
-    }
-    integers = F.concat_ws(";", *(cells[field] for field in INTEGER_FIELDS))
+    cell = {field: f"get(cells, layout[{index}])" for index, field in enumerate(LOG_FIELDS)}
+    integers = {field: F.expr(cell[field]) for field in INTEGER_FIELDS}
+    zone = "switch_zone" if in_switch_zones else None
+    has_end = F.expr(cell["end_session"]) != ""
     typed = with_computed(
         cut,
-        plain_digits=integers.rlike(_SIX_INTEGERS),
-        start_session=parse_day_first(cells["start_session"], zone),
-        end_session=F.when(cells["end_session"] != "", parse_day_first(cells["end_session"], zone)),
-        **{field: cells[field].try_cast(kind) for field, kind in INTEGER_FIELDS.items()},
+        plain_digits=F.concat_ws(";", *integers.values()).rlike(_SIX_INTEGERS),
+        start_session=parse_day_first(cell["start_session"], zone),
+        end_session=F.when(has_end, parse_day_first(cell["end_session"], zone)),
+        **{field: integers[field].try_cast(kind) for field, kind in INTEGER_FIELDS.items()},
     )
     too_large = reduce(or_, (F.col(field).isNull() for field in INTEGER_FIELDS))
     faults = {
@@ -106,10 +100,10 @@ def check_lines(described: DataFrame, zone: Column | None = None) -> DataFrame:
         "field_count": F.size("cells") != F.col("width"),
         "bad_integer": ~F.col("plain_digits") | too_large,
         "bad_start": F.col("start_session").isNull(),
-        "bad_end": (cells["end_session"] != "") & F.col("end_session").isNull(),
+        "bad_end": has_end & F.col("end_session").isNull(),
     }
     checked = typed.withColumn("reason", first_that_applies(faults))
-    return checked.drop("cells", "plain_digits", "separator", "layout", "width")
+    return checked.drop("cells", "plain_digits", "separator", "switch_zone", "layout", "width")
 
 
 def valid_reports(checked: DataFrame, *also: str) -> DataFrame:
@@ -123,24 +117,24 @@ def invalid_lines(checked: DataFrame) -> DataFrame:
     return rejected.select("file_path", "line_no", "reason", "line_text")
 
 
-def feed_files(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def feed_files(lines: DataFrame) -> DataFrame:
     """One row per feed file of a line table: its code, slot and non-empty data lines."""
     is_data = (F.col("line_no") > 1) & (F.col("line_text") != "")
     name = base_name("file_path")
     return (
         lines.groupBy("file_path")
         .agg(F.count_if(is_data).alias("data_lines"))
-        .transform(with_computed, code=file_code(name), slot=feed_slot(name, feeds))
+        .transform(with_computed, code=file_code(name), slot=feed_slot(name))
         .filter(F.col("slot").isNotNull())
     )
 
 
-def align_slots(files: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def align_slots(files: DataFrame) -> DataFrame:
     """Line the feeds up by slot and name the switches that each slot lacks.
 
     Files are paired by their time, so a missing one affects no other slot.
     """
-    missing = F.array_except(F.lit(sorted(feed.code for feed in feeds)), "codes")
+    missing = F.array_except(F.lit(sorted(feed.code for feed in network_feeds())), "codes")
     return (
         files.groupBy("slot")
         .agg(

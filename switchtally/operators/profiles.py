@@ -10,7 +10,7 @@ into a broadcast: Spark broadcasts it while it measures small, and otherwise shu
 the partitions of hot subscribers.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -49,9 +49,9 @@ class Customers(NamedTuple):
     tariff_plans: DataFrame
 
 
-_PLACEHOLDERS = {name: f"{{{name}}}" for name in Customers._fields}
-
 _WINNING_RECORDS = "max(account) AS account, max(person) AS person, max(company) AS company"
+_IS_KNOWN = "known.id_on_psx = facts.id_subscriber"
+_FALLS_BACK = f"fallback.id_client = coalesce(known.id_client, '{NO_CLIENT}')"
 
 
 def _client_records_sql(tables: Mapping[str, str]) -> str:
@@ -116,29 +116,53 @@ def _fallback_profile_sql(tables: Mapping[str, str]) -> str:
     return _described_sql(owner, "id_client", tables)
 
 
+def _looked_up(column: str) -> str:
+    return f"coalesce(known.{column}, fallback.{column}) AS {column}"
+
+
 def with_profile_sql(facts: str, tables: Mapping[str, str]) -> str:
     """A query that adds the profile of ``id_subscriber`` to each row of the relation ``facts``."""
-    looked_up = (f"coalesce(known.{name}, fallback.{name}) AS {name}" for name in PROFILE_COLUMNS)
     return f"""
-        SELECT /*+ BROADCAST(fallback) */ facts.*, {", ".join(looked_up)}
+        SELECT /*+ BROADCAST(fallback) */ facts.*, {", ".join(map(_looked_up, PROFILE_COLUMNS))}
         FROM {facts} AS facts
-        LEFT JOIN ({profiles_sql(tables)}) AS known ON known.id_on_psx = facts.id_subscriber
-        LEFT JOIN ({_fallback_profile_sql(tables)}) AS fallback
-            ON fallback.id_client = coalesce(known.id_client, '{NO_CLIENT}')
+        LEFT JOIN ({profiles_sql(tables)}) AS known ON {_IS_KNOWN}
+        LEFT JOIN ({_fallback_profile_sql(tables)}) AS fallback ON {_FALLS_BACK}
     """
 
 
+def _run(query: Callable[[Mapping[str, str]], str], customers: Customers) -> DataFrame:
+    placeholders = {name: f"{{{name}}}" for name in Customers._fields}
+    return customers.subscribers.sparkSession.sql(query(placeholders), **customers._asdict())
+
+
 def subscriber_profiles(customers: Customers) -> DataFrame:
     """One row per subscriber line, with its status and its profile."""
-    spark = customers.subscribers.sparkSession
-    return spark.sql(profiles_sql(_PLACEHOLDERS), **customers._asdict())
+    return _run(profiles_sql, customers)
+
+
+class Profiles(NamedTuple):
+    """The dimensions resolved for lookups: a row per ``known`` line, and one ``fallback`` row."""
+
+    known: DataFrame
+    fallback: DataFrame
+
+    @classmethod
+    def of(cls, customers: Customers) -> "Profiles":
+        return cls(subscriber_profiles(customers), _run(_fallback_profile_sql, customers))
+
+    def attach(self, facts: DataFrame, *columns: str) -> DataFrame:
+        """Add the profile of ``id_subscriber``, or some ``columns`` of it, to each row."""
+        return (
+            facts.alias("facts")
+            .join(self.known.alias("known"), F.expr(_IS_KNOWN), "left")
+            .join(F.broadcast(self.fallback).alias("fallback"), F.expr(_FALLS_BACK), "left")
+            .selectExpr("facts.*", *map(_looked_up, columns or PROFILE_COLUMNS))
+        )
 
 
 def with_profile(facts: DataFrame, customers: Customers, *columns: str) -> DataFrame:
     """Add the profile of ``id_subscriber``, or some ``columns`` of it; no row is added or lost."""
-    query = with_profile_sql("{facts}", _PLACEHOLDERS)
-    enriched = facts.sparkSession.sql(query, facts=facts, **customers._asdict())
-    return enriched.select(*facts.columns, *(columns or PROFILE_COLUMNS))
+    return Profiles.of(customers).attach(facts, *columns)
 
 
 def with_account(facts: DataFrame, subscribers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -146,18 +170,18 @@ def with_account(facts: DataFrame, subscribers: DataFrame, accounts: DataFrame)
 
     Adds ``status`` and ``id_plan``, and the flags ``has_line`` and ``has_account``.
     """
-    lines = winning_rows(subscribers, SUBSCRIBER_COLUMNS)
     owners = winning_rows(accounts, ACCOUNT_COLUMNS)
-    return (
-        facts.join(lines, F.col("id_subscriber") == F.col("id_on_psx"), "left")
-        .join(owners, F.coalesce("id_client", F.lit(NO_CLIENT)) == F.col("user_id"), "left")
-        .select(
-            *facts.columns,
-            F.col("id_on_psx").isNotNull().alias("has_line"),
-            F.coalesce("status", F.lit("")).alias("status"),
-            F.col("user_id").isNotNull().alias("has_account"),
-            F.coalesce("id_plan", F.lit(0)).alias("id_plan"),
-        )
+    lines = winning_rows(subscribers, SUBSCRIBER_COLUMNS)
+    owned_lines = lines.join(owners, F.col("id_client") == F.col("user_id"), "left")
+    nobody = winning_rows(accounts.filter(F.col("user_id") == NO_CLIENT), ACCOUNT_COLUMNS)
+    has_line = F.col("id_on_psx").isNotNull()
+    id_plan = F.when(has_line, F.col("id_plan")).otherwise(nobody.select("id_plan").scalar())
+    return facts.join(owned_lines, F.col("id_subscriber") == F.col("id_on_psx"), "left").select(
+        *facts.columns,
+        has_line.alias("has_line"),
+        F.coalesce("status", F.lit("")).alias("status"),
+        F.col("user_id").isNotNull().alias("has_account"),
+        F.zeroifnull(id_plan).alias("id_plan"),
     )
 
 

@@ -4,16 +4,14 @@ Copies are resolved by aggregation rather than by ranking, so a report that is r
 millions of times collapses inside each map task before anything is shuffled.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchtally.feeds import FEEDS, Feed
 from switchtally.functions.columns import first_that_applies, with_computed
 from switchtally.functions.file_names import file_slot
 from switchtally.functions.numbers import in_bytes
-from switchtally.functions.times import day_key, parse_report_time
+from switchtally.functions.time_parsing import parse_report_time
+from switchtally.functions.times import day_key
 from switchtally.schemas import COUNTERS, REPORT_KEY, STAGED_COLUMNS, TOTALS, TYPED_COLUMNS
 
 # What may differ between the copies of one report.
@@ -37,13 +35,13 @@ def check_times(staged: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", first_that_applies(faults))
 
 
-def with_typed_values(checked: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def with_typed_values(checked: DataFrame) -> DataFrame:
     """Put the parsed times of ``check_times`` in place of their text, and counters in bytes."""
     return checked.withColumns(
         {
             "start_session": F.col("start_time"),
             "end_session": F.col("end_time"),
-            **{counter: in_bytes(counter, feeds) for counter in COUNTERS},
+            **{counter: in_bytes(counter) for counter in COUNTERS},
         }
     )
 
@@ -53,14 +51,14 @@ def rejected_reports(staged: DataFrame) -> DataFrame:
     return check_times(staged).filter(F.col("reason").isNotNull()).select(*STAGED_COLUMNS, "reason")
 
 
-def typed_reports(staged: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def typed_reports(staged: DataFrame) -> DataFrame:
     """Type every staged row that has readable times; copies stay.
 
     ``seq`` is a report's place in the order of arrival. ``last_seq`` is the arrival of the copy
     that gave it its values; the two differ only after copies have been merged.
     """
     readable = check_times(staged).filter(F.col("reason").isNull())
-    return with_typed_values(readable, feeds).select(
+    return with_typed_values(readable).select(
         *STAGED_COLUMNS,
         day_key("start_session").alias("start_day"),
         F.col("seq").alias("last_seq"),
@@ -98,9 +96,9 @@ def first_copies(typed: DataFrame) -> DataFrame:
     )
 
 
-def clean_reports(staged: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def clean_reports(staged: DataFrame) -> DataFrame:
     """The readable staged reports, typed and with their copies merged."""
-    return latest_copies(typed_reports(staged, feeds))
+    return latest_copies(typed_reports(staged))
 
 
 def with_slot(reports: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
-"""Ready-made queries over a folder of extracts, each a function of ``(spark, data_dir)``.
+"""Ready-made queries, each a function of ``(spark, data_dir)``.
 
-Those that exercise a warehouse job build a scratch warehouse under ``spark.checkpoint.dir`` and
-return what they read back from it. Beside a query stands, as ``<NAME>_SQL``, the same question in
-plain DuckDB SQL. Spark never runs that; the tests compare the two.
+The analyses take a folder of extracts or the location of a warehouse. The queries that exercise a
+warehouse job take extracts, build a scratch warehouse under ``spark.checkpoint.dir``, and return
+what they read back from it.
+
+Beside a query stands, as ``<NAME>_SQL``, the same question in plain DuckDB SQL. Spark never runs
+that; the tests compare the two.
 """

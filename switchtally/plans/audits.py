@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from switchtally.operators import audits
 from switchtally.operators.profiles import Customers
 from switchtally.plans import common_sql as sql
+from switchtally.plans.inputs import tables_at
 from switchtally.sources.extracts import Extracts
 
 
@@ -68,7 +69,7 @@ ACCOUNT_SNAPSHOT_DIFF_SQL = sql.statement(
 
 def session_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions whose reports contradict each other or the session's own times."""
-    return audits.inconsistent_sessions(Extracts(spark, data_dir).reports())
+    return audits.inconsistent_sessions(tables_at(spark, data_dir).reports())
 
 
 SESSION_CONSISTENCY_AUDIT_SQL = sql.statement(
@@ -92,7 +93,7 @@ SESSION_CONSISTENCY_AUDIT_SQL = sql.statement(
 
 def misrouted_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows whose switch id disagrees with their file."""
-    data = Extracts(spark, data_dir)
+    data = tables_at(spark, data_dir)
     return audits.misrouted_reports(data.staged(), data.dimension("switch_attrs"))
 
 
@@ -114,7 +115,7 @@ MISROUTED_REPORTS_SQL = f"""
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every staged row, per switch and file."""
-    return audits.reconcile_layers(Extracts(spark, data_dir).staged())
+    return audits.reconcile_layers(tables_at(spark, data_dir).staged())
 
 
 LAYER_RECONCILIATION_SQL = sql.statement(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from switchtally.operators import capacity, timelines
 from switchtally.plans import common_sql as sql
-from switchtally.sources.extracts import Extracts
+from switchtally.plans.inputs import tables_at
 
 _SLOTS_SQL = f"""{sql.SESSIONS}, {sql.SLOTTED}, slots AS (
     SELECT id_psx, slot, count(*) AS reports, count(DISTINCT id_subscriber) AS subscribers,
@@ -15,7 +15,7 @@ _SLOTS_SQL = f"""{sql.SESSIONS}, {sql.SLOTTED}, slots AS (
 
 def switch_slot_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each switch's traffic per ten-minute slot."""
-    return capacity.slot_traffic(Extracts(spark, data_dir).reports())
+    return capacity.slot_traffic(tables_at(spark, data_dir).reports())
 
 
 SWITCH_SLOT_TRAFFIC_SQL = sql.statement(_SLOTS_SQL, "SELECT * FROM slots")
@@ -60,7 +60,7 @@ SWITCH_LOAD_ANOMALIES_SQL = sql.statement(
 
 def switch_busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each switch's busiest hour of every day."""
-    return capacity.busy_hours(Extracts(spark, data_dir).reports())
+    return capacity.busy_hours(tables_at(spark, data_dir).reports())
 
 
 SWITCH_BUSY_HOUR_SQL = sql.statement(
@@ -85,7 +85,7 @@ SWITCH_BUSY_HOUR_SQL = sql.statement(
 
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most sessions that each switch carries at once, hour by hour."""
-    return capacity.peak_concurrency(Extracts(spark, data_dir).sessions())
+    return capacity.peak_concurrency(tables_at(spark, data_dir).sessions())
 
 
 PEAK_CONCURRENT_SESSIONS_SQL = sql.statement(
@@ -104,7 +104,7 @@ PEAK_CONCURRENT_SESSIONS_SQL = sql.statement(
 
 def hourly_prorated_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly switch traffic, estimated from session totals alone."""
-    return capacity.prorated_hours(Extracts(spark, data_dir).sessions())
+    return capacity.prorated_hours(tables_at(spark, data_dir).sessions())
 
 
 HOURLY_PRORATED_TRAFFIC_SQL = sql.statement(
@@ -128,7 +128,7 @@ HOURLY_PRORATED_TRAFFIC_SQL = sql.statement(
 
 def switch_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How subscribers move between switches from one session to the next."""
-    return timelines.handovers(Extracts(spark, data_dir).sessions())
+    return timelines.handovers(tables_at(spark, data_dir).sessions())
 
 
 SWITCH_HANDOVERS_SQL = sql.statement(

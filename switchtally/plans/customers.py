@@ -9,6 +9,7 @@ from switchtally.jobs.dimensions import replace_dimensions
 from switchtally.operators import linking, profiles
 from switchtally.operators.dimensions import PERSON_COLUMNS
 from switchtally.plans import common_sql as sql
+from switchtally.plans.inputs import tables_at
 from switchtally.sources.exports import read_export
 from switchtally.sources.extracts import Extracts
 from switchtally.warehouse import Warehouse
@@ -47,7 +48,7 @@ LOAD_CLIENT_DIMENSIONS_SQL = f"""{_stored_clients_sql("accounts")}
 
 def subscriber_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber line with its client, phones and plan."""
-    return profiles.subscriber_profiles(Extracts(spark, data_dir).customers())
+    return profiles.subscriber_profiles(tables_at(spark, data_dir).customers())
 
 
 SUBSCRIBER_PROFILES_SQL = sql.statement(
@@ -59,7 +60,7 @@ SUBSCRIBER_PROFILES_SQL = sql.statement(
 
 def client_phone_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client's phone numbers, one per row."""
-    data = Extracts(spark, data_dir)
+    data = tables_at(spark, data_dir)
     return profiles.phone_directory(data.dimension("persons"), data.dimension("companies"))
 
 
@@ -74,7 +75,7 @@ CLIENT_PHONE_DIRECTORY_SQL = sql.statement(_DIRECTORY_SQL, "SELECT * FROM direct
 
 def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of clients that shared numbers and e-mail addresses tie together."""
-    return linking.linked_clients(*map(Extracts(spark, data_dir).dimension, _CLIENT_DIMENSIONS))
+    return linking.linked_clients(*map(tables_at(spark, data_dir).dimension, _CLIENT_DIMENSIONS))
 
 
 LINKED_CLIENT_GROUPS_SQL = sql.statement(

@@ -6,7 +6,7 @@ from switchtally.functions.times import Moment
 from switchtally.operators import health
 from switchtally.operators.reports import typed_reports
 from switchtally.plans import common_sql as sql
-from switchtally.sources.extracts import Extracts
+from switchtally.plans.inputs import tables_at
 
 _GAPS_SQL = f"""{sql.SESSIONS}, {sql.SLOTTED}, gaps AS (
     SELECT id_psx, slot + INTERVAL 10 MINUTES AS first_missing, psx,
@@ -20,7 +20,7 @@ _GAPS_SQL = f"""{sql.SESSIONS}, {sql.SLOTTED}, gaps AS (
 
 def switch_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a switch reported nothing. Copies cannot change them, so they stay."""
-    data = Extracts(spark, data_dir)
+    data = tables_at(spark, data_dir)
     return health.feed_gaps(typed_reports(data.staged()), data.dimension("switch_attrs"))
 
 
@@ -29,7 +29,7 @@ SWITCH_FEED_GAPS_SQL = sql.statement(_GAPS_SQL, "SELECT * FROM gaps")
 
 def outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscribers that each longer silence cut off, and what they did next."""
-    sessions = Extracts(spark, data_dir).sessions()
+    sessions = tables_at(spark, data_dir).sessions()
     return health.outage_impact(switch_feed_gaps(spark, data_dir), sessions)
 
 
@@ -57,7 +57,7 @@ def stale_open_sessions(
     spark: SparkSession, data_dir: str, as_of: Moment = "2024-03-05 00:10:00"
 ) -> DataFrame:
     """The open sessions that had been silent for over an hour at ``as_of``."""
-    return health.stale_sessions(Extracts(spark, data_dir).reports(), as_of)
+    return health.stale_sessions(tables_at(spark, data_dir).reports(), as_of)
 
 
 STALE_OPEN_SESSIONS_SQL = sql.statement(
@@ -73,7 +73,7 @@ STALE_OPEN_SESSIONS_SQL = sql.statement(
 
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long reports take from the end of their slot to the warehouse."""
-    return health.ingest_lag(Extracts(spark, data_dir).staged())
+    return health.ingest_lag(tables_at(spark, data_dir).staged())
 
 
 INGEST_LAG_SQL = f"""

@@ -68,7 +68,7 @@ ALIGN_SLOTS_SQL = sql.statement(
 def convert_switch_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged reports' times, read in each switch's own zone and shown in the warehouse's."""
     described = log_lines.with_file_descriptions(_lines(spark, data_dir))
-    return log_lines.valid_reports(log_lines.check_lines(described, log_lines.switch_zone())).select(
+    return log_lines.valid_reports(log_lines.check_lines(described, in_switch_zones=True)).select(
         "id_session",
         "id_psx",
         "id_subscriber",

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from switchtally.functions.times import Moment
 from switchtally.models import compromise, forecast, outliers, segments
 from switchtally.plans import common_sql as sql
+from switchtally.plans.inputs import tables_at
 from switchtally.plans.usage import sessions_with_plan
 from switchtally.runtime import scratch_folder
 from switchtally.sources.extracts import Extracts
@@ -13,7 +14,7 @@ from switchtally.sources.extracts import Extracts
 def usage_segments(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every active subscriber with its usage features and one of four learned segments."""
     model_path = model_path or f"{scratch_folder(spark, 'segments')}/model"
-    return segments.segment_subscribers(Extracts(spark, data_dir).sessions(), model_path)
+    return segments.segment_subscribers(tables_at(spark, data_dir).sessions(), model_path)
 
 
 def compromise_classifier(
@@ -33,13 +34,13 @@ def switch_load_forecast(
     spark: SparkSession, data_dir: str, origin: Moment = "2024-03-04 00:00:00"
 ) -> DataFrame:
     """Each switch's forecast and actual new sessions for the 24 hours from ``origin``."""
-    data = Extracts(spark, data_dir)
+    data = tables_at(spark, data_dir)
     return forecast.forecast_load(data.sessions(), data.dimension("switch_attrs"), origin)
 
 
 def session_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session with a score of how unusual its duration and bytes are together."""
-    return outliers.anomaly_scores(Extracts(spark, data_dir).sessions())
+    return outliers.anomaly_scores(tables_at(spark, data_dir).sessions())
 
 
 SESSION_ANOMALY_SCORES_SQL = sql.statement(
@@ -64,7 +65,7 @@ SESSION_ANOMALY_SCORES_SQL = sql.statement(
 
 def clipped_upload_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan's normal upload rate and alarm level, with outliers removed."""
-    return outliers.upload_baselines(sessions_with_plan(Extracts(spark, data_dir)))
+    return outliers.upload_baselines(sessions_with_plan(spark, data_dir))
 
 
 CLIPPED_UPLOAD_BASELINE_SQL = sql.statement(

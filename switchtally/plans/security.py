@@ -6,13 +6,13 @@ from switchtally.functions.times import Moment
 from switchtally.operators import security
 from switchtally.operators.usage import daily_usage
 from switchtally.plans import common_sql as sql
+from switchtally.plans.inputs import tables_at
 from switchtally.schemas import NO_CLIENT
-from switchtally.sources.extracts import Extracts
 
 
 def upload_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a subscriber's upload jumps far above its own habit."""
-    data = Extracts(spark, data_dir)
+    data = tables_at(spark, data_dir)
     return security.upload_spikes(daily_usage(data.sessions()), data.customers())
 
 
@@ -34,7 +34,7 @@ UPLOAD_SPIKES_SQL = sql.statement(
 
 def cloned_subscriber_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that begin while their subscriber is online at another switch."""
-    return security.cloned_sessions(Extracts(spark, data_dir).sessions())
+    return security.cloned_sessions(tables_at(spark, data_dir).sessions())
 
 
 CLONED_SUBSCRIBER_SESSIONS_SQL = sql.statement(
@@ -51,7 +51,7 @@ CLONED_SUBSCRIBER_SESSIONS_SQL = sql.statement(
 
 def unauthorized_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscribers who pass traffic without being entitled to."""
-    data = Extracts(spark, data_dir)
+    data = tables_at(spark, data_dir)
     dimensions = map(data.dimension, ("subscribers", "accounts", "tariff_plans"))
     return security.unauthorized_traffic(data.sessions(), *dimensions)
 
@@ -77,7 +77,7 @@ UNAUTHORIZED_TRAFFIC_SQL = sql.statement(
 
 def reconnect_storms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscribers who open ten sessions on one switch within ten minutes."""
-    return security.reconnect_storms(Extracts(spark, data_dir).sessions())
+    return security.reconnect_storms(tables_at(spark, data_dir).sessions())
 
 
 RECONNECT_STORMS_SQL = sql.statement(
@@ -93,7 +93,7 @@ RECONNECT_STORMS_SQL = sql.statement(
 
 def beaconing_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscribers whose sessions start at clockwork intervals."""
-    return security.beacons(Extracts(spark, data_dir).sessions())
+    return security.beacons(tables_at(spark, data_dir).sessions())
 
 
 BEACONING_SUBSCRIBERS_SQL = sql.statement(
@@ -117,7 +117,7 @@ def sessions_active_at(
     spark: SparkSession, data_dir: str, moment: Moment = "2024-03-01 19:45:00"
 ) -> DataFrame:
     """Who was online at ``moment``, with contract and contacts."""
-    data = Extracts(spark, data_dir)
+    data = tables_at(spark, data_dir)
     return security.active_at(data.sessions(), data.customers(), moment)
 
 

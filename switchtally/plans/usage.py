@@ -7,13 +7,13 @@ from switchtally.jobs import sketches
 from switchtally.operators import timelines, usage
 from switchtally.operators.profiles import with_account
 from switchtally.plans import common_sql as sql
-from switchtally.sources.extracts import Extracts
+from switchtally.plans.inputs import tables_at
 from switchtally.warehouse import Warehouse
 
 
 def subscriber_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's sessions, time online and bytes per day."""
-    return usage.daily_usage(Extracts(spark, data_dir).sessions())
+    return usage.daily_usage(tables_at(spark, data_dir).sessions())
 
 
 SUBSCRIBER_DAILY_USAGE_SQL = sql.statement(sql.SESSIONS, sql.DAILY, "SELECT * FROM daily")
@@ -21,7 +21,7 @@ SUBSCRIBER_DAILY_USAGE_SQL = sql.statement(sql.SESSIONS, sql.DAILY, "SELECT * FR
 
 def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic by day, switch, plan and client type, with all subtotals."""
-    data = Extracts(spark, data_dir)
+    data = tables_at(spark, data_dir)
     return usage.traffic_cube(data.sessions(), data.customers())
 
 
@@ -40,7 +40,7 @@ TRAFFIC_CUBE_SQL = sql.statement(
 
 def top_subscribers_daily(spark: SparkSession, data_dir: str, places: int = 100) -> DataFrame:
     """The heaviest subscribers of each day."""
-    data = Extracts(spark, data_dir)
+    data = tables_at(spark, data_dir)
     return usage.top_subscribers(usage.daily_usage(data.sessions()), data.customers(), places)
 
 
@@ -60,7 +60,7 @@ TOP_SUBSCRIBERS_DAILY_SQL = sql.statement(
 
 def client_usage_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's usage over all its lines."""
-    data = Extracts(spark, data_dir)
+    data = tables_at(spark, data_dir)
     return usage.client_statements(data.sessions(), data.customers())
 
 
@@ -77,7 +77,7 @@ CLIENT_USAGE_STATEMENT_SQL = sql.statement(
 
 def session_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long closed sessions last on each switch."""
-    return usage.duration_histogram(Extracts(spark, data_dir).sessions())
+    return usage.duration_histogram(tables_at(spark, data_dir).sessions())
 
 
 SESSION_DURATION_HISTOGRAM_SQL = sql.statement(
@@ -94,7 +94,7 @@ SESSION_DURATION_HISTOGRAM_SQL = sql.statement(
 
 def rolling_active_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, seven-day, new and retained active subscribers."""
-    return usage.rolling_activity(Extracts(spark, data_dir).sessions())
+    return usage.rolling_activity(tables_at(spark, data_dir).sessions())
 
 
 ROLLING_ACTIVE_SUBSCRIBERS_SQL = sql.statement(
@@ -113,7 +113,7 @@ ROLLING_ACTIVE_SUBSCRIBERS_SQL = sql.statement(
 
 def traffic_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all traffic that each percent of subscribers causes."""
-    return usage.concentration(Extracts(spark, data_dir).sessions())
+    return usage.concentration(tables_at(spark, data_dir).sessions())
 
 
 TRAFFIC_CONCENTRATION_SQL = sql.statement(
@@ -134,7 +134,7 @@ def idle_subscribers(
     spark: SparkSession, data_dir: str, as_of: Moment = "2024-03-05 00:00:00"
 ) -> DataFrame:
     """The switched-on lines that started no session in the three days before ``as_of``."""
-    data = Extracts(spark, data_dir)
+    data = tables_at(spark, data_dir)
     return usage.idle_lines(data.sessions(), data.customers(), as_of)
 
 
@@ -151,7 +151,7 @@ IDLE_SUBSCRIBERS_SQL = sql.statement(
 
 def subscriber_online_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's unbroken periods online."""
-    return timelines.online_spans(Extracts(spark, data_dir).sessions())
+    return timelines.online_spans(tables_at(spark, data_dir).sessions())
 
 
 SUBSCRIBER_ONLINE_SPANS_SQL = sql.statement(
@@ -174,7 +174,7 @@ SUBSCRIBER_ONLINE_SPANS_SQL = sql.statement(
 def approx_active_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct subscribers per day and switch, with totals, from stored sketches."""
     warehouse = Warehouse.scratch(spark)
-    sketches.add_to_sketches(warehouse, Extracts(spark, data_dir).staged(), "history")
+    sketches.add_to_sketches(warehouse, tables_at(spark, data_dir).staged(), "history")
     return sketches.active_subscribers(warehouse.read(sketches.SKETCHES))
 
 
@@ -187,14 +187,15 @@ EXACT_ACTIVE_SUBSCRIBERS_SQL = f"""
     GROUP BY CUBE (ingest_date, id_psx)"""
 
 
-def sessions_with_plan(data: Extracts) -> DataFrame:
+def sessions_with_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sessions with the ``id_plan`` of their subscriber."""
+    data = tables_at(spark, data_dir)
     return with_account(data.sessions(), data.dimension("subscribers"), data.dimension("accounts"))
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tails of closed sessions' duration and bytes, per plan."""
-    return usage.plan_quantiles(sessions_with_plan(Extracts(spark, data_dir)))
+    return usage.plan_quantiles(sessions_with_plan(spark, data_dir))
 
 
 # Every value in order, which the estimates are held against.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from switchtally.functions.times import parse_report_time
+from switchtally.functions.time_parsing import parse_report_time
 from switchtally.sources.extracts import SCHEMAS
 
 # The name under which the billing system delivers each dimension.
@@ -37,13 +37,17 @@ def _titles_in_file(declared: StructType, present: Sequence[str], path: str) ->
     return [titles[plain(name)] for name in declared.names]
 
 
-def _from_text(text: Column, field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return text.alias(field.name)
-    is_time = isinstance(field.dataType, TimestampType)
-    value = parse_report_time(text) if is_time else text.try_cast(field.dataType)
-    refusal = F.raise_error(F.concat(F.lit(f"unreadable {field.name} in export: "), text))
-    return F.when(text.isNotNull(), F.coalesce(value, refusal)).alias(field.name)
+def _from_text(rows: DataFrame, titles: Sequence[str], declared: StructType) -> DataFrame:
+    """Give the text columns ``titles`` their declared names and types."""
+
+    def typed(field: StructField) -> Column:
+        text = F.col(field.name)
+        is_time = isinstance(field.dataType, TimestampType)
+        value = parse_report_time(field.name) if is_time else text.try_cast(field.dataType)
+        refusal = F.raise_error(F.concat(F.lit(f"unreadable {field.name} in export: "), text))
+        return F.when(text.isNotNull(), F.coalesce(value, refusal)).alias(field.name)
+
+    return rows.select(*titles).toDF(*declared.names).select(*map(typed, declared))
 
 
 def read_parquet_export(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
@@ -60,8 +64,7 @@ def read_csv_export(
     Turn ``multi_line`` off if no value holds a line break; a single huge file can then be split.
     """
     text = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multi_line)
-    titles = _titles_in_file(declared, text.columns, path)
-    return text.select(*(_from_text(text[title], field) for title, field in zip(titles, declared)))
+    return _from_text(text, _titles_in_file(declared, text.columns, path), declared)
 
 
 def read_json_export(
@@ -74,7 +77,7 @@ def read_json_export(
     titles = [name.title().replace("_", "") for name in declared.names]
     as_text = StructType([StructField(title, StringType()) for title in titles])
     text = spark.read.json(path, as_text, mode="FAILFAST", multiLine=multi_line)
-    return text.select(*(_from_text(text[title], field) for title, field in zip(titles, declared)))
+    return _from_text(text, titles, declared)
 
 
 _READERS = {"parquet": read_parquet_export, "csv": read_csv_export, "json": read_json_export}

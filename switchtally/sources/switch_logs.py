@@ -5,12 +5,13 @@ Files are read as splittable text, so one huge log is spread over as many tasks
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from switchtally.feeds import FEEDS, Feed
+from switchtally.feeds import network_feeds
 from switchtally.files import Folder
 from switchtally.functions.file_names import decode_uri
 from switchtally.functions.times import Moment, instant
@@ -28,35 +29,40 @@ _WITHOUT_CHECKSUM_FILES = {
 class LogFolder:
     """The feed files in all folders under ``path``.
 
-    ``feeds`` and the slot range ``since`` (included) to ``until`` (excluded) choose files by
-    their names; no other file is opened.
+    Switch ``codes`` and the slot range ``since`` (included) to ``until`` (excluded) choose files by
+    their names; no other file is opened. Times in the logs are read as warehouse time or, with
+    ``in_switch_zones``, as local to where their switch stands.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        feeds: Sequence[Feed] = FEEDS,
+        codes: Sequence[str] | None = None,
         since: Moment | None = None,
         until: Moment | None = None,
+        in_switch_zones: bool = False,
     ):
         self.spark = spark
         self.root = Folder(spark, path).root
-        self.feeds = feeds
         self.since = since
         self.until = until
+        self.in_switch_zones = in_switch_zones
         self._options = {
             **_WITHOUT_CHECKSUM_FILES,
             "recursiveFileLookup": "true",
-            "pathGlobFilter": "{" + ",".join(feed.file_pattern for feed in feeds) + "}",
+            "pathGlobFilter": "{" + ",".join(feed.file_pattern for feed in network_feeds(codes)) + "}",
         }
 
     def between(self, since: Moment | None, until: Moment | None = None) -> "LogFolder":
-        return LogFolder(self.spark, self.root, self.feeds, since, until)
+        """The same folder, over another range of slots."""
+        other = copy(self)
+        other.since, other.until = since, until
+        return other
 
     def _in_range(self, scanned: DataFrame) -> DataFrame:
         """Apply the slot range. Conditions on file metadata prune the file listing."""
-        slot = log_lines.feed_slot(decode_uri("_metadata.file_name"), self.feeds)
+        slot = log_lines.feed_slot(decode_uri("_metadata.file_name"))
         if self.since is not None:
             scanned = scanned.filter(slot >= instant(self.since))
         if self.until is not None:
@@ -69,7 +75,7 @@ class LogFolder:
     def files(self) -> DataFrame:
         """The ``file_path``, ``length`` and ``slot`` of each file, from the listing alone."""
         listed = self.spark.read.format("binaryFile").options(**self._options).load(self.root)
-        slot = log_lines.feed_slot(decode_uri("_metadata.file_name"), self.feeds)
+        slot = log_lines.feed_slot(decode_uri("_metadata.file_name"))
         files = self._with_path(self._in_range(listed))
         return files.select("file_path", "length", slot.alias("slot")).dropna(subset="slot")
 
@@ -108,9 +114,10 @@ class LogFolder:
         lines = self.lines()
         openings = _with_position(lines.filter(F.col("block") == 0))
         headers = openings.groupBy("uri").agg(F.min_by("line_text", "position").alias("header"))
-        files = materialize(log_lines.describe_files(self._with_path(headers), self.feeds))
+        files = materialize(log_lines.describe_files(self._with_path(headers)))
         # A header is no valid report, so it falls out without lines being numbered.
-        return log_lines.valid_reports(log_lines.check_lines(lines.join(files, "uri")))
+        checked = log_lines.check_lines(lines.join(files, "uri"), self.in_switch_zones)
+        return log_lines.valid_reports(checked)
 
     @contextmanager
     def checked(self, lines: DataFrame | None = None) -> Iterator[DataFrame]:
@@ -129,7 +136,7 @@ class LogFolder:
                 .withColumn("seq", F.col("earlier_in_all") + in_block)
                 .filter(F.col("line_no") > 1)
             )
-            checked = log_lines.check_lines(numbered).select(
+            checked = log_lines.check_lines(numbered, self.in_switch_zones).select(
                 "seq",
                 "file_path",
                 "line_no",
@@ -156,7 +163,7 @@ class LogFolder:
                 "earlier_in_file": F.sum("lines").over(in_file) - F.col("lines"),
             }
         )
-        described = log_lines.describe_files(self._with_path(blocks), self.feeds)
+        described = log_lines.describe_files(self._with_path(blocks))
         counted = with_running(
             described, [], ["file_path", "block"], F.col("slot"), so_far=Running(F.sum, "lines")
         )

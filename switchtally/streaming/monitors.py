@@ -8,9 +8,10 @@ from switchtally.functions.clients import type_label
 from switchtally.functions.columns import sums
 from switchtally.functions.numbers import total_bytes
 from switchtally.functions.times import HOUR, day_key, floor_time
+from switchtally.jobs.dimensions import stored_customers
 from switchtally.operators.heavy_hitters import add_to_summary
 from switchtally.operators.messages import decode_messages, landed_reports
-from switchtally.operators.profiles import Customers, with_profile
+from switchtally.operators.profiles import Customers, Profiles
 from switchtally.operators.reports import typed_reports, with_slot
 from switchtally.operators.triggers import behind_their_switch
 from switchtally.runtime import cached
@@ -18,7 +19,7 @@ from switchtally.schemas import COUNTERS
 from switchtally.streaming.runner import start_loads
 from switchtally.warehouse import Load, Warehouse
 from switchtally.warehouse.lookups import accumulate, upsert
-from switchtally.warehouse.tables import Table
+from switchtally.warehouse.tables import DIMENSIONS, Table
 
 SWITCH_LOAD = Table(
     "dm",
@@ -42,6 +43,9 @@ LATE_REPORTS = Table(
     """seq bigint, id_psx bigint, source_file string, slot timestamp, newest_slot timestamp,
     minutes_behind bigint""",
 )
+_LABELS = "id_client string, id_plan bigint, client_type string, plan_name string"
+LINE_LABELS = Table("state", "line_labels", f"id_on_psx bigint, {_LABELS}")
+FALLBACK_LABELS = Table("state", "fallback_labels", _LABELS)
 NEWEST_SLOTS = Table("state", "newest_slots", "id_psx bigint, slot timestamp")
 FLOOD_SUMMARY = Table("state", "flood_summary", "id_subscriber bigint, estimated_rows bigint")
 
@@ -75,8 +79,25 @@ def track_switch_load(
     return start_loads(windows, warehouse, "switch_load", work, every, output_mode="update")
 
 
+def _plan_labels(load: Load) -> Profiles:
+    """Each line's plan and client type, resolved anew only after a dimension was replaced."""
+    warehouse, tables = load.warehouse, (LINE_LABELS, FALLBACK_LABELS)
+    load.notes["exports"] = exports = [
+        partition.load_id
+        for name in Customers._fields
+        for partition in warehouse.partitions(DIMENSIONS[name])
+    ]
+    stored = warehouse.partitions(FALLBACK_LABELS)
+    if stored and warehouse.ledger.record(stored[0].load_name)["exports"] == exports:
+        return Profiles(*map(warehouse.read, tables))
+    load.write(dict(zip(tables, Profiles.of(stored_customers(warehouse)))))
+    for table in tables:
+        load.replace(table)
+    return Profiles(*map(load.written, tables))
+
+
 def track_plan_traffic(
-    messages: DataFrame, customers: Customers, warehouse: Warehouse, every: str | None = None
+    messages: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep hourly traffic per plan and client type in ``PLAN_TRAFFIC``, counting every delivery.
 
@@ -93,7 +114,7 @@ def track_plan_traffic(
             *sums(COUNTERS),
             F.max("created_at").alias("last_sent_at"),
         )
-        labelled = with_profile(hourly, customers, "id_plan", "client_type", "plan_name")
+        labelled = _plan_labels(load).attach(hourly, "id_plan", "client_type", "plan_name")
         accumulate(
             load,
             PLAN_TRAFFIC,

@@ -17,7 +17,7 @@ from switchtally.runtime import cached
 from switchtally.schemas import REPORT_KEY
 from switchtally.streaming.runner import start_loads
 from switchtally.warehouse import Load, Warehouse
-from switchtally.warehouse.lookups import narrow_to_keys, partitions_for
+from switchtally.warehouse.lookups import candidates_for
 from switchtally.warehouse.tables import BAD_REPORTS, PARTIALS, REPORTS, Table, report_columns
 
 FIRST_COPIES = Table(
@@ -43,11 +43,10 @@ def unseen_reports(warehouse: Warehouse, seen: Table, typed: DataFrame) -> Itera
     Spark's ``dropDuplicates`` keeps an arbitrary one of a batch's copies rather than the first.
     """
     with cached(first_copies(typed)) as firsts:
-        same_days = partitions_for(warehouse, seen, firsts)
-        if not same_days:
+        if not warehouse.partitions(seen):
             yield firsts
             return
-        known = narrow_to_keys(warehouse.read(seen, same_days), firsts, REPORT_KEY, firsts.count())
+        known = candidates_for(warehouse, seen, firsts, REPORT_KEY)
         with cached(firsts.join(known, list(REPORT_KEY), "left_anti")) as unseen:
             yield unseen
 

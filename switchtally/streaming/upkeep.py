@@ -10,11 +10,29 @@ from datetime import datetime, timezone
 from pyspark import inheritable_thread_target
 
 from switchtally.functions.times import Moment
-from switchtally.jobs.maintenance import apply_retention, compact_reports, compact_totals
-from switchtally.warehouse import Warehouse
+from switchtally.jobs import maintenance
+from switchtally.streaming import alerts, monitors, stages
+from switchtally.warehouse import Warehouse, tables
 
 _log = logging.getLogger(__name__)
 
+# What the streams remember of single reports expires together with the reports themselves.
+_EXPIRING = (
+    tables.STAGING,
+    tables.REPORTS,
+    stages.FIRST_COPIES,
+    alerts.SEEN_BY_CLOSES,
+    alerts.SEEN_BY_ALERTS,
+)
+_APPEND_ONLY = (
+    tables.BAD_LINES,
+    tables.BAD_MESSAGES,
+    tables.BAD_REPORTS,
+    alerts.SESSION_CLOSES,
+    alerts.USAGE_ALERTS,
+    monitors.LATE_REPORTS,
+)
+
 
 def _now() -> datetime:
     return datetime.now(timezone.utc)
@@ -22,9 +40,11 @@ def _now() -> datetime:
 
 def maintain(warehouse: Warehouse, as_of: Moment | None = None) -> None:
     """One pass of upkeep. Expiry comes first, so that nothing is compacted only to be dropped."""
-    apply_retention(warehouse, as_of or _now())
-    compact_reports(warehouse)
-    compact_totals(warehouse)
+    maintenance.apply_retention(warehouse, as_of or _now(), tables=filter(warehouse.has, _EXPIRING))
+    maintenance.compact_reports(warehouse)
+    maintenance.compact_totals(warehouse)
+    for table in filter(warehouse.has, _APPEND_ONLY):
+        maintenance.compact_files(warehouse, table)
 
 
 @contextmanager

@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Collection, Iterable
 from contextlib import AbstractContextManager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,23 +23,30 @@ class Warehouse:
 
     A table is entered in the catalog when it is first used, so a warehouse works with a metastore
     and also with Spark's in-memory catalog. A ``prefix`` for the namespaces lets several
-    warehouses share one catalog. Each table may have one writing application at a time.
+    warehouses share one catalog; the one given at creation is remembered. Each table may have one
+    writing application at a time, and applications that run at once must share a metastore.
     """
 
-    def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
-        if not re.fullmatch(r"[a-z0-9_]*", prefix):
-            raise ValueError("a prefix consists of lower-case letters, digits and underscores")
+    def __init__(self, spark: SparkSession, location: str, prefix: str | None = None):
         self.spark = spark
-        self.prefix = prefix
         self.folder = Folder(spark, location)
         self.ledger = Ledger(self.folder)
         self._opened: set[Table | str] = set()
         self._turns: dict[str, AbstractContextManager] = {}
         self._partitions_in_use = SharedLock()
-        if not self.folder.exists(_MARKER):
-            if self.folder.glob("[^_]*"):
+
+        marker = self.folder.read_json(_MARKER)
+        self.prefix: str = (marker or {}).get("prefix", "") if prefix is None else prefix
+        if not re.fullmatch(r"[a-z0-9_]*", self.prefix):
+            raise ValueError("a prefix consists of lower-case letters, digits and underscores")
+        if marker is None:
+            if self.folder.glob("[^_.]*"):
                 raise ValueError(f"{location} holds other files and is not a warehouse")
-            self.folder.write_json(_MARKER, {"layout": 1})
+            self.folder.write_json(_MARKER, {"prefix": self.prefix})
+
+    @staticmethod
+    def exists(spark: SparkSession, location: str) -> bool:
+        return Folder(spark, location).exists(_MARKER)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -52,7 +60,8 @@ class Warehouse:
             if layer not in self._opened:
                 home = self.folder.path("_catalog", layer)
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(home)}")
-                if not self.folder.exists("_catalog", layer):
+                listed = unquote(self.spark.catalog.getDatabase(name).locationUri)
+                if Folder(self.spark, listed).root != home:
                     raise ValueError(f"the namespace {name} is already in use; choose a prefix")
                 self._opened.add(layer)
         return name
@@ -69,6 +78,10 @@ class Warehouse:
     def location(self, table: Table) -> str:
         return self.folder.path(table.layer, table.name)
 
+    def has(self, table: Table) -> bool:
+        """Whether a table was ever used in this warehouse."""
+        return self.folder.exists(table.layer, table.name)
+
     def read(self, table: Table, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of finished loads: all, or those in some partitions."""
         rows = self.spark.table(self.name(table))

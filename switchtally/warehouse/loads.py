@@ -69,7 +69,7 @@ class Load:
         spark, location = self.warehouse.spark, self.warehouse.location(table)
         paths = [f"{location}/{partition.path}" for partition in self._folders(table)]
         if not paths:
-            return spark.createDataFrame([], table.columns)
+            return self.warehouse.read(table, []).drop(LOAD_ID)
         reader = spark.read.schema(table.stored_columns).option("basePath", location)
         return reader.parquet(*paths).drop(LOAD_ID)
 

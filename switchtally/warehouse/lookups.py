@@ -14,14 +14,20 @@ from switchtally.warehouse.tables import LOAD_ID, Partition, Table
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def partitions_for(warehouse: Warehouse, table: Table, batch: DataFrame) -> list[Partition]:
-    """The stored partitions of the days and switches that occur in ``batch``."""
+def _places(warehouse: Warehouse, table: Table, batch: DataFrame) -> tuple[list[Partition], int]:
+    """The stored partitions where rows of ``batch`` belong, and the batch's row count."""
     stored = warehouse.partitions(table)
     if not stored:
-        return []
-    places = batch.select(*table.partition_by).distinct().withColumn(LOAD_ID, F.lit(""))
-    wanted = {Partition(row[0]).parent for row in places.select(table.partition_of_row()).collect()}
-    return [partition for partition in stored if partition.parent in wanted]
+        return [], 0
+    counts = batch.groupBy(*table.partition_by).count().withColumn(LOAD_ID, F.lit(""))
+    listed = counts.select(table.partition_of_row(), "count").collect()
+    rows = {Partition(path).parent: count for path, count in listed}
+    return [partition for partition in stored if partition.parent in rows], sum(rows.values())
+
+
+def partitions_for(warehouse: Warehouse, table: Table, batch: DataFrame) -> list[Partition]:
+    """The stored partitions of the days and switches that occur in ``batch``."""
+    return _places(warehouse, table, batch)[0]
 
 
 def narrow_to_keys(
@@ -38,6 +44,14 @@ def narrow_to_keys(
     return stored.join(hashes, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
 
 
+def candidates_for(
+    warehouse: Warehouse, table: Table, batch: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The stored rows that may share ``keys``, which determine the partition, with ``batch``."""
+    partitions, batch_rows = _places(warehouse, table, batch)
+    return narrow_to_keys(warehouse.read(table, partitions), batch, keys, batch_rows)
+
+
 def upsert(load: Load, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Store ``rows`` in place of those with the same ``keys``, rewriting only their partitions.
 
