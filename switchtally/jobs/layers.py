@@ -89,7 +89,9 @@ def merge_reports(load: Load, staged: DataFrame, with_totals: bool = True) -> No
         stored = candidates_for(warehouse, REPORTS, typed, REPORT_KEY)
         with cached(report_changes(stored, typed)) as changes:
             totals = {PARTIALS: _total_changes(warehouse, changes)} if with_totals else {}
-            load.write({REPORTS: changes, **totals, **rejected})
+            load.write({**totals, **rejected})
+            # This comes last, because writing to a table evicts whatever was cached from it.
+            load.write({REPORTS: changes})
 
 
 def _total_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from switchtally.warehouse.tables import DIMENSIONS, PARTIALS
 VIEW = "traffic"
 VIEW_COLUMNS = (*SESSION_COLUMNS, *PROFILE_COLUMNS)
 
+_MAX_LISTED_SESSIONS = 10_000
+
 
 def _in_camel_case(column: str) -> str:
     joined = WIRE_NAMES.get(column, column.title().replace("_", ""))
@@ -27,7 +29,7 @@ def publish_view(warehouse: Warehouse, name: str = VIEW, camel_case: bool = Fals
     merged = (f"{MERGE_RULES[column]} AS {column}" for column in SESSION_COLUMNS[3:])
     keys = ", ".join(SESSION_KEY)
     totals = f"(SELECT {keys}, {', '.join(merged)} FROM {warehouse.name(PARTIALS)} GROUP BY {keys})"
-    dimensions = {table: warehouse.name(DIMENSIONS[table]) for table in Customers._fields}
+    dimensions = {table: warehouse.query(DIMENSIONS[table]) for table in Customers._fields}
     columns = map(_in_camel_case, VIEW_COLUMNS) if camel_case else VIEW_COLUMNS
     view = f"{warehouse.namespace('dm')}.`{name.replace('`', '``')}`"
     warehouse.spark.sql(
@@ -54,9 +56,13 @@ def stored_sessions(warehouse: Warehouse) -> DataFrame:
 def latest_closed_sessions(warehouse: Warehouse, rows: int = 1000) -> DataFrame:
     """The rows of the view for the closed sessions that started last, newest first.
 
-    Spark cannot move a limit below the view's lookups, but it does move a semi-join there. So the
-    winners are chosen on the bare totals, and only they are enriched.
+    Spark cannot move a limit below the view's lookups. So a short list is first chosen on the bare
+    totals, and the view is asked for those session numbers alone. That filter reaches the files,
+    which are sorted by session number.
     """
-    winners = latest_closed(stored_sessions(warehouse), rows).select(*SESSION_KEY)
-    enriched = session_view(warehouse).join(winners, list(SESSION_KEY), "left_semi")
-    return latest_closed(enriched, rows)
+    view = session_view(warehouse)
+    if rows <= _MAX_LISTED_SESSIONS:
+        winners = latest_closed(stored_sessions(warehouse), rows).select("id_session").collect()
+        numbers = ", ".join(f"{winner.id_session}L" for winner in winners)
+        view = view.filter(f"id_session IN ({numbers or 'NULL'})")
+    return latest_closed(view, rows)

@@ -26,6 +26,7 @@ SHARDED: dict[str, Table] = {
         columns=f"{table.columns}, shard int",
         partition_by=("shard",),
         sort_by=("id_subscriber", "id_psx", "id_session"),
+        rebalance=True,
         streamed_by=None,
     )
     for table in FACTS

@@ -12,6 +12,7 @@ from switchtally.functions.numbers import total_bytes
 from switchtally.functions.times import seconds_between
 from switchtally.operators.running import Running, daily_stretch, with_running
 from switchtally.operators.sessions import with_stop
+from switchtally.runtime import materialize
 
 
 def starts_and_stops(sessions: DataFrame, *keys: str) -> DataFrame:
@@ -32,7 +33,7 @@ def online_spans(sessions: DataFrame) -> DataFrame:
     """Merge each subscriber's overlapping or touching sessions into unbroken periods online."""
     subscriber, at = "id_subscriber", F.col("at")
     merged = [F.max("stop").alias("stop"), *sums(("sessions", "total_bytes"))]
-    starts = (
+    starts = materialize(
         with_stop(sessions)
         .withColumns({"sessions": F.lit(1), "total_bytes": total_bytes()})
         .groupBy(subscriber, F.col("start_session").alias("at"))

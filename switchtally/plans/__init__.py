@@ -7,3 +7,24 @@ what they read back from it.
 Beside a query stands, as ``<NAME>_SQL``, the same question in plain DuckDB SQL. Spark never runs
 that; the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = "layers upkeep intake customers usage capacity health security audits models".split()
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All ready-made queries, for the command line to offer."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{name}") for name in _MODULES)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from switchtally.jobs.dimensions import stored_customers
 from switchtally.jobs.layers import current_reports
 from switchtally.jobs.mart import stored_sessions
-from switchtally.operators.profiles import Customers
+from switchtally.operators.profiles import Customers, with_account
 from switchtally.schemas import STAGED_COLUMNS
 from switchtally.sources.extracts import Extracts
 from switchtally.warehouse import Warehouse
@@ -39,3 +39,9 @@ def tables_at(spark: SparkSession, data_dir: str) -> Extracts | StoredTables:
     if Warehouse.exists(spark, data_dir):
         return StoredTables(Warehouse(spark, data_dir))
     return Extracts(spark, data_dir)
+
+
+def sessions_with_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sessions with the ``id_plan`` of their subscriber."""
+    data = tables_at(spark, data_dir)
+    return with_account(data.sessions(), data.dimension("subscribers"), data.dimension("accounts"))

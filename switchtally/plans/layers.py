@@ -7,6 +7,7 @@ from switchtally.jobs import dashboard, ingest, mart, shards
 from switchtally.jobs.dimensions import replace_dimensions
 from switchtally.operators.audits import session_outcomes
 from switchtally.operators.profiles import Customers
+from switchtally.operators.reports import typed_reports
 from switchtally.plans import common_sql as sql
 from switchtally.runtime import materialize, side_by_side
 from switchtally.schemas import SESSION_COLUMNS, SESSION_KEY, TYPED_COLUMNS
@@ -20,12 +21,13 @@ def store_customers(warehouse: Warehouse, data: Extracts) -> None:
     replace_dimensions(warehouse, {name: data.table(name) for name in Customers._fields})
 
 
-def warehouse_with_view(data: Extracts) -> Warehouse:
+def warehouse_with_view(data: Extracts, count_copies: bool = False) -> Warehouse:
     """A scratch warehouse that holds the dimensions and session totals, and publishes the view."""
     warehouse = Warehouse.scratch(data.spark)
+    reports = typed_reports(data.staged()) if count_copies else data.reports()
     side_by_side(
         data.spark,
-        lambda: ingest.load_hourly_totals(warehouse, data.reports()),
+        lambda: ingest.load_hourly_totals(warehouse, reports),
         lambda: store_customers(warehouse, data),
     )
     mart.publish_view(warehouse)
@@ -68,6 +70,23 @@ def session_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 SESSION_MART_SQL = sql.statement(sql.MART, "SELECT * FROM mart")
 
 
+def delivery_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session view over totals in which a redelivered report counts again.
+
+    These are the figures of a warehouse that sums before it removes copies, for checking a
+    migration from one.
+    """
+    return mart.session_view(warehouse_with_view(Extracts(spark, data_dir), count_copies=True))
+
+
+DELIVERY_MART_SQL = sql.statement(
+    sql.typed(),
+    sql.CUSTOMERS,
+    sql.enriched(f"(SELECT {sql.KEY}, {sql.FOLDED} FROM typed GROUP BY {sql.KEY})"),
+    "SELECT * FROM mart",
+)
+
+
 def latest_closed_sessions(spark: SparkSession, data_dir: str, rows: int = 1000) -> DataFrame:
     """The closed sessions that started last, from the published session view."""
     return mart.latest_closed_sessions(warehouse_with_view(Extracts(spark, data_dir)), rows)

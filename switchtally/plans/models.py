@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from switchtally.functions.times import Moment
 from switchtally.models import compromise, forecast, outliers, segments
 from switchtally.plans import common_sql as sql
-from switchtally.plans.inputs import tables_at
-from switchtally.plans.usage import sessions_with_plan
+from switchtally.plans.inputs import sessions_with_plan, tables_at
 from switchtally.runtime import scratch_folder
 from switchtally.sources.extracts import Extracts
 

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from switchtally.functions.times import Moment
 from switchtally.jobs import sketches
 from switchtally.operators import timelines, usage
-from switchtally.operators.profiles import with_account
 from switchtally.plans import common_sql as sql
-from switchtally.plans.inputs import tables_at
+from switchtally.plans.inputs import sessions_with_plan, tables_at
 from switchtally.warehouse import Warehouse
 
 
@@ -187,12 +186,6 @@ EXACT_ACTIVE_SUBSCRIBERS_SQL = f"""
     GROUP BY CUBE (ingest_date, id_psx)"""
 
 
-def sessions_with_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sessions with the ``id_plan`` of their subscriber."""
-    data = tables_at(spark, data_dir)
-    return with_account(data.sessions(), data.dimension("subscribers"), data.dimension("accounts"))
-
-
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tails of closed sessions' duration and bytes, per plan."""
     return usage.plan_quantiles(sessions_with_plan(spark, data_dir))

@@ -18,6 +18,7 @@ from switchtally.functions.times import Moment, instant
 from switchtally.operators import log_lines
 from switchtally.operators.running import Running, with_running
 from switchtally.runtime import cached, materialize
+from switchtally.schemas import WIRE_NAMES
 
 # Log names hold colons, and the default local file system cannot name their checksum files.
 _WITHOUT_CHECKSUM_FILES = {
@@ -112,8 +113,7 @@ class LogFolder:
     def reports(self) -> DataFrame:
         """The valid reports of all files. Use ``checked`` to see the other lines as well."""
         lines = self.lines()
-        openings = _with_position(lines.filter(F.col("block") == 0))
-        headers = openings.groupBy("uri").agg(F.min_by("line_text", "position").alias("header"))
+        headers = _count_blocks(_with_position(lines.filter(F.col("block") == 0))).drop("block")
         files = materialize(log_lines.describe_files(self._with_path(headers)))
         # A header is no valid report, so it falls out without lines being numbered.
         checked = log_lines.check_lines(lines.join(files, "uri"), self.in_switch_zones)
@@ -128,7 +128,7 @@ class LogFolder:
         is cached, which makes the counting and the numbering see the same blocks.
         """
         with cached(_with_position(self.lines() if lines is None else lines)) as scanned:
-            blocks = materialize(self._describe_blocks(scanned))
+            blocks = self._describe_blocks(scanned)
             in_block = F.col("position") - F.col("first_position") + 1
             numbered = (
                 scanned.join(blocks, ["uri", "block"])
@@ -151,25 +151,40 @@ class LogFolder:
 
     def _describe_blocks(self, scanned: DataFrame) -> DataFrame:
         """One row per block of a file: the file's description and the lines before the block."""
-        blocks = scanned.groupBy("uri", "block").agg(
-            F.count("*").alias("lines"),
-            F.min("position").alias("first_position"),
-            F.min_by("line_text", "position").alias("header"),
-        )
         in_file = Window.partitionBy("uri").orderBy("block")
-        blocks = blocks.withColumns(
+        blocks = _count_blocks(scanned).withColumns(
             {
                 "header": F.first("header").over(in_file),
                 "earlier_in_file": F.sum("lines").over(in_file) - F.col("lines"),
             }
         )
-        described = log_lines.describe_files(self._with_path(blocks))
-        counted = with_running(
-            described, [], ["file_path", "block"], F.col("slot"), so_far=Running(F.sum, "lines")
-        )
-        return counted.withColumn("earlier_in_all", F.col("so_far") - F.col("lines"))
+        with cached(log_lines.describe_files(self._with_path(blocks))) as described:
+            counted = with_running(
+                described, [], ["file_path", "block"], F.col("slot"), upto=Running(F.sum, "lines")
+            )
+            return materialize(counted.withColumn("earlier_in_all", F.col("upto") - F.col("lines")))
 
 
 def _with_position(lines: DataFrame) -> DataFrame:
     """A number that rises by one from line to line, as a task reads a block from top to bottom."""
     return lines.withColumn("position", F.monotonically_increasing_id())
+
+
+def _count_blocks(lines: DataFrame) -> DataFrame:
+    """Each block's ``lines``, its ``first_position``, and its first line if that may be a header.
+
+    Aggregating text makes Spark sort. So the lines are first grouped, by hash, into those that
+    might be a header and all the rest.
+    """
+    text = F.col("line_text")
+    candidate = F.when(text.contains(WIRE_NAMES["id_subscriber"]), text).alias("candidate")
+    return (
+        lines.groupBy("uri", "block", candidate)
+        .agg(F.count("*").alias("lines"), F.min("position").alias("position"))
+        .groupBy("uri", "block")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.min("position").alias("first_position"),
+            F.min_by("candidate", "position").alias("header"),
+        )
+    )

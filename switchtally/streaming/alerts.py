@@ -13,12 +13,12 @@ from switchtally.functions.numbers import total_bytes
 from switchtally.functions.times import day_key, local_date
 from switchtally.operators.reports import typed_reports
 from switchtally.operators.triggers import limit_crossings, up_to_first_close
-from switchtally.runtime import cached, side_by_side
+from switchtally.runtime import cached
 from switchtally.schemas import SESSION_KEY
 from switchtally.streaming.runner import start_loads
-from switchtally.streaming.stages import seen_keys_table, unseen_reports
+from switchtally.streaming.stages import add_first_copies, first_copies_table
 from switchtally.warehouse import Load, Warehouse
-from switchtally.warehouse.lookups import accumulate, narrow_to_keys, partitions_for
+from switchtally.warehouse.lookups import accumulate, narrow_to_keys
 from switchtally.warehouse.tables import SESSION_TOTALS, Table
 
 SESSION_CLOSES = Table(
@@ -28,7 +28,7 @@ SESSION_CLOSES = Table(
     sort_by=SESSION_KEY,
 )
 OPEN_SESSIONS = Table("state", "open_sessions", f"{SESSION_TOTALS}, reports bigint")
-SEEN_BY_CLOSES = seen_keys_table("closes")
+SEEN_BY_CLOSES = first_copies_table("state", "seen_by_closes")
 
 USAGE_ALERTS = Table(
     "dm",
@@ -43,7 +43,7 @@ USAGE_SO_FAR = Table(
     "id_subscriber bigint, reports bigint, total_bytes bigint, usage_day int",
     partition_by=("usage_day",),
 )
-SEEN_BY_ALERTS = seen_keys_table("alerts")
+SEEN_BY_ALERTS = first_copies_table("state", "seen_by_alerts")
 
 
 def emit_session_closes(
@@ -52,20 +52,16 @@ def emit_session_closes(
     """Append to ``SESSION_CLOSES`` each session's totals at the moment it first closes."""
 
     def work(load: Load, typed: DataFrame) -> None:
-        still_open = OPEN_SESSIONS.conform(warehouse.read(OPEN_SESSIONS))
-        with unseen_reports(warehouse, SEEN_BY_CLOSES, typed) as reports:
-            closes = warehouse.read(SESSION_CLOSES)
-            closed_before = narrow_to_keys(closes, reports, SESSION_KEY, reports.count())
-            advanced = up_to_first_close(still_open, reports)
-            with cached(advanced.join(closed_before, list(SESSION_KEY), "left_anti")) as sessions:
-                is_open = F.col("close_seq").isNull()
-                load.write(
-                    {
-                        SESSION_CLOSES: sessions.filter(~is_open),
-                        OPEN_SESSIONS: sessions.filter(is_open),
-                        SEEN_BY_CLOSES: reports,
-                    }
-                )
+        add_first_copies(load, SEEN_BY_CLOSES, typed)
+        reports = load.written(SEEN_BY_CLOSES)
+        advanced = up_to_first_close(OPEN_SESSIONS.conform(warehouse.read(OPEN_SESSIONS)), reports)
+        closes = warehouse.read(SESSION_CLOSES)
+        closed_before = narrow_to_keys(closes, reports, SESSION_KEY, reports.count())
+        with cached(advanced.join(closed_before, list(SESSION_KEY), "left_anti")) as sessions:
+            is_open = F.col("close_seq").isNull()
+            load.write(
+                {SESSION_CLOSES: sessions.filter(~is_open), OPEN_SESSIONS: sessions.filter(is_open)}
+            )
         load.replace(OPEN_SESSIONS)
 
     return start_loads(typed_reports(staged), warehouse, "closes", work, every)
@@ -78,29 +74,21 @@ def raise_usage_alerts(
     keys = ["id_subscriber", "usage_day"]
 
     def work(load: Load, typed: DataFrame) -> None:
-        with unseen_reports(warehouse, SEEN_BY_ALERTS, typed) as reports:
-            usage = reports.select(
-                "seq",
-                "id_subscriber",
-                "id_psx",
-                "created_at",
-                day_key("created_at").alias("usage_day"),
-                F.lit(1).alias("reports"),
-                total_bytes().alias("total_bytes"),
-            )
-            same_days = partitions_for(warehouse, USAGE_SO_FAR, usage)
-            so_far = USAGE_SO_FAR.conform(warehouse.read(USAGE_SO_FAR, same_days))
-            days = [int(partition.values["usage_day"]) for partition in same_days]
-            raised = warehouse.read(USAGE_ALERTS).filter(F.col("usage_day").isin(days))
-            alerts = (
-                limit_crossings(so_far, usage, limit)
-                .join(raised, keys, "left_anti")
-                .withColumn("usage_date", local_date("alert_at"))
-            )
-            side_by_side(
-                warehouse.spark,
-                lambda: load.write({USAGE_ALERTS: alerts, SEEN_BY_ALERTS: reports}),
-                lambda: accumulate(load, USAGE_SO_FAR, usage, keys, *sums(("reports", "total_bytes"))),
-            )
+        add_first_copies(load, SEEN_BY_ALERTS, typed)
+        usage = load.written(SEEN_BY_ALERTS).select(
+            "seq",
+            "id_subscriber",
+            "id_psx",
+            "created_at",
+            day_key("created_at").alias("usage_day"),
+            F.lit(1).alias("reports"),
+            total_bytes().alias("total_bytes"),
+        )
+        same_days = accumulate(load, USAGE_SO_FAR, usage, keys, *sums(("reports", "total_bytes")))
+        before = USAGE_SO_FAR.conform(warehouse.read(USAGE_SO_FAR, same_days))
+        days = [int(partition.values["usage_day"]) for partition in same_days]
+        raised = warehouse.read(USAGE_ALERTS).filter(F.col("usage_day").isin(days))
+        alerts = limit_crossings(before, usage, limit).join(raised, keys, "left_anti")
+        load.write({USAGE_ALERTS: alerts.withColumn("usage_date", local_date("alert_at"))})
 
     return start_loads(typed_reports(staged), warehouse, "alerts", work, every)

@@ -5,9 +5,6 @@ looks back: cheaper, but a redelivered report counts again in the session totals
 fed by one of the two ways.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,35 +17,27 @@ from switchtally.warehouse import Load, Warehouse
 from switchtally.warehouse.lookups import candidates_for
 from switchtally.warehouse.tables import BAD_REPORTS, PARTIALS, REPORTS, Table, report_columns
 
-FIRST_COPIES = Table(
-    "ods",
-    "first_copies",
-    f"{report_columns('timestamp')}, start_day int",
-    partition_by=("start_day", "id_psx"),
-    sort_by=REPORT_KEY,
-)
+
+def first_copies_table(layer: str, name: str) -> Table:
+    """A table of the first copy of each report. It is also the memory that recognises later ones."""
+    columns = f"{report_columns('timestamp')}, start_day int"
+    return Table(layer, name, columns, partition_by=("start_day", "id_psx"), sort_by=REPORT_KEY)
 
 
-def seen_keys_table(job: str) -> Table:
-    """The table in which a job remembers the report keys that it has counted."""
-    columns = """id_psx bigint, source_file string, id_subscriber bigint, id_session bigint,
-        start_session timestamp, created_at timestamp, start_day int"""
-    return Table("state", f"{job}_seen", columns, partition_by=("start_day",), sort_by=REPORT_KEY)
+FIRST_COPIES = first_copies_table("ods", "first_copies")
 
 
-@contextmanager
-def unseen_reports(warehouse: Warehouse, seen: Table, typed: DataFrame) -> Iterator[DataFrame]:
-    """The first copy of each report in a batch whose key is not in ``seen``, cached for a block.
+def add_first_copies(load: Load, table: Table, typed: DataFrame) -> None:
+    """Append the first copy of each report in a batch, unless ``table`` already holds one.
 
-    Spark's ``dropDuplicates`` keeps an arbitrary one of a batch's copies rather than the first.
+    Spark's ``dropDuplicates`` would keep an arbitrary one of a batch's copies, not the first.
     """
+    if not load.warehouse.partitions(table):
+        load.write({table: first_copies(typed)})
+        return
     with cached(first_copies(typed)) as firsts:
-        if not warehouse.partitions(seen):
-            yield firsts
-            return
-        known = candidates_for(warehouse, seen, firsts, REPORT_KEY)
-        with cached(firsts.join(known, list(REPORT_KEY), "left_anti")) as unseen:
-            yield unseen
+        known = candidates_for(load.warehouse, table, firsts, REPORT_KEY)
+        load.write({table: firsts.join(known, list(REPORT_KEY), "left_anti")})
 
 
 def normalize(staged: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -64,8 +53,7 @@ def deduplicate(staged: DataFrame, warehouse: Warehouse, every: str | None = Non
     """Append the first copy of each report to ``FIRST_COPIES``, and drop all later ones."""
 
     def work(load: Load, typed: DataFrame) -> None:
-        with unseen_reports(warehouse, FIRST_COPIES, typed) as unseen:
-            load.write({FIRST_COPIES: unseen})
+        add_first_copies(load, FIRST_COPIES, typed)
 
     return start_loads(typed_reports(staged), warehouse, "deduplicate", work, every)
 

@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Collection, Iterable
 from contextlib import AbstractContextManager
+from dataclasses import asdict
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,11 +81,25 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether a table was ever used in this warehouse."""
-        return self.folder.exists(table.layer, table.name)
+        return self.folder.exists(_declaration_file(table))
+
+    def open_all(self) -> None:
+        """Enter every table that this warehouse has in the catalog, for use from SQL."""
+        for path in self.folder.glob("_tables/*.json"):
+            saved = self.folder.read_json(path).items()
+            self.name(Table(**{k: tuple(v) if isinstance(v, list) else v for k, v in saved}))
+
+    def query(self, table: Table) -> str:
+        """A subquery for all rows of a table.
+
+        Its condition is always true. It makes Spark plan by the size of the listed partitions'
+        files, where it would otherwise take a table without statistics to be huge.
+        """
+        return f"(SELECT * FROM {self.name(table)} WHERE {LOAD_ID} IS NOT NULL)"
 
     def read(self, table: Table, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of finished loads: all, or those in some partitions."""
-        rows = self.spark.table(self.name(table))
+        rows = self.spark.sql(self.query(table))
         if partitions is None:
             return rows
         paths = [partition.path for partition in partitions]
@@ -127,14 +142,15 @@ class Warehouse:
 
     def _open(self, table: Table, name: str) -> None:
         """Make the catalog agree with the ledger about a table."""
-        if not self.spark.catalog.tableExists(name):
-            self.spark.sql(
-                f"""CREATE TABLE IF NOT EXISTS {name} ({table.stored_columns}) USING parquet
-                PARTITIONED BY ({", ".join(table.partition_columns)})"""
-            )
+        if not self.has(table):
+            self.folder.create(table.layer, table.name)
+            self.folder.write_json(_declaration_file(table), asdict(table))
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({table.stored_columns}) USING parquet
+            PARTITIONED BY ({", ".join(table.partition_columns)})"""
+        )
         # The table is managed, so that a dropped partition leaves storage too. A managed table
         # cannot be created over existing data, only pointed at it.
-        self.folder.create(table.layer, table.name)
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(self.location(table))}")
         finished = {part for part in self.folders(table) if self.ledger.counts(part.load_id)}
         self._alter(name, finished, finished & self.ledger.replaced(table))
@@ -148,5 +164,9 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {clauses}")
 
 
+def _declaration_file(table: Table) -> str:
+    return f"_tables/{table.layer}.{table.name}.json"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -86,10 +86,12 @@ class Load:
         mode = "overwrite"
         if table.streamed_by and self._folders(table):
             rows, mode = rows.join(self.written(table), table.streamed_by, "left_anti"), "append"
-        # Rebalancing gives small partitions one file each and spreads a large one over tasks.
-        balanced = table.conform(rows).hint("rebalance", *table.partition_by)
+        rows = table.conform(rows)
+        if table.rebalance:
+            # This gives small partitions one file each and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", *table.partition_by)
         # A plain literal would be optimised out of the sort, and the writer would sort anew.
-        tagged = with_computed(balanced, **{LOAD_ID: F.lit(self._id_in(table))})
+        tagged = with_computed(rows, **{LOAD_ID: F.lit(self._id_in(table))})
         (
             tagged.sortWithinPartitions(*table.partition_columns, *table.sort_by)
             .write.partitionBy(*table.partition_columns)

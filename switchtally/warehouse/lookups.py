@@ -67,13 +67,15 @@ def upsert(load: Load, table: Table, rows: DataFrame, keys: Sequence[str]) -> No
 
 def accumulate(
     load: Load, table: Table, rows: DataFrame, keys: Sequence[str], *rules: Column
-) -> None:
+) -> list[Partition]:
     """Fold ``rows`` into a table's one row per ``keys``, rewriting only their partitions.
 
     The aggregates ``rules`` must give the same when they are applied to their own results.
+    Returns the partitions with the earlier values, which stay readable until the load finishes.
     """
     with cached(table.conform(rows.groupBy(*keys).agg(*rules))) as fresh:
         touched = partitions_for(load.warehouse, table, fresh)
         both = table.conform(load.warehouse.read(table, touched)).unionByName(fresh)
         load.write({table: both.groupBy(*keys).agg(*rules)})
     load.replace(table, touched)
+    return touched

@@ -7,6 +7,7 @@
     dm    the session view, and tables derived for dashboards
 """
 
+import re
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,8 +27,9 @@ LOAD_ID = "load_id"
 class Table:
     """A table's columns and layout.
 
-    ``partition_by`` names integer columns. ``streamed_by`` is set for a table whose folder is
-    read as a stream, and names the column that identifies a row within one load.
+    ``partition_by`` names integer columns. ``rebalance`` shuffles rows into well-sized files on
+    their way in; it is off where they arrive in such portions anyway. ``streamed_by`` is set for a
+    table whose folder is read as a stream, and names the column that identifies a row in a load.
     """
 
     layer: str
@@ -35,8 +37,13 @@ class Table:
     columns: str
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    rebalance: bool = True
     streamed_by: str | None = None
 
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[a-z0-9_]+\.[a-z0-9_]+", f"{self.layer}.{self.name}"):
+            raise ValueError("layer and table names consist of lower-case letters, digits and '_'")
+
     @property
     def stored_columns(self) -> str:
         return f"{self.columns}, {LOAD_ID} string"
@@ -86,7 +93,8 @@ class Partition(NamedTuple):
 
 
 def _dimension(name: str, columns: str) -> Table:
-    return Table("dict", name, f"{columns}, loaded_at timestamp", sort_by=(columns.split()[0],))
+    key = columns.split()[0]
+    return Table("dict", name, f"{columns}, loaded_at timestamp", sort_by=(key,), rebalance=False)
 
 
 _CLIENT = "user_id string, contract string, documents string, email string, id_plan bigint"
@@ -132,6 +140,7 @@ STAGING = Table(
     f"{report_columns('string')}, ingest_day int",
     partition_by=("ingest_day",),
     sort_by=("seq",),
+    rebalance=False,
     streamed_by="seq",
 )
 
