@@ -62,6 +62,9 @@ class Folder:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
+        if not self._system.exists(target) and self._system.rename(draft, target):
+            return
+        # Only this slower interface replaces an existing file in one step.
         rename = self._hadoop.Options.Rename
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE

@@ -37,12 +37,12 @@ def learn_segments(features: DataFrame, segments: int = 4, starts: int = 3) -> P
             StandardScaler(inputCol="unscaled", outputCol="scaled", withMean=True),
         ]
     ).fit(features)
-    learners = (
-        KMeans(featuresCol="scaled", predictionCol="segment", k=segments, maxIter=50, tol=0.01, seed=seed)
-        for seed in range(starts)
+    learner = KMeans(
+        featuresCol="scaled", predictionCol="segment", k=segments, maxIter=50, tol=0.01, solver="row"
     )
     with cached(scaling.transform(features).select("scaled")) as points:
-        fits = side_by_side(features.sparkSession, *(partial(each.fit, points) for each in learners))
+        runs = (partial(learner.fit, points, {learner.seed: seed}) for seed in range(starts))
+        fits = side_by_side(features.sparkSession, *runs)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return PipelineModel([*scaling.stages, best])
 

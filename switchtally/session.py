@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A few days of partitions are listed faster than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # One micro-batch has more stages than the default keeps compiled for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
