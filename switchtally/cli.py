@@ -110,6 +110,12 @@ def _expire(warehouse: Warehouse, options: Options) -> None:
     maintenance.apply_retention(warehouse, options.as_of, timedelta(hours=options.keep_hours))
 
 
+def _leftovers(warehouse: Warehouse, options: Options) -> None:
+    """Print the folders that no table uses any more, one per line, for you to delete."""
+    for path in warehouse.leftovers():
+        print(path)
+
+
 def _latest(warehouse: Warehouse, options: Options) -> DataFrame:
     """Show the closed sessions that started last."""
     return mart.latest_closed_sessions(warehouse, options.rows)
@@ -202,6 +208,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--as-of", required=True, help="the time to count back from")
     add("--keep-hours", type=float, default=maintenance.RETENTION / timedelta(hours=1))
 
+    command(_leftovers)
+
     add = command(_latest)
     add("--rows", type=int, default=1000)
 

@@ -36,6 +36,10 @@ class Folder:
         self._system.deleteOnExit(self._as_path(self.path(name)))
         return self.path(name)
 
+    def remove(self, *parts: str) -> None:
+        """Remove a subfolder with its content. Only for folders that the caller itself made."""
+        self._system.delete(self._as_path(self.path(*parts)), True)
+
     def glob(self, pattern: str) -> list[str]:
         """The entries that match ``pattern``, as sorted paths relative to this folder."""
         literal_root = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.root)

@@ -11,7 +11,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from switchtally.functions.times import warehouse_zone
+from switchtally.functions.times import clock_text, warehouse_zone
 
 ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 CLOCK = r"\d\d:\d\d:\d\d"
@@ -35,6 +35,12 @@ def _year_first(day_first: str) -> str:
     return rf"regexp_replace({day_first}, r'(?s)\A(?:{_DAY_FIRST_TIME}|.*)\z', '$3-$2-$1 $4')"
 
 
+def _usual_offset() -> tuple[str, int]:
+    """The warehouse zone's present offset, as ISO text and in seconds."""
+    now = datetime.now(ZoneInfo(warehouse_zone()))
+    return now.isoformat()[-6:], int(now.utcoffset().total_seconds())
+
+
 def _when_usual_spelling(text: str) -> str:
     """A CASE branch for ISO text with the warehouse's present offset, as nearly all reports have.
 
@@ -42,13 +48,13 @@ def _when_usual_spelling(text: str) -> str:
     clock: nineteen characters that begin with a four-digit year, and that the cast accepts with a
     fraction behind them, can only be two digits in every other field.
     """
-    now = datetime.now(ZoneInfo(warehouse_zone()))
+    suffix, offset = _usual_offset()
     seconds = _seconds_on_clock(f"concat(substring({text}, 1, 19), '.0')")
     return rf"""
-        WHEN endswith({text}, '{now.isoformat()[-6:]}') AND {text} >= '1'
+        WHEN endswith({text}, '{suffix}') AND {text} >= '1'
             AND substring({text}, 5, 1) = '-'
             AND (octet_length({text}) = 25 OR substring({text}, 20) RLIKE r'\A\.\d+.{{6}}\z')
-        THEN timestamp_seconds({seconds} - ({int(now.utcoffset().total_seconds())}))"""
+        THEN timestamp_seconds({seconds} - ({offset}))"""
 
 
 def parse_day_first(text: str, zone: str | None = None) -> Column:
@@ -75,3 +81,9 @@ def parse_report_time(text: str) -> Column:
         WHEN {text} RLIKE r'{_EPOCH_SECONDS}' THEN timestamp_seconds(try_cast({text} AS bigint))
         ELSE {_localized(_year_first(text))} END"""
     )
+
+
+def spell_report_time(time: str) -> Column:
+    """An instant in the usual spelling, which ``parse_report_time`` reads back unchanged."""
+    suffix, offset = _usual_offset()
+    return F.concat(F.overlay(clock_text(F.unix_seconds(time) + offset), F.lit("T"), 11), F.lit(suffix))

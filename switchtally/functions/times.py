@@ -17,8 +17,6 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
 Moment = datetime | str
 
 
@@ -52,18 +50,14 @@ def local_hour(time: Column | str) -> Column:
     return (F.pmod(_local_seconds(time), F.lit(DAY)) / HOUR).cast("int")
 
 
-def _clock_text(seconds: Column) -> Column:
-    return (F.expr(_WALL_CLOCK_EPOCH) + seconds.cast("interval second")).cast("string")
+def clock_text(seconds: Column) -> Column:
+    """What a clock shows, as ``yyyy-MM-dd HH:mm:ss``, so many seconds after it showed 1970."""
+    return (F.expr("TIMESTAMP_NTZ '1970-01-01'") + seconds.cast("interval second")).cast("string")
 
 
 def local_text(time: Column | str) -> Column:
     """An instant as ``yyyy-MM-dd HH:mm:ss`` on the warehouse clock."""
-    return _clock_text(_local_seconds(time))
-
-
-def utc_text(time: Column | str) -> Column:
-    """An instant as text that ``parse_report_time`` reads back unchanged in any zone."""
-    return F.concat(_clock_text(F.unix_seconds(time)), F.lit("Z"))
+    return clock_text(_local_seconds(time))
 
 
 def day_key(time: Column | str) -> Column:

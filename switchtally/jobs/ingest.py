@@ -3,15 +3,17 @@
 A job that takes a ``name`` does nothing if a load of that name has already finished.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from switchtally.jobs import layers
+from switchtally.jobs.dimensions import replace_dimensions
 from switchtally.jobs.maintenance import UPKEEP, compact_reports_beside
+from switchtally.jobs.mart import session_view
 from switchtally.operators.sessions import hourly_partials
-from switchtally.runtime import cached
+from switchtally.runtime import cached, side_by_side
 from switchtally.sources.switch_logs import LogFolder
 from switchtally.warehouse import Load, Warehouse
 from switchtally.warehouse.lookups import partitions_for, upsert
@@ -97,6 +99,16 @@ def load_logs(
     return record
 
 
+def logs_to_mart(warehouse: Warehouse, log_folder: str, exports: Mapping[str, DataFrame]) -> DataFrame:
+    """The whole chain in one call: load log files and dimensions, and return the published view."""
+    side_by_side(
+        warehouse.spark,
+        lambda: load_logs(warehouse, log_folder),
+        lambda: replace_dimensions(warehouse, exports),
+    )
+    return session_view(warehouse)
+
+
 def backfill_switch(warehouse: Warehouse, log_folder: str, code: str) -> dict:
     """Load one switch's log files. Days and switches that get no report are not touched."""
     return load_logs(warehouse, log_folder, [code])

@@ -9,7 +9,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchtally.functions.times import day_key, instant, utc_text
+from switchtally.functions.time_parsing import spell_report_time
+from switchtally.functions.times import day_key, instant
 from switchtally.jobs.arrivals import numbered_last
 from switchtally.operators import log_lines, messages
 from switchtally.operators.changes import (
@@ -61,8 +62,8 @@ def land_log_lines(load: Load, checked: DataFrame, first_seq: int = 0) -> None:
     """Stage the valid log lines, stamped with the landing time, and quarantine the others."""
     as_staged = {
         "seq": F.col("seq") + first_seq,
-        "start_session": utc_text("start_session"),
-        "end_session": utc_text("end_session"),
+        "start_session": spell_report_time("start_session"),
+        "end_session": spell_report_time("end_session"),
         "created_at": _now(),
     }
     landed = by_landing_day(log_lines.valid_reports(checked, "seq").withColumns(as_staged))

@@ -2,6 +2,7 @@
 
 Each job writes the rows that remain as a new load, which replaces the partitions it read. Loads
 that finish meanwhile are not among these, so ingestion can go on. A stop loses nothing.
+Replaced files that an earlier run wrote are not deleted, but listed by ``Warehouse.leftovers``.
 """
 
 from collections import defaultdict
@@ -75,7 +76,7 @@ def _rewrite(
         load.replace(table, replaced)
 
     if replaced:
-        Load.anew(warehouse, label, work)
+        Load.anew(warehouse, label, work, guard=False)
 
 
 def _compact(

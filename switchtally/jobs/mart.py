@@ -42,6 +42,8 @@ def publish_view(warehouse: Warehouse, name: str = VIEW, camel_case: bool = Fals
 def session_view(warehouse: Warehouse) -> DataFrame:
     """Read the session view, publishing it first if this catalog does not have it."""
     view = f"{warehouse.namespace('dm')}.{VIEW}"
+    for table in (PARTIALS, *(DIMENSIONS[name] for name in Customers._fields)):
+        warehouse.name(table)
     with warehouse.turn("view"):
         if not warehouse.spark.catalog.tableExists(view):
             publish_view(warehouse)

@@ -18,13 +18,7 @@ from switchtally.warehouse import Load, Warehouse
 from switchtally.warehouse.tables import BAD_LINES
 
 
-def _publish(
-    warehouse: Warehouse,
-    logs: LogFolder,
-    topic: Topic,
-    batch: str | None = None,
-    anchor: Moment | None = None,
-) -> None:
+def _publish(warehouse: Warehouse, logs: LogFolder, topic: Topic, anchor: Moment | None = None) -> None:
     name = f"published-{logs.fingerprint(f'{topic.address} {anchor}')}"
 
     def work(load: Load) -> None:
@@ -34,7 +28,7 @@ def _publish(
                 reports = rebase_times(reports, logs.files(), anchor)
             side_by_side(
                 warehouse.spark,
-                lambda: topic.publish(encode_reports(reports), batch or name),
+                lambda: topic.publish(encode_reports(reports), name),
                 lambda: load.write({BAD_LINES: invalid_lines(checked)}),
             )
 
@@ -63,7 +57,6 @@ class Bookmark:
     def __init__(self, warehouse: Warehouse, name: str = "logs"):
         if not re.fullmatch(r"[a-z0-9_]+", name):
             raise ValueError("a bookmark name consists of lower-case letters, digits and '_'")
-        self.name = name
         self._folder = warehouse.folder
         self._file = f"_bookmarks/{name}.json"
 
@@ -116,8 +109,7 @@ def publish_from_bookmark(
             break
         # A step that is stopped is repeated over the same slots, and so recognised if it was done.
         bookmark.save(since, step_end=until)
-        batch = f"{bookmark.name}-until-{int(until.timestamp())}"
-        _publish(warehouse, logs.between(since, until), topic, batch)
+        _publish(warehouse, logs.between(since, until), topic)
         bookmark.save(until)
         steps += 1
     return steps

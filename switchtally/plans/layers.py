@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from switchtally.jobs import dashboard, ingest, mart, shards
 from switchtally.jobs.dimensions import replace_dimensions
 from switchtally.operators.audits import session_outcomes
-from switchtally.operators.profiles import Customers
 from switchtally.operators.reports import typed_reports
 from switchtally.plans import common_sql as sql
 from switchtally.runtime import materialize, side_by_side
@@ -16,11 +15,6 @@ from switchtally.warehouse import Warehouse
 from switchtally.warehouse.tables import PARTIALS, REPORTS
 
 
-def store_customers(warehouse: Warehouse, data: Extracts) -> None:
-    """Load the five dimensions that the session view looks up."""
-    replace_dimensions(warehouse, {name: data.table(name) for name in Customers._fields})
-
-
 def warehouse_with_view(data: Extracts, count_copies: bool = False) -> Warehouse:
     """A scratch warehouse that holds the dimensions and session totals, and publishes the view."""
     warehouse = Warehouse.scratch(data.spark)
@@ -28,7 +22,7 @@ def warehouse_with_view(data: Extracts, count_copies: bool = False) -> Warehouse
     side_by_side(
         data.spark,
         lambda: ingest.load_hourly_totals(warehouse, reports),
-        lambda: store_customers(warehouse, data),
+        lambda: replace_dimensions(warehouse, data.customer_exports()),
     )
     mart.publish_view(warehouse)
     return warehouse

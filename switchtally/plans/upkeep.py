@@ -1,18 +1,18 @@
 """Running compaction and retention on a warehouse filled from extracts."""
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from switchtally.functions.times import Moment
 from switchtally.jobs import ingest, maintenance
+from switchtally.jobs.summaries import effect_on_layers
 from switchtally.plans import common_sql as sql
-from switchtally.runtime import materialize, side_by_side
+from switchtally.runtime import side_by_side
 from switchtally.schemas import SESSION_COLUMNS
 from switchtally.sources.extracts import Extracts
 from switchtally.warehouse import Warehouse
-from switchtally.warehouse.tables import FACTS, PARTIALS
+from switchtally.warehouse.tables import PARTIALS
 
 
 def compact_dds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,16 +31,6 @@ COMPACT_DDS_SQL = sql.statement(
 )
 
 
-def _rows_by_day(warehouse: Warehouse, name: str) -> DataFrame:
-    days = (
-        warehouse.read(table).select(
-            F.lit(table.layer).alias("layer"), F.col(table.partition_by[0]).alias("day_key")
-        )
-        for table in FACTS
-    )
-    return reduce(DataFrame.union, days).groupBy("layer", "day_key").agg(F.count("*").alias(name))
-
-
 def apply_retention(
     spark: SparkSession, data_dir: str, as_of: Moment = "2024-03-05 06:00:00"
 ) -> DataFrame:
@@ -51,9 +41,7 @@ def apply_retention(
         lambda: ingest.load_reports(warehouse, staged, "history"),
         lambda: ingest.load_staging(warehouse, staged, "staged-history"),
     )
-    before = materialize(_rows_by_day(warehouse, "rows_before"))
-    maintenance.apply_retention(warehouse, as_of)
-    return before.join(_rows_by_day(warehouse, "rows_after"), ["layer", "day_key"], "left").fillna(0)
+    return effect_on_layers(warehouse, partial(maintenance.apply_retention, as_of=as_of))
 
 
 APPLY_RETENTION_SQL = sql.statement(

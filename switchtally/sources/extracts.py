@@ -52,6 +52,10 @@ class Extracts:
         """A customer export, conformed to the warehouse's columns."""
         return CONFORM[name](self.table(name))
 
+    def customer_exports(self) -> dict[str, DataFrame]:
+        """The five exports that the session view looks up, as they were extracted."""
+        return {name: self.table(name) for name in Customers._fields}
+
     def customers(self) -> Customers:
         return Customers(*(self.dimension(name) for name in Customers._fields))
 

@@ -88,7 +88,8 @@ class LogFolder:
 
     def fingerprint(self, purpose: str = "") -> str:
         """A short name for one use of this set of files; it changes when one is added or grows."""
-        digest = F.bit_xor(F.xxhash64(F.lit(purpose), F.lit(self.root), "file_path", "length"))
+        use = F.lit(f"{purpose} {self.root} {self.in_switch_zones}")
+        digest = F.bit_xor(F.xxhash64(use, "file_path", "length"))
         return self.files().agg(F.hex(F.coalesce(digest, F.lit(0)))).first()[0].lower()
 
     def _as_lines(self, scanned: DataFrame) -> DataFrame:

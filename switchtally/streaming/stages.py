@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from switchtally.operators.reports import first_copies, rejected_reports, typed_reports
-from switchtally.operators.sessions import hourly_partials
+from switchtally.operators.sessions import hourly_partials, merge_partials
 from switchtally.runtime import cached
-from switchtally.schemas import REPORT_KEY
+from switchtally.schemas import REPORT_KEY, SESSION_COLUMNS
 from switchtally.streaming.runner import start_loads
 from switchtally.warehouse import Load, Warehouse
 from switchtally.warehouse.lookups import candidates_for
@@ -71,3 +71,9 @@ def count_deliveries(
         load.write({PARTIALS: hourly_partials(typed)})
 
     return start_loads(typed_reports(staged), warehouse, "totals", work, every)
+
+
+def delivery_totals(warehouse: Warehouse) -> DataFrame:
+    """The totals that ``count_deliveries`` has kept, with each session's number of deliveries."""
+    sessions = merge_partials(warehouse.read(PARTIALS)).withColumnRenamed("reports", "deliveries")
+    return sessions.select(*SESSION_COLUMNS, "deliveries")

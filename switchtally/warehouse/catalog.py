@@ -3,8 +3,8 @@
 import re
 import threading
 import uuid
-from collections.abc import Collection, Iterable
-from contextlib import AbstractContextManager
+from collections.abc import Collection, Iterable, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict
 from urllib.parse import unquote
 
@@ -18,6 +18,8 @@ from switchtally.warehouse.tables import LOAD_ID, Partition, Table
 
 _MARKER = "_warehouse.json"
 
+Partitions = Mapping[Table, Collection[Partition]]
+
 
 class Warehouse:
     """The tables under ``location``, each in ``<layer>/<name>``.
@@ -26,6 +28,9 @@ class Warehouse:
     and also with Spark's in-memory catalog. A ``prefix`` for the namespaces lets several
     warehouses share one catalog; the one given at creation is remembered. Each table may have one
     writing application at a time, and applications that run at once must share a metastore.
+
+    A partition that is replaced or expires leaves its table at once. Its files are deleted only if
+    this very object wrote them. Those of earlier runs are left to the operator: see ``leftovers``.
     """
 
     def __init__(self, spark: SparkSession, location: str, prefix: str | None = None):
@@ -33,6 +38,7 @@ class Warehouse:
         self.folder = Folder(spark, location)
         self.ledger = Ledger(self.folder)
         self._opened: set[Table | str] = set()
+        self._written_here: set[tuple[Table, Partition]] = set()
         self._turns: dict[str, AbstractContextManager] = {}
         self._partitions_in_use = SharedLock()
 
@@ -57,9 +63,9 @@ class Warehouse:
     def namespace(self, layer: str) -> str:
         """The catalog name of a layer, which is created if it is missing."""
         name = self.prefix + layer
-        with self.turn("catalog"):
+        with self.turn(f"open {name}"):
             if layer not in self._opened:
-                home = self.folder.path("_catalog", layer)
+                home = self.folder.path(layer)
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(home)}")
                 listed = unquote(self.spark.catalog.getDatabase(name).locationUri)
                 if Folder(self.spark, listed).root != home:
@@ -70,7 +76,7 @@ class Warehouse:
     def name(self, table: Table) -> str:
         """The catalog name of a table, which is created if it is missing."""
         name = f"{self.namespace(table.layer)}.{table.name}"
-        with self.turn("catalog"):
+        with self.turn(f"open {name}"):
             if table not in self._opened:
                 self._open(table, name)
                 self._opened.add(table)
@@ -83,11 +89,15 @@ class Warehouse:
         """Whether a table was ever used in this warehouse."""
         return self.folder.exists(_declaration_file(table))
 
+    def tables(self) -> list[Table]:
+        """Every table that was ever used in this warehouse, as it was declared."""
+        saved = (self.folder.read_json(path).items() for path in self.folder.glob("_tables/*.json"))
+        return [Table(**{k: tuple(v) if isinstance(v, list) else v for k, v in each}) for each in saved]
+
     def open_all(self) -> None:
-        """Enter every table that this warehouse has in the catalog, for use from SQL."""
-        for path in self.folder.glob("_tables/*.json"):
-            saved = self.folder.read_json(path).items()
-            self.name(Table(**{k: tuple(v) if isinstance(v, list) else v for k, v in saved}))
+        """Enter all tables in the catalog, for use from SQL."""
+        for table in self.tables():
+            self.name(table)
 
     def query(self, table: Table) -> str:
         """A subquery for all rows of a table.
@@ -116,6 +126,24 @@ class Warehouse:
         found = self.folder.glob("/".join([table.layer, table.name, *levels]))
         return [Partition(path.split("/", 2)[2]) for path in found]
 
+    def leftovers(self) -> list[str]:
+        """The folders that no table uses or ever will, and that are therefore safe to delete.
+
+        These are retired partitions, and failed attempts at loads that have since finished.
+        """
+        unused = []
+        for table in self.tables():
+            retired = self.ledger.retired(table)
+            for partition in self.folders(table):
+                finished = self.ledger.record(partition.load_name) is not None
+                if partition in retired or (finished and not self.ledger.counts(partition.load_id)):
+                    unused.append(f"{self.location(table)}/{partition.path}")
+        return unused
+
+    def note_written(self, table: Table, partitions: Iterable[Partition]) -> None:
+        """Remember folders that a load has just made, so that they go when they are replaced."""
+        self._written_here.update((table, partition) for partition in partitions)
+
     def reading(self) -> AbstractContextManager:
         """A block during which this application drops no partition, for queries beside upkeep."""
         return self._partitions_in_use.shared()
@@ -124,21 +152,29 @@ class Warehouse:
         """A lock that lets one thread at a time do the named kind of work."""
         return self._turns.setdefault(work, threading.RLock())
 
-    def publish(
-        self, table: Table, added: Collection[Partition], replaced: Collection[Partition] = ()
-    ) -> None:
-        """Show readers the partitions of a finished load in place of those it replaces."""
-        name = self.name(table)
+    def commit(self, load_id: str, notes: dict, added: Partitions, replaced: Partitions) -> None:
+        """Record a load as finished, publish it, and delete what it replaces of this run's files."""
+        for table, partitions in replaced.items():
+            self.ledger.retire(table, load_id, partitions, self.folders(table))
         try:
-            if replaced:
-                with self._partitions_in_use.exclusive():
-                    self._alter(name, added, replaced)
-            else:
-                self._alter(name, added, ())
+            self.ledger.finish(load_id, notes)
+            self.publish(added, replaced)
         except BaseException:
-            # The next use opens the table again, which completes the change from the ledger.
-            self._opened.discard(table)
+            # Their next use opens the tables again, which settles the change from the ledger.
+            self._opened.difference_update(added, replaced)
             raise
+        for table, partitions in replaced.items():
+            for partition in partitions:
+                if (table, partition) in self._written_here:
+                    self.folder.remove(table.layer, table.name, partition.path)
+                    self._written_here.discard((table, partition))
+
+    def publish(self, added: Partitions, replaced: Partitions) -> None:
+        """Show readers the partitions of a finished load in place of those it replaces."""
+        names = {table: self.name(table) for table in (*added, *replaced)}
+        with self._partitions_in_use.exclusive() if replaced else nullcontext():
+            for table, name in names.items():
+                self._alter(name, added.get(table, ()), replaced.get(table, ()))
 
     def _open(self, table: Table, name: str) -> None:
         """Make the catalog agree with the ledger about a table."""
@@ -147,13 +183,13 @@ class Warehouse:
             self.folder.write_json(_declaration_file(table), asdict(table))
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {name} ({table.stored_columns}) USING parquet
-            PARTITIONED BY ({", ".join(table.partition_columns)})"""
+            PARTITIONED BY ({", ".join(table.partition_columns)})
+            LOCATION {_quoted(self.location(table))}"""
         )
-        # The table is managed, so that a dropped partition leaves storage too. A managed table
-        # cannot be created over existing data, only pointed at it.
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(self.location(table))}")
         finished = {part for part in self.folders(table) if self.ledger.counts(part.load_id)}
-        self._alter(name, finished, finished & self.ledger.replaced(table))
+        self._alter(name, finished - self.ledger.retired(table), ())
+        # Asked again, in case another application has retired one of these in the meantime.
+        self._alter(name, (), self.ledger.retired(table))
 
     def _alter(self, name: str, add: Collection[Partition], drop: Collection[Partition]) -> None:
         if add:

@@ -1,5 +1,6 @@
-"""The record of which loads have finished: one small JSON file per load."""
+"""The record of which loads have finished, and which partitions they have retired."""
 
+from collections.abc import Iterable
 from typing import Any
 
 from switchtally.files import Folder
@@ -7,10 +8,10 @@ from switchtally.warehouse.tables import Partition, Table
 
 
 class Ledger:
-    """Load records, kept beside the data so that any catalog can be rebuilt from them.
+    """Small JSON files, kept beside the data so that any catalog can be rebuilt from them.
 
-    A load has a name, and each attempt at it an id ``<name>.<attempt>``. Saving the record is the
-    one step that makes an attempt count.
+    A load has a name, and each attempt at it an id ``<name>.<attempt>``. Saving the load's record
+    is the one step that makes an attempt count.
     """
 
     def __init__(self, folder: Folder):
@@ -32,22 +33,26 @@ class Ledger:
         record = self.record(name)
         return record is not None and load_id in (name, record["load_id"])
 
-    def finish(
-        self, load_id: str, replaced: dict[Table, list[Partition]], notes: dict[str, Any]
-    ) -> None:
-        for table, partitions in replaced.items():
-            paths = [partition.path for partition in partitions]
-            self._folder.write_json(_replacement_file(table), {"load_id": load_id, "paths": paths})
+    def finish(self, load_id: str, notes: dict[str, Any]) -> None:
         name = load_id.partition(".")[0]
         self._folder.write_json(f"_loads/{name}.json", {**notes, "load_id": load_id})
 
-    def replaced(self, table: Table) -> set[Partition]:
-        """The partitions last replaced in a table, in case a stop kept them from being dropped."""
-        latest = self._folder.read_json(_replacement_file(table))
-        if latest is None or not self.counts(latest["load_id"]):
+    def retire(
+        self, table: Table, load_id: str, partitions: Iterable[Partition], stored: Iterable[Partition]
+    ) -> None:
+        """Note that ``partitions`` go once a load finishes; forget those no longer ``stored``."""
+        earlier = self.retired(table).intersection(stored)
+        paths = {"earlier": sorted(p.path for p in earlier), "latest": [p.path for p in partitions]}
+        self._folder.write_json(_retired_file(table), {"load_id": load_id, **paths})
+
+    def retired(self, table: Table) -> set[Partition]:
+        """The partitions that finished loads have replaced, as far as they may still be in storage."""
+        saved = self._folder.read_json(_retired_file(table))
+        if saved is None:
             return set()
-        return {Partition(path) for path in latest["paths"]}
+        latest = saved["latest"] if self.counts(saved["load_id"]) else []
+        return set(map(Partition, saved["earlier"] + latest))
 
 
-def _replacement_file(table: Table) -> str:
-    return f"_replaced/{table.layer}.{table.name}.json"
+def _retired_file(table: Table) -> str:
+    return f"_retired/{table.layer}.{table.name}.json"

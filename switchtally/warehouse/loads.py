@@ -9,6 +9,7 @@ readers see. Stopped after it, it is completed when the table is next opened.
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import nullcontext
 from functools import partial
 from typing import Any
 
@@ -20,6 +21,8 @@ from switchtally.runtime import side_by_side
 from switchtally.warehouse.catalog import Warehouse
 from switchtally.warehouse.tables import LOAD_ID, Partition, Table
 
+Work = Callable[["Load"], None]
+
 
 class Load:
     """One attempt at a named change. Whatever is put in ``notes`` is saved with its record."""
@@ -31,30 +34,33 @@ class Load:
         self.name = name
         self.notes: dict[str, Any] = {}
         self._id = f"{name}.{uuid.uuid4().hex[:8]}"
-        self._written: list[Table] = []
+        self._written: dict[Table, list[Partition]] = {}
         self._replaced: dict[Table, list[Partition]] = {}
 
     @classmethod
-    def once(cls, warehouse: Warehouse, name: str, work: Callable[["Load"], None]) -> dict:
-        """Run ``work`` unless a load of this name has finished; return the load's record."""
+    def once(cls, warehouse: Warehouse, name: str, work: Work, guard: bool = True) -> dict:
+        """Run ``work`` unless a load of this name has finished; return the load's record.
+
+        The ``guard`` keeps other threads from replacing what the work reads. Long work that reads
+        only what nobody else replaces can do without, and then holds nobody up.
+        """
         load = cls(warehouse, name)
         if warehouse.ledger.record(name) is None:
-            with warehouse.reading():
+            with warehouse.reading() if guard else nullcontext():
                 work(load)
-            load._finish()
+            warehouse.commit(load._id, load.notes, load._written, load._replaced)
         return warehouse.ledger.record(name)
 
     @classmethod
-    def anew(cls, warehouse: Warehouse, label: str, work: Callable[["Load"], None]) -> dict:
+    def anew(cls, warehouse: Warehouse, label: str, work: Work, guard: bool = True) -> dict:
         """Run ``work`` under a fresh name, for changes that are harmless to make again."""
-        return cls.once(warehouse, f"{label}-{uuid.uuid4().hex[:12]}", work)
+        return cls.once(warehouse, f"{label}-{uuid.uuid4().hex[:12]}", work, guard)
 
     def write(self, outputs: Mapping[Table, DataFrame]) -> None:
         """Write rows to several tables side by side. A load writes to each table once."""
         again = [table.name for table in outputs if table in self._written]
         if again:
             raise ValueError(f"load {self.name} has already written to {', '.join(again)}")
-        self._written.extend(outputs)
         writes = (partial(self._write, table, rows) for table, rows in outputs.items())
         side_by_side(self.warehouse.spark, *writes)
 
@@ -66,40 +72,37 @@ class Load:
 
     def written(self, table: Table) -> DataFrame:
         """Read back what this load has written to a table, before anyone else sees it."""
-        spark, location = self.warehouse.spark, self.warehouse.location(table)
-        paths = [f"{location}/{partition.path}" for partition in self._folders(table)]
-        if not paths:
-            return self.warehouse.read(table, []).drop(LOAD_ID)
-        reader = spark.read.schema(table.stored_columns).option("basePath", location)
-        return reader.parquet(*paths).drop(LOAD_ID)
+        return self._read(table, self._written[table])
 
-    def _id_in(self, table: Table) -> str:
-        # A stream picks files up as soon as they lie in the folder, so all attempts share one
-        # partition there, and a retry adds only the rows that are still missing.
-        return self.name if table.streamed_by else self._id
-
-    def _folders(self, table: Table) -> list[Partition]:
-        return self.warehouse.folders(table, self._id_in(table))
+    def _read(self, table: Table, partitions: list[Partition]) -> DataFrame:
+        if not partitions:
+            return self.warehouse.read(table, []).drop(LOAD_ID)
+        location = self.warehouse.location(table)
+        reader = self.warehouse.spark.read.schema(table.stored_columns).option("basePath", location)
+        return reader.parquet(*(f"{location}/{part.path}" for part in partitions)).drop(LOAD_ID)
 
     def _write(self, table: Table, rows: DataFrame) -> None:
         self.warehouse.name(table)
-        mode = "overwrite"
-        if table.streamed_by and self._folders(table):
-            rows, mode = rows.join(self.written(table), table.streamed_by, "left_anti"), "append"
+        load_id, begun = self._id, []
+        if table.streamed_by:
+            # A stream picks files up as soon as they lie in the folder. So all attempts share one
+            # partition there, and a retry adds only the rows that are still missing.
+            load_id, begun = self.name, self.warehouse.folders(table, self.name)
+        if begun:
+            rows = rows.join(self._read(table, begun), table.streamed_by, "left_anti")
         rows = table.conform(rows)
         if table.rebalance:
             # This gives small partitions one file each and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *table.partition_by)
         # A plain literal would be optimised out of the sort, and the writer would sort anew.
-        tagged = with_computed(rows, **{LOAD_ID: F.lit(self._id_in(table))})
+        tagged = with_computed(rows, **{LOAD_ID: F.lit(load_id)})
+        # Nothing is there to overwrite. That mode stages each write apart from concurrent ones, and
+        # moves every partition into place whole.
         (
             tagged.sortWithinPartitions(*table.partition_columns, *table.sort_by)
             .write.partitionBy(*table.partition_columns)
             .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.warehouse.location(table), mode=mode)
+            .parquet(self.warehouse.location(table), mode="append" if begun else "overwrite")
         )
-
-    def _finish(self) -> None:
-        self.warehouse.ledger.finish(self._id, self._replaced, self.notes)
-        for table in dict.fromkeys([*self._written, *self._replaced]):
-            self.warehouse.publish(table, self._folders(table), self._replaced.get(table, ()))
+        self._written[table] = self.warehouse.folders(table, load_id)
+        self.warehouse.note_written(table, set(self._written[table]) - set(begun))

@@ -6,12 +6,15 @@ from contextlib import contextmanager
 
 
 class SharedLock:
-    """Held by any number of readers or by one writer; a waiting writer holds new readers back.
+    """Held by any number of readers or by one writer.
 
-    A thread may nest its reads, but must not ask to write while it reads.
+    New readers give way to a waiting writer, but only for ``patience`` seconds, so that one slow
+    reader does not stall all others. A thread may nest its reads, but must not ask to write
+    while it reads.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, patience: float = 30) -> None:
+        self._patience = patience
         self._changed = threading.Condition()
         self._readers: list[int] = []
         self._waiting_writers = 0
@@ -20,7 +23,7 @@ class SharedLock:
     def shared(self) -> Iterator[None]:
         me = threading.get_ident()
         with self._changed:
-            self._changed.wait_for(lambda: me in self._readers or not self._waiting_writers)
+            self._changed.wait_for(lambda: me in self._readers or not self._waiting_writers, self._patience)
             self._readers.append(me)
         try:
             yield

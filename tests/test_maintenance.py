@@ -10,6 +10,8 @@ from switchtally.warehouse.tables import BAD_LINES, FACTS, PARTIALS, REPORTS, ST
 from tests.rows import moscow, report, staged, values
 from tests.stops import STOPS, data_files, stopped_at
 
+AS_OF = moscow("2024-01-10 06:00:00")
+
 
 def test_compaction_rewrites_only_the_chosen_days_and_only_once(spark, warehouse):
     later_day = {"start_session": "2024-01-02 12:00:00"}
@@ -39,25 +41,44 @@ def test_stopped_folding_of_totals_loses_and_doubles_nothing(spark, warehouse, r
     assert values(later.read(PARTIALS), "ingest_day", "up_tx") == [(20240101, 20), (20240102, 10)]
 
 
-def test_retention_goes_by_landing_time_and_spares_the_totals(spark, warehouse, reopen):
-    as_of = moscow("2024-01-10 06:00:00")
+@pytest.fixture
+def aged(spark, warehouse):
+    """A warehouse whose reports are long, just and not quite past their retention at ``AS_OF``."""
     ages = [timedelta(days=6), timedelta(hours=72), timedelta(hours=72, microseconds=-1)]
-    rows = [report(n, source_file=f"f{n}", created_at=as_of - age) for n, age in enumerate(ages)]
+    rows = [report(n, source_file=f"f{n}", created_at=AS_OF - age) for n, age in enumerate(ages)]
     ingest.load_staging(warehouse, staged(spark, rows), "staged")
     ingest.load_reports(warehouse, staged(spark, rows), "typed")
-    totals = data_files(warehouse, PARTIALS)
+    return warehouse
+
+
+def test_retention_goes_by_landing_time_and_spares_the_totals(aged):
+    totals = data_files(aged, PARTIALS)
+    maintenance.apply_retention(aged, AS_OF)
+    assert values(aged.read(STAGING), "seq") == values(aged.read(REPORTS), "seq") == [(2,)]
+    assert {path.split("/")[0] for path in data_files(aged, STAGING)} == {"ingest_day=20240107"}
+    assert data_files(aged, PARTIALS) == totals and aged.leftovers() == []
+
+    remaining = [data_files(aged, table) for table in FACTS]
+    maintenance.apply_retention(aged, AS_OF)
+    assert [data_files(aged, table) for table in FACTS] == remaining
+
 
+def test_a_later_run_expires_rows_but_leaves_deleting_earlier_files_to_the_operator(aged, reopen):
+    files = data_files(aged, STAGING)
     with stopped_at(*STOPS["after_record"]):
-        maintenance.apply_retention(warehouse, as_of)
+        maintenance.apply_retention(reopen(), AS_OF)
     later = reopen()
-    maintenance.apply_retention(later, as_of)
+    maintenance.apply_retention(later, AS_OF)
     assert values(later.read(STAGING), "seq") == values(later.read(REPORTS), "seq") == [(2,)]
-    assert {path.split("/")[0] for path in data_files(later, STAGING)} == {"ingest_day=20240107"}
-    assert data_files(later, PARTIALS) == totals
 
-    remaining = [data_files(later, table) for table in FACTS]
-    maintenance.apply_retention(later, as_of)
-    assert [data_files(later, table) for table in FACTS] == remaining
+    maintenance.apply_retention(later, AS_OF + timedelta(days=1))
+    assert reopen().partitions(STAGING) == []
+    assert files < data_files(later, STAGING)
+    assert set(later.leftovers()) == {
+        f"{later.location(table)}/{path.rpartition('/')[0]}"
+        for table in (STAGING, REPORTS)
+        for path in data_files(later, table)
+    }
 
 
 def test_small_loads_are_gathered_once_they_pile_up(spark, warehouse):

@@ -47,11 +47,19 @@ def test_a_stopped_replacement_shows_all_old_or_all_new_rows(warehouse, reopen,
     assert stored(later) == stored(reopen()) == new
 
 
+def test_a_catalog_failure_after_the_record_heals_in_the_same_application(warehouse):
+    store(warehouse, "old", [(1, 1)])
+    with stopped_at(*STOPS["after_record"]):
+        store(warehouse, "new", [(2, 2)], replace=True)
+    assert stored(warehouse) == [(2, 2)]
+
+
 def test_rows_of_a_failed_attempt_stay_hidden_when_the_retry_writes_elsewhere(warehouse, reopen):
     with stopped_at(*STOPS["before_record"]):
         store(warehouse, "batch", [(1, 1)])
     store(warehouse, "batch", [(1, 2)])
     assert stored(reopen()) == [(1, 2)]
+    assert [path.split("/")[-2] for path in warehouse.leftovers()] == ["day=1"]
 
 
 def test_a_retry_never_writes_a_streamed_row_twice(warehouse):
