@@ -34,6 +34,10 @@ FOLLOWERS = {
 }
 
 
+def _reading(options: Options) -> dict[str, bool]:
+    return {"in_switch_zones": options.switch_zones, "strict": options.strict}
+
+
 def _bootstrap(warehouse: Warehouse, options: Options) -> DataFrame:
     """Create all layers, tables and the view, and load the six dimensions."""
     bootstrap.bootstrap(warehouse, options.exports, options.plans_as_array)
@@ -48,7 +52,7 @@ def _load_dimensions(warehouse: Warehouse, options: Options) -> None:
 def _publish(warehouse: Warehouse, options: Options) -> None:
     """Send log files to the topic."""
     topic = open_topic(warehouse.spark, options.topic)
-    publish.publish_logs(warehouse, options.logs, topic, options.anchor, options.switch_zones)
+    publish.publish_logs(warehouse, options.logs, topic, options.anchor, **_reading(options))
 
 
 def _resume(warehouse: Warehouse, options: Options) -> None:
@@ -62,7 +66,7 @@ def _resume(warehouse: Warehouse, options: Options) -> None:
 
 def _load_logs(warehouse: Warehouse, options: Options) -> None:
     """Carry log files, of all switches or of some, through all layers."""
-    ingest.load_logs(warehouse, options.logs, options.switch, options.switch_zones)
+    ingest.load_logs(warehouse, options.logs, codes=options.switch, **_reading(options))
 
 
 def _upsert(warehouse: Warehouse, options: Options) -> None:
@@ -85,7 +89,7 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
             if options.plan_traffic:
                 yield monitors.track_plan_traffic(topic.stream(), warehouse, every)
         if options.logs:
-            logs = LogFolder(spark, options.logs, in_switch_zones=options.switch_zones)
+            logs = LogFolder(spark, options.logs, **_reading(options))
             yield watch_logs(logs, warehouse, every, to_mart=not options.land_only)
         for name in options.follow:
             yield FOLLOWERS[name](staging_stream(warehouse), warehouse, every)
@@ -146,6 +150,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--output", help="write the whole result to this new Parquet folder")
         sub.add_argument("--show", type=int, default=20, help="rows to print otherwise")
 
+    def with_reading(add: Callable) -> None:
+        add("--switch-zones", action="store_true", help="log times are local to each switch")
+        add("--strict", action="store_true", help="fail on an invalid line, not quarantine it")
+
     def command(run: Callable[[Warehouse, Options], DataFrame | None]) -> Callable:
         name = run.__name__.strip("_").replace("_", "-")
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -157,7 +165,6 @@ def _parser() -> argparse.ArgumentParser:
         return sub.add_argument
 
     topic_help = "kafka://host:port/topic, or a folder"
-    zones = {"action": "store_true", "help": "log times are local to each switch"}
     plan_layout = {"action": "store_true", "help": "the plan export is one JSON array"}
 
     add = command(_bootstrap)
@@ -173,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--logs", required=True, help="the log folder")
     add("--topic", required=True, help=topic_help)
     add("--anchor", help="move all times so that the first slot falls on this time")
-    add("--switch-zones", **zones)
+    with_reading(add)
 
     add = command(_resume)
     add("--logs", required=True, help="the log folder")
@@ -184,7 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_load_logs)
     add("--logs", required=True, help="the log folder")
     add("--switch", nargs="+", metavar="CODE", help="load only these switches, such as 66.2")
-    add("--switch-zones", **zones)
+    with_reading(add)
 
     add = command(_upsert)
     add("--topic", required=True, help=topic_help)
@@ -193,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_stream)
     add("--topic", help=topic_help)
     add("--logs", help="a log folder to watch")
-    add("--switch-zones", **zones)
+    with_reading(add)
     add("--land-only", action="store_true", help="fill only the staging table")
     add("--follow", nargs="+", choices=FOLLOWERS, default=[])
     add("--plan-traffic", action="store_true", help="keep hourly totals per plan from the topic")

@@ -37,8 +37,10 @@ class Folder:
         return self.path(name)
 
     def remove(self, *parts: str) -> None:
-        """Remove a subfolder with its content. Only for folders that the caller itself made."""
-        self._system.delete(self._as_path(self.path(*parts)), True)
+        """Remove a folder with its content. Only for one that the caller made in this run."""
+        path = self._as_path(self.path(*parts))
+        self._system.delete(path, True)
+        self._system.cancelDeleteOnExit(path)
 
     def glob(self, pattern: str) -> list[str]:
         """The entries that match ``pattern``, as sorted paths relative to this folder."""

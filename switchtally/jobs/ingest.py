@@ -3,8 +3,9 @@
 A job that takes a ``name`` does nothing if a load of that name has already finished.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -75,18 +76,14 @@ def upsert_messages(warehouse: Warehouse, messages: DataFrame, name: str) -> dic
     return record
 
 
-def load_logs(
-    warehouse: Warehouse,
-    log_folder: str,
-    codes: Sequence[str] | None = None,
-    in_switch_zones: bool = False,
-) -> dict:
+def load_logs(warehouse: Warehouse, log_folder: str, **reading: Any) -> dict:
     """Carry a folder of switch logs through all layers and return the load's record.
 
     The load is named after the set of files, so running it again on the same files does nothing.
-    After files were added, reports that are already stored count as copies.
+    After files were added, reports that are already stored count as copies. ``reading`` takes
+    the options of ``LogFolder``.
     """
-    logs = LogFolder(warehouse.spark, log_folder, codes, in_switch_zones=in_switch_zones)
+    logs = LogFolder(warehouse.spark, log_folder, **reading)
 
     def work(load: Load) -> None:
         with logs.checked() as checked:
@@ -111,4 +108,4 @@ def logs_to_mart(warehouse: Warehouse, log_folder: str, exports: Mapping[str, Da
 
 def backfill_switch(warehouse: Warehouse, log_folder: str, code: str) -> dict:
     """Load one switch's log files. Days and switches that get no report are not touched."""
-    return load_logs(warehouse, log_folder, [code])
+    return load_logs(warehouse, log_folder, codes=[code])

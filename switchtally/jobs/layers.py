@@ -21,7 +21,7 @@ from switchtally.operators.changes import (
 )
 from switchtally.operators.reports import latest_copies, rejected_reports, typed_reports
 from switchtally.operators.sessions import hourly_partials, merge_by_hour
-from switchtally.runtime import cached
+from switchtally.runtime import cached, materialized
 from switchtally.schemas import REPORT_KEY, SESSION_KEY
 from switchtally.warehouse import Load, Warehouse
 from switchtally.warehouse.lookups import candidates_for, narrow_to_keys
@@ -88,11 +88,9 @@ def merge_reports(load: Load, staged: DataFrame, with_totals: bool = True) -> No
 
     with cached(typed):
         stored = candidates_for(warehouse, REPORTS, typed, REPORT_KEY)
-        with cached(report_changes(stored, typed)) as changes:
+        with materialized(report_changes(stored, typed)) as changes:
             totals = {PARTIALS: _total_changes(warehouse, changes)} if with_totals else {}
-            load.write({**totals, **rejected})
-            # This comes last, because writing to a table evicts whatever was cached from it.
-            load.write({REPORTS: changes})
+            load.write({REPORTS: changes, **totals, **rejected})
 
 
 def _total_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:

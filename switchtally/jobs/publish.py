@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,19 +37,15 @@ def _publish(warehouse: Warehouse, logs: LogFolder, topic: Topic, anchor: Moment
 
 
 def publish_logs(
-    warehouse: Warehouse,
-    log_folder: str,
-    topic: Topic,
-    anchor: Moment | None = None,
-    in_switch_zones: bool = False,
+    warehouse: Warehouse, log_folder: str, topic: Topic, anchor: Moment | None = None, **reading: Any
 ) -> None:
     """Send every valid log line as a message, and put the others in the warehouse's quarantine.
 
     With an ``anchor``, old logs are replayed as if their first slot had been then. A set of files
-    that was already published to this topic in the same way is not sent again.
+    that was already published to this topic in the same way is not sent again. ``reading`` takes
+    the options of ``LogFolder``.
     """
-    logs = LogFolder(warehouse.spark, log_folder, in_switch_zones=in_switch_zones)
-    _publish(warehouse, logs, topic, anchor=anchor)
+    _publish(warehouse, LogFolder(warehouse.spark, log_folder, **reading), topic, anchor)
 
 
 class Bookmark:

@@ -32,15 +32,28 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared_folder(spark)).create_temporary(f"switchtally-{label}")
 
 
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder}/table")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table on shared storage.
 
     The result has no lineage, outlives any executor, and has a measured size that later joins
     are planned by.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'rows')}/table"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored_in(scratch_folder(rows.sparkSession, "rows"), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table goes at the end of the block, as a stream needs."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    try:
+        yield _stored_in(folder, rows)
+    finally:
+        Folder(rows.sparkSession, folder).remove()
 
 
 @contextmanager

@@ -17,7 +17,7 @@ from switchtally.functions.file_names import decode_uri
 from switchtally.functions.times import Moment, instant
 from switchtally.operators import log_lines
 from switchtally.operators.running import Running, with_running
-from switchtally.runtime import cached, materialize
+from switchtally.runtime import cached, materialize, materialized
 from switchtally.schemas import WIRE_NAMES
 
 # Log names hold colons, and the default local file system cannot name their checksum files.
@@ -32,7 +32,8 @@ class LogFolder:
 
     Switch ``codes`` and the slot range ``since`` (included) to ``until`` (excluded) choose files by
     their names; no other file is opened. Times in the logs are read as warehouse time or, with
-    ``in_switch_zones``, as local to where their switch stands.
+    ``in_switch_zones``, as local to where their switch stands. With ``strict``, one invalid line
+    fails a load instead of going to the quarantine.
     """
 
     def __init__(
@@ -43,12 +44,14 @@ class LogFolder:
         since: Moment | None = None,
         until: Moment | None = None,
         in_switch_zones: bool = False,
+        strict: bool = False,
     ):
         self.spark = spark
         self.root = Folder(spark, path).root
         self.since = since
         self.until = until
         self.in_switch_zones = in_switch_zones
+        self.strict = strict
         self._options = {
             **_WITHOUT_CHECKSUM_FILES,
             "recursiveFileLookup": "true",
@@ -128,8 +131,11 @@ class LogFolder:
         and line number. Both come from counting lines per block, so no line is shuffled. The scan
         is cached, which makes the counting and the numbering see the same blocks.
         """
-        with cached(_with_position(self.lines() if lines is None else lines)) as scanned:
-            blocks = self._describe_blocks(scanned)
+        with (
+            cached(_with_position(self.lines() if lines is None else lines)) as scanned,
+            cached(self._describe_blocks(scanned)) as described,
+            materialized(_with_lines_before(described)) as blocks,
+        ):
             in_block = F.col("position") - F.col("first_position") + 1
             numbered = (
                 scanned.join(blocks, ["uri", "block"])
@@ -148,10 +154,12 @@ class LogFolder:
                 "slot",
             )
             with cached(checked):
+                if self.strict:
+                    _refuse_invalid(checked)
                 yield checked
 
     def _describe_blocks(self, scanned: DataFrame) -> DataFrame:
-        """One row per block of a file: the file's description and the lines before the block."""
+        """One row per block of a file: the file's description and its lines before the block."""
         in_file = Window.partitionBy("uri").orderBy("block")
         blocks = _count_blocks(scanned).withColumns(
             {
@@ -159,11 +167,19 @@ class LogFolder:
                 "earlier_in_file": F.sum("lines").over(in_file) - F.col("lines"),
             }
         )
-        with cached(log_lines.describe_files(self._with_path(blocks))) as described:
-            counted = with_running(
-                described, [], ["file_path", "block"], F.col("slot"), upto=Running(F.sum, "lines")
-            )
-            return materialize(counted.withColumn("earlier_in_all", F.col("upto") - F.col("lines")))
+        return log_lines.describe_files(self._with_path(blocks))
+
+
+def _with_lines_before(blocks: DataFrame) -> DataFrame:
+    """Add the number of lines that precede each block, in the order of slot and file path."""
+    counted = with_running(blocks, [], ["file_path", "block"], F.col("slot"), upto=Running(F.sum, "lines"))
+    return counted.withColumn("earlier_in_all", F.col("upto") - F.col("lines"))
+
+
+def _refuse_invalid(checked: DataFrame) -> None:
+    invalid = log_lines.invalid_lines(checked).first()
+    if invalid:
+        raise ValueError(f"{invalid.file_path}, line {invalid.line_no}: {invalid.reason}")
 
 
 def _with_position(lines: DataFrame) -> DataFrame:

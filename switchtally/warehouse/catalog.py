@@ -14,6 +14,7 @@ from switchtally.files import Folder
 from switchtally.runtime import scratch_folder
 from switchtally.warehouse.ledger import Ledger
 from switchtally.warehouse.locks import SharedLock
+from switchtally.warehouse.own_folders import OwnFolders
 from switchtally.warehouse.tables import LOAD_ID, Partition, Table
 
 _MARKER = "_warehouse.json"
@@ -38,7 +39,7 @@ class Warehouse:
         self.folder = Folder(spark, location)
         self.ledger = Ledger(self.folder)
         self._opened: set[Table | str] = set()
-        self._written_here: set[tuple[Table, Partition]] = set()
+        self._own_folders: dict[Table, OwnFolders] = {}
         self._turns: dict[str, AbstractContextManager] = {}
         self._partitions_in_use = SharedLock()
 
@@ -142,7 +143,7 @@ class Warehouse:
 
     def note_written(self, table: Table, partitions: Iterable[Partition]) -> None:
         """Remember folders that a load has just made, so that they go when they are replaced."""
-        self._written_here.update((table, partition) for partition in partitions)
+        self._own_folders[table].add(partitions)
 
     def reading(self) -> AbstractContextManager:
         """A block during which this application drops no partition, for queries beside upkeep."""
@@ -153,7 +154,7 @@ class Warehouse:
         return self._turns.setdefault(work, threading.RLock())
 
     def commit(self, load_id: str, notes: dict, added: Partitions, replaced: Partitions) -> None:
-        """Record a load as finished, publish it, and delete what it replaces of this run's files."""
+        """Record a load as finished and publish it."""
         for table, partitions in replaced.items():
             self.ledger.retire(table, load_id, partitions, self.folders(table))
         try:
@@ -163,11 +164,6 @@ class Warehouse:
             # Their next use opens the tables again, which settles the change from the ledger.
             self._opened.difference_update(added, replaced)
             raise
-        for table, partitions in replaced.items():
-            for partition in partitions:
-                if (table, partition) in self._written_here:
-                    self.folder.remove(table.layer, table.name, partition.path)
-                    self._written_here.discard((table, partition))
 
     def publish(self, added: Partitions, replaced: Partitions) -> None:
         """Show readers the partitions of a finished load in place of those it replaces."""
@@ -175,12 +171,16 @@ class Warehouse:
         with self._partitions_in_use.exclusive() if replaced else nullcontext():
             for table, name in names.items():
                 self._alter(name, added.get(table, ()), replaced.get(table, ()))
+            for table, partitions in replaced.items():
+                self._own_folders[table].release(partitions)
 
     def _open(self, table: Table, name: str) -> None:
         """Make the catalog agree with the ledger about a table."""
         if not self.has(table):
             self.folder.create(table.layer, table.name)
             self.folder.write_json(_declaration_file(table), asdict(table))
+        if table not in self._own_folders:
+            self._own_folders[table] = OwnFolders(self.folder, table)
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {name} ({table.stored_columns}) USING parquet
             PARTITIONED BY ({", ".join(table.partition_columns)})

@@ -1,0 +1,31 @@
+"""Knowing which of a table's folders this run made, since it deletes no others."""
+
+from collections.abc import Iterable
+
+from switchtally.files import Folder
+from switchtally.warehouse.tables import Partition, Table
+
+
+class OwnFolders:
+    """The partitions written to a table since it was opened, and the day folders made for them."""
+
+    def __init__(self, warehouse_folder: Folder, table: Table):
+        self._folder = warehouse_folder
+        self._table = f"{table.layer}/{table.name}"
+        self._levels_below_day = "/*" * len(table.partition_by)
+        self._found = {path.rpartition("/")[2] for path in self._folder.glob(f"{self._table}/*")}
+        self._written: set[Partition] = set()
+
+    def add(self, partitions: Iterable[Partition]) -> None:
+        self._written.update(partitions)
+
+    def release(self, partitions: Iterable[Partition]) -> None:
+        """Delete those of some retired partitions that are this run's, and its days left empty."""
+        own = self._written.intersection(partitions)
+        self._written -= own
+        for partition in own:
+            self._folder.remove(self._table, partition.path)
+        days = {partition.path.partition("/")[0] for partition in own if partition.parent}
+        for day in days - self._found:
+            if not self._folder.glob(f"{self._table}/{day}{self._levels_below_day}"):
+                self._folder.remove(self._table, day)

@@ -66,6 +66,12 @@ def test_old_logs_are_replayed_at_an_anchor_once(warehouse, logs, topic):
     again.assert_not_called()
 
 
+def test_a_strict_load_names_the_invalid_line_and_stores_nothing(warehouse, logs):
+    with pytest.raises(ValueError, match="00:20:00.txt, line 4: field_count"):
+        ingest.load_logs(warehouse, logs, strict=True)
+    assert not any(data_files(warehouse, table) for table in FACTS)
+
+
 def test_a_backfill_corrects_its_switch_and_touches_nothing_else(spark, warehouse, logs):
     logged = {"start_session": "2024-01-02 00:00:05", "source_file": "psx_66.2_2024-01-02 00:20:00.txt"}
     history = [report(50), report(60, id_session=2, id_psx=0, up_tx=8, **logged)]
