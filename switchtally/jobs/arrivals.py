@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from switchtally.warehouse import Load, Warehouse
 from switchtally.warehouse.tables import PARTIALS, REPORTS
 
-# The note in which a load bounds the arrival numbers that it wrote.
+# The notes in which a load bounds the arrival numbers that it wrote.
+FIRST_SEQ = "first_seq"
 LAST_SEQ = "last_seq"
 
 
@@ -35,14 +36,11 @@ def latest_arrival(warehouse: Warehouse) -> int | None:
 
 
 def numbered_last(load: Load, staged: DataFrame) -> DataFrame:
-    """Shift the ``seq`` of staged rows above all stored arrivals, unless it is there already.
-
-    The load notes ``after_seq``, which its own rows exceed and no earlier row does.
-    """
-    load.notes["after_seq"] = after_seq = latest_arrival(load.warehouse)
+    """Shift the ``seq`` of staged rows above all stored arrivals, unless it is there already."""
+    after_seq = latest_arrival(load.warehouse)
     first, last = staged.agg(F.min("seq"), F.max("seq")).first()
     if first is None:
         return staged
     shift = 0 if after_seq is None else max(0, after_seq + 1 - first)
-    load.notes[LAST_SEQ] = last + shift
+    load.notes.update({FIRST_SEQ: first + shift, LAST_SEQ: last + shift})
     return staged.withColumn("seq", F.col("seq") + shift) if shift else staged

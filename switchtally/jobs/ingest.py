@@ -3,7 +3,7 @@
 A job that takes a ``name`` does nothing if a load of that name has already finished.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
 
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from switchtally.jobs import layers
 from switchtally.jobs.dimensions import replace_dimensions
-from switchtally.jobs.maintenance import UPKEEP, compact_reports_beside
+from switchtally.jobs.log_intake import take_new_files
+from switchtally.jobs.maintenance import UPKEEP, compact_reports_in
 from switchtally.jobs.mart import session_view
 from switchtally.operators.sessions import hourly_partials
 from switchtally.runtime import cached, side_by_side
@@ -23,6 +24,15 @@ from switchtally.warehouse.tables import PARTIALS, STAGING
 _HOURLY_LOAD = "hours"
 
 
+def _upsert(warehouse: Warehouse, merge: Callable[[], dict]) -> dict:
+    """Run a merging load, then compact where it superseded reports, so that each is stored once."""
+    with warehouse.turn(layers.MERGING):
+        record = merge()
+    if record.get(layers.SUPERSEDED_IN):
+        compact_reports_in(warehouse, record[layers.SUPERSEDED_IN])
+    return record
+
+
 def load_staging(warehouse: Warehouse, staged: DataFrame, name: str) -> None:
     """Add rows that landed elsewhere to the staging table, under their own landing times."""
     Load.once(warehouse, name, lambda load: load.write({STAGING: layers.by_landing_day(staged)}))
@@ -33,8 +43,7 @@ def load_reports(
 ) -> dict:
     """Type staged rows and merge them into the typed table and, if asked, the session totals."""
     work = partial(layers.merge_reports, staged=staged, with_totals=with_totals)
-    with warehouse.turn(layers.MERGING):
-        return Load.once(warehouse, name, work)
+    return _upsert(warehouse, lambda: Load.once(warehouse, name, work))
 
 
 def load_hourly_totals(warehouse: Warehouse, reports: DataFrame) -> None:
@@ -61,39 +70,27 @@ def load_hourly_totals(warehouse: Warehouse, reports: DataFrame) -> None:
 
 
 def upsert_messages(warehouse: Warehouse, messages: DataFrame, name: str) -> dict:
-    """Merge a load of messages into all layers: new sessions, extensions, closes and corrections.
-
-    The days and switches that get reports are then compacted, so each report is stored once.
-    """
+    """Merge a load of messages into all layers: new sessions, extensions, closes and corrections."""
 
     def work(load: Load) -> None:
         layers.land_messages(load, messages)
         layers.merge_reports(load, load.written(STAGING))
 
-    with warehouse.turn(layers.MERGING):
-        record = Load.once(warehouse, name, work)
-    compact_reports_beside(warehouse, record["load_id"])
-    return record
+    return _upsert(warehouse, lambda: Load.once(warehouse, name, work))
 
 
 def load_logs(warehouse: Warehouse, log_folder: str, **reading: Any) -> dict:
     """Carry a folder of switch logs through all layers and return the load's record.
 
-    The load is named after the set of files, so running it again on the same files does nothing.
-    After files were added, reports that are already stored count as copies. ``reading`` takes
-    the options of ``LogFolder``.
+    Files that were loaded before are skipped. ``reading`` takes the options of ``LogFolder``.
     """
     logs = LogFolder(warehouse.spark, log_folder, **reading)
 
-    def work(load: Load) -> None:
-        with logs.checked() as checked:
-            layers.land_log_lines(load, checked)
+    def work(load: Load, checked: DataFrame) -> None:
+        layers.land_log_lines(load, checked)
         layers.merge_reports(load, load.written(STAGING))
 
-    with warehouse.turn(layers.MERGING):
-        record = Load.once(warehouse, f"logs-{logs.fingerprint()}", work)
-    compact_reports_beside(warehouse, record["load_id"])
-    return record
+    return _upsert(warehouse, lambda: take_new_files(warehouse, logs, "load", work))
 
 
 def logs_to_mart(warehouse: Warehouse, log_folder: str, exports: Mapping[str, DataFrame]) -> DataFrame:

@@ -22,9 +22,9 @@ from switchtally.operators.changes import (
 from switchtally.operators.reports import latest_copies, rejected_reports, typed_reports
 from switchtally.operators.sessions import hourly_partials, merge_by_hour
 from switchtally.runtime import cached, materialized
-from switchtally.schemas import REPORT_KEY, SESSION_KEY
+from switchtally.schemas import SESSION_KEY
 from switchtally.warehouse import Load, Warehouse
-from switchtally.warehouse.lookups import candidates_for, narrow_to_keys
+from switchtally.warehouse.lookups import narrow_to_keys, possible_copies
 from switchtally.warehouse.tables import (
     BAD_LINES,
     BAD_MESSAGES,
@@ -37,6 +37,9 @@ from switchtally.warehouse.tables import (
 # The turn to hold while merging reports: each merge builds on all that finished before it.
 MERGING = "merging"
 
+# The note in which a load lists the days and switches where it left older versions of reports.
+SUPERSEDED_IN = "superseded_in"
+
 
 def current_reports(warehouse: Warehouse) -> DataFrame:
     """The typed reports still within retention, one row each."""
@@ -87,18 +90,25 @@ def merge_reports(load: Load, staged: DataFrame, with_totals: bool = True) -> No
         return
 
     with cached(typed):
-        stored = candidates_for(warehouse, REPORTS, typed, REPORT_KEY)
+        stored = possible_copies(warehouse, REPORTS, typed)
         with materialized(report_changes(stored, typed)) as changes:
-            totals = {PARTIALS: _total_changes(warehouse, changes)} if with_totals else {}
+            repeated = (
+                changes.filter(~F.col("is_new"))
+                .groupBy(REPORTS.parent_of_row().alias("parent"))
+                .agg(F.count_if(corrects_end()).alias("corrected_ends"))
+                .collect()
+            )
+            load.notes[SUPERSEDED_IN] = [row.parent for row in repeated]
+            corrected_ends = sum(row.corrected_ends for row in repeated)
+            totals = {PARTIALS: _total_changes(warehouse, changes, corrected_ends)} if with_totals else {}
             load.write({REPORTS: changes, **totals, **rejected})
 
 
-def _total_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+def _total_changes(warehouse: Warehouse, changes: DataFrame, corrected_ends: int) -> DataFrame:
     partials = total_adjustments(changes)
-    unsettled = changes.filter(corrects_end()).select(*SESSION_KEY)
-    count = unsettled.count()
-    if count:
-        stored = narrow_to_keys(warehouse.read(REPORTS), unsettled, SESSION_KEY, count)
+    if corrected_ends:
+        unsettled = changes.filter(corrects_end()).select(*SESSION_KEY)
+        stored = narrow_to_keys(warehouse.read(REPORTS), unsettled, SESSION_KEY, corrected_ends)
         versions = REPORTS.conform(stored).unionByName(REPORTS.conform(changes))
         reports = latest_copies(versions.join(unsettled, list(SESSION_KEY), "left_semi"))
         partials = partials.unionByName(restated_ends(reports))

@@ -6,7 +6,7 @@ Replaced files that an earlier run wrote are not deleted, but listed by ``Wareho
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import timedelta
 from functools import partial
 
@@ -97,16 +97,11 @@ def compact_reports(
         _compact(warehouse, REPORTS, _uncompacted(warehouse, REPORTS, since, before), latest_copies)
 
 
-def compact_reports_beside(warehouse: Warehouse, load_id: str) -> None:
-    """Compact the days and switches in which a load's reports lie beside those of other loads."""
+def compact_reports_in(warehouse: Warehouse, parents: Collection[str]) -> None:
+    """Store each typed report once in some days and switches, each named by ``Partition.parent``."""
     with warehouse.turn(UPKEEP):
-        shared = [
-            partition
-            for group in _by_day_and_switch(warehouse.partitions(REPORTS))
-            if len(group) > 1 and any(member.load_id == load_id for member in group)
-            for partition in group
-        ]
-        _compact(warehouse, REPORTS, shared, latest_copies)
+        chosen = [part for part in _uncompacted(warehouse, REPORTS) if part.parent in parents]
+        _compact(warehouse, REPORTS, chosen, latest_copies)
 
 
 def compact_totals(

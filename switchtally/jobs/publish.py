@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from switchtally.feeds import SLOT_SECONDS
 from switchtally.functions.file_names import base_name, file_time
 from switchtally.functions.times import Moment, as_datetime, plus_seconds
+from switchtally.jobs.log_intake import take_new_files
 from switchtally.operators.log_lines import invalid_lines, rebase_times, valid_reports
 from switchtally.operators.messages import encode_reports, file_header
 from switchtally.runtime import side_by_side
@@ -20,20 +21,18 @@ from switchtally.warehouse.tables import BAD_LINES
 
 
 def _publish(warehouse: Warehouse, logs: LogFolder, topic: Topic, anchor: Moment | None = None) -> None:
-    name = f"published-{logs.fingerprint(f'{topic.address} {anchor}')}"
+    def work(load: Load, checked: DataFrame) -> None:
+        reports = valid_reports(checked, "seq", "file_path")
+        if anchor is not None:
+            reports = rebase_times(reports, logs.files(), anchor)
+        side_by_side(
+            warehouse.spark,
+            lambda: topic.publish(encode_reports(reports), load.name),
+            lambda: load.write({BAD_LINES: invalid_lines(checked)}),
+        )
 
-    def work(load: Load) -> None:
-        with logs.checked() as checked:
-            reports = valid_reports(checked, "seq", "file_path")
-            if anchor is not None:
-                reports = rebase_times(reports, logs.files(), anchor)
-            side_by_side(
-                warehouse.spark,
-                lambda: topic.publish(encode_reports(reports), name),
-                lambda: load.write({BAD_LINES: invalid_lines(checked)}),
-            )
-
-    Load.once(warehouse, name, work)
+    replay = f" as of {as_datetime(anchor).isoformat()}" if anchor else ""
+    take_new_files(warehouse, logs, f"publish to {topic.address}{replay}", work)
 
 
 def publish_logs(
@@ -41,8 +40,8 @@ def publish_logs(
 ) -> None:
     """Send every valid log line as a message, and put the others in the warehouse's quarantine.
 
-    With an ``anchor``, old logs are replayed as if their first slot had been then. A set of files
-    that was already published to this topic in the same way is not sent again. ``reading`` takes
+    With an ``anchor``, old logs are replayed as if their first slot had been then. A file that was
+    already published to this topic with the same anchor is not sent again. ``reading`` takes
     the options of ``LogFolder``.
     """
     _publish(warehouse, LogFolder(warehouse.spark, log_folder, **reading), topic, anchor)
@@ -104,7 +103,7 @@ def publish_from_bookmark(
         until = bookmark.step_end() or _end_of_step(logs.between(since), slots_per_step)
         if until is None:
             break
-        # A step that is stopped is repeated over the same slots, and so recognised if it was done.
+        # A step that is stopped is repeated over the same slots, and so continues the same batch.
         bookmark.save(since, step_end=until)
         _publish(warehouse, logs.between(since, until), topic)
         bookmark.save(until)

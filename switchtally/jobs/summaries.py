@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from switchtally.functions.columns import sums
 from switchtally.functions.file_names import file_time
+from switchtally.jobs.arrivals import FIRST_SEQ, LAST_SEQ
 from switchtally.runtime import materialize
 from switchtally.schemas import COUNTERS, TOTALS
 from switchtally.warehouse import Warehouse
@@ -29,9 +30,8 @@ def staged_by_file(warehouse: Warehouse) -> DataFrame:
 
 
 def backfilled_by_day(warehouse: Warehouse, record: dict) -> DataFrame:
-    """The typed reports per day and switch, and how many got their values since a load began."""
-    after_seq = record["after_seq"]
-    is_backfilled = F.lit(True) if after_seq is None else F.col("last_seq") > after_seq
+    """The typed reports per day and switch, and how many have their values from a merging load."""
+    is_backfilled = F.col("last_seq").between(F.lit(record.get(FIRST_SEQ)), F.lit(record.get(LAST_SEQ)))
     return (
         warehouse.read(REPORTS)
         .groupBy(*REPORTS.partition_by)

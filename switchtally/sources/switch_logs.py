@@ -77,11 +77,11 @@ class LogFolder:
         return files.withColumn("file_path", F.substr(decode_uri("uri"), F.lit(len(self.root) + 2)))
 
     def files(self) -> DataFrame:
-        """The ``file_path``, ``length`` and ``slot`` of each file, from the listing alone."""
+        """The ``uri``, ``file_path``, ``length`` and ``slot`` of each file, from the listing alone."""
         listed = self.spark.read.format("binaryFile").options(**self._options).load(self.root)
         slot = log_lines.feed_slot(decode_uri("_metadata.file_name"))
         files = self._with_path(self._in_range(listed))
-        return files.select("file_path", "length", slot.alias("slot")).dropna(subset="slot")
+        return files.select("uri", "file_path", "length", slot.alias("slot")).dropna(subset="slot")
 
     def earliest_slots(self, count: int) -> list[datetime]:
         """The first ``count`` slots that have a file."""
@@ -89,12 +89,6 @@ class LogFolder:
         earliest = slots.orderBy("slot").take(count)
         return [datetime.fromtimestamp(row.slot, timezone.utc) for row in earliest]
 
-    def fingerprint(self, purpose: str = "") -> str:
-        """A short name for one use of this set of files; it changes when one is added or grows."""
-        use = F.lit(f"{purpose} {self.root} {self.in_switch_zones}")
-        digest = F.bit_xor(F.xxhash64(use, "file_path", "length"))
-        return self.files().agg(F.hex(F.coalesce(digest, F.lit(0)))).first()[0].lower()
-
     def _as_lines(self, scanned: DataFrame) -> DataFrame:
         return self._in_range(scanned).select(
             "uri",
@@ -124,16 +118,17 @@ class LogFolder:
         return log_lines.valid_reports(checked)
 
     @contextmanager
-    def checked(self, lines: DataFrame | None = None) -> Iterator[DataFrame]:
+    def checked(self, lines: DataFrame | None = None, only: DataFrame | None = None) -> Iterator[DataFrame]:
         """Validate all lines, or one batch of ``stream_lines``, for use inside a block.
 
         Each line gets its ``line_no``, and a ``seq`` that orders all of them by slot, file path
         and line number. Both come from counting lines per block, so no line is shuffled. The scan
-        is cached, which makes the counting and the numbering see the same blocks.
+        is cached, which makes the counting and the numbering see the same blocks. ``only`` narrows
+        the result to some rows of ``files``.
         """
         with (
             cached(_with_position(self.lines() if lines is None else lines)) as scanned,
-            cached(self._describe_blocks(scanned)) as described,
+            cached(self._describe_blocks(scanned, only)) as described,
             materialized(_with_lines_before(described)) as blocks,
         ):
             in_block = F.col("position") - F.col("first_position") + 1
@@ -158,7 +153,7 @@ class LogFolder:
                     _refuse_invalid(checked)
                 yield checked
 
-    def _describe_blocks(self, scanned: DataFrame) -> DataFrame:
+    def _describe_blocks(self, scanned: DataFrame, only: DataFrame | None) -> DataFrame:
         """One row per block of a file: the file's description and its lines before the block."""
         in_file = Window.partitionBy("uri").orderBy("block")
         blocks = _count_blocks(scanned).withColumns(
@@ -167,6 +162,8 @@ class LogFolder:
                 "earlier_in_file": F.sum("lines").over(in_file) - F.col("lines"),
             }
         )
+        if only is not None:
+            blocks = blocks.join(only, "uri", "left_semi")
         return log_lines.describe_files(self._with_path(blocks))
 
 

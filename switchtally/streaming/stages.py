@@ -14,7 +14,7 @@ from switchtally.runtime import cached
 from switchtally.schemas import REPORT_KEY, SESSION_COLUMNS
 from switchtally.streaming.runner import start_loads
 from switchtally.warehouse import Load, Warehouse
-from switchtally.warehouse.lookups import candidates_for
+from switchtally.warehouse.lookups import possible_copies
 from switchtally.warehouse.tables import BAD_REPORTS, PARTIALS, REPORTS, Table, report_columns
 
 
@@ -36,7 +36,7 @@ def add_first_copies(load: Load, table: Table, typed: DataFrame) -> None:
         load.write({table: first_copies(typed)})
         return
     with cached(first_copies(typed)) as firsts:
-        known = candidates_for(load.warehouse, table, firsts, REPORT_KEY)
+        known = possible_copies(load.warehouse, table, firsts)
         load.write({table: firsts.join(known, list(REPORT_KEY), "left_anti")})
 
 

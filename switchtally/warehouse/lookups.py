@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchtally.runtime import cached
+from switchtally.schemas import REPORT_KEY
 from switchtally.warehouse.catalog import Warehouse
 from switchtally.warehouse.loads import Load
-from switchtally.warehouse.tables import LOAD_ID, Partition, Table
+from switchtally.warehouse.tables import Partition, Table
 
-# Up to this many 8-byte key hashes are broadcast.
-MAX_BROADCAST_KEYS = 2_000_000
+# How many 8-byte key hashes may be broadcast.
+BROADCAST_SETTING = "spark.switchtally.maxBroadcastKeys"
+DEFAULT_BROADCAST_KEYS = 2_000_000
+
+
+def _can_broadcast(batch: DataFrame, batch_rows: int) -> bool:
+    return batch_rows <= int(batch.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_KEYS)))
 
 
 def _places(warehouse: Warehouse, table: Table, batch: DataFrame) -> tuple[list[Partition], int]:
@@ -19,9 +25,7 @@ def _places(warehouse: Warehouse, table: Table, batch: DataFrame) -> tuple[list[
     stored = warehouse.partitions(table)
     if not stored:
         return [], 0
-    counts = batch.groupBy(*table.partition_by).count().withColumn(LOAD_ID, F.lit(""))
-    listed = counts.select(table.partition_of_row(), "count").collect()
-    rows = {Partition(path).parent: count for path, count in listed}
+    rows = dict(batch.groupBy(*table.partition_by).count().select(table.parent_of_row(), "count").collect())
     return [partition for partition in stored if partition.parent in rows], sum(rows.values())
 
 
@@ -38,18 +42,21 @@ def narrow_to_keys(
     No matching row is lost, but others may stay, so the caller still joins or groups exactly.
     For a batch too large to broadcast, that exact step does all the work.
     """
-    if batch_rows > MAX_BROADCAST_KEYS:
+    if not _can_broadcast(batch, batch_rows):
         return stored
     hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("key_hash")))
     return stored.join(hashes, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
 
 
-def candidates_for(
-    warehouse: Warehouse, table: Table, batch: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """The stored rows that may share ``keys``, which determine the partition, with ``batch``."""
+def possible_copies(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
+    """The stored reports that a batch of typed reports may hold copies of."""
     partitions, batch_rows = _places(warehouse, table, batch)
-    return narrow_to_keys(warehouse.read(table, partitions), batch, keys, batch_rows)
+    stored = warehouse.read(table, partitions)
+    if not _can_broadcast(batch, batch_rows):
+        # Most of a batch comes from new files, and only the rest can repeat anything.
+        batch = batch.join(stored.select("source_file").distinct(), "source_file", "left_semi")
+        batch_rows = batch.count()
+    return narrow_to_keys(stored, batch, REPORT_KEY, batch_rows)
 
 
 def upsert(load: Load, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -60,8 +60,15 @@ class Table:
 
     def partition_of_row(self) -> Column:
         """The ``Partition.path`` of a stored row."""
-        template = "/".join(f"{name}=%s" for name in self.partition_columns)
-        return F.format_string(template, *self.partition_columns)
+        return _as_path(self.partition_columns)
+
+    def parent_of_row(self) -> Column:
+        """The ``Partition.parent`` under which a row belongs."""
+        return _as_path(self.partition_by)
+
+
+def _as_path(columns: tuple[str, ...]) -> Column:
+    return F.format_string("/".join(f"{name}=%s" for name in columns), *columns)
 
 
 class Partition(NamedTuple):

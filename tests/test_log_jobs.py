@@ -1,11 +1,12 @@
 """Publishing and loading folders of log files."""
 
 import json
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
-from switchtally.jobs import ingest, publish
+from switchtally.jobs import ingest, maintenance, publish
 from switchtally.jobs.mart import stored_sessions
 from switchtally.sources.switch_logs import LogFolder
 from switchtally.sources.topics import FolderTopic
@@ -72,6 +73,18 @@ def test_a_strict_load_names_the_invalid_line_and_stores_nothing(warehouse, logs
     assert not any(data_files(warehouse, table) for table in FACTS)
 
 
+def test_old_files_are_not_counted_again_after_their_reports_expired(warehouse, reopen, logs):
+    ingest.load_logs(warehouse, logs)
+    maintenance.apply_retention(warehouse, "2999-01-01")
+    write_log(Path(logs), "psx_66.3_2024-01-02 00:10:00.txt", log_line(4))
+    with stopped_at(*STOPS["before_record"]):
+        ingest.load_logs(warehouse, logs)
+    later = reopen()
+    ingest.load_logs(later, logs)
+    assert values(stored_sessions(later), "id_session", "up_tx") == [(n, 10) for n in (1, 2, 3, 4)]
+    assert later.read(BAD_LINES).count() == 1
+
+
 def test_a_backfill_corrects_its_switch_and_touches_nothing_else(spark, warehouse, logs):
     logged = {"start_session": "2024-01-02 00:00:05", "source_file": "psx_66.2_2024-01-02 00:20:00.txt"}
     history = [report(50), report(60, id_session=2, id_psx=0, up_tx=8, **logged)]

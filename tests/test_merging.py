@@ -37,11 +37,9 @@ LOADS = [
 ]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 100])
-def test_corrections_in_later_loads_give_what_one_load_would(
-    spark, warehouse, monkeypatch, broadcast_limit
-):
-    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", broadcast_limit)
+@pytest.mark.parametrize("broadcast_limit", [0, 3, 100], ids=["no_keys", "known_files", "all_keys"])
+def test_corrections_in_later_loads_give_what_one_load_would(spark, warehouse, setting, broadcast_limit):
+    setting(lookups.BROADCAST_SETTING, broadcast_limit)
     for number, parts in enumerate(LOADS):
         ingest.load_reports(warehouse, staged(spark, numbered(parts)), f"load-{number}")
         if number == 1:

@@ -47,6 +47,17 @@ def test_lines_keep_their_numbers_when_a_file_is_split_into_blocks(spark, tmp_pa
     assert len({row[0] for row in in_order}) == logs.reports().count() == len(expected)
 
 
+def test_line_numbers_survive_the_loss_of_all_cached_blocks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", 1000)
+    write_log(tmp_path, EARLY, *map(log_line, range(2, 100)))
+    with LogFolder(spark, tmp_path).checked() as checked:
+        # As after losing executors: the cache is gone, and a new scan would cut the file elsewhere.
+        for lost in spark.sparkContext._jsc.getPersistentRDDs().values():
+            lost.unpersist(True)
+        setting("spark.sql.files.maxPartitionBytes", 1700)
+        assert values(checked, "line_no", "id_session") == [(n, n) for n in range(2, 100)]
+
+
 @pytest.mark.parametrize("choice", [{"since": "2024-01-02 00:20"}, {"codes": ["62.0"]}])
 def test_files_that_are_not_chosen_are_not_scanned(spark, tmp_path, choice):
     write_log(tmp_path, EARLY, log_line(1))
