@@ -1,6 +1,9 @@
 """The session view: one row per session, with its subscriber's client, contacts and plan."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from switchtally.operators.profiles import PROFILE_COLUMNS, Customers, with_profile_sql
 from switchtally.operators.sessions import MERGE_RULES, latest_closed, merge_partials
@@ -11,6 +14,7 @@ from switchtally.warehouse.tables import DIMENSIONS, PARTIALS
 VIEW = "traffic"
 VIEW_COLUMNS = (*SESSION_COLUMNS, *PROFILE_COLUMNS)
 
+# The longest ranking whose session numbers are gathered in the application and used as a filter.
 _MAX_LISTED_SESSIONS = 10_000
 
 
@@ -39,15 +43,20 @@ def publish_view(warehouse: Warehouse, name: str = VIEW, camel_case: bool = Fals
     return view
 
 
-def session_view(warehouse: Warehouse) -> DataFrame:
-    """Read the session view, publishing it first if this catalog does not have it."""
+def ensure_view(warehouse: Warehouse) -> str:
+    """The catalog name of the session view, which is published if this catalog does not have it."""
     view = f"{warehouse.namespace('dm')}.{VIEW}"
     for table in (PARTIALS, *(DIMENSIONS[name] for name in Customers._fields)):
         warehouse.name(table)
     with warehouse.turn("view"):
         if not warehouse.spark.catalog.tableExists(view):
             publish_view(warehouse)
-    return warehouse.spark.table(view)
+    return view
+
+
+def session_view(warehouse: Warehouse) -> DataFrame:
+    """Read the session view."""
+    return warehouse.spark.table(ensure_view(warehouse))
 
 
 def stored_sessions(warehouse: Warehouse) -> DataFrame:
@@ -55,16 +64,48 @@ def stored_sessions(warehouse: Warehouse) -> DataFrame:
     return merge_partials(warehouse.read(PARTIALS)).select(*SESSION_COLUMNS)
 
 
+class _Rank(NamedTuple):
+    """Where a session or a partial stands among the latest; the lower, the further ahead."""
+
+    negated_start: int
+    id_psx: int
+    id_session: int
+    id_subscriber: int
+
+
+def _leaders(totals: DataFrame, rows: int) -> list[_Rank]:
+    ahead = latest_closed(totals, rows).select(-F.unix_micros("start_session"), *SESSION_KEY)
+    return sorted(map(_Rank._make, ahead.collect()))
+
+
+def _with_numbers_of(totals: DataFrame, leaders: list[_Rank]) -> DataFrame:
+    numbers = ", ".join({f"{leader.id_session}L" for leader in leaders})
+    return totals.filter(f"id_session IN ({numbers or 'NULL'})")
+
+
+def _winners(partials: DataFrame, rows: int) -> list[_Rank]:
+    """The latest closed sessions, found if possible without merging, and so shuffling, all history.
+
+    A closed session has a partial with an end, and merging can only move its start back. So a
+    session that is missing from a short list of the latest such partials stands behind the list's
+    last entry. If enough listed sessions stay ahead of that entry once merged, they are the winners.
+    """
+    length = 2 * rows
+    listed = _leaders(partials, length)
+    winners = _leaders(merge_partials(_with_numbers_of(partials, listed)), rows)
+    if len(listed) < length or sum(winner <= listed[-1] for winner in winners) == rows:
+        return winners
+    return _leaders(merge_partials(partials), rows)
+
+
 def latest_closed_sessions(warehouse: Warehouse, rows: int = 1000) -> DataFrame:
     """The rows of the view for the closed sessions that started last, newest first.
 
-    Spark cannot move a limit below the view's lookups. So a short list is first chosen on the bare
-    totals, and the view is asked for those session numbers alone. That filter reaches the files,
-    which are sorted by session number.
+    Spark cannot move a limit below the view's merging and lookups. So the winners are first chosen
+    on the bare totals, and the view is asked for their session numbers alone. That filter reaches
+    the files, which are sorted by session number.
     """
     view = session_view(warehouse)
     if rows <= _MAX_LISTED_SESSIONS:
-        winners = latest_closed(stored_sessions(warehouse), rows).select("id_session").collect()
-        numbers = ", ".join(f"{winner.id_session}L" for winner in winners)
-        view = view.filter(f"id_session IN ({numbers or 'NULL'})")
+        view = _with_numbers_of(view, _winners(warehouse.read(PARTIALS), rows))
     return latest_closed(view, rows)

@@ -1,10 +1,11 @@
 """Finding the report at which something first happens, in the order of arrival.
 
-Each function takes a batch together with a summary of all earlier batches. A batch is cut into
-even stretches of ``seq``, so one session, subscriber or switch may hold any share of it.
+Each function takes a batch together with a summary of all earlier batches. Plain aggregates settle
+most keys. Where order must be followed, the batch is cut into even stretches of ``seq``, so one
+session, subscriber or switch may hold any share of it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchtally.functions.numbers import int_div
@@ -13,6 +14,8 @@ from switchtally.operators.running import Running, even_stretch, with_running
 from switchtally.operators.sessions import as_partials, merge_partials
 from switchtally.schemas import SESSION_KEY
 
+USAGE_KEY = ("id_subscriber", "usage_day")
+
 
 def _after(earlier: DataFrame, batch: DataFrame) -> DataFrame:
     """A batch in its stretches, preceded by the summary rows as a stretch of their own."""
@@ -20,25 +23,40 @@ def _after(earlier: DataFrame, batch: DataFrame) -> DataFrame:
     return stretched.unionByName(earlier.withColumn("stretch", F.lit(-1)), allowMissingColumns=True)
 
 
-def up_to_first_close(open_sessions: DataFrame, reports: DataFrame) -> DataFrame:
+def overrunning_sessions(reports: DataFrame) -> DataFrame:
+    """The sessions that go on reporting after an end, with the ``seq`` of their ``first_close``."""
+    return (
+        as_partials(reports)
+        .groupBy(*SESSION_KEY)
+        .agg(F.min("end_seq").alias("first_close"), F.max("seq").alias("last_heard"))
+        .filter(F.col("last_heard") > F.col("first_close"))
+        .drop("last_heard")
+    )
+
+
+def up_to_first_close(open_sessions: DataFrame, reports: DataFrame, overrunning: DataFrame) -> DataFrame:
     """Carry each session's totals forward, stopping at its first report that has an end.
 
     Sessions that reach one get its ``close_seq`` and ``closed_at``; the others are still open.
+    ``overrunning`` holds the ``overrunning_sessions`` of the reports.
     """
+    same_session = (F.col(f"report.{name}") == F.col(f"session.{name}") for name in SESSION_KEY)
+    past_close = [*same_session, F.col("seq") > F.col("first_close")]
+    counted = reports.alias("report").join(overrunning.alias("session"), past_close, "left_anti")
+    partials = as_partials(counted).unionByName(open_sessions, allowMissingColumns=True)
+    merged = merge_partials(partials, closed_at="max_by(created_at, end_seq)")
+    return merged.withColumnRenamed("end_seq", "close_seq")
 
-    def fold(partials: DataFrame, order: str, *within: str) -> DataFrame:
-        closing = F.when(F.col("end_seq").isNotNull(), F.col(order))
-        first_close = F.min(closing).over(Window.partitionBy(*within, *SESSION_KEY))
-        counted = partials.withColumn("first_close", first_close).filter(
-            F.col("first_close").isNull() | (F.col(order) <= F.col("first_close"))
-        )
-        return merge_partials(counted, *within, created_at="max_by(created_at, end_seq)")
 
-    stretched = as_partials(reports).withColumn("stretch", even_stretch(reports, "seq"))
-    carried = open_sessions.withColumn("stretch", F.lit(-1))
-    stretches = fold(stretched, "seq", "stretch").unionByName(carried, allowMissingColumns=True)
-    return fold(stretches, "stretch").withColumnsRenamed(
-        {"end_seq": "close_seq", "created_at": "closed_at"}
+def within_reach(totals: DataFrame, usage: DataFrame, limit: int) -> DataFrame:
+    """The subscribers and days whose total would reach ``limit`` in some order of their ``usage``."""
+    gains = usage.select(*USAGE_KEY, F.greatest("total_bytes", F.lit(0)).alias("total_bytes"))
+    return (
+        gains.unionByName(totals.select(*gains.columns))
+        .groupBy(*USAGE_KEY)
+        .agg(F.sum("total_bytes").alias("highest"))
+        .filter(F.col("highest") >= limit)
+        .drop("highest")
     )
 
 
@@ -48,10 +66,9 @@ def limit_crossings(totals: DataFrame, usage: DataFrame, limit: int) -> DataFram
     Both inputs have ``reports`` and ``total_bytes``: ``totals`` those of the day so far, and
     ``usage`` one report's share.
     """
-    keys = ["id_subscriber", "usage_day"]
     running = with_running(
         _after(totals, usage),
-        keys,
+        USAGE_KEY,
         ["seq"],
         F.col("stretch"),
         reports=Running(F.sum, "reports"),
@@ -59,7 +76,7 @@ def limit_crossings(totals: DataFrame, usage: DataFrame, limit: int) -> DataFram
     )
     return (
         running.filter(F.col("seq").isNotNull() & (F.col("total_bytes") >= limit))
-        .groupBy(*keys)
+        .groupBy(*USAGE_KEY)
         .agg(
             F.min("seq").alias("alert_seq"),
             F.min_by("created_at", "seq").alias("alert_at"),

@@ -12,8 +12,14 @@ from switchtally.functions.columns import sums
 from switchtally.functions.numbers import total_bytes
 from switchtally.functions.times import day_key, local_date
 from switchtally.operators.reports import typed_reports
-from switchtally.operators.triggers import limit_crossings, up_to_first_close
-from switchtally.runtime import cached
+from switchtally.operators.triggers import (
+    USAGE_KEY,
+    limit_crossings,
+    overrunning_sessions,
+    up_to_first_close,
+    within_reach,
+)
+from switchtally.runtime import cached, materialized
 from switchtally.schemas import SESSION_KEY
 from switchtally.streaming.runner import start_loads
 from switchtally.streaming.stages import add_first_copies, first_copies_table
@@ -46,6 +52,16 @@ USAGE_SO_FAR = Table(
 SEEN_BY_ALERTS = first_copies_table("state", "seen_by_alerts")
 
 
+def _closed_before(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
+    """The recorded closes that may be of sessions in ``reports``; the scan skips by session number."""
+    closes = warehouse.read(SESSION_CLOSES)
+    if not warehouse.partitions(SESSION_CLOSES):
+        return closes
+    count, lowest, highest = reports.agg(F.count("*"), F.min("id_session"), F.max("id_session")).first()
+    in_range = closes.filter(F.col("id_session").between(F.lit(lowest), F.lit(highest)))
+    return narrow_to_keys(in_range, reports.select(*SESSION_KEY).distinct(), SESSION_KEY, count)
+
+
 def emit_session_closes(
     staged: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -54,14 +70,15 @@ def emit_session_closes(
     def work(load: Load, typed: DataFrame) -> None:
         add_first_copies(load, SEEN_BY_CLOSES, typed)
         reports = load.written(SEEN_BY_CLOSES)
-        advanced = up_to_first_close(OPEN_SESSIONS.conform(warehouse.read(OPEN_SESSIONS)), reports)
-        closes = warehouse.read(SESSION_CLOSES)
-        closed_before = narrow_to_keys(closes, reports, SESSION_KEY, reports.count())
-        with cached(advanced.join(closed_before, list(SESSION_KEY), "left_anti")) as sessions:
-            is_open = F.col("close_seq").isNull()
-            load.write(
-                {SESSION_CLOSES: sessions.filter(~is_open), OPEN_SESSIONS: sessions.filter(is_open)}
-            )
+        still_open = OPEN_SESSIONS.conform(warehouse.read(OPEN_SESSIONS))
+        closed_before = _closed_before(warehouse, reports)
+        with materialized(overrunning_sessions(reports)) as overrunning:
+            advanced = up_to_first_close(still_open, reports, overrunning)
+            with cached(advanced.join(closed_before, list(SESSION_KEY), "left_anti")) as sessions:
+                is_open = F.col("close_seq").isNull()
+                load.write(
+                    {SESSION_CLOSES: sessions.filter(~is_open), OPEN_SESSIONS: sessions.filter(is_open)}
+                )
         load.replace(OPEN_SESSIONS)
 
     return start_loads(typed_reports(staged), warehouse, "closes", work, every)
@@ -70,8 +87,12 @@ def emit_session_closes(
 def raise_usage_alerts(
     staged: DataFrame, warehouse: Warehouse, every: str | None = None, limit: int = 1_000_000_000
 ) -> StreamingQuery:
-    """Append to ``USAGE_ALERTS`` the report with which a subscriber's day reaches ``limit`` bytes."""
-    keys = ["id_subscriber", "usage_day"]
+    """Append to ``USAGE_ALERTS`` the report with which a subscriber's day reaches ``limit`` bytes.
+
+    Reports are put in order only for the days that may reach the limit in this very batch. So a
+    gateway costs a sum, once its day's alert is out.
+    """
+    keys = list(USAGE_KEY)
 
     def work(load: Load, typed: DataFrame) -> None:
         add_first_copies(load, SEEN_BY_ALERTS, typed)
@@ -88,7 +109,9 @@ def raise_usage_alerts(
         before = USAGE_SO_FAR.conform(warehouse.read(USAGE_SO_FAR, same_days))
         days = [int(partition.values["usage_day"]) for partition in same_days]
         raised = warehouse.read(USAGE_ALERTS).filter(F.col("usage_day").isin(days))
-        alerts = limit_crossings(before, usage, limit).join(raised, keys, "left_anti")
-        load.write({USAGE_ALERTS: alerts.withColumn("usage_date", local_date("alert_at"))})
+        with materialized(within_reach(before, usage, limit).join(raised, keys, "left_anti")) as watched:
+            so_far, added = (rows.join(watched, keys, "left_semi") for rows in (before, usage))
+            alerts = limit_crossings(so_far, added, limit)
+            load.write({USAGE_ALERTS: alerts.withColumn("usage_date", local_date("alert_at"))})
 
     return start_loads(typed_reports(staged), warehouse, "alerts", work, every)

@@ -4,6 +4,7 @@ import pytest
 
 from switchtally.jobs import dashboard, ingest, mart
 from switchtally.jobs.dimensions import replace_dimensions
+from switchtally.operators.reports import clean_reports
 from switchtally.plans.usage import client_usage_statement
 from switchtally.warehouse import Warehouse
 from switchtally.warehouse.tables import PARTIALS
@@ -127,3 +128,16 @@ def test_a_new_export_shows_in_old_sessions_without_touching_them(spark, filled)
     replace_dimensions(filled, {"accounts": frame(spark, "accounts", EXPORTS["accounts"])})
     assert plans == {1: "Business", 2: "Zero", 3: "Zero", 4: "Zero", 99: "Zero"}
     assert data_files(filled, PARTIALS) == facts
+
+
+@pytest.mark.parametrize("backdated", [0, 3, 8], ids=["list_holds", "list_falls_short", "list_is_all_wrong"])
+def test_the_latest_sessions_are_exact_when_later_reports_move_starts_back(spark, warehouse, backdated):
+    closed = [
+        report(n, id_session=n, start_session=f"{DAY}12:00:{59 - n // 2}", end_session=f"{DAY}12:05:00")
+        for n in range(12)
+    ]
+    earlier = {"start_session": f"{DAY}11:00:00", "created_at": moscow("2024-01-02 09:00")}
+    corrections = [report(100 + n, id_session=n, **earlier) for n in range(backdated)]
+    ingest.load_hourly_totals(warehouse, clean_reports(staged(spark, closed + corrections)))
+    latest = mart.latest_closed_sessions(warehouse, 2).collect()
+    assert [row.id_session for row in latest] == [backdated, backdated + 1]
