@@ -3,6 +3,8 @@
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -36,6 +38,18 @@ class Folder:
         self._system.deleteOnExit(self._as_path(self.path(name)))
         return self.path(name)
 
+    @contextmanager
+    def appearing_whole(self, name: str) -> Iterator[str]:
+        """Give a hidden path to fill, which becomes the new folder ``name`` at the end of the block.
+
+        A stream that watches the folder above then sees all the files or none.
+        """
+        target = self._as_path(self.path(name))
+        draft = self._as_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
+        yield draft.toString()
+        if self._system.exists(target) or not self._system.rename(draft, target):
+            raise OSError(f"cannot create {self.path(name)}; is another application writing there?")
+
     def remove(self, *parts: str) -> None:
         """Remove a folder with its content. Only for one that the caller made in this run."""
         path = self._as_path(self.path(*parts))

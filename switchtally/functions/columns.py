@@ -14,10 +14,12 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are costly to compute, such that each is evaluated once per row.
 
     After a plain ``withColumns``, Spark copies the expression into every filter that tests its
-    result. It does not look through a generator, and this one yields exactly one row.
+    result. It does not look through a generator, and this one yields exactly one row. The values
+    are computed before it, as only a projection shares what its expressions have in common.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    computed = rows.withColumns({f"_{name}": column for name, column in columns.items()})
+    values = ", ".join(f"_{name} AS {name}" for name in columns)
+    return computed.selectExpr(*(f"`{name}`" for name in rows.columns), f"inline(array(struct({values})))")
 
 
 def first_that_applies(conditions: Mapping[str, Column]) -> Column:

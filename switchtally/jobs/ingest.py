@@ -62,7 +62,7 @@ def load_hourly_totals(warehouse: Warehouse, reports: DataFrame) -> None:
         with cached(partials):
             for stored in partitions_for(warehouse, PARTIALS, partials):
                 if not stored.load_id.startswith(f"{_HOURLY_LOAD}-"):
-                    raise ValueError(f"{stored.parent} holds totals that were not loaded by hour")
+                    raise ValueError(f"{stored.place} holds totals that were not loaded by hour")
             upsert(load, PARTIALS, partials, ["batch_hour", "id_psx"])
 
     with warehouse.turn(layers.MERGING), warehouse.turn(UPKEEP):

@@ -21,7 +21,7 @@ from switchtally.operators.changes import (
 )
 from switchtally.operators.reports import latest_copies, rejected_reports, typed_reports
 from switchtally.operators.sessions import hourly_partials, merge_by_hour
-from switchtally.runtime import cached, materialized
+from switchtally.runtime import cached, materialized, spread
 from switchtally.schemas import SESSION_KEY
 from switchtally.warehouse import Load, Warehouse
 from switchtally.warehouse.lookups import narrow_to_keys, possible_copies
@@ -56,7 +56,8 @@ def _now() -> Column:
 
 def land_messages(load: Load, batch: DataFrame) -> None:
     """Stage the valid messages, stamped with the landing time, and quarantine the others."""
-    with cached(messages.decode_messages(batch)) as decoded:
+    decoded = messages.without_valid_payloads(messages.decode_messages(spread(batch, "msg_offset")))
+    with cached(decoded):
         landed = by_landing_day(messages.landed_reports(decoded, _now()))
         load.write({STAGING: landed, BAD_MESSAGES: messages.invalid_messages(decoded)})
 
@@ -77,7 +78,8 @@ def merge_reports(load: Load, staged: DataFrame, with_totals: bool = True) -> No
     """Bring the typed table and the session totals up to date with some staged rows.
 
     The rows count as later than all stored ones. A report that is already stored takes their
-    values and keeps its place; this holds as long as retention has not removed it.
+    values and keeps its place; this holds as long as retention has not removed it. ``staged`` is read
+    several times, which for a stored table is cheaper than caching it.
     """
     warehouse = load.warehouse
     typed = typed_reports(numbered_last(load, staged))
@@ -89,19 +91,17 @@ def merge_reports(load: Load, staged: DataFrame, with_totals: bool = True) -> No
             load.write({PARTIALS: hourly_partials(load.written(REPORTS))})
         return
 
-    with cached(typed):
-        stored = possible_copies(warehouse, REPORTS, typed)
-        with materialized(report_changes(stored, typed)) as changes:
-            repeated = (
-                changes.filter(~F.col("is_new"))
-                .groupBy(REPORTS.parent_of_row().alias("parent"))
-                .agg(F.count_if(corrects_end()).alias("corrected_ends"))
-                .collect()
-            )
-            load.notes[SUPERSEDED_IN] = [row.parent for row in repeated]
-            corrected_ends = sum(row.corrected_ends for row in repeated)
-            totals = {PARTIALS: _total_changes(warehouse, changes, corrected_ends)} if with_totals else {}
-            load.write({REPORTS: changes, **totals, **rejected})
+    with materialized(report_changes(possible_copies(warehouse, REPORTS, typed), typed)) as changes:
+        repeated = (
+            changes.filter(~F.col("is_new"))
+            .groupBy(*REPORTS.partition_by)
+            .agg(REPORTS.place_of_row().alias("place"), F.count_if(corrects_end()).alias("corrected_ends"))
+            .collect()
+        )
+        load.notes[SUPERSEDED_IN] = [row.place for row in repeated]
+        corrected_ends = sum(row.corrected_ends for row in repeated)
+        totals = {PARTIALS: _total_changes(warehouse, changes, corrected_ends)} if with_totals else {}
+        load.write({REPORTS: changes, **totals, **rejected})
 
 
 def _total_changes(warehouse: Warehouse, changes: DataFrame, corrected_ends: int) -> DataFrame:

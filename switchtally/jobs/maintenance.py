@@ -34,7 +34,7 @@ _COMPACTED = "compacted"
 def _by_day_and_switch(partitions: Iterable[Partition]) -> list[list[Partition]]:
     groups = defaultdict(list)
     for partition in partitions:
-        groups[partition.parent].append(partition)
+        groups[partition.place].append(partition)
     return list(groups.values())
 
 
@@ -97,10 +97,10 @@ def compact_reports(
         _compact(warehouse, REPORTS, _uncompacted(warehouse, REPORTS, since, before), latest_copies)
 
 
-def compact_reports_in(warehouse: Warehouse, parents: Collection[str]) -> None:
-    """Store each typed report once in some days and switches, each named by ``Partition.parent``."""
+def compact_reports_in(warehouse: Warehouse, places: Collection[str]) -> None:
+    """Store each typed report once in some days and switches, each named by ``Partition.place``."""
     with warehouse.turn(UPKEEP):
-        chosen = [part for part in _uncompacted(warehouse, REPORTS) if part.parent in parents]
+        chosen = [part for part in _uncompacted(warehouse, REPORTS) if part.place in places]
         _compact(warehouse, REPORTS, chosen, latest_copies)
 
 

@@ -76,13 +76,12 @@ def with_file_descriptions(lines: DataFrame) -> DataFrame:
 
 
 def check_lines(described: DataFrame, in_switch_zones: bool = False) -> DataFrame:
-    """Add each non-empty line's typed report fields, or the ``reason`` why it is invalid.
+    """Add each line's typed report fields, or the ``reason`` why it holds no report.
 
     Log times carry no offset. They are read as warehouse time or, with ``in_switch_zones``, as
     local to where their switch stands.
     """
-    lines = described.filter(F.col("line_text") != "")
-    cut = with_computed(lines, cells=F.split("line_text", F.col("separator")))
+    cut = with_computed(described, cells=F.split("line_text", F.col("separator")))
     cell = {field: f"get(cells, layout[{index}])" for index, field in enumerate(LOG_FIELDS)}
     integers = {field: F.expr(cell[field]) for field in INTEGER_FIELDS}
     zone = "switch_zone" if in_switch_zones else None
@@ -112,8 +111,8 @@ def valid_reports(checked: DataFrame, *also: str) -> DataFrame:
 
 
 def invalid_lines(checked: DataFrame) -> DataFrame:
-    """The lines that failed validation, verbatim, with their place and the reason."""
-    rejected = checked.filter(F.col("reason").isNotNull())
+    """The non-empty lines that failed validation, verbatim, with their place and the reason."""
+    rejected = checked.filter(F.col("reason").isNotNull() & (F.col("line_text") != ""))
     return rejected.select("file_path", "line_no", "reason", "line_text")
 
 

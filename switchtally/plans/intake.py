@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from switchtally.functions.times import Moment, day_key, local_text
 from switchtally.operators import log_lines, messages
 from switchtally.plans import common_sql as sql
+from switchtally.runtime import spread
 from switchtally.sources.extracts import Extracts
 from switchtally.warehouse import Load, Warehouse
 from switchtally.warehouse.tables import BAD_LINES, BAD_MESSAGES, Table
@@ -33,8 +34,8 @@ QUARANTINE_LOG_LINES_SQL = sql.statement(
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table after every message that gives no typed report was put into it."""
-    decoded = messages.decode_messages(Extracts(spark, data_dir).table("report_messages"))
-    return _quarantined(BAD_MESSAGES, messages.untypable_messages(decoded))
+    unread = spread(Extracts(spark, data_dir).table("report_messages"), "msg_offset")
+    return _quarantined(BAD_MESSAGES, messages.untypable_messages(messages.decode_messages(unread)))
 
 
 QUARANTINE_MESSAGES_SQL = sql.statement(

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from switchtally.files import Folder
 
+# A writer option for folders whose readers learn in another way that they are complete.
+WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -33,7 +36,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(f"{folder}/table")
+    rows.write.options(**WITHOUT_SUCCESS_FILE).parquet(f"{folder}/table")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
 
 
@@ -66,6 +69,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Deal rows out ahead of costly work on each, if their source would keep few cores busy.
+
+    A topic, for one, is read by one task per partition, however large the cluster is.
+    """
+    spark = rows.sparkSession
+    tasks = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.hint("rebalance", unique_column) if 2 * rows.rdd.getNumPartitions() <= tasks else rows
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that a small one does not idle the cluster."""
     if len(actions) < 2:

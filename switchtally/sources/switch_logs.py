@@ -17,7 +17,7 @@ from switchtally.functions.file_names import decode_uri
 from switchtally.functions.times import Moment, instant
 from switchtally.operators import log_lines
 from switchtally.operators.running import Running, with_running
-from switchtally.runtime import cached, materialize, materialized
+from switchtally.runtime import materialize, materialized
 from switchtally.schemas import WIRE_NAMES
 
 # Log names hold colons, and the default local file system cannot name their checksum files.
@@ -26,6 +26,8 @@ _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+_PARSED_COLUMNS = ("file_path", "reason", "line_text", *log_lines.LOG_FIELDS, "source_file", "slot")
+
 
 class LogFolder:
     """The feed files in all folders under ``path``.
@@ -108,11 +110,14 @@ class LogFolder:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return self._as_lines(reader.text(self.root))
 
+    def _describe_files(self, lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        headers = _headers(lines) if only is None else _headers(lines).join(only, "uri", "left_semi")
+        return log_lines.describe_files(self._with_path(headers))
+
     def reports(self) -> DataFrame:
         """The valid reports of all files. Use ``checked`` to see the other lines as well."""
         lines = self.lines()
-        headers = _count_blocks(_with_position(lines.filter(F.col("block") == 0))).drop("block")
-        files = materialize(log_lines.describe_files(self._with_path(headers)))
+        files = materialize(self._describe_files(lines))
         # A header is no valid report, so it falls out without lines being numbered.
         checked = log_lines.check_lines(lines.join(files, "uri"), self.in_switch_zones)
         return log_lines.valid_reports(checked)
@@ -122,55 +127,51 @@ class LogFolder:
         """Validate all lines, or one batch of ``stream_lines``, for use inside a block.
 
         Each line gets its ``line_no``, and a ``seq`` that orders all of them by slot, file path
-        and line number. Both come from counting lines per block, so no line is shuffled. The scan
-        is cached, which makes the counting and the numbering see the same blocks. ``only`` narrows
-        the result to some rows of ``files``.
+        and line number. Both come from counting lines per block, so no line is sorted. The lines
+        are parsed once, into a scratch table: counting and numbering then see the same blocks,
+        whatever happens to the executors in between. ``only`` narrows the result to some rows of
+        ``files``.
         """
+        lines = self.lines() if lines is None else lines
         with (
-            cached(_with_position(self.lines() if lines is None else lines)) as scanned,
-            cached(self._describe_blocks(scanned, only)) as described,
-            materialized(_with_lines_before(described)) as blocks,
+            materialized(self._describe_files(lines, only)) as files,
+            materialized(self._parse(_with_position(lines).join(files, "uri"))) as parsed,
+            materialized(_number_blocks(parsed)) as blocks,
         ):
             in_block = F.col("position") - F.col("first_position") + 1
-            numbered = (
-                scanned.join(blocks, ["uri", "block"])
+            checked = (
+                parsed.join(blocks, ["file_path", "block"])
                 .withColumn("line_no", F.col("earlier_in_file") + in_block)
                 .withColumn("seq", F.col("earlier_in_all") + in_block)
                 .filter(F.col("line_no") > 1)
+                .select("seq", "line_no", *_PARSED_COLUMNS)
             )
-            checked = log_lines.check_lines(numbered, self.in_switch_zones).select(
-                "seq",
-                "file_path",
-                "line_no",
-                "reason",
-                F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
-                *log_lines.LOG_FIELDS,
-                "source_file",
-                "slot",
-            )
-            with cached(checked):
-                if self.strict:
-                    _refuse_invalid(checked)
-                yield checked
-
-    def _describe_blocks(self, scanned: DataFrame, only: DataFrame | None) -> DataFrame:
-        """One row per block of a file: the file's description and its lines before the block."""
-        in_file = Window.partitionBy("uri").orderBy("block")
-        blocks = _count_blocks(scanned).withColumns(
-            {
-                "header": F.first("header").over(in_file),
-                "earlier_in_file": F.sum("lines").over(in_file) - F.col("lines"),
-            }
+            if self.strict:
+                _refuse_invalid(checked)
+            yield checked
+
+    def _parse(self, described: DataFrame) -> DataFrame:
+        """The checked lines, of which only the invalid ones keep their text."""
+        return (
+            log_lines.check_lines(described, self.in_switch_zones)
+            .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+            .select("block", "position", *_PARSED_COLUMNS)
         )
-        if only is not None:
-            blocks = blocks.join(only, "uri", "left_semi")
-        return log_lines.describe_files(self._with_path(blocks))
 
 
-def _with_lines_before(blocks: DataFrame) -> DataFrame:
-    """Add the number of lines that precede each block, in the order of slot and file path."""
-    counted = with_running(blocks, [], ["file_path", "block"], F.col("slot"), upto=Running(F.sum, "lines"))
-    return counted.withColumn("earlier_in_all", F.col("upto") - F.col("lines"))
+def _number_blocks(lines: DataFrame) -> DataFrame:
+    """Each block's ``first_position``, and the lines before it in its file and in all files."""
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    blocks = (
+        lines.groupBy("slot", "file_path", "block")
+        .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
+        .withColumn("earlier_in_file", F.sum("lines").over(in_file) - F.col("lines"))
+    )
+    return (
+        with_running(blocks, [], ["file_path", "block"], F.col("slot"), upto=Running(F.sum, "lines"))
+        .withColumn("earlier_in_all", F.col("upto") - F.col("lines"))
+        .drop("slot", "lines", "upto")
+    )
 
 
 def _refuse_invalid(checked: DataFrame) -> None:
@@ -184,8 +185,8 @@ def _with_position(lines: DataFrame) -> DataFrame:
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 
-def _count_blocks(lines: DataFrame) -> DataFrame:
-    """Each block's ``lines``, its ``first_position``, and its first line if that may be a header.
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file's ``uri``, with its first line as ``header`` if that may be one.
 
     Aggregating text makes Spark sort. So the lines are first grouped, by hash, into those that
     might be a header and all the rest.
@@ -193,12 +194,9 @@ def _count_blocks(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     candidate = F.when(text.contains(WIRE_NAMES["id_subscriber"]), text).alias("candidate")
     return (
-        lines.groupBy("uri", "block", candidate)
-        .agg(F.count("*").alias("lines"), F.min("position").alias("position"))
-        .groupBy("uri", "block")
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.min("position").alias("first_position"),
-            F.min_by("candidate", "position").alias("header"),
-        )
+        _with_position(lines.filter(F.col("block") == 0))
+        .groupBy("uri", candidate)
+        .agg(F.min("position").alias("position"))
+        .groupBy("uri")
+        .agg(F.min_by("candidate", "position").alias("header"))
     )

@@ -14,7 +14,7 @@ from switchtally.operators.messages import decode_messages, landed_reports
 from switchtally.operators.profiles import Customers, Profiles
 from switchtally.operators.reports import typed_reports, with_slot
 from switchtally.operators.triggers import behind_their_switch
-from switchtally.runtime import cached
+from switchtally.runtime import cached, spread
 from switchtally.schemas import COUNTERS
 from switchtally.streaming.runner import start_loads
 from switchtally.warehouse import Load, Warehouse
@@ -104,8 +104,9 @@ def track_plan_traffic(
     A batch is summed per subscriber before the lookups, so a gateway is looked up once an hour.
     """
 
-    def work(load: Load, typed: DataFrame) -> None:
-        hourly = typed.groupBy(
+    def work(load: Load, batch: DataFrame) -> None:
+        sent = landed_reports(decode_messages(spread(batch, "msg_offset")), created_at=F.col("sent_at"))
+        hourly = typed_reports(sent).groupBy(
             "id_subscriber",
             floor_time("created_at", HOUR).alias("hour_start"),
             day_key("created_at").alias("sent_day"),
@@ -125,8 +126,7 @@ def track_plan_traffic(
             F.max("last_sent_at").alias("last_sent_at"),
         )
 
-    sent = landed_reports(decode_messages(messages), created_at=F.col("sent_at"))
-    return start_loads(typed_reports(sent), warehouse, "plan_traffic", work, every)
+    return start_loads(messages.drop("headers"), warehouse, "plan_traffic", work, every)
 
 
 def flag_late_reports(

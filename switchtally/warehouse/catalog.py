@@ -14,7 +14,6 @@ from switchtally.files import Folder
 from switchtally.runtime import scratch_folder
 from switchtally.warehouse.ledger import Ledger
 from switchtally.warehouse.locks import SharedLock
-from switchtally.warehouse.own_folders import OwnFolders
 from switchtally.warehouse.tables import LOAD_ID, Partition, Table
 
 _MARKER = "_warehouse.json"
@@ -39,7 +38,7 @@ class Warehouse:
         self.folder = Folder(spark, location)
         self.ledger = Ledger(self.folder)
         self._opened: set[Table | str] = set()
-        self._own_folders: dict[Table, OwnFolders] = {}
+        self._own_loads: set[tuple[Table, str]] = set()
         self._turns: dict[str, AbstractContextManager] = {}
         self._partitions_in_use = SharedLock()
 
@@ -84,7 +83,7 @@ class Warehouse:
         return name
 
     def location(self, table: Table) -> str:
-        return self.folder.path(table.layer, table.name)
+        return self.folder.path(table.folder)
 
     def has(self, table: Table) -> bool:
         """Whether a table was ever used in this warehouse."""
@@ -113,8 +112,12 @@ class Warehouse:
         rows = self.spark.sql(self.query(table))
         if partitions is None:
             return rows
-        paths = [partition.path for partition in partitions]
-        return rows.filter(table.partition_of_row().isin(paths)) if paths else rows.limit(0)
+        paths = {partition.path: partition.load_id for partition in partitions}
+        if not paths:
+            return rows.limit(0)
+        # A metastore can answer the first condition, which leaves few partitions for the second.
+        of_loads = rows.filter(f"{LOAD_ID} IN ({', '.join(map(_quoted, set(paths.values())))})")
+        return of_loads.filter(table.partition_of_row().isin(list(paths)))
 
     def partitions(self, table: Table) -> list[Partition]:
         """The partitions that readers of the table see."""
@@ -123,8 +126,8 @@ class Warehouse:
 
     def folders(self, table: Table, load_id: str = "*") -> list[Partition]:
         """The partitions in storage, whether readers see them or not."""
-        levels = [f"{name}=*" for name in table.partition_by] + [f"{LOAD_ID}={load_id}"]
-        found = self.folder.glob("/".join([table.layer, table.name, *levels]))
+        levels = (f"{name}=*" for name in table.partition_by)
+        found = self.folder.glob("/".join([table.load_folder(load_id), *levels]))
         return [Partition(path.split("/", 2)[2]) for path in found]
 
     def leftovers(self) -> list[str]:
@@ -141,9 +144,9 @@ class Warehouse:
                     unused.append(f"{self.location(table)}/{partition.path}")
         return unused
 
-    def note_written(self, table: Table, partitions: Iterable[Partition]) -> None:
-        """Remember folders that a load has just made, so that they go when they are replaced."""
-        self._own_folders[table].add(partitions)
+    def note_created(self, table: Table, load_id: str) -> None:
+        """Remember a folder that a load has just made, so that its files go when they are replaced."""
+        self._own_loads.add((table, load_id))
 
     def reading(self) -> AbstractContextManager:
         """A block during which this application drops no partition, for queries beside upkeep."""
@@ -156,7 +159,9 @@ class Warehouse:
     def commit(self, load_id: str, notes: dict, added: Partitions, replaced: Partitions) -> None:
         """Record a load as finished and publish it."""
         for table, partitions in replaced.items():
-            self.ledger.retire(table, load_id, partitions, self.folders(table))
+            earlier_loads = {partition.load_id for partition in self.ledger.retired(table)}
+            stored = [part for earlier in earlier_loads for part in self.folders(table, earlier)]
+            self.ledger.retire(table, load_id, partitions, stored)
         try:
             self.ledger.finish(load_id, notes)
             self.publish(added, replaced)
@@ -172,15 +177,29 @@ class Warehouse:
             for table, name in names.items():
                 self._alter(name, added.get(table, ()), replaced.get(table, ()))
             for table, partitions in replaced.items():
-                self._own_folders[table].release(partitions)
+                self._delete_own(table, set(partitions))
+
+    def _delete_own(self, table: Table, retired: set[Partition]) -> None:
+        """Delete the retired partitions that this object wrote, and its folders that they leave empty."""
+        for load_id in {partition.load_id for partition in retired}:
+            if (table, load_id) not in self._own_loads:
+                continue
+            stored = set(self.folders(table, load_id))
+            in_use = {path for partition in stored - retired for path in partition.folders}
+            outermost = {
+                next(path for path in partition.folders if path not in in_use)
+                for partition in stored & retired
+            }
+            for path in outermost:
+                self.folder.remove(table.folder, path)
+            if not in_use:
+                self._own_loads.discard((table, load_id))
 
     def _open(self, table: Table, name: str) -> None:
         """Make the catalog agree with the ledger about a table."""
         if not self.has(table):
-            self.folder.create(table.layer, table.name)
+            self.folder.create(table.folder)
             self.folder.write_json(_declaration_file(table), asdict(table))
-        if table not in self._own_folders:
-            self._own_folders[table] = OwnFolders(self.folder, table)
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {name} ({table.stored_columns}) USING parquet
             PARTITIONED BY ({", ".join(table.partition_columns)})

@@ -1,9 +1,12 @@
 """Loads: changes to the warehouse that count once, however often they are stopped and repeated.
 
-Sums must not see a batch twice, and plain Parquet tables have no transactions. So a load writes
-partitions of its own, which the catalog does not list yet, saves its record in the ledger, and
-only then adds them with ``ALTER TABLE``. Stopped before the record, it has changed nothing that
-readers see. Stopped after it, it is completed when the table is next opened.
+Sums must not see a batch twice, and plain Parquet tables have no transactions. So a load writes a
+new folder in each table, saves its record in the ledger, and only then adds the folder's partitions
+with ``ALTER TABLE``. Stopped before the record, it has changed nothing that readers see. Stopped
+after it, it is completed when the table is next opened.
+
+No write overwrites anything or lists more than its own folder, so its cost does not grow with the
+table's history and it needs no particular output committer.
 """
 
 import re
@@ -13,11 +16,9 @@ from contextlib import nullcontext
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from switchtally.functions.columns import with_computed
-from switchtally.runtime import side_by_side
+from switchtally.runtime import WITHOUT_SUCCESS_FILE, side_by_side
 from switchtally.warehouse.catalog import Warehouse
 from switchtally.warehouse.tables import LOAD_ID, Partition, Table
 
@@ -72,37 +73,40 @@ class Load:
 
     def written(self, table: Table) -> DataFrame:
         """Read back what this load has written to a table, before anyone else sees it."""
-        return self._read(table, self._written[table])
-
-    def _read(self, table: Table, partitions: list[Partition]) -> DataFrame:
-        if not partitions:
+        if not self._written[table]:
             return self.warehouse.read(table, []).drop(LOAD_ID)
-        location = self.warehouse.location(table)
-        reader = self.warehouse.spark.read.schema(table.stored_columns).option("basePath", location)
-        return reader.parquet(*(f"{location}/{part.path}" for part in partitions)).drop(LOAD_ID)
+        return self._read(table)
+
+    def _id_in(self, table: Table) -> str:
+        # A stream picks files up as soon as they lie in the table, so all attempts share a folder there.
+        return self.name if table.streamed_by else self._id
+
+    def _read(self, table: Table) -> DataFrame:
+        path = self.warehouse.folder.path(table.load_folder(self._id_in(table)))
+        return self.warehouse.spark.read.schema(table.columns).parquet(path)
 
     def _write(self, table: Table, rows: DataFrame) -> None:
         self.warehouse.name(table)
-        load_id, begun = self._id, []
-        if table.streamed_by:
-            # A stream picks files up as soon as they lie in the folder. So all attempts share one
-            # partition there, and a retry adds only the rows that are still missing.
-            load_id, begun = self.name, self.warehouse.folders(table, self.name)
-        if begun:
-            rows = rows.join(self._read(table, begun), table.streamed_by, "left_anti")
-        rows = table.conform(rows)
-        if table.rebalance:
-            # This gives small partitions one file each and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
-        # A plain literal would be optimised out of the sort, and the writer would sort anew.
-        tagged = with_computed(rows, **{LOAD_ID: F.lit(load_id)})
-        # Nothing is there to overwrite. That mode stages each write apart from concurrent ones, and
-        # moves every partition into place whole.
-        (
-            tagged.sortWithinPartitions(*table.partition_columns, *table.sort_by)
-            .write.partitionBy(*table.partition_columns)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.warehouse.location(table), mode="append" if begun else "overwrite")
-        )
+        root, load_id = self.warehouse.folder, self._id_in(table)
+        home = table.load_folder(load_id)
+        if table.streamed_by and root.exists(home):
+            missing = rows.join(self._read(table), table.streamed_by, "left_anti")
+            _writer(table, missing).parquet(root.path(home), mode="append")
+        else:
+            with root.appearing_whole(home) if table.streamed_by else nullcontext(root.path(home)) as path:
+                _writer(table, rows).parquet(path)
+            self.warehouse.note_created(table, load_id)
         self._written[table] = self.warehouse.folders(table, load_id)
-        self.warehouse.note_written(table, set(self._written[table]) - set(begun))
+        if not self._written[table] and not table.streamed_by:
+            root.remove(home)
+
+
+def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    """A writer for ``rows`` in the table's types, partitions and order."""
+    rows = table.conform(rows)
+    if table.rebalance:
+        # This gives small partitions one file each and spreads a large one over many tasks.
+        rows = rows.hint("rebalance", *table.partition_by)
+    if order := list(dict.fromkeys((*table.partition_by, *table.sort_by))):
+        rows = rows.sortWithinPartitions(order)
+    return rows.write.partitionBy(*table.partition_by).options(**WITHOUT_SUCCESS_FILE)

@@ -25,8 +25,8 @@ def _places(warehouse: Warehouse, table: Table, batch: DataFrame) -> tuple[list[
     stored = warehouse.partitions(table)
     if not stored:
         return [], 0
-    rows = dict(batch.groupBy(*table.partition_by).count().select(table.parent_of_row(), "count").collect())
-    return [partition for partition in stored if partition.parent in rows], sum(rows.values())
+    rows = dict(batch.groupBy(*table.partition_by).count().select(table.place_of_row(), "count").collect())
+    return [partition for partition in stored if partition.place in rows], sum(rows.values())
 
 
 def partitions_for(warehouse: Warehouse, table: Table, batch: DataFrame) -> list[Partition]:

@@ -9,6 +9,7 @@
 
 import re
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from switchtally.schemas import REPORT_KEY, SESSION_KEY
 
 LAYERS = ("dict", "stg", "ods", "dds", "dm")
 
-# The last partition column of every table: the load that wrote the rows.
+# The first partition column of every table: the load that wrote the rows.
 LOAD_ID = "load_id"
 
 
@@ -50,7 +51,16 @@ class Table:
 
     @property
     def partition_columns(self) -> tuple[str, ...]:
-        return (*self.partition_by, LOAD_ID)
+        return (LOAD_ID, *self.partition_by)
+
+    @property
+    def folder(self) -> str:
+        """The table's path in the warehouse."""
+        return f"{self.layer}/{self.name}"
+
+    def load_folder(self, load_id: str) -> str:
+        """The path in the warehouse of all that one load wrote to the table."""
+        return f"{self.folder}/{LOAD_ID}={load_id}"
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns from ``rows``, in their declared types."""
@@ -62,8 +72,8 @@ class Table:
         """The ``Partition.path`` of a stored row."""
         return _as_path(self.partition_columns)
 
-    def parent_of_row(self) -> Column:
-        """The ``Partition.parent`` under which a row belongs."""
+    def place_of_row(self) -> Column:
+        """The ``Partition.place`` where a row belongs."""
         return _as_path(self.partition_by)
 
 
@@ -72,7 +82,7 @@ def _as_path(columns: tuple[str, ...]) -> Column:
 
 
 class Partition(NamedTuple):
-    """One partition, named by its path in the table: ``start_day=20240301/id_psx=2/load_id=x``."""
+    """One partition, named by its path in the table: ``load_id=x/start_day=20240301/id_psx=2``."""
 
     path: str
 
@@ -89,9 +99,14 @@ class Partition(NamedTuple):
         return self.load_id.partition(".")[0]
 
     @property
-    def parent(self) -> str:
+    def place(self) -> str:
         """What the partitions of all loads for one day and switch have in common."""
-        return self.path.rpartition("/")[0]
+        return self.path.partition("/")[2]
+
+    @property
+    def folders(self) -> list[str]:
+        """The paths in the table that lead down to this partition, from its load's to its own."""
+        return list(accumulate(self.path.split("/"), lambda above, name: f"{above}/{name}"))
 
     @property
     def clause(self) -> str:

@@ -55,7 +55,8 @@ def test_retention_goes_by_landing_time_and_spares_the_totals(aged):
     totals = data_files(aged, PARTIALS)
     maintenance.apply_retention(aged, AS_OF)
     assert values(aged.read(STAGING), "seq") == values(aged.read(REPORTS), "seq") == [(2,)]
-    assert aged.folder.glob("stg/traffic/*=*") == ["stg/traffic/ingest_day=20240107"]
+    assert aged.folder.glob("stg/traffic/*/*") == ["stg/traffic/" + aged.partitions(STAGING)[0].path]
+    assert [partition.place for partition in aged.partitions(STAGING)] == ["ingest_day=20240107"]
     assert data_files(aged, PARTIALS) == totals and aged.leftovers() == []
 
     remaining = [data_files(aged, table) for table in FACTS]

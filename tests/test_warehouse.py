@@ -4,9 +4,10 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from switchtally.files import Folder
 from switchtally.runtime import shared_folder
 from switchtally.warehouse import Load, Warehouse
-from switchtally.warehouse.tables import Table
+from switchtally.warehouse.tables import Partition, Table
 from tests.rows import values
 from tests.stops import STOPS, data_files, local_path, stopped_at
 
@@ -59,7 +60,7 @@ def test_rows_of_a_failed_attempt_stay_hidden_when_the_retry_writes_elsewhere(wa
         store(warehouse, "batch", [(1, 1)])
     store(warehouse, "batch", [(1, 2)])
     assert stored(reopen()) == [(1, 2)]
-    assert [path.split("/")[-2] for path in warehouse.leftovers()] == ["day=1"]
+    assert [path.split("/")[-1] for path in warehouse.leftovers()] == ["day=1"]
 
 
 def test_a_retry_never_writes_a_streamed_row_twice(warehouse):
@@ -71,10 +72,36 @@ def test_a_retry_never_writes_a_streamed_row_twice(warehouse):
     assert first_attempt < data_files(warehouse, STREAMED)
 
 
+def test_a_load_without_rows_leaves_no_folder(warehouse):
+    store(warehouse, "batch", [])
+    assert warehouse.folder.glob(f"{NUMBERS.folder}/*") == stored(warehouse) == []
+
+
+def test_replacing_deletes_only_what_the_same_application_wrote(warehouse, reopen):
+    store(warehouse, "first", [(1, 1)])
+    later = reopen()
+    store(later, "second", [(2, 1), (3, 2)])
+    store(later, "third", [(4, 1)], replace=True)
+    folders = later.folder.glob(f"{NUMBERS.folder}/*")
+    assert [Partition(path.split("/")[-1]).load_name for path in folders] == ["first", "third"]
+    assert stored(later) == [(4, 1)] and len(later.leftovers()) == 1
+
+
+def test_a_folder_that_appears_whole_is_hidden_until_then_and_replaces_nothing(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    reader = spark.read.schema("id bigint").option("recursiveFileLookup", True)
+    with folder.appearing_whole("batch") as draft:
+        spark.range(1).write.parquet(draft)
+        assert reader.parquet(folder.root).isEmpty()
+    with pytest.raises(OSError, match="cannot create"), folder.appearing_whole("batch") as draft:
+        spark.range(5).write.parquet(draft)
+    assert values(reader.parquet(folder.root)) == [(0,)]
+
+
 def test_each_small_partition_is_one_sorted_file(warehouse):
     store(warehouse, "batch", [(n * 7919 % 1000, n % 2) for n in range(1000)])
     files = sorted(data_files(warehouse, NUMBERS))
-    assert [path.split("/")[0] for path in files] == ["day=0", "day=1"]
+    assert [path.split("/")[1] for path in files] == ["day=0", "day=1"]
     for path in files:
         numbers = pq.read_table(local_path(warehouse.location(NUMBERS)) / path)["n"].to_pylist()
         assert numbers == sorted(numbers)
