@@ -4,7 +4,7 @@ Instants are stored as Spark timestamps. Dates, hours and times written without
 to the *warehouse zone*. Nothing here depends on ``spark.sql.session.timeZone``.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, SparkSession
@@ -36,6 +36,13 @@ def instant(moment: Moment) -> Column:
     return F.lit(as_datetime(moment).isoformat()).cast("timestamp")
 
 
+def clock_readings(moment: Moment) -> set[str]:
+    """A job parameter as text on the warehouse clock; near a change of the clock, in both settings."""
+    time, zone = as_datetime(moment).astimezone(timezone.utc), ZoneInfo(warehouse_zone())
+    offsets = {(time + timedelta(days)).astimezone(zone).utcoffset() for days in (-1, 1)}
+    return {str((time + offset).replace(tzinfo=None)) for offset in offsets}
+
+
 def _local_seconds(time: Column | str) -> Column:
     return F.unix_seconds(F.from_utc_timestamp(time, warehouse_zone()))
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from switchtally.functions.columns import sums
 from switchtally.functions.numbers import total_bytes
 from switchtally.functions.times import HOUR, Moment, floor_time, instant, local_text
 from switchtally.jobs.mart import session_view
-from switchtally.runtime import cached
+from switchtally.runtime import materialized
 from switchtally.schemas import TOTALS
 from switchtally.warehouse import Load, Warehouse
 from switchtally.warehouse.tables import Table
@@ -51,26 +52,42 @@ class Filters:
         return view
 
 
-def _points_by_subscriber(view: DataFrame) -> DataFrame:
-    """Every subscriber's share of every chart point, from a single pass over the view."""
-    labels = {
-        "total": F.lit("ALL"),
-        "by_hour": local_text(floor_time("start_session", HOUR)),
-        "by_switch": F.col("id_psx").cast("string"),
-        "by_plan": F.concat_ws(" ", "id_plan", F.nullif("plan_name", F.lit(""))),
-        "by_client_type": type_label(),
-        "top_subscribers": F.concat_ws(" ", "id_subscriber", "name"),
-    }
-    points = F.create_map(*(part for name, label in labels.items() for part in (F.lit(name), label)))
+def _totals(view: DataFrame) -> DataFrame:
+    """The totals of each ``hour``, each ``id_psx`` and each subscriber ``line``, from one pass.
+
+    A subscriber has one plan and one type. So the other charts add up from the lines, exact
+    subscriber counts included.
+    """
+    who, described = "id_subscriber", ["line", "name", "id_plan", "plan_name", "client_type"]
     return (
-        view.select("id_subscriber", "end_session", *TOTALS, F.explode(points).alias("chart", "label"))
-        .groupBy("chart", "label", "id_subscriber")
+        view.withColumns({"hour": floor_time("start_session", HOUR), "line": F.col(who)})
+        .groupingSets([[who, "hour"], [who, "id_psx"], [who, *described]], who, "hour", "id_psx", *described)
         .agg(
             F.count("*").alias("sessions"),
             F.count_if(F.col("end_session").isNull()).alias("open_sessions"),
             *sums(TOTALS),
         )
+        .groupBy("hour", "id_psx", *described)
+        .agg(F.count("*").alias("subscribers"), *sums(_ADDITIVE))
+    )
+
+
+def _points(totals: DataFrame, top: int) -> DataFrame:
+    """Every chart's points, given the result of ``_totals``."""
+    lines = totals.dropna(subset="line")
+    heaviest = lines.orderBy(total_bytes().desc(), "line").limit(top)
+    charts = {
+        "total": (lines, F.lit("ALL")),
+        "by_hour": (totals.dropna(subset="hour"), local_text("hour")),
+        "by_switch": (totals.dropna(subset="id_psx"), F.col("id_psx").cast("string")),
+        "by_plan": (lines, F.concat_ws(" ", "id_plan", F.nullif("plan_name", F.lit("")))),
+        "by_client_type": (lines, type_label()),
+        "top_subscribers": (heaviest, F.concat_ws(" ", "line", "name")),
+    }
+    labelled = (
+        rows.withColumns({"chart": F.lit(chart), "label": label}) for chart, (rows, label) in charts.items()
     )
+    return reduce(DataFrame.union, labelled).groupBy("chart", "label").agg(*sums(("subscribers", *_ADDITIVE)))
 
 
 def refresh_dashboard(
@@ -84,14 +101,8 @@ def refresh_dashboard(
     table = chart_table(viewer)
 
     def work(load: Load) -> None:
-        with cached(_points_by_subscriber(filters.apply(session_view(warehouse)))) as shares:
-            is_ranking = F.col("chart") == "top_subscribers"
-            heaviest = shares.filter(is_ranking).orderBy(total_bytes().desc(), "id_subscriber")
-            shown = shares.filter(~is_ranking).unionByName(heaviest.limit(top))
-            charts = shown.groupBy("chart", "label").agg(
-                F.count("*").alias("subscribers"), *sums(_ADDITIVE)
-            )
-            load.write({table: charts})
+        with materialized(_totals(filters.apply(session_view(warehouse)))) as totals:
+            load.write({table: _points(totals, top)})
         load.replace(table)
 
     with warehouse.turn(table.name):

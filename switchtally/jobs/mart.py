@@ -78,9 +78,10 @@ def _leaders(totals: DataFrame, rows: int) -> list[_Rank]:
     return sorted(map(_Rank._make, ahead.collect()))
 
 
-def _with_numbers_of(totals: DataFrame, leaders: list[_Rank]) -> DataFrame:
-    numbers = ", ".join({f"{leader.id_session}L" for leader in leaders})
-    return totals.filter(f"id_session IN ({numbers or 'NULL'})")
+def _as_in(leaders: list[_Rank], column: str) -> str:
+    """The condition that a key column has one of the leaders' values."""
+    numbers = ", ".join({f"{getattr(leader, column)}L" for leader in leaders})
+    return f"{column} IN ({numbers or 'NULL'})"
 
 
 def _winners(partials: DataFrame, rows: int) -> list[_Rank]:
@@ -92,7 +93,7 @@ def _winners(partials: DataFrame, rows: int) -> list[_Rank]:
     """
     length = 2 * rows
     listed = _leaders(partials, length)
-    winners = _leaders(merge_partials(_with_numbers_of(partials, listed)), rows)
+    winners = _leaders(merge_partials(partials.filter(_as_in(listed, "id_session"))), rows)
     if len(listed) < length or sum(winner <= listed[-1] for winner in winners) == rows:
         return winners
     return _leaders(merge_partials(partials), rows)
@@ -102,10 +103,11 @@ def latest_closed_sessions(warehouse: Warehouse, rows: int = 1000) -> DataFrame:
     """The rows of the view for the closed sessions that started last, newest first.
 
     Spark cannot move a limit below the view's merging and lookups. So the winners are first chosen
-    on the bare totals, and the view is asked for their session numbers alone. That filter reaches
-    the files, which are sorted by session number.
+    on the bare totals, and the view is asked for their sessions and subscribers alone. That filter
+    reaches the lookups and the files, which are sorted by session number.
     """
     view = session_view(warehouse)
     if rows <= _MAX_LISTED_SESSIONS:
-        view = _with_numbers_of(view, _winners(warehouse.read(PARTIALS), rows))
+        winners = _winners(warehouse.read(PARTIALS), rows)
+        view = view.filter(f"{_as_in(winners, 'id_session')} AND {_as_in(winners, 'id_subscriber')}")
     return latest_closed(view, rows)

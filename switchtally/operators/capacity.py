@@ -33,6 +33,12 @@ def slot_traffic(reports: DataFrame) -> DataFrame:
     )
 
 
+def slot_bytes(reports: DataFrame) -> DataFrame:
+    """The ``total_bytes`` of ``slot_traffic`` alone, for which each file's name is read only once."""
+    files = reports.groupBy("id_psx", "source_file").agg(F.sum(total_bytes()).alias("total_bytes"))
+    return with_slot(files).groupBy("id_psx", "slot").agg(*sums(["total_bytes"]))
+
+
 def load_percentiles(slots: DataFrame) -> DataFrame:
     """Each switch's daily median, 95th-percentile and peak slot, with silent slots as 0."""
     # A day's list has no more entries than the day has slots.

@@ -17,7 +17,7 @@ from switchtally.functions.columns import first_that_applies, with_computed
 from switchtally.functions.file_names import base_name, feed_value, file_code, file_time
 from switchtally.functions.time_parsing import parse_day_first
 from switchtally.functions.times import Moment, instant, plus_seconds, seconds_between
-from switchtally.runtime import materialize
+from switchtally.runtime import materialize, spread
 from switchtally.schemas import INTEGER_FIELDS, REPORT_FIELDS, WIRE_NAMES
 
 LOG_FIELDS = tuple(name for name in REPORT_FIELDS if name != "source_file")
@@ -40,14 +40,13 @@ def describe_files(headers: DataFrame) -> DataFrame:
     layout is null unless the header names every field exactly once. Files of no feed are dropped.
     """
     name = base_name("file_path")
-    named = headers.withColumns(
-        {
-            "source_file": name,
-            "slot": feed_slot(name),
-            "separator": feed_value(name, lambda feed: re.escape(feed.delimiter)),
-            "switch_zone": feed_value(name, lambda feed: feed.zone),
-        }
-    ).filter(F.col("slot").isNotNull())
+    named = with_computed(
+        headers.drop("slot"),
+        source_file=name,
+        slot=feed_slot(name),
+        separator=feed_value(name, lambda feed: re.escape(feed.delimiter)),
+        switch_zone=feed_value(name, lambda feed: feed.zone),
+    ).dropna(subset="slot")
 
     def spelled_right(title: Column) -> Column:
         return F.when(title == _MISSPELLED_DURATION, WIRE_NAMES["duration"]).otherwise(title)
@@ -72,7 +71,7 @@ def with_file_descriptions(lines: DataFrame) -> DataFrame:
     headers = lines.select("file_path").distinct().join(first_lines, "file_path", "left")
     # Once its size is known, Spark can broadcast the list of files and leave the lines in place.
     files = materialize(describe_files(headers))
-    return lines.filter(F.col("line_no") > 1).join(files, "file_path")
+    return spread(lines.filter(F.col("line_no") > 1), "file_path", "line_no").join(files, "file_path")
 
 
 def check_lines(described: DataFrame, in_switch_zones: bool = False) -> DataFrame:

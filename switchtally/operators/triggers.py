@@ -51,12 +51,13 @@ def up_to_first_close(open_sessions: DataFrame, reports: DataFrame, overrunning:
 def within_reach(totals: DataFrame, usage: DataFrame, limit: int) -> DataFrame:
     """The subscribers and days whose total would reach ``limit`` in some order of their ``usage``."""
     gains = usage.select(*USAGE_KEY, F.greatest("total_bytes", F.lit(0)).alias("total_bytes"))
+    # Taking the key from an aggregate lets Spark split a gateway's rows in a join with the result.
     return (
         gains.unionByName(totals.select(*gains.columns))
         .groupBy(*USAGE_KEY)
-        .agg(F.sum("total_bytes").alias("highest"))
+        .agg(F.max("id_subscriber").alias("subscriber"), F.sum("total_bytes").alias("highest"))
         .filter(F.col("highest") >= limit)
-        .drop("highest")
+        .select(F.col("subscriber").alias("id_subscriber"), "usage_day")
     )
 
 

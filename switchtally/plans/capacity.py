@@ -23,7 +23,7 @@ SWITCH_SLOT_TRAFFIC_SQL = sql.statement(_SLOTS_SQL, "SELECT * FROM slots")
 
 def switch_load_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each switch's daily median, 95th-percentile and peak slot."""
-    return capacity.load_percentiles(switch_slot_traffic(spark, data_dir))
+    return capacity.load_percentiles(capacity.slot_bytes(tables_at(spark, data_dir).reports()))
 
 
 SWITCH_LOAD_PERCENTILES_SQL = sql.statement(
@@ -39,7 +39,7 @@ SWITCH_LOAD_PERCENTILES_SQL = sql.statement(
 
 def switch_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots in which a switch's traffic surges or drops."""
-    return capacity.load_anomalies(switch_slot_traffic(spark, data_dir))
+    return capacity.load_anomalies(capacity.slot_bytes(tables_at(spark, data_dir).reports()))
 
 
 SWITCH_LOAD_ANOMALIES_SQL = sql.statement(

@@ -69,14 +69,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Deal rows out ahead of costly work on each, if their source would keep few cores busy.
+def spread(rows: DataFrame, *row_key: str) -> DataFrame:
+    """Deal rows out by their key ahead of costly work, if their source would keep few cores busy.
 
     A topic, for one, is read by one task per partition, however large the cluster is.
     """
     spark = rows.sparkSession
     tasks = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.hint("rebalance", unique_column) if 2 * rows.rdd.getNumPartitions() <= tasks else rows
+    return rows.hint("rebalance", *row_key) if 2 * rows.rdd.getNumPartitions() <= tasks else rows
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

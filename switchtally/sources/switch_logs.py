@@ -7,14 +7,16 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import copy
 from datetime import datetime, timezone
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchtally.feeds import network_feeds
 from switchtally.files import Folder
-from switchtally.functions.file_names import decode_uri
-from switchtally.functions.times import Moment, instant
+from switchtally.functions.columns import with_computed
+from switchtally.functions.file_names import base_name, decode_uri
+from switchtally.functions.times import Moment, clock_readings, instant
 from switchtally.operators import log_lines
 from switchtally.operators.running import Running, with_running
 from switchtally.runtime import materialize, materialized
@@ -26,6 +28,9 @@ _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# How Spark's file metadata spells the time in a log's name.
+_ESCAPED_TIME = "yyyy-MM-dd%20HH:mm:ss"
+
 _PARSED_COLUMNS = ("file_path", "reason", "line_text", *log_lines.LOG_FIELDS, "source_file", "slot")
 
 
@@ -66,24 +71,33 @@ class LogFolder:
         other.since, other.until = since, until
         return other
 
-    def _in_range(self, scanned: DataFrame) -> DataFrame:
-        """Apply the slot range. Conditions on file metadata prune the file listing."""
-        slot = log_lines.feed_slot(decode_uri("_metadata.file_name"))
+    def _pruned(self, scanned: DataFrame) -> DataFrame:
+        """Leave out the files whose names are clearly outside the slot range, and add each row's ``uri``.
+
+        A condition on the file name prunes the listing, but Spark also tests it on every line. So this
+        one only compares text; ``_in_range`` has the last word, once per file.
+        """
+        named_time = F.substring("_metadata.file_name", -len(f"{_ESCAPED_TIME}.txt"), len(_ESCAPED_TIME))
         if self.since is not None:
-            scanned = scanned.filter(slot >= instant(self.since))
+            scanned = scanned.filter(named_time >= quote(min(clock_readings(self.since)), safe=":"))
         if self.until is not None:
-            scanned = scanned.filter(slot < instant(self.until))
+            scanned = scanned.filter(named_time < quote(max(clock_readings(self.until)), safe=":"))
         return scanned.withColumn("uri", F.col("_metadata.file_path"))
 
-    def _with_path(self, files: DataFrame) -> DataFrame:
-        return files.withColumn("file_path", F.substr(decode_uri("uri"), F.lit(len(self.root) + 2)))
+    def _in_range(self, files: DataFrame) -> DataFrame:
+        """The feed files of the slot range, with their ``file_path`` in the folder and their ``slot``."""
+        path = F.substr(decode_uri("uri"), F.lit(len(self.root) + 2))
+        files = with_computed(files, file_path=path, slot=log_lines.feed_slot(base_name(path)))
+        if self.since is not None:
+            files = files.filter(F.col("slot") >= instant(self.since))
+        if self.until is not None:
+            files = files.filter(F.col("slot") < instant(self.until))
+        return files.dropna(subset="slot")
 
     def files(self) -> DataFrame:
         """The ``uri``, ``file_path``, ``length`` and ``slot`` of each file, from the listing alone."""
         listed = self.spark.read.format("binaryFile").options(**self._options).load(self.root)
-        slot = log_lines.feed_slot(decode_uri("_metadata.file_name"))
-        files = self._with_path(self._in_range(listed))
-        return files.select("uri", "file_path", "length", slot.alias("slot")).dropna(subset="slot")
+        return self._in_range(self._pruned(listed)).select("uri", "file_path", "length", "slot")
 
     def earliest_slots(self, count: int) -> list[datetime]:
         """The first ``count`` slots that have a file."""
@@ -92,7 +106,7 @@ class LogFolder:
         return [datetime.fromtimestamp(row.slot, timezone.utc) for row in earliest]
 
     def _as_lines(self, scanned: DataFrame) -> DataFrame:
-        return self._in_range(scanned).select(
+        return self._pruned(scanned).select(
             "uri",
             F.col("_metadata.file_block_start").alias("block"),
             F.col("value").alias("line_text"),
@@ -112,7 +126,7 @@ class LogFolder:
 
     def _describe_files(self, lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
         headers = _headers(lines) if only is None else _headers(lines).join(only, "uri", "left_semi")
-        return log_lines.describe_files(self._with_path(headers))
+        return log_lines.describe_files(self._in_range(headers))
 
     def reports(self) -> DataFrame:
         """The valid reports of all files. Use ``checked`` to see the other lines as well."""

@@ -109,9 +109,9 @@ def raise_usage_alerts(
         before = USAGE_SO_FAR.conform(warehouse.read(USAGE_SO_FAR, same_days))
         days = [int(partition.values["usage_day"]) for partition in same_days]
         raised = warehouse.read(USAGE_ALERTS).filter(F.col("usage_day").isin(days))
-        with materialized(within_reach(before, usage, limit).join(raised, keys, "left_anti")) as watched:
-            so_far, added = (rows.join(watched, keys, "left_semi") for rows in (before, usage))
-            alerts = limit_crossings(so_far, added, limit)
+        watched = within_reach(before, usage, limit).join(raised, keys, "left_anti")
+        with materialized(usage.join(watched, keys, "left_semi")) as decisive:
+            alerts = limit_crossings(before, decisive, limit)
             load.write({USAGE_ALERTS: alerts.withColumn("usage_date", local_date("alert_at"))})
 
     return start_loads(typed_reports(staged), warehouse, "alerts", work, every)

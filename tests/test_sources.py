@@ -67,6 +67,15 @@ def test_files_that_are_not_chosen_are_not_scanned(spark, tmp_path, choice):
     assert all("psx_62.0" in row.uri for row in lines.collect())
 
 
+def test_a_slot_range_goes_by_instants_when_the_clock_changes(spark, tmp_path):
+    # Moscow skipped from 02:00 to 03:00 that night, so 02:30 reads as 03:30.
+    for session, clock in enumerate(["01:50", "02:30", "03:10"]):
+        write_log(tmp_path, f"psx_66.1_2010-03-28 {clock}:00.txt", log_line(session))
+    cut = "2010-03-28 03:20"
+    assert values(LogFolder(spark, tmp_path, until=cut).reports(), "id_session") == [(0,), (2,)]
+    assert values(LogFolder(spark, tmp_path, since=cut).reports(), "id_session") == [(1,)]
+
+
 def test_csv_exports_are_read_by_header_name(spark, tmp_path):
     path = tmp_path / "subscribers.csv"
     path.write_text('Status,Extra,IdOnPSX,IdClient\n" HOLD, ""x""",1,7,AB\n')
