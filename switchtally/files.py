@@ -46,9 +46,13 @@ class Folder:
         """
         target = self._as_path(self.path(name))
         draft = self._as_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        yield draft.toString()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise OSError(f"cannot create {self.path(name)}; is another application writing there?")
+        try:
+            yield draft.toString()
+            if self._system.exists(target) or not self._system.rename(draft, target):
+                raise OSError(f"cannot create {self.path(name)}; is another application writing there?")
+        except Exception:
+            self._system.delete(draft, True)
+            raise
 
     def remove(self, *parts: str) -> None:
         """Remove a folder with its content. Only for one that the caller made in this run."""

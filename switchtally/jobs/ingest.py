@@ -13,7 +13,7 @@ from switchtally.jobs import layers
 from switchtally.jobs.dimensions import replace_dimensions
 from switchtally.jobs.log_intake import take_new_files
 from switchtally.jobs.maintenance import UPKEEP, compact_reports_in
-from switchtally.jobs.mart import session_view
+from switchtally.jobs.mart import ensure_view, session_view
 from switchtally.operators.sessions import hourly_partials
 from switchtally.runtime import cached, side_by_side
 from switchtally.sources.switch_logs import LogFolder
@@ -99,6 +99,7 @@ def logs_to_mart(warehouse: Warehouse, log_folder: str, exports: Mapping[str, Da
         warehouse.spark,
         lambda: load_logs(warehouse, log_folder),
         lambda: replace_dimensions(warehouse, exports),
+        lambda: ensure_view(warehouse),
     )
     return session_view(warehouse)
 

@@ -21,7 +21,7 @@ from switchtally.operators.changes import (
 )
 from switchtally.operators.reports import latest_copies, rejected_reports, typed_reports
 from switchtally.operators.sessions import hourly_partials, merge_by_hour
-from switchtally.runtime import cached, materialized, spread
+from switchtally.runtime import materialized, side_by_side, spread
 from switchtally.schemas import SESSION_KEY
 from switchtally.warehouse import Load, Warehouse
 from switchtally.warehouse.lookups import narrow_to_keys, possible_copies
@@ -56,8 +56,8 @@ def _now() -> Column:
 
 def land_messages(load: Load, batch: DataFrame) -> None:
     """Stage the valid messages, stamped with the landing time, and quarantine the others."""
-    decoded = messages.without_valid_payloads(messages.decode_messages(spread(batch, "msg_offset")))
-    with cached(decoded):
+    decoding = messages.decode_messages(spread(batch, "msg_offset"))
+    with materialized(messages.without_valid_payloads(decoding)) as decoded:
         landed = by_landing_day(messages.landed_reports(decoded, _now()))
         load.write({STAGING: landed, BAD_MESSAGES: messages.invalid_messages(decoded)})
 
@@ -81,17 +81,25 @@ def merge_reports(load: Load, staged: DataFrame, with_totals: bool = True) -> No
     values and keeps its place; this holds as long as retention has not removed it. ``staged`` is read
     several times, which for a stored table is cheaper than caching it.
     """
-    warehouse = load.warehouse
-    typed = typed_reports(numbered_last(load, staged))
-    rejected = {BAD_REPORTS: rejected_reports(staged)}
+    numbered = numbered_last(load, staged)
+    merge = _merge_with_stored if load.warehouse.partitions(REPORTS) else _fill_empty_table
+    side_by_side(
+        load.warehouse.spark,
+        lambda: merge(load, typed_reports(numbered), with_totals),
+        lambda: load.write({BAD_REPORTS: rejected_reports(staged)}),
+    )
 
-    if not warehouse.partitions(REPORTS):
-        load.write({REPORTS: latest_copies(typed), **rejected})
-        if with_totals:
-            load.write({PARTIALS: hourly_partials(load.written(REPORTS))})
-        return
 
-    with materialized(report_changes(possible_copies(warehouse, REPORTS, typed), typed)) as changes:
+def _fill_empty_table(load: Load, typed: DataFrame, with_totals: bool) -> None:
+    load.write({REPORTS: latest_copies(typed)})
+    if with_totals:
+        load.write({PARTIALS: hourly_partials(load.written(REPORTS))})
+
+
+def _merge_with_stored(load: Load, typed: DataFrame, with_totals: bool) -> None:
+    warehouse = load.warehouse
+
+    def account_for(changes: DataFrame) -> None:
         repeated = (
             changes.filter(~F.col("is_new"))
             .groupBy(*REPORTS.partition_by)
@@ -99,9 +107,12 @@ def merge_reports(load: Load, staged: DataFrame, with_totals: bool = True) -> No
             .collect()
         )
         load.notes[SUPERSEDED_IN] = [row.place for row in repeated]
-        corrected_ends = sum(row.corrected_ends for row in repeated)
-        totals = {PARTIALS: _total_changes(warehouse, changes, corrected_ends)} if with_totals else {}
-        load.write({REPORTS: changes, **totals, **rejected})
+        if with_totals:
+            corrected_ends = sum(row.corrected_ends for row in repeated)
+            load.write({PARTIALS: _total_changes(warehouse, changes, corrected_ends)})
+
+    with materialized(report_changes(possible_copies(warehouse, REPORTS, typed), typed)) as changes:
+        side_by_side(warehouse.spark, lambda: load.write({REPORTS: changes}), lambda: account_for(changes))
 
 
 def _total_changes(warehouse: Warehouse, changes: DataFrame, corrected_ends: int) -> DataFrame:

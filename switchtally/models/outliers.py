@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchtally.functions.numbers import log_size
-from switchtally.runtime import materialize
+from switchtally.runtime import broadcast_if_few, materialize
 from switchtally.schemas import SESSION_KEY, TOTALS
 
 # The 99.9th percentile of the chi-squared distribution with three degrees of freedom.
@@ -78,9 +78,11 @@ def upload_baselines(sessions: DataFrame, deviations: float = 3.0) -> DataFrame:
     while True:
         plans = materialize(plans)
         bounds = plans.filter("clips").select("id_plan", "sessions", "low", "high")
-        if bounds.isEmpty():
+        unsettled = bounds.count()
+        if not unsettled:
             break
-        remaining = values.join(bounds, "id_plan").filter(value.between(F.col("low"), F.col("high")))
+        bounded = values.join(broadcast_if_few(bounds, unsettled), "id_plan")
+        remaining = bounded.filter(value.between(F.col("low"), F.col("high")))
         plans = plans.filter(~F.col("clips")).unionByName(describe(remaining, F.max("sessions")))
 
     alarm_rate = F.exp(mean + deviations * deviation).alias("alarm_rate")

@@ -12,6 +12,7 @@ from switchtally.functions.numbers import total_bytes
 from switchtally.functions.times import MINUTE, seconds_between
 from switchtally.operators.reports import check_times, with_typed_values
 from switchtally.operators.sessions import as_partials, merge_partials
+from switchtally.runtime import broadcast_if_few
 from switchtally.schemas import REPORT_KEY, SESSION_COLUMNS, SESSION_KEY, TOTALS
 
 
@@ -175,10 +176,11 @@ def misrouted_reports(staged: DataFrame, switches: DataFrame) -> DataFrame:
         "wrong_switch": codes_differ,
     }
     code = F.when(file_time("source_file").isNotNull(), file_code("source_file"))
+    listed = switches.count()
     return (
         with_computed(staged, file_code=code)
-        .join(claimed, "id_psx", "left")
-        .join(by_file, "file_code", "left")
+        .join(broadcast_if_few(claimed, listed), "id_psx", "left")
+        .join(broadcast_if_few(by_file, listed), "file_code", "left")
         .withColumn("reason", first_that_applies(faults))
         .dropna(subset="reason")
         .select("seq", "id_psx", "source_file", "claimed_code", "file_code", "reason")

@@ -23,8 +23,8 @@ def warehouse_with_view(data: Extracts, count_copies: bool = False) -> Warehouse
         data.spark,
         lambda: ingest.load_hourly_totals(warehouse, reports),
         lambda: replace_dimensions(warehouse, data.customer_exports()),
+        lambda: mart.publish_view(warehouse),
     )
-    mart.publish_view(warehouse)
     return warehouse
 
 

@@ -14,6 +14,8 @@ from switchtally.files import Folder
 # A writer option for folders whose readers learn in another way that they are complete.
 WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_FEW_ROWS = 100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -69,6 +71,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark a narrow table of at most ``count`` rows for broadcast, unless that is too many.
+
+    This is for joins on a handful of values, such as plans or switches, where a shuffle would give
+    most rows to one task. It holds even in a session that has automatic broadcasts turned off.
+    """
+    return rows.hint("broadcast") if count <= _FEW_ROWS else rows
+
+
 def spread(rows: DataFrame, *row_key: str) -> DataFrame:
     """Deal rows out by their key ahead of costly work, if their source would keep few cores busy.
 

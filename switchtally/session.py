@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics that time filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Reports compress well and are costly to parse, so a batch of a few megabytes deserves several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # A few days of partitions are listed faster than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # One micro-batch has more stages than the default keeps compiled for the next.

@@ -19,12 +19,12 @@ from switchtally.operators.triggers import (
     up_to_first_close,
     within_reach,
 )
-from switchtally.runtime import cached, materialized
+from switchtally.runtime import cached, materialized, side_by_side
 from switchtally.schemas import SESSION_KEY
 from switchtally.streaming.runner import start_loads
 from switchtally.streaming.stages import add_first_copies, first_copies_table
 from switchtally.warehouse import Load, Warehouse
-from switchtally.warehouse.lookups import accumulate, narrow_to_keys
+from switchtally.warehouse.lookups import narrow_to_keys, partitions_for
 from switchtally.warehouse.tables import SESSION_TOTALS, Table
 
 SESSION_CLOSES = Table(
@@ -94,6 +94,13 @@ def raise_usage_alerts(
     """
     keys = list(USAGE_KEY)
 
+    def add_alerts(load: Load, before: DataFrame, usage: DataFrame, days: list[int]) -> None:
+        raised = warehouse.read(USAGE_ALERTS).filter(F.col("usage_day").isin(days))
+        watched = within_reach(before, usage, limit).join(raised, keys, "left_anti")
+        with materialized(usage.join(watched, keys, "left_semi")) as decisive:
+            alerts = limit_crossings(before, decisive, limit)
+            load.write({USAGE_ALERTS: alerts.withColumn("usage_date", local_date("alert_at"))})
+
     def work(load: Load, typed: DataFrame) -> None:
         add_first_copies(load, SEEN_BY_ALERTS, typed)
         usage = load.written(SEEN_BY_ALERTS).select(
@@ -105,13 +112,15 @@ def raise_usage_alerts(
             F.lit(1).alias("reports"),
             total_bytes().alias("total_bytes"),
         )
-        same_days = accumulate(load, USAGE_SO_FAR, usage, keys, *sums(("reports", "total_bytes")))
+        same_days = partitions_for(warehouse, USAGE_SO_FAR, usage)
         before = USAGE_SO_FAR.conform(warehouse.read(USAGE_SO_FAR, same_days))
+        after = before.union(USAGE_SO_FAR.conform(usage)).groupBy(keys).agg(*sums(("reports", "total_bytes")))
         days = [int(partition.values["usage_day"]) for partition in same_days]
-        raised = warehouse.read(USAGE_ALERTS).filter(F.col("usage_day").isin(days))
-        watched = within_reach(before, usage, limit).join(raised, keys, "left_anti")
-        with materialized(usage.join(watched, keys, "left_semi")) as decisive:
-            alerts = limit_crossings(before, decisive, limit)
-            load.write({USAGE_ALERTS: alerts.withColumn("usage_date", local_date("alert_at"))})
+        side_by_side(
+            warehouse.spark,
+            lambda: load.write({USAGE_SO_FAR: after}),
+            lambda: add_alerts(load, before, usage, days),
+        )
+        load.replace(USAGE_SO_FAR, same_days)
 
     return start_loads(typed_reports(staged), warehouse, "alerts", work, every)

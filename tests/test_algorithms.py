@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 
 from switchtally.operators.heavy_hitters import add_to_summary
 from switchtally.operators.linking import connected_components
+from switchtally.operators.reports import typed_reports
 from switchtally.operators.running import Running, even_stretch, with_running
-from tests.rows import values
+from switchtally.operators.sessions import roll_up
+from switchtally.operators.triggers import (
+    USAGE_KEY,
+    limit_crossings,
+    overrunning_sessions,
+    up_to_first_close,
+    within_reach,
+)
+from tests.rows import report, staged, values
 
 
 def test_running_totals_carry_across_stretches(spark):
@@ -59,3 +68,38 @@ def test_a_full_summary_keeps_its_size_and_its_error_bound(spark):
     assert estimates[None] == truth.total()
     for subscriber, count in truth.items():
         assert 0 <= count - estimates.get(subscriber, 0) <= truth.total() / (counters + 1)
+
+
+def test_first_closes_and_limit_crossings_agree_with_a_walk_through_the_reports(spark):
+    dice, limit = random.Random(0), 60
+    ends = [None] * 9 + ["2024-01-01 13:00:00"]
+    rows = [
+        report(
+            seq,
+            id_subscriber=1 if dice.random() < 1 / 3 else dice.randrange(2, 60),
+            end_session=dice.choice(ends),
+            up_tx=dice.randint(-40, 45),
+            down_tx=0,
+        )
+        for seq in range(900)
+    ]
+    totals, closes, crossings = Counter(), {}, {}
+    for row in rows:
+        who = row["id_subscriber"]
+        totals[who] += row["up_tx"]
+        if row["end_session"]:
+            closes.setdefault(who, (who, row["seq"], totals[who]))
+        if totals[who] >= limit:
+            crossings.setdefault(who, (who, row["seq"], totals[who]))
+
+    typed = typed_reports(staged(spark, dice.sample(rows, len(rows))))
+    sessions = up_to_first_close(roll_up(typed).limit(0), typed, overrunning_sessions(typed))
+    closed = values(sessions.dropna(subset="close_seq"), "id_subscriber", "close_seq", "up_tx")
+    assert closed == sorted(closes.values())
+
+    usage = typed.withColumns({"usage_day": F.lit(1), "reports": F.lit(1), "total_bytes": F.col("up_tx")})
+    nothing = usage.select(*USAGE_KEY, "reports", "total_bytes").limit(0)
+    decisive = usage.join(within_reach(nothing, usage, limit), list(USAGE_KEY), "left_semi")
+    crossed = values(limit_crossings(nothing, decisive, limit), "id_subscriber", "alert_seq", "total_bytes")
+    assert crossed == sorted(crossings.values())
+    assert any(totals[who] < limit for who in crossings)

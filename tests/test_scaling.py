@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from switchtally import plans
 from switchtally.operators.profiles import with_account, with_profile
 from switchtally.operators.reports import typed_reports
+from switchtally.runtime import broadcast_if_few, spread
 from switchtally.sources.extracts import Extracts
 
 
@@ -66,3 +67,23 @@ def test_a_gateway_is_split_when_customers_are_too_large_to_broadcast(spark, fol
     else:
         enriched = with_account(facts, customers.subscribers, customers.accounts)
     assert re.search(r"SortMergeJoin\(skew=true\) \[id_subscriber", final_plan(enriched))
+
+
+def test_reports_are_not_shuffled_by_switch_even_without_automatic_broadcasts(spark, awkward, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = final_plan(plans.by_name()["misrouted_reports"](spark, awkward))
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_a_table_that_counts_many_rows_is_not_broadcast(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    many = broadcast_if_few(spark.range(200_000), 200_000)
+    assert "Broadcast" not in final_plan(spark.range(10).join(many, "id"))
+
+
+def test_only_a_narrow_source_is_dealt_out(spark, setting):
+    setting("spark.sql.shuffle.partitions", 2)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    narrow, wide = (spark.range(100, numPartitions=count) for count in (1, 2))
+    assert spread(narrow, "id").rdd.getNumPartitions() == 2
+    assert spread(wide, "id") is wide

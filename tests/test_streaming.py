@@ -16,7 +16,7 @@ from switchtally.streaming import alerts, ingest, monitors, stages, upkeep
 from switchtally.streaming.runner import staging_stream
 from switchtally.warehouse.tables import BAD_LINES, BAD_MESSAGES, BAD_REPORTS, REPORTS, STAGING
 from tests.rows import client, frame, log_line, message, moscow, report, staged, values, write_log
-from tests.stops import STOPS, forget_last_batch, stopped_at
+from tests.stops import STOPS, data_files, forget_last_batch, stopped_at
 
 END = "2024-01-01 13:00:00"
 
@@ -73,6 +73,15 @@ def test_a_follower_sees_the_rows_of_a_retried_landing_once(warehouse, topic):
     assert values(warehouse.read(BAD_REPORTS), "seq", "reason") == [(2, "bad_start")]
 
 
+def test_dealing_out_a_small_batch_does_not_multiply_its_files(spark, warehouse, topic, setting):
+    setting("spark.sql.shuffle.partitions", 200)
+    messages = frame(spark, "report_messages", [message(report(seq)) for seq in range(500)])
+    messages.coalesce(1).write.parquet(topic.address, "append")
+    assert len(topic.folder.glob("*.parquet")) == 1
+    finish(ingest.land_topic(topic.stream(), warehouse), warehouse)
+    assert len(data_files(warehouse, STAGING)) == 1 and warehouse.read(STAGING).count() == 500
+
+
 def test_a_file_that_appears_after_newer_ones_is_ingested_once(spark, warehouse, tmp_path):
     write_log(tmp_path / "logs", "psx_66.1_2024-01-02 00:20:00.txt", log_line(1), "cut|off")
     logs = LogFolder(spark, tmp_path / "logs")

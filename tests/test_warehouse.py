@@ -95,7 +95,7 @@ def test_a_folder_that_appears_whole_is_hidden_until_then_and_replaces_nothing(s
         assert reader.parquet(folder.root).isEmpty()
     with pytest.raises(OSError, match="cannot create"), folder.appearing_whole("batch") as draft:
         spark.range(5).write.parquet(draft)
-    assert values(reader.parquet(folder.root)) == [(0,)]
+    assert values(reader.parquet(folder.root)) == [(0,)] and folder.glob("*") == ["batch"]
 
 
 def test_each_small_partition_is_one_sorted_file(warehouse):
