@@ -6,7 +6,7 @@ compacted; ``current_reports`` reads it with these merged.
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from switchtally.functions.time_parsing import spell_report_time
@@ -108,18 +108,20 @@ def _merge_with_stored(load: Load, typed: DataFrame, with_totals: bool) -> None:
         )
         load.notes[SUPERSEDED_IN] = [row.place for row in repeated]
         if with_totals:
-            corrected_ends = sum(row.corrected_ends for row in repeated)
-            load.write({PARTIALS: _total_changes(warehouse, changes, corrected_ends)})
+            corrected = [row for row in repeated if row.corrected_ends]
+            load.write({PARTIALS: _total_changes(warehouse, changes, corrected)})
 
     with materialized(report_changes(possible_copies(warehouse, REPORTS, typed), typed)) as changes:
         side_by_side(warehouse.spark, lambda: load.write({REPORTS: changes}), lambda: account_for(changes))
 
 
-def _total_changes(warehouse: Warehouse, changes: DataFrame, corrected_ends: int) -> DataFrame:
+def _total_changes(warehouse: Warehouse, changes: DataFrame, corrected: list[Row]) -> DataFrame:
+    """The partial totals for ``changes``, given its ``corrected_ends`` per day and switch."""
     partials = total_adjustments(changes)
-    if corrected_ends:
+    if corrected:
         unsettled = changes.filter(corrects_end()).select(*SESSION_KEY)
-        stored = narrow_to_keys(warehouse.read(REPORTS), unsettled, SESSION_KEY, corrected_ends)
+        nearby = warehouse.read(REPORTS).filter(F.col("id_psx").isin({row.id_psx for row in corrected}))
+        stored = narrow_to_keys(nearby, unsettled, SESSION_KEY, sum(row.corrected_ends for row in corrected))
         versions = REPORTS.conform(stored).unionByName(REPORTS.conform(changes))
         reports = latest_copies(versions.join(unsettled, list(SESSION_KEY), "left_semi"))
         partials = partials.unionByName(restated_ends(reports))

@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from pyspark import inheritable_thread_target
 
 from switchtally.functions.times import Moment
-from switchtally.jobs import maintenance
+from switchtally.jobs import log_intake, maintenance
 from switchtally.streaming import alerts, monitors, stages
 from switchtally.warehouse import Warehouse, tables
 
@@ -28,6 +28,7 @@ _APPEND_ONLY = (
     tables.BAD_LINES,
     tables.BAD_MESSAGES,
     tables.BAD_REPORTS,
+    log_intake.TAKEN_FILES,
     alerts.SESSION_CLOSES,
     alerts.USAGE_ALERTS,
     monitors.LATE_REPORTS,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchtally.runtime import cached
+from switchtally.runtime import cached, side_by_side
 from switchtally.schemas import REPORT_KEY
 from switchtally.warehouse.catalog import Warehouse
 from switchtally.warehouse.loads import Load
@@ -15,6 +15,9 @@ from switchtally.warehouse.tables import Partition, Table
 BROADCAST_SETTING = "spark.switchtally.maxBroadcastKeys"
 DEFAULT_BROADCAST_KEYS = 2_000_000
 
+# How many file names may be listed in a filter: half a day of six feeds.
+MAX_LISTED_FILES = 500
+
 
 def _can_broadcast(batch: DataFrame, batch_rows: int) -> bool:
     return batch_rows <= int(batch.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_KEYS)))
@@ -49,9 +52,19 @@ def narrow_to_keys(
 
 
 def possible_copies(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
-    """The stored reports that a batch of typed reports may hold copies of."""
-    partitions, batch_rows = _places(warehouse, table, batch)
+    """The stored reports that a batch of typed reports may hold copies of.
+
+    Copies share their file name, by which stored reports are sorted. A batch from a few files
+    therefore skips nearly all of a table by its Parquet statistics, however many days are retained.
+    """
+    (partitions, batch_rows), files = side_by_side(
+        warehouse.spark,
+        lambda: _places(warehouse, table, batch),
+        lambda: batch.select("source_file").distinct().take(MAX_LISTED_FILES + 1),
+    )
     stored = warehouse.read(table, partitions)
+    if len(files) <= MAX_LISTED_FILES:
+        stored = stored.filter(F.col("source_file").isin([row.source_file for row in files]))
     if not _can_broadcast(batch, batch_rows):
         # Most of a batch comes from new files, and only the rest can repeat anything.
         batch = batch.join(stored.select("source_file").distinct(), "source_file", "left_semi")

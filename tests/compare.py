@@ -1,4 +1,4 @@
-"""Comparing a Spark result with that of a DuckDB statement over the same tables."""
+"""Looking at a Spark result: its plan, and its rows beside those of a DuckDB statement."""
 
 import math
 from pathlib import Path
@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame
 from switchtally.sources.extracts import SCHEMAS
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The plan that ran, after adaptive execution."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:

@@ -5,10 +5,11 @@ import pytest
 from switchtally.jobs import ingest, maintenance
 from switchtally.jobs.layers import current_reports
 from switchtally.jobs.mart import stored_sessions
-from switchtally.operators.reports import clean_reports
+from switchtally.operators.reports import clean_reports, typed_reports
 from switchtally.operators.sessions import roll_up
 from switchtally.warehouse import lookups
 from switchtally.warehouse.tables import BAD_MESSAGES, BAD_REPORTS, REPORTS
+from tests.compare import final_plan
 from tests.rows import frame, message, moscow, report, staged, values
 from tests.stops import STOPS, stopped_at
 
@@ -55,6 +56,16 @@ def test_corrections_in_later_loads_give_what_one_load_would(spark, warehouse, s
     ]
 
 
+@pytest.mark.parametrize("files", [2, lookups.MAX_LISTED_FILES + 1], ids=["listed", "too_many_to_list"])
+def test_copies_are_looked_for_in_a_batch_s_own_files(spark, warehouse, setting, files):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    ingest.load_reports(warehouse, staged(spark, numbered([part(1, "old"), part(1, "file-1")])), "history")
+    batch = typed_reports(staged(spark, numbered(part(1, f"file-{n}") for n in range(files))))
+    stored = lookups.possible_copies(warehouse, REPORTS, batch)
+    assert values(stored, "source_file") == [("file-1",)]
+    assert ("PushedFilters: [In(source_file" in final_plan(stored)) == (files == 2)
+
+
 def test_messages_merged_after_a_stop_and_again_count_once(spark, warehouse, reopen):
     ingest.load_reports(warehouse, staged(spark, [report(1000)]), "history")
     rows = [report(1, up_tx=7), report(2, source_file="b"), report(3, end_session="junk")]

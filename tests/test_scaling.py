@@ -10,12 +10,7 @@ from switchtally.operators.profiles import with_account, with_profile
 from switchtally.operators.reports import typed_reports
 from switchtally.runtime import broadcast_if_few, spread
 from switchtally.sources.extracts import Extracts
-
-
-def final_plan(rows) -> str:
-    """The plan that ran, after adaptive execution."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+from tests.compare import final_plan
 
 
 @pytest.mark.parametrize(

@@ -47,7 +47,7 @@ def test_lines_keep_their_numbers_when_a_file_is_split_into_blocks(spark, tmp_pa
     assert len({row[0] for row in in_order}) == logs.reports().count() == len(expected)
 
 
-def test_line_numbers_survive_the_loss_of_all_cached_blocks(spark, tmp_path, setting):
+def test_line_numbers_depend_on_nothing_that_executors_hold(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", 1000)
     write_log(tmp_path, EARLY, *map(log_line, range(2, 100)))
     with LogFolder(spark, tmp_path).checked() as checked:
