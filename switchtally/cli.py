@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from switchtally import plans
-from switchtally.jobs import bootstrap, dashboard, dimensions, ingest, maintenance, mart, publish
+from switchtally.jobs import bootstrap, dashboard, dimensions, ingest, maintenance, mart, publish, summaries
 from switchtally.session import build_session
 from switchtally.sources.switch_logs import LogFolder
 from switchtally.sources.topics import open_topic
@@ -114,6 +114,11 @@ def _expire(warehouse: Warehouse, options: Options) -> None:
     maintenance.apply_retention(warehouse, options.as_of, timedelta(hours=options.keep_hours))
 
 
+def _verify(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Check the permanent session totals against the reports that are still retained."""
+    return summaries.verify_totals(warehouse)
+
+
 def _leftovers(warehouse: Warehouse, options: Options) -> None:
     """Print the folders that no table uses any more, one per line, for you to delete."""
     for path in warehouse.leftovers():
@@ -215,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--as-of", required=True, help="the time to count back from")
     add("--keep-hours", type=float, default=maintenance.RETENTION / timedelta(hours=1))
 
+    command(_verify)
     command(_leftovers)
 
     add = command(_latest)

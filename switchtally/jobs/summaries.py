@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from switchtally.functions.columns import sums
 from switchtally.functions.file_names import file_time
 from switchtally.jobs.arrivals import FIRST_SEQ, LAST_SEQ
+from switchtally.jobs.layers import current_reports
+from switchtally.operators.audits import totals_against_reports
 from switchtally.runtime import materialize
 from switchtally.schemas import COUNTERS, TOTALS
 from switchtally.warehouse import Warehouse
-from switchtally.warehouse.tables import FACTS, REPORTS, STAGING
+from switchtally.warehouse.tables import FACTS, PARTIALS, REPORTS, STAGING
 
 
 def staged_by_file(warehouse: Warehouse) -> DataFrame:
@@ -39,6 +41,12 @@ def backfilled_by_day(warehouse: Warehouse, record: dict) -> DataFrame:
     )
 
 
+def verify_totals(warehouse: Warehouse) -> DataFrame:
+    """Recompute the session totals from the retained reports; count the sessions per switch and verdict."""
+    judged = totals_against_reports(warehouse.read(PARTIALS), current_reports(warehouse))
+    return judged.groupBy("id_psx", "verdict").agg(F.count("*").alias("sessions"))
+
+
 def effect_on_reports(warehouse: Warehouse, job: Callable[[Warehouse], None]) -> DataFrame:
     """Run a job; give the typed table's rows per day and switch before it, and its content after."""
     place = list(REPORTS.partition_by)

@@ -158,6 +158,30 @@ def session_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
     return joined.select(*SESSION_COLUMNS, outcome.alias("outcome"))
 
 
+def totals_against_reports(partials: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each session's ``stored`` totals, those ``derived`` from its reports, and a ``verdict`` on the two.
+
+    Totals are only ever adjusted and outlive their reports, so an error in them would stay for good.
+    'differs' and 'uncounted' are such errors. A session whose totals count more reports than are
+    left is 'partly_expired' or 'expired', and can no longer be checked.
+    """
+
+    def summed(rows: DataFrame, name: str) -> DataFrame:
+        totals = F.struct("reports", *SESSION_COLUMNS[len(SESSION_KEY) :])
+        return merge_partials(rows).select(*SESSION_KEY, totals.alias(name))
+
+    stored, derived = F.col("stored"), F.col("derived")
+    verdicts = {
+        "expired": derived.isNull(),
+        "uncounted": stored.isNull() | (stored["reports"] < derived["reports"]),
+        "partly_expired": stored["reports"] > derived["reports"],
+        "differs": stored != derived,
+        "agrees": stored == derived,
+    }
+    both = summed(partials, "stored").join(summed(as_partials(reports), "derived"), list(SESSION_KEY), "full")
+    return both.withColumn("verdict", first_that_applies(verdicts))
+
+
 def misrouted_reports(staged: DataFrame, switches: DataFrame) -> DataFrame:
     """The staged rows whose switch id disagrees with their file, and how badly."""
     claimed = switches.select(

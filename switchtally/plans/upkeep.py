@@ -1,4 +1,4 @@
-"""Running compaction and retention on a warehouse filled from extracts."""
+"""Running compaction, retention and the check of the totals on a warehouse filled from extracts."""
 
 from functools import partial
 
@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from switchtally.functions.times import Moment
 from switchtally.jobs import ingest, maintenance
-from switchtally.jobs.summaries import effect_on_layers
+from switchtally.jobs.summaries import effect_on_layers, verify_totals
 from switchtally.plans import common_sql as sql
 from switchtally.runtime import side_by_side
 from switchtally.schemas import SESSION_COLUMNS
 from switchtally.sources.extracts import Extracts
 from switchtally.warehouse import Warehouse
-from switchtally.warehouse.tables import PARTIALS
+from switchtally.warehouse.tables import PARTIALS, REPORTS
 
 
 def compact_dds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +56,24 @@ APPLY_RETENTION_SQL = sql.statement(
           UNION ALL SELECT 'dds', ingest_day, batch_hour FROM partials)
     GROUP BY layer, day_key""",
 )
+
+
+def stored_totals_audit(
+    spark: SparkSession, data_dir: str, as_of: Moment = "2024-03-05 06:00:00"
+) -> DataFrame:
+    """Per switch, the sessions whose permanent totals the reports left at ``as_of`` confirm or not."""
+    warehouse = Warehouse.scratch(spark)
+    ingest.load_reports(warehouse, Extracts(spark, data_dir).staged(), "history")
+    maintenance.apply_retention(warehouse, as_of, tables=[REPORTS])
+    return verify_totals(warehouse)
+
+
+STORED_TOTALS_AUDIT_SQL = sql.statement(
+    sql.SESSIONS,
+    f"""SELECT id_psx, CASE WHEN kept = 0 THEN 'expired' WHEN kept < loaded THEN 'partly_expired'
+            ELSE 'agrees' END AS verdict, count(*) AS sessions
+    FROM (SELECT {sql.KEY}, count(*) AS loaded, count(*) FILTER (
+              created_at + INTERVAL 72 HOURS > {sql.moscow("'2024-03-05 06:00:00'")}) AS kept
+          FROM reports GROUP BY {sql.KEY})
+    GROUP BY ALL""",
+)

@@ -40,6 +40,7 @@ def test_from_exports_and_logs_to_sql(spark, tmp_path_factory, capsys):
     run("resume", "--logs", logs, "--topic", topic)
     run("stream", "--topic", topic, "--follow", "floods")
     run("compact")
+    assert result_of("verify") == [(0, "agrees", 2)]
     run("expire", "--as-of", "2999-01-01")
 
     dimensions = [("dict", name, 1) for name in sorted(EXPORT_FILES)]

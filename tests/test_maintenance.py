@@ -4,6 +4,7 @@ import pytest
 
 from switchtally.jobs import ingest, maintenance
 from switchtally.jobs.mart import stored_sessions
+from switchtally.jobs.summaries import verify_totals
 from switchtally.operators.reports import clean_reports, typed_reports
 from switchtally.warehouse import Load
 from switchtally.warehouse.tables import BAD_LINES, FACTS, PARTIALS, REPORTS, STAGING
@@ -89,3 +90,18 @@ def test_small_loads_are_gathered_once_they_pile_up(spark, warehouse):
         maintenance.compact_files(warehouse, BAD_LINES, min_loads=2)
     assert len(warehouse.partitions(BAD_LINES)) == 1
     assert values(warehouse.read(BAD_LINES), "line_no") == [(1,), (2,)]
+
+
+def test_totals_that_do_not_follow_from_their_reports_are_found(spark, warehouse):
+    typed = [report(n, id_psx=n) for n in (3, 4, 5, 6)]
+    counted = [report(3), report(4, id_psx=4, up_tx=11), report(6, id_psx=6), report(7, id_psx=7)]
+    counted.append(report(8, id_psx=6, source_file="older"))
+    ingest.load_reports(warehouse, staged(spark, typed), "typed", with_totals=False)
+    ingest.load_hourly_totals(warehouse, clean_reports(staged(spark, counted)))
+    assert values(verify_totals(warehouse)) == [
+        (3, "agrees", 1),
+        (4, "differs", 1),
+        (5, "uncounted", 1),
+        (6, "partly_expired", 1),
+        (7, "expired", 1),
+    ]
