@@ -26,6 +26,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def computed_once(value: Column) -> Column:
+    """A column to select that the optimiser cannot copy into the later filters and projections that use it."""
+    return F.explode_outer(F.array(value))
+
+
 def row_key(*also: str) -> Column:
     """Identifies and orders rows: by ``doc_id``, nulls last, then by a hash of the text and ``also``.
 

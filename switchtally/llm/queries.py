@@ -8,14 +8,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchtally.llm.jaccard_join import jaccard_join
+from switchtally.llm.language_model import score_texts, train_language_model
+from switchtally.llm.line_dedup import dedup_lines
 from switchtally.llm.quality_classifier import classify, train_classifier
+from switchtally.llm.quality_rules import judge_quality
 from switchtally.llm.sentence_pieces import encode_pieces
+from switchtally.llm.source_mixing import Mixture, plan_mix
 from switchtally.llm.token_counts import prefix_token_counts
 from switchtally.llm.toxicity import score_toxicity, train_toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 2048
+MIXTURE = Mixture(weights=(5, 2, 1))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -43,6 +49,18 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"), "prefix_steps")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's component and number of links, at 80% similarity of five-word shingles."""
+    return jaccard_join(read_table(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's probability under a model of all texts outside a held-out tenth."""
+    docs, held_out = read_table(spark, data_dir), in_fold(10, 0)
+    scores = score_texts(docs, train_language_model(docs.filter(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's toxicity, under a lexicon learned from the labels outside a held-out fifth."""
     docs, held_out = read_table(spark, data_dir), in_fold(5, 0)
@@ -57,6 +75,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(classify(docs, weights), held_out)
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of the corpus's own size takes of each text, with sources weighing 5, 2, 1, ..."""
+    return plan_mix(read_table(spark, data_dir), MIXTURE)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's statistics, and whether the fixed rules and its peers let it stay."""
+    return judge_quality(read_table(spark, data_dir))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines that have 80% similarity to an earlier line of the corpus."""
+    return dedup_lines(read_table(spark, data_dir))
+
+
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's four best segmentations, and whether the best decodes to the text again."""
     return encode_pieces(read_table(spark, data_dir), tokenizer_file(PIECE_MODEL))
