@@ -9,13 +9,27 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from switchtally import plans
-from switchtally.jobs import bootstrap, dashboard, dimensions, ingest, maintenance, mart, publish, summaries
+from switchtally.functions.times import Moment
+from switchtally.jobs import (
+    bootstrap,
+    client_history,
+    dashboard,
+    dimensions,
+    ingest,
+    maintenance,
+    mart,
+    publish,
+    repairs,
+    summaries,
+)
 from switchtally.session import build_session
+from switchtally.sources.exports import read_export
 from switchtally.sources.switch_logs import LogFolder
 from switchtally.sources.topics import open_topic
 from switchtally.streaming import alerts, monitors, stages, upkeep
-from switchtally.streaming.ingest import land_topic, topic_to_mart, watch_logs
-from switchtally.streaming.runner import staging_stream
+from switchtally.streaming.followers import staging_stream
+from switchtally.streaming.ingest import land_topic, topic_to_mart
+from switchtally.streaming.logs import publish_watched_logs, watch_logs
 from switchtally.warehouse import Warehouse
 from switchtally.warehouse.tables import DIMENSIONS
 
@@ -55,6 +69,13 @@ def _publish(warehouse: Warehouse, options: Options) -> None:
     publish.publish_logs(warehouse, options.logs, topic, options.anchor, **_reading(options))
 
 
+def _watch(warehouse: Warehouse, options: Options) -> None:
+    """Send log files to the topic as they appear, late ones included."""
+    logs = LogFolder(warehouse.spark, options.logs, **_reading(options))
+    topic = open_topic(warehouse.spark, options.topic)
+    publish_watched_logs(logs, warehouse, topic, options.every).awaitTermination()
+
+
 def _resume(warehouse: Warehouse, options: Options) -> None:
     """Send the log files from the saved bookmark on to the topic."""
     bookmark = publish.Bookmark(warehouse)
@@ -84,7 +105,7 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
 
     def started():
         if options.topic:
-            topic = open_topic(spark, options.topic)
+            topic = open_topic(spark, options.topic, options.bytes_per_trigger)
             yield (land_topic if options.land_only else topic_to_mart)(topic.stream(), warehouse, every)
             if options.plan_traffic:
                 yield monitors.track_plan_traffic(topic.stream(), warehouse, every)
@@ -94,8 +115,8 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
         for name in options.follow:
             yield FOLLOWERS[name](staging_stream(warehouse), warehouse, every)
 
-    pause = options.upkeep_minutes
-    with upkeep.background_upkeep(warehouse, pause * 60) if pause else nullcontext():
+    pause, keep = options.upkeep_minutes, timedelta(hours=options.keep_hours)
+    with upkeep.background_upkeep(warehouse, pause * 60, keep=keep) if pause else nullcontext():
         for query in started():
             if not every:
                 query.awaitTermination()
@@ -110,8 +131,20 @@ def _compact(warehouse: Warehouse, options: Options) -> None:
 
 
 def _expire(warehouse: Warehouse, options: Options) -> None:
-    """Remove staged and typed reports that are past their retention."""
+    """Remove staged and typed reports that are past their retention, and print the leftovers."""
     maintenance.apply_retention(warehouse, options.as_of, timedelta(hours=options.keep_hours))
+    _leftovers(warehouse, options)
+
+
+def _repair(warehouse: Warehouse, options: Options) -> None:
+    """Move reports that name the wrong switch to their file's switch, and restate their sessions."""
+    repairs.restate_misrouted(warehouse)
+
+
+def _track_clients(warehouse: Warehouse, options: Options) -> None:
+    """Merge a full account export into the history of client versions."""
+    export = read_export(warehouse.spark, "accounts", options.export)
+    client_history.merge_export(warehouse, export, options.effective)
 
 
 def _verify(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -120,9 +153,9 @@ def _verify(warehouse: Warehouse, options: Options) -> DataFrame:
 
 
 def _leftovers(warehouse: Warehouse, options: Options) -> None:
-    """Print the folders that no table uses any more, one per line, for you to delete."""
-    for path in warehouse.leftovers():
-        print(path)
+    """Print the bytes and path of each folder that no table uses any more, for you to delete."""
+    for path, size in warehouse.leftovers().items():
+        print(f"{size}\t{path}")
 
 
 def _latest(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -147,6 +180,18 @@ def _sql(warehouse: Warehouse, options: Options) -> DataFrame:
     return warehouse.spark.sql(options.statement)
 
 
+def _query(spark: SparkSession, options: Options) -> DataFrame:
+    """Run a ready-made query. One that depends on instants is never run for those of the sample tables."""
+    query = plans.by_name()[options.name]
+    timed = {
+        name: kind for name, kind in inspect.get_annotations(query).items() if kind in (Moment, Sequence[Moment])
+    }
+    if bool(timed) != bool(options.at):
+        raise SystemExit(f"{options.name} needs --at for {', '.join(timed)}" if timed else "this query takes no --at")
+    instants = {name: options.at[-1] if kind == Moment else options.at for name, kind in timed.items()}
+    return query(spark, options.data, **instants)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="switchtally", description="Subscriber traffic warehouse.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -164,13 +209,16 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.add_argument("warehouse", help="the warehouse's folder")
         sub.add_argument("--prefix", help="a prefix for its namespaces in the catalog")
-        sub.set_defaults(run=lambda spark, o: run(Warehouse(spark, o.warehouse, o.prefix), o))
+        sub.add_argument("--shards", type=int, help="shard a new warehouse's facts by subscriber")
+        sub.set_defaults(run=lambda spark, o: run(Warehouse(spark, o.warehouse, o.prefix, o.shards), o))
         if inspect.signature(run).return_annotation is DataFrame:
             with_result(sub)
         return sub.add_argument
 
     topic_help = "kafka://host:port/topic, or a folder"
     plan_layout = {"action": "store_true", "help": "the plan export is one JSON array"}
+    every_help = 'keep running, as in "1 minute"; otherwise stop when all is read'
+    retention = {"type": float, "default": maintenance.RETENTION / timedelta(hours=1)}
 
     add = command(_bootstrap)
     add("--exports", required=True, help="the folder of dimension exports")
@@ -187,6 +235,12 @@ def _parser() -> argparse.ArgumentParser:
     add("--anchor", help="move all times so that the first slot falls on this time")
     with_reading(add)
 
+    add = command(_watch)
+    add("--logs", required=True, help="the log folder")
+    add("--topic", required=True, help=topic_help)
+    add("--every", help=every_help)
+    with_reading(add)
+
     add = command(_resume)
     add("--logs", required=True, help="the log folder")
     add("--topic", required=True, help=topic_help)
@@ -209,7 +263,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--land-only", action="store_true", help="fill only the staging table")
     add("--follow", nargs="+", choices=FOLLOWERS, default=[])
     add("--plan-traffic", action="store_true", help="keep hourly totals per plan from the topic")
-    add("--every", help='keep running, as in "1 minute"; otherwise stop when all is read')
+    add("--every", help=every_help)
+    add("--bytes-per-trigger", type=int, help="take a folder topic's backlog in batches of this size")
+    add("--keep-hours", **retention)
     add("--upkeep-minutes", type=float, help="expire and compact in the background this often")
 
     add = command(_compact)
@@ -218,8 +274,13 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command(_expire)
     add("--as-of", required=True, help="the time to count back from")
-    add("--keep-hours", type=float, default=maintenance.RETENTION / timedelta(hours=1))
+    add("--keep-hours", **retention)
+
+    add = command(_track_clients)
+    add("--export", required=True, help="the Parquet export of accounts")
+    add("--effective", help="when it takes effect; leave this out for the first export")
 
+    command(_repair)
     command(_verify)
     command(_leftovers)
 
@@ -247,8 +308,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     sub.add_argument("name", choices=queries, metavar="name")
     sub.add_argument("data", help="a folder of extracts or, for the analyses, a warehouse")
+    sub.add_argument("--at", action="append", metavar="TIME", help="the instant, for a query that has one")
     with_result(sub)
-    sub.set_defaults(run=lambda spark, o: queries[o.name](spark, o.data))
+    sub.set_defaults(run=_query)
     return parser
 
 

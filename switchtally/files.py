@@ -10,6 +10,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path with its wildcard characters escaped, for readers that take patterns."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 class Folder:
     """A folder addressed through Hadoop, so that local, HDFS and object-store paths all work."""
 
@@ -62,11 +67,29 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The entries that match ``pattern``, as sorted paths relative to this folder."""
-        literal_root = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.root)
-        found = self._system.globStatus(self._as_path(f"{literal_root}/{pattern}")) or []
+        found = self._system.globStatus(self._as_path(f"{literal_path(self.root)}/{pattern}")) or []
         depth = pattern.count("/") + 1
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
+    def size(self, *parts: str) -> int:
+        """The bytes of the files in and below a folder."""
+        return self._system.getContentSummary(self._as_path(self.path(*parts))).getLength()
+
+    def hidden_folders(self, names: str = "*") -> list[str]:
+        """The folders at any depth that Spark's readers pass over, such as ``_resend`` or ``.old``.
+
+        Only entries that match ``names`` are examined, which spares a call for every data file.
+        """
+        wanted, hidden = self._hadoop.GlobFilter(names), []
+        pending = [self._as_path(self.root)] if self.exists() else []
+        while pending:
+            for entry in self._system.listStatus(pending.pop(), wanted):
+                if entry.isDirectory():
+                    pending.append(entry.getPath())
+                    if re.fullmatch(r"(?s)\..*|_[^=]*", entry.getPath().getName()):
+                        hidden.append(entry.getPath().toString())
+        return sorted(hidden)
+
     def read_json(self, name: str) -> Any | None:
         """The content of a control file, or None if there is no such file."""
         if not self.exists(name):

@@ -17,15 +17,16 @@ def json_list(text: str) -> str:
     """The elements of a strict JSON array as text without outer quotes; else an empty array.
 
     Spark stops reading after the first JSON value, so it would accept trailing junk. A marker
-    put behind the text is only reached if the text is exactly one value.
+    put behind the text is only reached if the text is exactly one value. It is the text's digest, so
+    the text cannot forge it.
     """
     parsed = f"""from_json(
-        concat('[', {text}, ',["end"]]'),
+        concat('[', {text}, ',["', sha2({text}, 256), '"]]'),
         'array<array<string>>',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
     elements = f"""transform(
         array({parsed}),
-        pair -> if(size(pair) = 2 AND get(pair, 1) = array('end'), get(pair, 0), NULL))[0]"""
+        pair -> if(size(pair) = 2 AND get(pair, 1) = array(sha2({text}, 256)), get(pair, 0), NULL))[0]"""
     return f"""transform(coalesce({elements}, array()), element -> btrim(element, '"'))"""
 
 

@@ -10,6 +10,16 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(text: str) -> str:
+    """Text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def is_among(expression: str, texts: Iterable[str]) -> Column:
+    """Like ``isin`` for an SQL expression, but built in one call to Spark rather than several per value."""
+    return F.expr(f"{expression} IN ({', '.join(map(quoted, texts)) or 'NULL'})")
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are costly to compute, such that each is evaluated once per row.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from switchtally.feeds import SLOT_SECONDS, Feed, network_feeds
 from switchtally.functions.columns import as_column
 from switchtally.functions.time_parsing import CLOCK, ISO_DATE
-from switchtally.functions.times import floor_time, warehouse_zone
+from switchtally.functions.times import day_key, floor_time, warehouse_zone
 
 _LOG_NAME = rf"(?s)\Apsx_.{{4}}_{ISO_DATE} {CLOCK}\.(?:txt|csv)\z"
 
@@ -41,6 +41,11 @@ def file_slot(name: Column | str) -> Column:
     return floor_time(file_time(name), SLOT_SECONDS)
 
 
+def file_day(name: Column | str) -> Column:
+    """The date in a log file's name as yyyyMMdd, or 0 if this is not the name of a log file."""
+    return F.zeroifnull(day_key(file_time(name)))
+
+
 def feed_value(name: Column | str, value: Callable[[Feed], str]) -> Column:
     """A property of the feed whose code and extension a file has; null if no feed has both."""
     values = json.dumps({feed.code + feed.extension: value(feed) for feed in network_feeds()})

@@ -8,39 +8,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchtally.warehouse import Load, Warehouse
-from switchtally.warehouse.tables import PARTIALS, REPORTS
+from switchtally.warehouse.tables import EXPIRED_REPORTS, PARTIALS, REPORTS, Table
 
 # The notes in which a load bounds the arrival numbers that it wrote.
 FIRST_SEQ = "first_seq"
 LAST_SEQ = "last_seq"
 
 
+def _bounds(warehouse: Warehouse, table: Table, column: str) -> list[int]:
+    """Numbers that the table's arrivals do not exceed. Only partitions whose load noted none are read."""
+    noted = {
+        partition: warehouse.ledger.record(partition.load_name).get(LAST_SEQ)
+        for partition in (warehouse.partitions(table) if warehouse.has(table) else ())
+    }
+    bounds = list(noted.values())
+    unknown = [partition for partition, bound in noted.items() if bound is None]
+    if unknown:
+        bounds.append(warehouse.read(table, unknown).agg(F.max(column)).first()[0])
+    return [bound for bound in bounds if bound is not None]
+
+
 def latest_arrival(warehouse: Warehouse) -> int | None:
-    """A number that no stored arrival exceeds, or None for a warehouse without any.
-
-    Only partitions whose load noted no bound are read, and the totals only if no report is left.
-    """
-    for table, column in ((REPORTS, "last_seq"), (PARTIALS, "end_seq")):
-        noted = {
-            partition: warehouse.ledger.record(partition.load_name).get(LAST_SEQ)
-            for partition in warehouse.partitions(table)
-        }
-        if not noted:
-            continue
-        bounds = list(noted.values())
-        unknown = [partition for partition, bound in noted.items() if bound is None]
-        if unknown:
-            bounds.append(warehouse.read(table, unknown).agg(F.max(column)).first()[0])
-        return max((bound for bound in bounds if bound is not None), default=None)
-    return None
-
-
-def numbered_last(load: Load, staged: DataFrame) -> DataFrame:
-    """Shift the ``seq`` of staged rows above all stored arrivals, unless it is there already."""
-    after_seq = latest_arrival(load.warehouse)
-    first, last = staged.agg(F.min("seq"), F.max("seq")).first()
+    """A number that no stored or expired arrival exceeds, or None for a warehouse without any."""
+    of_reports = _bounds(warehouse, REPORTS, "last_seq") + _bounds(warehouse, EXPIRED_REPORTS, "last_seq")
+    return max(of_reports or _bounds(warehouse, PARTIALS, "end_seq"), default=None)
+
+
+def numbered(load: Load, typed: DataFrame, first: int | None, last: int | None, as_latest: bool) -> DataFrame:
+    """Note the range of some typed reports' arrivals; ``as_latest``, shift it above all stored ones first."""
     if first is None:
-        return staged
+        return typed
+    after_seq = latest_arrival(load.warehouse) if as_latest else None
     shift = 0 if after_seq is None else max(0, after_seq + 1 - first)
     load.notes.update({FIRST_SEQ: first + shift, LAST_SEQ: last + shift})
-    return staged.withColumn("seq", F.col("seq") + shift) if shift else staged
+    return typed.withColumns({name: F.col(name) + shift for name in ("seq", "last_seq")}) if shift else typed

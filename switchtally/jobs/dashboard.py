@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from switchtally.functions.clients import type_label
 from switchtally.functions.columns import sums
 from switchtally.functions.numbers import total_bytes
-from switchtally.functions.times import HOUR, Moment, floor_time, instant, local_text
-from switchtally.jobs.mart import session_view
+from switchtally.functions.times import HOUR, Moment, floor_time, local_text
+from switchtally.jobs.mart import sessions_started
 from switchtally.runtime import materialized
 from switchtally.schemas import TOTALS
 from switchtally.warehouse import Load, Warehouse
@@ -37,11 +37,9 @@ class Filters:
     plans: Sequence[int] = ()
     client_types: Sequence[str] = ()
 
-    def apply(self, view: DataFrame) -> DataFrame:
-        if self.since is not None:
-            view = view.filter(F.col("start_session") >= instant(self.since))
-        if self.until is not None:
-            view = view.filter(F.col("start_session") < instant(self.until))
+    def sessions(self, warehouse: Warehouse) -> DataFrame:
+        """The selected rows of the session view."""
+        view = sessions_started(warehouse, self.since, self.until)
         for column, chosen in (
             (F.col("id_psx"), self.switches),
             (F.col("id_plan"), self.plans),
@@ -101,7 +99,7 @@ def refresh_dashboard(
     table = chart_table(viewer)
 
     def work(load: Load) -> None:
-        with materialized(_totals(filters.apply(session_view(warehouse)))) as totals:
+        with materialized(_totals(filters.sessions(warehouse))) as totals:
             load.write({table: _points(totals, top)})
         load.replace(table)
 

@@ -6,24 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchtally.operators.dimensions import CONFORM
-from switchtally.operators.profiles import Customers
+from switchtally.operators.profiles import Customers, Profiles
 from switchtally.sources.exports import EXPORT_FILES, read_export
 from switchtally.warehouse import Load, Warehouse
-from switchtally.warehouse.tables import DIMENSIONS
+from switchtally.warehouse.tables import DIMENSIONS, Table
+
+_PROFILE = """id_client string, contract string, email string, client_type string, name string,
+    phones array<string>, id_plan bigint, plan_name string, plan_description string"""
+
+# The two parts of ``Profiles``: all lookups done in advance, so that a reader makes one narrow join.
+PROFILE_TABLES = (
+    Table("state", "line_profiles", f"id_on_psx bigint, {_PROFILE}", sort_by=("id_on_psx",), rebalance=False),
+    Table("state", "fallback_profile", _PROFILE, rebalance=False),
+)
 
 
 def replace_dimensions(warehouse: Warehouse, exports: Mapping[str, DataFrame]) -> None:
     """Conform each export, stamp it with the load time and swap it in for its dimension.
 
-    The old content is served until all new content is written. The session view looks dimensions
-    up when it is read, so all past sessions show the new values and no fact is rewritten.
+    The old content is served until all new content is written. The profiles that the session view
+    looks up are resolved in the same load, so all past sessions show the new values and no fact is
+    rewritten.
     """
-    outputs = {
-        DIMENSIONS[name]: CONFORM[name](export).withColumn("loaded_at", F.current_timestamp())
-        for name, export in exports.items()
-    }
+    conformed = {name: DIMENSIONS[name].conform(_stamped(CONFORM[name](rows))) for name, rows in exports.items()}
 
     def work(load: Load) -> None:
+        outputs = {DIMENSIONS[name]: rows for name, rows in conformed.items()}
+        if conformed.keys() & Customers._fields:
+            latest = (conformed[n] if n in conformed else warehouse.read(DIMENSIONS[n]) for n in Customers._fields)
+            outputs.update(zip(PROFILE_TABLES, Profiles.of(Customers(*latest))))
         load.write(outputs)
         for table in outputs:
             load.replace(table)
@@ -32,6 +43,10 @@ def replace_dimensions(warehouse: Warehouse, exports: Mapping[str, DataFrame]) -
         Load.anew(warehouse, "export", work)
 
 
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("loaded_at", F.current_timestamp())
+
+
 def load_exports(
     warehouse: Warehouse,
     export_folder: str,
@@ -54,3 +69,8 @@ def load_exports(
 def stored_customers(warehouse: Warehouse) -> Customers:
     """The dimensions as they are stored now, ready for lookups."""
     return Customers(*(warehouse.read(DIMENSIONS[name]) for name in Customers._fields))
+
+
+def stored_profiles(warehouse: Warehouse) -> Profiles:
+    """The profiles that were resolved when the dimensions were last replaced."""
+    return Profiles(*map(warehouse.read, PROFILE_TABLES))

@@ -1,9 +1,11 @@
 """Batch loads of traffic: staged history, messages and log files.
 
-A job that takes a ``name`` does nothing if a load of that name has already finished.
+A job that takes a ``name`` does nothing if a load of that name has already finished. Upserts only
+append, so they cost what their batch costs: a new version of a report hides the older ones from
+``current_reports`` until compaction removes them.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 from typing import Any
 
@@ -12,8 +14,9 @@ from pyspark.sql import DataFrame
 from switchtally.jobs import layers
 from switchtally.jobs.dimensions import replace_dimensions
 from switchtally.jobs.log_intake import take_new_files
-from switchtally.jobs.maintenance import UPKEEP, compact_reports_in
+from switchtally.jobs.maintenance import UPKEEP
 from switchtally.jobs.mart import ensure_view, session_view
+from switchtally.jobs.session_bounds import note_bounds
 from switchtally.operators.sessions import hourly_partials
 from switchtally.runtime import cached, side_by_side
 from switchtally.sources.switch_logs import LogFolder
@@ -24,26 +27,30 @@ from switchtally.warehouse.tables import PARTIALS, STAGING
 _HOURLY_LOAD = "hours"
 
 
-def _upsert(warehouse: Warehouse, merge: Callable[[], dict]) -> dict:
-    """Run a merging load, then compact where it superseded reports, so that each is stored once."""
-    with warehouse.turn(layers.MERGING):
-        record = merge()
-    if record.get(layers.SUPERSEDED_IN):
-        compact_reports_in(warehouse, record[layers.SUPERSEDED_IN])
-    return record
-
-
 def load_staging(warehouse: Warehouse, staged: DataFrame, name: str) -> None:
     """Add rows that landed elsewhere to the staging table, under their own landing times."""
     Load.once(warehouse, name, lambda load: load.write({STAGING: layers.by_landing_day(staged)}))
 
 
 def load_reports(
-    warehouse: Warehouse, staged: DataFrame, name: str, with_totals: bool = True
+    warehouse: Warehouse, staged: DataFrame, name: str, with_totals: bool = True, as_latest: bool = True
 ) -> dict:
-    """Type staged rows and merge them into the typed table and, if asked, the session totals."""
-    work = partial(layers.merge_reports, staged=staged, with_totals=with_totals)
-    return _upsert(warehouse, lambda: Load.once(warehouse, name, work))
+    """Type staged rows and merge them into the typed table and, if asked, the session totals.
+
+    Turn ``as_latest`` off for rows that were numbered together with the stored ones.
+    """
+    work = partial(layers.merge_reports, staged=staged, with_totals=with_totals, as_latest=as_latest)
+    with warehouse.turn(layers.MERGING):
+        return Load.once(warehouse, name, work)
+
+
+def load_history(warehouse: Warehouse, staged: DataFrame, name: str = "history", as_latest: bool = True) -> None:
+    """Carry rows that landed elsewhere into all three fact layers."""
+    side_by_side(
+        warehouse.spark,
+        lambda: load_reports(warehouse, staged, name, as_latest=as_latest),
+        lambda: load_staging(warehouse, staged, f"staged-{name}"),
+    )
 
 
 def load_hourly_totals(warehouse: Warehouse, reports: DataFrame) -> None:
@@ -58,12 +65,13 @@ def load_hourly_totals(warehouse: Warehouse, reports: DataFrame) -> None:
     def work(load: Load) -> None:
         if not warehouse.partitions(PARTIALS):
             load.write({PARTIALS: partials})
-            return
-        with cached(partials):
-            for stored in partitions_for(warehouse, PARTIALS, partials):
-                if not stored.load_id.startswith(f"{_HOURLY_LOAD}-"):
-                    raise ValueError(f"{stored.place} holds totals that were not loaded by hour")
-            upsert(load, PARTIALS, partials, ["batch_hour", "id_psx"])
+        else:
+            with cached(partials):
+                for stored in partitions_for(warehouse, PARTIALS, partials):
+                    if not stored.load_id.startswith(f"{_HOURLY_LOAD}-"):
+                        raise ValueError(f"{stored.place} holds totals that were not loaded by hour")
+                upsert(load, PARTIALS, partials, ["batch_hour", "id_psx"])
+        note_bounds(load)
 
     with warehouse.turn(layers.MERGING), warehouse.turn(UPKEEP):
         Load.anew(warehouse, _HOURLY_LOAD, work)
@@ -76,7 +84,8 @@ def upsert_messages(warehouse: Warehouse, messages: DataFrame, name: str) -> dic
         layers.land_messages(load, messages)
         layers.merge_reports(load, load.written(STAGING))
 
-    return _upsert(warehouse, lambda: Load.once(warehouse, name, work))
+    with warehouse.turn(layers.MERGING):
+        return Load.once(warehouse, name, work)
 
 
 def load_logs(warehouse: Warehouse, log_folder: str, **reading: Any) -> dict:
@@ -90,7 +99,8 @@ def load_logs(warehouse: Warehouse, log_folder: str, **reading: Any) -> dict:
         layers.land_log_lines(load, checked)
         layers.merge_reports(load, load.written(STAGING))
 
-    return _upsert(warehouse, lambda: take_new_files(warehouse, logs, "load", work))
+    with warehouse.turn(layers.MERGING):
+        return take_new_files(warehouse, logs, "load", work)
 
 
 def logs_to_mart(warehouse: Warehouse, log_folder: str, exports: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,14 +4,15 @@ Loading only appends. The typed table may therefore hold several versions of a r
 compacted; ``current_reports`` reads it with these merged.
 """
 
+from contextlib import nullcontext
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchtally.functions.time_parsing import spell_report_time
 from switchtally.functions.times import day_key, instant
-from switchtally.jobs.arrivals import numbered_last
+from switchtally.jobs.arrivals import numbered
 from switchtally.operators import log_lines, messages
 from switchtally.operators.changes import (
     corrects_end,
@@ -19,16 +20,17 @@ from switchtally.operators.changes import (
     restated_ends,
     total_adjustments,
 )
-from switchtally.operators.reports import latest_copies, rejected_reports, typed_reports
+from switchtally.operators.reports import check_times, latest_copies, readable_rows, rejected_rows
 from switchtally.operators.sessions import hourly_partials, merge_by_hour
 from switchtally.runtime import materialized, side_by_side, spread
-from switchtally.schemas import SESSION_KEY
+from switchtally.schemas import SESSION_KEY, STAGED_COLUMNS
 from switchtally.warehouse import Load, Warehouse
-from switchtally.warehouse.lookups import narrow_to_keys, possible_copies
+from switchtally.warehouse.lookups import Extent, SessionRanges, has_reports, possible_copies
 from switchtally.warehouse.tables import (
     BAD_LINES,
     BAD_MESSAGES,
     BAD_REPORTS,
+    EXPIRED_REPORTS,
     PARTIALS,
     REPORTS,
     STAGING,
@@ -37,28 +39,34 @@ from switchtally.warehouse.tables import (
 # The turn to hold while merging reports: each merge builds on all that finished before it.
 MERGING = "merging"
 
-# The note in which a load lists the days and switches where it left older versions of reports.
-SUPERSEDED_IN = "superseded_in"
-
 
 def current_reports(warehouse: Warehouse) -> DataFrame:
     """The typed reports still within retention, one row each."""
     return latest_copies(warehouse.read(REPORTS))
 
 
+def report_versions(warehouse: Warehouse) -> DataFrame:
+    """The stored versions of all reports, those within retention and the remains of expired ones."""
+    columns = (*STAGED_COLUMNS, "last_seq")
+    versions = warehouse.read(REPORTS).select(*columns)
+    if warehouse.has(EXPIRED_REPORTS):
+        versions = versions.union(warehouse.read(EXPIRED_REPORTS).select(*columns))
+    return versions
+
+
 def by_landing_day(staged: DataFrame) -> DataFrame:
-    return staged.withColumn("ingest_day", day_key("created_at"))
+    return staged.withColumns({"origin": F.lit(None), "ingest_day": day_key("created_at")})
 
 
 def _now() -> Column:
     return instant(datetime.now(timezone.utc))
 
 
-def land_messages(load: Load, batch: DataFrame) -> None:
-    """Stage the valid messages, stamped with the landing time, and quarantine the others."""
+def land_messages(load: Load, batch: DataFrame, as_sent: bool = False) -> None:
+    """Stage the valid messages, stamped with the present time or ``as_sent``, and quarantine the others."""
     decoding = messages.decode_messages(spread(batch, "msg_offset"))
     with materialized(messages.without_valid_payloads(decoding)) as decoded:
-        landed = by_landing_day(messages.landed_reports(decoded, _now()))
+        landed = by_landing_day(messages.landed_reports(decoded, F.col("sent_at") if as_sent else _now()))
         load.write({STAGING: landed, BAD_MESSAGES: messages.invalid_messages(decoded)})
 
 
@@ -74,55 +82,45 @@ def land_log_lines(load: Load, checked: DataFrame, first_seq: int = 0) -> None:
     load.write({STAGING: landed, BAD_LINES: log_lines.invalid_lines(checked)})
 
 
-def merge_reports(load: Load, staged: DataFrame, with_totals: bool = True) -> None:
+def merge_reports(load: Load, staged: DataFrame, with_totals: bool = True, as_latest: bool = True) -> None:
     """Bring the typed table and the session totals up to date with some staged rows.
 
-    The rows count as later than all stored ones. A report that is already stored takes their
-    values and keeps its place; this holds as long as retention has not removed it. ``staged`` is read
-    several times, which for a stored table is cheaper than caching it.
+    The rows count as later than all stored ones; without ``as_latest``, their own ``seq`` says where
+    they stand. A report that is stored or has expired takes a later copy's values and keeps its place.
     """
-    numbered = numbered_last(load, staged)
-    merge = _merge_with_stored if load.warehouse.partitions(REPORTS) else _fill_empty_table
-    side_by_side(
-        load.warehouse.spark,
-        lambda: merge(load, typed_reports(numbered), with_totals),
-        lambda: load.write({BAD_REPORTS: rejected_reports(staged)}),
-    )
-
-
-def _fill_empty_table(load: Load, typed: DataFrame, with_totals: bool) -> None:
-    load.write({REPORTS: latest_copies(typed)})
-    if with_totals:
-        load.write({PARTIALS: hourly_partials(load.written(REPORTS))})
-
-
-def _merge_with_stored(load: Load, typed: DataFrame, with_totals: bool) -> None:
-    warehouse = load.warehouse
-
-    def account_for(changes: DataFrame) -> None:
-        repeated = (
-            changes.filter(~F.col("is_new"))
-            .groupBy(*REPORTS.partition_by)
-            .agg(REPORTS.place_of_row().alias("place"), F.count_if(corrects_end()).alias("corrected_ends"))
-            .collect()
-        )
-        load.notes[SUPERSEDED_IN] = [row.place for row in repeated]
+    warehouse, checked = load.warehouse, check_times(staged)
+
+    def fill() -> None:
+        first, last = staged.agg(F.min("seq"), F.max("seq")).first()
+        load.write({REPORTS: latest_copies(numbered(load, readable_rows(checked), first, last, as_latest))})
         if with_totals:
-            corrected = [row for row in repeated if row.corrected_ends]
-            load.write({PARTIALS: _total_changes(warehouse, changes, corrected)})
-
-    with materialized(report_changes(possible_copies(warehouse, REPORTS, typed), typed)) as changes:
-        side_by_side(warehouse.spark, lambda: load.write({REPORTS: changes}), lambda: account_for(changes))
-
-
-def _total_changes(warehouse: Warehouse, changes: DataFrame, corrected: list[Row]) -> DataFrame:
-    """The partial totals for ``changes``, given its ``corrected_ends`` per day and switch."""
-    partials = total_adjustments(changes)
-    if corrected:
-        unsettled = changes.filter(corrects_end()).select(*SESSION_KEY)
-        nearby = warehouse.read(REPORTS).filter(F.col("id_psx").isin({row.id_psx for row in corrected}))
-        stored = narrow_to_keys(nearby, unsettled, SESSION_KEY, sum(row.corrected_ends for row in corrected))
-        versions = REPORTS.conform(stored).unionByName(REPORTS.conform(changes))
-        reports = latest_copies(versions.join(unsettled, list(SESSION_KEY), "left_semi"))
+            load.write({PARTIALS: hourly_partials(load.written(REPORTS))})
+
+    def merge() -> None:
+        typed = readable_rows(checked)
+        extent = Extent.of(typed, warehouse.layout(REPORTS))
+        stored = possible_copies(warehouse, REPORTS, typed, extent)
+        incoming = numbered(load, typed, extent.first_seq, extent.last_seq, as_latest)
+        with materialized(report_changes(stored, incoming)) as changes:
+            writes = [lambda: load.write({REPORTS: changes})]
+            if with_totals:
+                writes.append(lambda: load.write({PARTIALS: _total_changes(warehouse, changes)}))
+            side_by_side(warehouse.spark, *writes)
+
+    # A merge reads its rows several times, so their times are parsed once, into a scratch table.
+    is_merge = has_reports(warehouse, REPORTS)
+    with materialized(checked) if is_merge else nullcontext(checked) as checked:
+        rejected = {BAD_REPORTS: rejected_rows(checked)}
+        side_by_side(warehouse.spark, merge if is_merge else fill, lambda: load.write(rejected))
+
+
+def _total_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """The partial totals for ``changes``."""
+    partials, corrected = total_adjustments(changes), changes.filter(corrects_end())
+    unsettled = SessionRanges(corrected)
+    if unsettled.by_switch:
+        stored = unsettled.narrow(report_versions(warehouse))
+        versions = stored.unionByName(changes.select(*stored.columns))
+        reports = latest_copies(versions.join(corrected.select(*SESSION_KEY), list(SESSION_KEY), "left_semi"))
         partials = partials.unionByName(restated_ends(reports))
     return merge_by_hour(partials)

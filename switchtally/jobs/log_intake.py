@@ -1,52 +1,95 @@
-"""Taking each log file once, however often a batch job is pointed at its folder.
+"""Taking each line of a log file once, however often a batch job is pointed at its folder.
 
-Copies of a report are only recognised until the report expires. Without a list of the files
-already taken, a folder that keeps its old logs would be counted again after that.
+A file whose length and time are as before is not opened. Of any other, a digest tells whether the
+lines taken earlier are still the same. If so, only further lines are taken; if not, the file was
+corrected and is taken again as a whole.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from switchtally.operators.log_lines import LOG_FIELDS
 from switchtally.runtime import materialized, side_by_side
 from switchtally.sources.switch_logs import LogFolder
 from switchtally.warehouse import Load, Warehouse
 from switchtally.warehouse.tables import Table
 
+# The last line has a digest of its own, since a file that was still being written may have cut it off.
 TAKEN_FILES = Table(
-    "state", "log_files", "purpose string, uri string, length bigint, load string, taken_at timestamp"
+    "state",
+    "log_files",
+    """purpose string, uri string, length bigint, modified timestamp, last_line bigint, digest bigint,
+    last_digest bigint, load string, taken_at timestamp""",
 )
 
 
+def _line_digest() -> Column:
+    return F.xxhash64("line_no", "line_text", *LOG_FIELDS)
+
+
+def _with_last_taking(warehouse: Warehouse, files: DataFrame, purpose: str) -> DataFrame:
+    takings = TAKEN_FILES.conform(warehouse.read(TAKEN_FILES)).filter(F.col("purpose") == purpose)
+    return files.join(takings.groupBy("uri").agg(F.max_by(F.struct("*"), "taken_at").alias("taken")), "uri", "left")
+
+
+def _takings(load: Load, files: DataFrame, checked: DataFrame, purpose: str) -> DataFrame:
+    contents = checked.groupBy("file_path").agg(
+        F.max("line_no").alias("last_line"),
+        F.bit_xor(_line_digest()).alias("digest"),
+        F.max_by(_line_digest(), "line_no").alias("last_digest"),
+    )
+    stamp = {"purpose": F.lit(purpose), "load": F.lit(load.name), "taken_at": F.current_timestamp()}
+    return files.join(contents, "file_path", "left").withColumns(stamp)
+
+
+@contextmanager
+def _untaken_lines(checked: DataFrame, files: DataFrame) -> Iterator[DataFrame]:
+    line_no, last_line = F.col("line_no"), F.col("taken.last_line")
+    earlier = F.zeroifnull(F.bit_xor(F.when(line_no < last_line, _line_digest())))
+    is_same = earlier == F.col("taken.digest").bitwiseXOR(F.col("taken.last_digest"))
+    last_is_same = F.bool_or((line_no == last_line) & (_line_digest() == F.col("taken.last_digest")))
+    progress = (
+        checked.join(files.select("file_path", "taken"), "file_path")
+        .groupBy("file_path", "taken")
+        .agg(F.when(is_same, last_line - 1 + last_is_same.cast("int")).otherwise(0).alias("done"))
+    )
+    with materialized(progress.drop("taken")) as done:
+        yield checked.join(done, "file_path").filter(line_no > F.col("done")).drop("done")
+
+
 def take_new_files(
     warehouse: Warehouse, logs: LogFolder, purpose: str, work: Callable[[Load, DataFrame], None]
 ) -> dict:
-    """Hand the checked lines of the files not yet taken for ``purpose`` to ``work``, as one load.
+    """Hand the checked lines that were not yet taken for ``purpose`` to ``work``, as one load.
 
-    A file that has grown is taken again. Returns the record of this load or, if nothing is new, of
-    the last one that took any of the files; without any file, that is empty.
+    Returns the record of this load or, if no file is new or changed, of the last one that took any of
+    the files; without any file, that is empty.
     """
-    files = logs.files().withColumn("purpose", F.lit(purpose))
-    identity, is_new = ["purpose", "uri", "length"], F.col("load").isNull()
-    with materialized(files.join(warehouse.read(TAKEN_FILES), identity, "left")) as listed:
-        digest, first_slot, last_load = listed.agg(
-            F.lower(F.hex(F.bit_xor(F.when(is_new, F.xxhash64(*identity))))),
+    is_new = ~(F.col("length").eqNullSafe(F.col("taken.length")) & (F.col("modified") == F.col("taken.modified")))
+    version = F.xxhash64(F.lit(purpose), "uri", "length", "modified", "taken.load")
+    with materialized(_with_last_taking(warehouse, logs.files(), purpose)) as listed:
+        digest, first_slot, any_changed, last_load = listed.agg(
+            F.lower(F.hex(F.bit_xor(F.when(is_new, version)))),
             F.min(F.when(is_new, F.unix_seconds("slot"))),
-            F.max_by("load", "taken_at"),
+            F.bool_or(is_new & F.col("taken").isNotNull()),
+            F.max_by("taken.load", "taken.taken_at"),
         ).first()
         if digest is None:
             return warehouse.ledger.record(last_load) if last_load else {}
 
         def take(load: Load) -> None:
             new = listed.filter(is_new)
-            taken = new.withColumns({"load": F.lit(load.name), "taken_at": F.current_timestamp()})
             recent = logs.between(datetime.fromtimestamp(first_slot, timezone.utc), logs.until)
-            with recent.checked(only=new) as checked:
-                side_by_side(
-                    warehouse.spark, lambda: work(load, checked), lambda: load.write({TAKEN_FILES: taken})
-                )
+            with (
+                recent.checked(only=new) as checked,
+                _untaken_lines(checked, new) if any_changed else nullcontext(checked) as untaken,
+            ):
+                takings = {TAKEN_FILES: _takings(load, new, checked, purpose)}
+                side_by_side(warehouse.spark, lambda: work(load, untaken), lambda: load.write(takings))
 
         # Named after its files, a load that was stopped is continued by the next run.
         return Load.once(warehouse, f"logs-{digest}", take)

@@ -6,20 +6,22 @@ Replaced files that an earlier run wrote are not deleted, but listed by ``Wareho
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from switchtally.functions.file_names import file_day
 from switchtally.functions.times import Moment, day_key, instant, plus_seconds
 from switchtally.jobs.arrivals import LAST_SEQ
+from switchtally.jobs.session_bounds import note_bounds
 from switchtally.operators.reports import latest_copies
 from switchtally.operators.sessions import merge_partials
 from switchtally.runtime import side_by_side
 from switchtally.warehouse import Load, Warehouse
-from switchtally.warehouse.tables import PARTIALS, REPORTS, STAGING, Partition, Table
+from switchtally.warehouse.tables import LOAD_ID, PARTIALS, REPORTS, STAGING, Partition, Table, remains_of
 
 RETENTION = timedelta(days=3)
 
@@ -27,9 +29,11 @@ RETENTION = timedelta(days=3)
 UPKEEP = "upkeep"
 
 # How the loads of these jobs are labelled.
-RETAINED = "retained"
+_RETAINED = "retained"
 _COMPACTED = "compacted"
 
+Fold = Callable[[DataFrame], DataFrame]
+
 
 def _by_day_and_switch(partitions: Iterable[Partition]) -> list[list[Partition]]:
     groups = defaultdict(list)
@@ -59,49 +63,43 @@ def _uncompacted(
     ]
 
 
-def _rewrite(
-    warehouse: Warehouse,
-    table: Table,
-    label: str,
-    replaced: list[Partition],
-    remaining: DataFrame | None,
+def rewrite(
+    warehouse: Warehouse, label: str, replaced: Mapping[Table, list[Partition]], outputs: Mapping[Table, DataFrame]
 ) -> None:
-    """Put ``remaining`` in the place of some partitions, handing on their bound on arrivals."""
+    """Put ``outputs`` in the place of some partitions, handing on their bound on arrivals."""
 
     def work(load: Load) -> None:
-        bounds = [warehouse.ledger.record(part.load_name).get(LAST_SEQ) for part in replaced]
+        loads = {partition.load_name for partitions in replaced.values() for partition in partitions}
+        bounds = [warehouse.ledger.record(name).get(LAST_SEQ) for name in loads]
         load.notes[LAST_SEQ] = None if None in bounds else max(bounds)
-        if remaining is not None:
-            load.write({table: remaining})
-        load.replace(table, replaced)
+        load.write(outputs)
+        if PARTIALS in outputs:
+            note_bounds(load)
+        for table, partitions in replaced.items():
+            load.replace(table, partitions)
 
-    if replaced:
+    if any(replaced.values()):
         Load.anew(warehouse, label, work, guard=False)
 
 
-def _compact(
-    warehouse: Warehouse,
-    table: Table,
-    partitions: list[Partition],
-    fold: Callable[[DataFrame], DataFrame],
-) -> None:
+def _compact(warehouse: Warehouse, table: Table, partitions: list[Partition], fold: Fold) -> None:
     if partitions:
-        _rewrite(warehouse, table, _COMPACTED, partitions, fold(warehouse.read(table, partitions)))
+        rewrite(warehouse, _COMPACTED, {table: partitions}, {table: fold(warehouse.read(table, partitions))})
 
 
-def compact_reports(
-    warehouse: Warehouse, since: int | None = None, before: int | None = None
+def fold_table(
+    warehouse: Warehouse, table: Table, fold: Fold, since: int | None = None, before: int | None = None
 ) -> None:
-    """Store each typed report once, for the start days (yyyyMMdd) in a range or for all."""
+    """Replace what was appended to a table, on the days (yyyyMMdd) in a range or on all, by its ``fold``."""
     with warehouse.turn(UPKEEP):
-        _compact(warehouse, REPORTS, _uncompacted(warehouse, REPORTS, since, before), latest_copies)
+        _compact(warehouse, table, _uncompacted(warehouse, table, since, before), fold)
 
 
-def compact_reports_in(warehouse: Warehouse, places: Collection[str]) -> None:
-    """Store each typed report once in some days and switches, each named by ``Partition.place``."""
-    with warehouse.turn(UPKEEP):
-        chosen = [part for part in _uncompacted(warehouse, REPORTS) if part.place in places]
-        _compact(warehouse, REPORTS, chosen, latest_copies)
+def compact_reports(
+    warehouse: Warehouse, since: int | None = None, before: int | None = None
+) -> None:
+    """Store each typed report once, for the start days (yyyyMMdd) in a range or for all."""
+    fold_table(warehouse, REPORTS, latest_copies, since, before)
 
 
 def compact_totals(
@@ -110,10 +108,9 @@ def compact_totals(
     """Fold each session's partial totals within an ingest day; the session view stays the same."""
 
     def fold(partials: DataFrame) -> DataFrame:
-        return merge_partials(partials, "ingest_day", batch_hour="max(batch_hour)")
+        return merge_partials(partials, "ingest_day", batch_hour="max(batch_hour)", last_heard="max(last_heard)")
 
-    with warehouse.turn(UPKEEP):
-        _compact(warehouse, PARTIALS, _uncompacted(warehouse, PARTIALS, since, before), fold)
+    fold_table(warehouse, PARTIALS, fold, since, before)
 
 
 def compact_files(warehouse: Warehouse, table: Table, min_loads: int = 100) -> None:
@@ -135,26 +132,32 @@ def apply_retention(
 ) -> None:
     """Expire the staged and typed reports that landed ``keep`` or longer before ``as_of``.
 
-    Wholly expired partitions are dropped unread but for their landing times; only those that the
-    cutoff runs through are rewritten. Session totals never expire.
+    Only the partitions that the cutoff runs through are rewritten. Session totals never expire, and no
+    later copy can spoil them, because typed reports leave their remains in the same step.
     """
     cutoff = plus_seconds(instant(as_of), -int(keep.total_seconds()))
     is_current = F.col("created_at") > cutoff
 
     def expire(table: Table) -> None:
-        candidates = warehouse.read(table)
+        candidates, layout = warehouse.read(table), warehouse.layout(table)
         if "ingest_day" in table.partition_by:
             candidates = candidates.filter(F.col("ingest_day") <= day_key(cutoff))
         affected = (
-            candidates.groupBy(*table.partition_columns)
+            candidates.groupBy(*layout.partition_columns)
             .agg(F.bool_and(is_current).alias("all_stay"), F.bool_or(is_current).alias("some_stay"))
             .filter(~F.col("all_stay"))
-            .select(table.partition_of_row().alias("path"), "some_stay")
+            .select(layout.partition_of_row().alias("path"), "some_stay")
             .collect()
         )
-        mixed = [Partition(row.path) for row in affected if row.some_stay]
-        remaining = warehouse.read(table, mixed).filter(is_current) if mixed else None
-        _rewrite(warehouse, table, RETAINED, [Partition(row.path) for row in affected], remaining)
+        replaced, outputs = [Partition(row.path) for row in affected], {}
+        if mixed := [Partition(row.path) for row in affected if row.some_stay]:
+            outputs[table] = warehouse.read(table, mixed).filter(is_current)
+        if table != STAGING:
+            expired = warehouse.read(table, replaced).filter(~is_current)
+            outputs[remains_of(table)] = expired.withColumn("file_day", file_day("source_file"))
+        elif mixed:
+            outputs[table] = outputs[table].withColumn("origin", F.coalesce("origin", LOAD_ID))
+        rewrite(warehouse, _RETAINED, {table: replaced}, outputs)
 
     with warehouse.turn(UPKEEP):
         side_by_side(warehouse.spark, *(partial(expire, table) for table in tables))

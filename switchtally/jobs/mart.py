@@ -1,22 +1,28 @@
 """The session view: one row per session, with its subscriber's client, contacts and plan."""
 
+import json
+import math
+from collections import defaultdict
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchtally.operators.profiles import PROFILE_COLUMNS, Customers, with_profile_sql
+from switchtally.functions.times import DAY, Moment, as_datetime
+from switchtally.jobs.dimensions import PROFILE_TABLES, stored_profiles
+from switchtally.jobs.session_bounds import Bounds, partials_numbered, partition_bounds
+from switchtally.operators.profiles import PROFILE_COLUMNS, with_profile_sql
 from switchtally.operators.sessions import MERGE_RULES, latest_closed, merge_partials
+from switchtally.runtime import broadcast_if_few
 from switchtally.schemas import SESSION_COLUMNS, SESSION_KEY, WIRE_NAMES
 from switchtally.warehouse import Warehouse
-from switchtally.warehouse.tables import DIMENSIONS, PARTIALS
+from switchtally.warehouse.lookups import SessionRanges, within_session_ranges
+from switchtally.warehouse.tables import PARTIALS, Partition
 
 VIEW = "traffic"
 VIEW_COLUMNS = (*SESSION_COLUMNS, *PROFILE_COLUMNS)
 
-# The longest ranking whose session numbers are gathered in the application and used as a filter.
-_MAX_LISTED_SESSIONS = 10_000
-
 
 def _in_camel_case(column: str) -> str:
     joined = WIRE_NAMES.get(column, column.title().replace("_", ""))
@@ -26,19 +32,18 @@ def _in_camel_case(column: str) -> str:
 def publish_view(warehouse: Warehouse, name: str = VIEW, camel_case: bool = False) -> str:
     """Create or replace the view in the dm layer and return its catalog name.
 
-    The view stores nothing: it merges partial totals and looks dimensions up whenever it is read.
+    The view stores nothing: it merges partial totals and looks profiles up whenever it is read.
     With ``camel_case`` its columns are called ``idPSX``, ``startSession`` and so on, for saved
     queries that spell them that way.
     """
     merged = (f"{MERGE_RULES[column]} AS {column}" for column in SESSION_COLUMNS[3:])
     keys = ", ".join(SESSION_KEY)
     totals = f"(SELECT {keys}, {', '.join(merged)} FROM {warehouse.name(PARTIALS)} GROUP BY {keys})"
-    dimensions = {table: warehouse.query(DIMENSIONS[table]) for table in Customers._fields}
     columns = map(_in_camel_case, VIEW_COLUMNS) if camel_case else VIEW_COLUMNS
     view = f"{warehouse.namespace('dm')}.`{name.replace('`', '``')}`"
     warehouse.spark.sql(
         f"CREATE OR REPLACE VIEW {view} ({', '.join(columns)}) AS "
-        + with_profile_sql(totals, dimensions)
+        + with_profile_sql(totals, *map(warehouse.query, PROFILE_TABLES))
     )
     return view
 
@@ -46,7 +51,7 @@ def publish_view(warehouse: Warehouse, name: str = VIEW, camel_case: bool = Fals
 def ensure_view(warehouse: Warehouse) -> str:
     """The catalog name of the session view, which is published if this catalog does not have it."""
     view = f"{warehouse.namespace('dm')}.{VIEW}"
-    for table in (PARTIALS, *(DIMENSIONS[name] for name in Customers._fields)):
+    for table in (PARTIALS, *PROFILE_TABLES):
         warehouse.name(table)
     with warehouse.turn("view"):
         if not warehouse.spark.catalog.tableExists(view):
@@ -64,6 +69,25 @@ def stored_sessions(warehouse: Warehouse) -> DataFrame:
     return merge_partials(warehouse.read(PARTIALS)).select(*SESSION_COLUMNS)
 
 
+def sessions_started(warehouse: Warehouse, since: Moment | None, until: Moment | None) -> DataFrame:
+    """The rows of the view whose start is in a range, without merging the rest of history.
+
+    A session's start is that of one of its partials, so those in the range name all candidates.
+    """
+    if since is None and until is None:
+        return session_view(warehouse)
+    first = -math.inf if since is None else as_datetime(since).timestamp()
+    end = math.inf if until is None else as_datetime(until).timestamp()
+    in_range = (F.unix_seconds("start_session") >= first) & (F.unix_seconds("start_session") < end)
+    bounds = partition_bounds(warehouse)
+    timely = [partition for partition, own in bounds.items() if first <= own.last_start and own.first_start < end]
+    candidates = warehouse.read(PARTIALS, timely).filter(in_range).select(*SESSION_KEY)
+    sessions = SessionRanges(candidates)
+    nearby = sessions.narrow(partials_numbered(warehouse, bounds, sessions.by_switch))
+    merged = merge_partials(nearby).join(candidates, list(SESSION_KEY), "left_semi")
+    return stored_profiles(warehouse).attach(merged.filter(in_range).select(*SESSION_COLUMNS))
+
+
 class _Rank(NamedTuple):
     """Where a session or a partial stands among the latest; the lower, the further ahead."""
 
@@ -74,40 +98,50 @@ class _Rank(NamedTuple):
 
 
 def _leaders(totals: DataFrame, rows: int) -> list[_Rank]:
-    ahead = latest_closed(totals, rows).select(-F.unix_micros("start_session"), *SESSION_KEY)
+    ahead = latest_closed(totals, rows).select(-F.unix_seconds("start_session"), *SESSION_KEY)
     return sorted(map(_Rank._make, ahead.collect()))
 
 
-def _as_in(leaders: list[_Rank], column: str) -> str:
-    """The condition that a key column has one of the leaders' values."""
-    numbers = ", ".join({f"{getattr(leader, column)}L" for leader in leaders})
-    return f"{column} IN ({numbers or 'NULL'})"
+def _short_list(warehouse: Warehouse, bounds: Mapping[Partition, Bounds], length: int) -> list[_Rank]:
+    """The closed partials that started last, from as few of the partitions with late starts as will do."""
+    latest = {partition: own.last_closed_start for partition, own in bounds.items() if own.last_closed_start is not None}
+    newest, span = max(filter(math.isfinite, latest.values()), default=0), DAY
+    while True:
+        recent = [partition for partition, start in latest.items() if start > newest - span]
+        listed = _leaders(warehouse.read(PARTIALS, recent), length)
+        if len(recent) == len(latest) or sum(-entry.negated_start > newest - span for entry in listed) == length:
+            return listed
+        span *= 8
 
 
-def _winners(partials: DataFrame, rows: int) -> list[_Rank]:
-    """The latest closed sessions, found if possible without merging, and so shuffling, all history.
+def _ranges(listed: list[_Rank]) -> dict[int, tuple[int, int]]:
+    numbers = defaultdict(list)
+    for entry in listed:
+        numbers[entry.id_psx].append(entry.id_session)
+    return {switch: (min(own), max(own)) for switch, own in numbers.items()}
 
-    A closed session has a partial with an end, and merging can only move its start back. So a
-    session that is missing from a short list of the latest such partials stands behind the list's
-    last entry. If enough listed sessions stay ahead of that entry once merged, they are the winners.
-    """
-    length = 2 * rows
-    listed = _leaders(partials, length)
-    winners = _leaders(merge_partials(partials.filter(_as_in(listed, "id_session"))), rows)
-    if len(listed) < length or sum(winner <= listed[-1] for winner in winners) == rows:
-        return winners
-    return _leaders(merge_partials(partials), rows)
+
+def _among(rows: DataFrame, listed: list[_Rank]) -> DataFrame:
+    """The rows of the listed sessions. The ranges reach the files, which are sorted by session number."""
+    literal = json.dumps([dict(zip(SESSION_KEY, entry[1:])) for entry in listed])
+    schema = f"array<struct<{', '.join(f'{name}: bigint' for name in SESSION_KEY)}>>"
+    keys = rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(literal), schema)))
+    in_ranges = within_session_ranges(rows, _ranges(listed))
+    return in_ranges.join(broadcast_if_few(keys, len(listed)), list(SESSION_KEY), "left_semi")
 
 
 def latest_closed_sessions(warehouse: Warehouse, rows: int = 1000) -> DataFrame:
-    """The rows of the view for the closed sessions that started last, newest first.
+    """The rows of the view for the closed sessions that have started last by now, newest first.
 
-    Spark cannot move a limit below the view's merging and lookups. So the winners are first chosen
-    on the bare totals, and the view is asked for their sessions and subscribers alone. That filter
-    reaches the lookups and the files, which are sorted by session number.
+    A closed session has a partial with an end, and merging can only move its start back. So a session
+    that is missing from a short list of the latest such partials stands behind the list's last entry.
+    If enough listed sessions stay ahead of that entry once merged, they are the winners. Only if not is
+    all history merged.
     """
-    view = session_view(warehouse)
-    if rows <= _MAX_LISTED_SESSIONS:
-        winners = _winners(warehouse.read(PARTIALS), rows)
-        view = view.filter(f"{_as_in(winners, 'id_session')} AND {_as_in(winners, 'id_subscriber')}")
-    return latest_closed(view, rows)
+    bounds, length = partition_bounds(warehouse), 2 * rows
+    listed = _short_list(warehouse, bounds, length)
+    nearby = partials_numbered(warehouse, bounds, _ranges(listed))
+    winners = _leaders(merge_partials(_among(nearby, listed)), rows)
+    if len(listed) == length and sum(winner <= listed[-1] for winner in winners) < rows:
+        winners = _leaders(stored_sessions(warehouse), rows)
+    return latest_closed(_among(session_view(warehouse), winners), rows)

@@ -1,7 +1,9 @@
 """Publishing the switches' log files to the report topic."""
 
 import re
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -20,18 +22,24 @@ from switchtally.warehouse import Load, Warehouse
 from switchtally.warehouse.tables import BAD_LINES
 
 
+def send_lines(
+    load: Load, checked: DataFrame, topic: Topic, adjust: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Publish the reports of some checked lines, and put the other lines in the quarantine."""
+    reports = valid_reports(checked, "seq", "file_path")
+    side_by_side(
+        load.warehouse.spark,
+        lambda: topic.publish(encode_reports(adjust(reports) if adjust else reports), load.name),
+        lambda: load.write({BAD_LINES: invalid_lines(checked)}),
+    )
+
+
 def _publish(warehouse: Warehouse, logs: LogFolder, topic: Topic, anchor: Moment | None = None) -> None:
-    def work(load: Load, checked: DataFrame) -> None:
-        reports = valid_reports(checked, "seq", "file_path")
-        if anchor is not None:
-            reports = rebase_times(reports, logs.files(), anchor)
-        side_by_side(
-            warehouse.spark,
-            lambda: topic.publish(encode_reports(reports), load.name),
-            lambda: load.write({BAD_LINES: invalid_lines(checked)}),
-        )
+    def rebased(reports: DataFrame) -> DataFrame:
+        return rebase_times(reports, logs.files(), anchor)
 
     replay = f" as of {as_datetime(anchor).isoformat()}" if anchor else ""
+    work = partial(send_lines, topic=topic, adjust=rebased if anchor else None)
     take_new_files(warehouse, logs, f"publish to {topic.address}{replay}", work)
 
 
@@ -93,7 +101,7 @@ def publish_from_bookmark(
 
     The slots of a step are published together and the bookmark is saved after them. Without a
     saved bookmark, publishing starts at the first slot. A file that turns up behind the bookmark
-    is not sent; where files come late, watch the folder with a stream instead.
+    is not sent; where files come late, use ``streaming.logs.publish_watched_logs`` instead.
     """
     bookmark = bookmark or Bookmark(warehouse)
     logs = LogFolder(warehouse.spark, log_folder)

@@ -1,91 +1,36 @@
-"""Copies of the three fact layers in which each subscriber's rows lie together.
+"""Reading a warehouse whose fact layers keep each subscriber's rows in one shard.
 
 A shard is a partition, not a bucket. Reading one subscriber opens one shard either way, but a
 bucket is read by a single task, while a partition that holds a gateway is split among many.
 """
 
-from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchtally.jobs.layers import by_landing_day
-from switchtally.operators.reports import clean_reports
-from switchtally.operators.sessions import hourly_partials
-from switchtally.schemas import SESSION_KEY
-from switchtally.warehouse import Load, Warehouse
-from switchtally.warehouse.tables import FACTS, Table
+from switchtally.functions.columns import sums
+from switchtally.operators.sessions import merge_partials
+from switchtally.schemas import REPORT_KEY, TOTALS
+from switchtally.warehouse import Warehouse
+from switchtally.warehouse.tables import PARTIALS, REPORTS, STAGING, Table
 
 DEFAULT_SHARDS = 8
 
-SHARDED: dict[str, Table] = {
-    table.layer: replace(
-        table,
-        name="traffic_by_subscriber",
-        columns=f"{table.columns}, shard int",
-        partition_by=("shard",),
-        sort_by=("id_subscriber", "id_psx", "id_session"),
-        rebalance=True,
-        streamed_by=None,
-    )
-    for table in FACTS
-}
 
-
-def _shard_of(subscriber: Column, shards: int) -> Column:
-    return F.pmod(F.xxhash64(subscriber.cast("bigint")), F.lit(shards)).cast("int")
-
-
-def write_shards(warehouse: Warehouse, staged: DataFrame, shards: int = DEFAULT_SHARDS) -> None:
-    """Build staging, typed reports and partial totals from ``staged``, all sharded alike."""
-    if shards < 2:
-        raise ValueError("at least two shards are needed")
-
-    def sharded(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("shard", _shard_of(F.col("id_subscriber"), shards))
-
-    def work(load: Load) -> None:
-        load.notes["shards"] = shards
-        load.write(
-            {
-                SHARDED["stg"]: sharded(by_landing_day(staged)),
-                SHARDED["ods"]: sharded(clean_reports(staged)),
-            }
-        )
-        load.write({SHARDED["dds"]: sharded(hourly_partials(load.written(SHARDED["ods"])))})
-        for table in SHARDED.values():
-            load.replace(table)
-
-    with warehouse.turn("shards"):
-        Load.anew(warehouse, "shards", work)
-
-
-def subscriber_rows(warehouse: Warehouse, layer: str, id_subscriber: int) -> DataFrame:
-    """One subscriber's rows in the layer 'stg', 'ods' or 'dds', read from its shard alone."""
-    table = SHARDED[layer]
+def subscriber_rows(warehouse: Warehouse, table: Table, id_subscriber: int) -> DataFrame:
+    """One subscriber's rows in a fact table, read from its shard alone if there are shards."""
     rows = warehouse.read(table).filter(F.col("id_subscriber") == id_subscriber)
-    stored = warehouse.partitions(table)
-    if not stored:
-        return rows
-    shards = warehouse.ledger.record(stored[0].load_name)["shards"]
-    return rows.filter(F.col("shard") == _shard_of(F.lit(id_subscriber), shards))
+    return rows.filter(F.col("shard") == id_subscriber % warehouse.shards) if warehouse.shards else rows
 
 
-def counts_by_subscriber(warehouse: Warehouse) -> DataFrame:
-    """Each subscriber's shard, and its staged rows, typed reports and sessions there."""
+def totals_by_subscriber(warehouse: Warehouse) -> DataFrame:
+    """Each subscriber's shard, its staged rows, typed reports and sessions there, and its totals."""
     counted = {
-        "stg_rows": warehouse.read(SHARDED["stg"]),
-        "ods_rows": warehouse.read(SHARDED["ods"]),
-        "sessions": warehouse.read(SHARDED["dds"]).select(*SESSION_KEY, "shard").distinct(),
+        "stg_rows": warehouse.read(STAGING).select("id_subscriber", "shard"),
+        "ods_rows": warehouse.read(REPORTS).select(*REPORT_KEY, "shard").distinct(),
+        "sessions": merge_partials(warehouse.read(PARTIALS), "shard"),
     }
-    tagged = (
-        rows.select("id_subscriber", "shard", F.lit(name).alias("counts_as"))
-        for name, rows in counted.items()
-    )
-    return (
-        reduce(DataFrame.unionByName, tagged)
-        .groupBy("id_subscriber", "shard")
-        .agg(*(F.count_if(F.col("counts_as") == name).alias(name) for name in counted))
-        .select("id_subscriber", *counted, "shard")
-    )
+    tagged = (rows.withColumn(name, F.lit(1)) for name, rows in counted.items())
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    return stacked.groupBy("id_subscriber", "shard").agg(*sums((*counted, *TOTALS))).fillna(0)

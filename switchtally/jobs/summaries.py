@@ -10,11 +10,13 @@ from switchtally.functions.columns import sums
 from switchtally.functions.file_names import file_time
 from switchtally.jobs.arrivals import FIRST_SEQ, LAST_SEQ
 from switchtally.jobs.layers import current_reports
+from switchtally.jobs.mart import stored_sessions
 from switchtally.operators.audits import totals_against_reports
+from switchtally.operators.reports import typed_reports
 from switchtally.runtime import materialize
-from switchtally.schemas import COUNTERS, TOTALS
+from switchtally.schemas import COUNTERS, REPORT_KEY, SESSION_KEY, TOTALS
 from switchtally.warehouse import Warehouse
-from switchtally.warehouse.tables import FACTS, PARTIALS, REPORTS, STAGING
+from switchtally.warehouse.tables import EXPIRED_REPORTS, FACTS, LOAD_ID, PARTIALS, REPORTS, STAGING
 
 
 def staged_by_file(warehouse: Warehouse) -> DataFrame:
@@ -35,7 +37,7 @@ def backfilled_by_day(warehouse: Warehouse, record: dict) -> DataFrame:
     """The typed reports per day and switch, and how many have their values from a merging load."""
     is_backfilled = F.col("last_seq").between(F.lit(record.get(FIRST_SEQ)), F.lit(record.get(LAST_SEQ)))
     return (
-        warehouse.read(REPORTS)
+        current_reports(warehouse)
         .groupBy(*REPORTS.partition_by)
         .agg(F.count("*").alias("reports"), F.count_if(is_backfilled).alias("backfilled"), *sums(COUNTERS))
     )
@@ -47,6 +49,35 @@ def verify_totals(warehouse: Warehouse) -> DataFrame:
     return judged.groupBy("id_psx", "verdict").agg(F.count("*").alias("sessions"))
 
 
+def late_copies(warehouse: Warehouse, load_name: str) -> DataFrame:
+    """Each session with its ``expired_reports``, and the ``late_copies`` of these that a load has staged."""
+    key = list(SESSION_KEY)
+    expired = warehouse.read(EXPIRED_REPORTS).select(*REPORT_KEY).distinct()
+    brought = typed_reports(warehouse.read(STAGING).filter(F.col(LOAD_ID) == load_name))
+    counts = (
+        expired.join(brought.groupBy(*REPORT_KEY).count(), list(REPORT_KEY), "left")
+        .groupBy(key)
+        .agg(F.count("*").alias("expired_reports"), F.sum("count").alias("late_copies"))
+    )
+    return stored_sessions(warehouse).join(counts, key, "left").fillna(0, ["expired_reports", "late_copies"])
+
+
+def storage_by_layer(warehouse: Warehouse) -> DataFrame:
+    """Each fact layer's staged rows, reports or sessions, and the bytes that it uses and has left behind."""
+    contents = warehouse.read(STAGING), current_reports(warehouse), stored_sessions(warehouse)
+    layers = (
+        rows.select(
+            F.lit(table.layer).alias("layer"),
+            F.count("*").alias("kept"),
+            *sums(COUNTERS),
+            F.lit(warehouse.live_size(table)).cast("bigint").alias("live_size"),
+            F.lit(sum(warehouse.leftovers([table]).values())).cast("bigint").alias("leftover_size"),
+        )
+        for table, rows in zip(FACTS, contents)
+    )
+    return reduce(DataFrame.union, layers).fillna(0)
+
+
 def effect_on_reports(warehouse: Warehouse, job: Callable[[Warehouse], None]) -> DataFrame:
     """Run a job; give the typed table's rows per day and switch before it, and its content after."""
     place = list(REPORTS.partition_by)

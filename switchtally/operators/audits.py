@@ -146,15 +146,16 @@ def inconsistent_sessions(reports: DataFrame, tolerance_seconds: int = MINUTE) -
 
 
 def session_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The sessions ``after`` a load, each marked 'inserted', 'updated' or 'unchanged'."""
+    """The sessions ``after`` a job, marked 'inserted', 'updated' or 'unchanged', and those 'removed'."""
     values = F.struct(*SESSION_COLUMNS[len(SESSION_KEY) :])
     earlier = before.select(*SESSION_KEY, values.alias("earlier"))
     outcome = (
         F.when(F.col("earlier").isNull(), "inserted")
+        .when(F.col("start_session").isNull(), "removed")
         .when(F.col("earlier") == values, "unchanged")
         .otherwise("updated")
     )
-    joined = after.join(earlier, list(SESSION_KEY), "left")
+    joined = after.join(earlier, list(SESSION_KEY), "full")
     return joined.select(*SESSION_COLUMNS, outcome.alias("outcome"))
 
 
@@ -182,8 +183,8 @@ def totals_against_reports(partials: DataFrame, reports: DataFrame) -> DataFrame
     return both.withColumn("verdict", first_that_applies(verdicts))
 
 
-def misrouted_reports(staged: DataFrame, switches: DataFrame) -> DataFrame:
-    """The staged rows whose switch id disagrees with their file, and how badly."""
+def with_routing_fault(reports: DataFrame, switches: DataFrame) -> DataFrame:
+    """Add each row's ``claimed_code`` and ``file_code``, and a ``reason`` if the two disagree."""
     claimed = switches.select(
         F.col("id").alias("id_psx"),
         F.col("psx").alias("claimed_code"),
@@ -202,15 +203,19 @@ def misrouted_reports(staged: DataFrame, switches: DataFrame) -> DataFrame:
     code = F.when(file_time("source_file").isNotNull(), file_code("source_file"))
     listed = switches.count()
     return (
-        with_computed(staged, file_code=code)
+        with_computed(reports, file_code=code)
         .join(broadcast_if_few(claimed, listed), "id_psx", "left")
         .join(broadcast_if_few(by_file, listed), "file_code", "left")
         .withColumn("reason", first_that_applies(faults))
-        .dropna(subset="reason")
-        .select("seq", "id_psx", "source_file", "claimed_code", "file_code", "reason")
     )
 
 
+def misrouted_reports(staged: DataFrame, switches: DataFrame) -> DataFrame:
+    """The staged rows whose switch id disagrees with their file, and how badly."""
+    faulty = with_routing_fault(staged, switches).dropna(subset="reason")
+    return faulty.select("seq", "id_psx", "source_file", "claimed_code", "file_code", "reason")
+
+
 def reconcile_layers(staged: DataFrame) -> DataFrame:
     """Account for every staged row per switch and file: rejected, a further copy, or a report."""
     checked = with_typed_values(check_times(staged))

@@ -18,7 +18,7 @@ from switchtally.functions.times import (
 )
 from switchtally.operators.reports import with_slot
 from switchtally.operators.running import Running, daily_stretch, with_running
-from switchtally.operators.sessions import as_partials, merge_partials
+from switchtally.operators.sessions import merge_partials
 from switchtally.runtime import materialize, side_by_side
 from switchtally.schemas import SESSION_KEY, TOTALS
 
@@ -105,11 +105,11 @@ def outage_impact(gaps: DataFrame, sessions: DataFrame, min_slots: int = 3) -> D
     )
 
 
-def stale_sessions(reports: DataFrame, as_of: Moment, silent_seconds: int = HOUR) -> DataFrame:
+def stale_sessions(partials: DataFrame, as_of: Moment, silent_seconds: int = HOUR) -> DataFrame:
     """The open sessions of which nothing has landed for more than ``silent_seconds``."""
     now = instant(as_of)
     return (
-        merge_partials(as_partials(reports), last_heard="max(created_at)")
+        merge_partials(partials, last_heard="max(last_heard)")
         .filter(F.col("end_session").isNull())
         .filter(F.col("last_heard") < plus_seconds(now, -silent_seconds))
         .select(

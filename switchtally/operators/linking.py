@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from switchtally.operators.dimensions import ACCOUNT_COLUMNS, winning_rows
 from switchtally.operators.profiles import phone_directory
-from switchtally.runtime import materialize
+from switchtally.runtime import iterate
 
 
 def _with_least(rows: DataFrame, key: str, value: str) -> DataFrame:
@@ -48,14 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes needed grow with the logarithm of the longest chain.
     """
     one, other = (F.col(name) for name in edges.columns)
-    links = materialize(
-        edges.filter(one != other)
-        .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-        .distinct()
-    )
-    while not _are_stars(links):
-        links = materialize(_shorten_paths(links))
-    return links
+    links = edges.filter(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    return iterate(links.distinct(), _shorten_paths, _are_stars)
 
 
 def linked_clients(accounts: DataFrame, persons: DataFrame, companies: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Looking up who is behind a subscriber line: client, person or company, phones and plan.
 
 A lookup that misses yields defaults ('' for text, plan 0, the all-zero UUID), and these feed the
-next lookup. The lookups are written in SQL so that one text serves both the stored session view
-and DataFrame callers.
+next lookup.
 
 All five dimensions are resolved into one row per line first, so the facts meet a single join
 however large the customer base is. Customer data grows with the network and is never forced
@@ -26,17 +25,19 @@ from switchtally.operators.dimensions import (
 )
 from switchtally.schemas import NO_CLIENT
 
-PROFILE_COLUMNS = (
-    "id_client",
-    "contract",
-    "email",
-    "client_type",
-    "name",
-    "phones",
-    "id_plan",
-    "plan_name",
-    "plan_description",
-)
+# The columns of a profile, with their values as long as no dimension has been loaded.
+_WITHOUT_DIMENSIONS = {
+    "id_client": f"'{NO_CLIENT}'",
+    "contract": "''",
+    "email": "''",
+    "client_type": "NULL",
+    "name": "NULL",
+    "phones": "array()",
+    "id_plan": "0",
+    "plan_name": "''",
+    "plan_description": "''",
+}
+PROFILE_COLUMNS = tuple(_WITHOUT_DIMENSIONS)
 
 
 class Customers(NamedTuple):
@@ -117,16 +118,16 @@ def _fallback_profile_sql(tables: Mapping[str, str]) -> str:
 
 
 def _looked_up(column: str) -> str:
-    return f"coalesce(known.{column}, fallback.{column}) AS {column}"
+    return f"coalesce(known.{column}, fallback.{column}, {_WITHOUT_DIMENSIONS[column]}) AS {column}"
 
 
-def with_profile_sql(facts: str, tables: Mapping[str, str]) -> str:
-    """A query that adds the profile of ``id_subscriber`` to each row of the relation ``facts``."""
+def with_profile_sql(facts: str, known: str, fallback: str) -> str:
+    """``Profiles.attach`` as a query over three relations."""
     return f"""
         SELECT /*+ BROADCAST(fallback) */ facts.*, {", ".join(map(_looked_up, PROFILE_COLUMNS))}
         FROM {facts} AS facts
-        LEFT JOIN ({profiles_sql(tables)}) AS known ON {_IS_KNOWN}
-        LEFT JOIN ({_fallback_profile_sql(tables)}) AS fallback ON {_FALLS_BACK}
+        LEFT JOIN {known} AS known ON {_IS_KNOWN}
+        LEFT JOIN {fallback} AS fallback ON {_FALLS_BACK}
     """
 
 

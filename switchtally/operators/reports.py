@@ -46,25 +46,34 @@ def with_typed_values(checked: DataFrame) -> DataFrame:
     )
 
 
-def rejected_reports(staged: DataFrame) -> DataFrame:
-    """The staged rows that ``typed_reports`` leaves out, unchanged and with the reason."""
-    return check_times(staged).filter(F.col("reason").isNotNull()).select(*STAGED_COLUMNS, "reason")
+def rejected_rows(checked: DataFrame) -> DataFrame:
+    """The rows of ``check_times`` with unreadable times, as they were staged and with the reason."""
+    return checked.filter(F.col("reason").isNotNull()).select(*STAGED_COLUMNS, "reason")
 
 
-def typed_reports(staged: DataFrame) -> DataFrame:
-    """Type every staged row that has readable times; copies stay.
+def readable_rows(checked: DataFrame) -> DataFrame:
+    """The other rows of ``check_times``, typed.
 
     ``seq`` is a report's place in the order of arrival. ``last_seq`` is the arrival of the copy
     that gave it its values; the two differ only after copies have been merged.
     """
-    readable = check_times(staged).filter(F.col("reason").isNull())
-    return with_typed_values(readable).select(
+    return with_typed_values(checked.filter(F.col("reason").isNull())).select(
         *STAGED_COLUMNS,
         day_key("start_session").alias("start_day"),
         F.col("seq").alias("last_seq"),
     )
 
 
+def rejected_reports(staged: DataFrame) -> DataFrame:
+    """The staged rows that ``typed_reports`` leaves out, unchanged and with the reason."""
+    return rejected_rows(check_times(staged))
+
+
+def typed_reports(staged: DataFrame) -> DataFrame:
+    """Type every staged row that has readable times; copies stay."""
+    return readable_rows(check_times(staged))
+
+
 def latest_copies(typed: DataFrame) -> DataFrame:
     """One row per report: the values of its last copy, at the place of its first.
 

@@ -44,9 +44,10 @@ def roll_up(reports: DataFrame) -> DataFrame:
 
 
 def merge_by_hour(partials: DataFrame) -> DataFrame:
-    """One partial per session and hour of ingest (``created_at``), with that hour's day."""
+    """One partial per session and hour of ingest (``created_at``), with its day and ``last_heard``."""
     batched = partials.withColumn("batch_hour", floor_time("created_at", HOUR))
-    return merge_partials(batched, "batch_hour").withColumn("ingest_day", day_key("batch_hour"))
+    merged = merge_partials(batched, "batch_hour", last_heard="max(created_at)")
+    return merged.withColumn("ingest_day", day_key("batch_hour"))
 
 
 def hourly_partials(reports: DataFrame) -> DataFrame:

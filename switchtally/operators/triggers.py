@@ -34,18 +34,16 @@ def overrunning_sessions(reports: DataFrame) -> DataFrame:
     )
 
 
-def up_to_first_close(open_sessions: DataFrame, reports: DataFrame, overrunning: DataFrame) -> DataFrame:
-    """Carry each session's totals forward, stopping at its first report that has an end.
+def up_to_first_close(reports: DataFrame, overrunning: DataFrame) -> DataFrame:
+    """Each session's partial totals, stopping at its first report that has an end.
 
-    Sessions that reach one get its ``close_seq`` and ``closed_at``; the others are still open.
+    Sessions that reach one get its ``end_seq`` and ``closed_at``; the others are still open.
     ``overrunning`` holds the ``overrunning_sessions`` of the reports.
     """
     same_session = (F.col(f"report.{name}") == F.col(f"session.{name}") for name in SESSION_KEY)
     past_close = [*same_session, F.col("seq") > F.col("first_close")]
     counted = reports.alias("report").join(overrunning.alias("session"), past_close, "left_anti")
-    partials = as_partials(counted).unionByName(open_sessions, allowMissingColumns=True)
-    merged = merge_partials(partials, closed_at="max_by(created_at, end_seq)")
-    return merged.withColumnRenamed("end_seq", "close_seq")
+    return merge_partials(as_partials(counted), closed_at="max_by(created_at, end_seq)")
 
 
 def within_reach(totals: DataFrame, usage: DataFrame, limit: int) -> DataFrame:

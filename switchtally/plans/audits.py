@@ -44,15 +44,9 @@ def account_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.account_changes(data.table("accounts"), data.table("accounts_next"))
 
 
-def _export_winners_sql(name: str, table: str) -> str:
-    return f"""{name} AS (SELECT lower(id) AS id_client, * FROM {table}
-        QUALIFY row_number() OVER (PARTITION BY lower(id) ORDER BY contract DESC NULLS LAST,
-            documents DESC NULLS LAST, email DESC NULLS LAST, id_plan DESC NULLS LAST) = 1)"""
-
-
 ACCOUNT_SNAPSHOT_DIFF_SQL = sql.statement(
-    _export_winners_sql("was", "accounts"),
-    _export_winners_sql("now", "accounts_next"),
+    sql.export_winners("was", "accounts"),
+    sql.export_winners("now", "accounts_next"),
     """SELECT id_client, CASE WHEN was.id IS NULL THEN 'added' WHEN now.id IS NULL THEN 'removed'
             ELSE 'changed' END AS change_kind,
         CASE WHEN change_kind != 'changed' THEN '' ELSE concat_ws(',',

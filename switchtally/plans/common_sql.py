@@ -15,6 +15,14 @@ def moscow(wall_clock: str) -> str:
     return f"timezone('Europe/Moscow', CAST({wall_clock} AS TIMESTAMP))"
 
 
+def is_retained(as_of: str) -> str:
+    return f"(created_at + INTERVAL 72 HOURS > {moscow(repr(as_of))})"
+
+
+def shard_of(shards: int) -> str:
+    return f"CAST((id_subscriber % {shards} + {shards}) % {shards} AS INTEGER)"
+
+
 def local(time: str) -> str:
     return f"timezone('Europe/Moscow', {time})"
 
@@ -280,3 +288,10 @@ def after_staging(later: str) -> str:
         UNION ALL
         SELECT * REPLACE (row_number() OVER (ORDER BY seq)
             + (SELECT coalesce(max(seq), 0) FROM stg_reports) AS seq) FROM {later})"""
+
+
+def export_winners(name: str, table: str) -> str:
+    """One row per client of a raw account export."""
+    return f"""{name} AS (SELECT lower(id) AS id_client, * FROM {table}
+        QUALIFY row_number() OVER (PARTITION BY lower(id) ORDER BY contract DESC NULLS LAST,
+            documents DESC NULLS LAST, email DESC NULLS LAST, id_plan DESC NULLS LAST) = 1)"""

@@ -1,15 +1,19 @@
-"""The customer dimensions on their own."""
+"""The customer dimensions, and their history."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchtally.functions.times import Moment
+from switchtally.jobs.client_history import merge_export, traffic_by_version
 from switchtally.jobs.dimensions import replace_dimensions
 from switchtally.operators import linking, profiles
 from switchtally.operators.dimensions import PERSON_COLUMNS
 from switchtally.plans import common_sql as sql
+from switchtally.plans.audits import ACCOUNT_SNAPSHOT_DIFF_SQL
 from switchtally.plans.inputs import tables_at
+from switchtally.schemas import NO_CLIENT
 from switchtally.sources.exports import read_export
 from switchtally.sources.extracts import Extracts
 from switchtally.warehouse import Warehouse
@@ -96,3 +100,37 @@ LINKED_CLIENT_GROUPS_SQL = sql.statement(
     """SELECT id_client, min(member) AS group_id, count(*) AS group_size
     FROM reach GROUP BY id_client""",
 )
+
+
+def client_history(spark: SparkSession, data_dir: str, effective: Moment = "2024-03-01 00:00:00") -> DataFrame:
+    """Each client's versions, with their traffic, once the next account export has taken ``effective``."""
+    data, warehouse = Extracts(spark, data_dir), Warehouse.scratch(spark)
+    merge_export(warehouse, data.table("accounts"))
+    merge_export(warehouse, data.table("accounts_next"), effective)
+    return traffic_by_version(warehouse, data.sessions(), data.dimension("subscribers"))
+
+
+_CHANGEOVER = sql.moscow("'2024-03-01 00:00:00'")
+
+CLIENT_HISTORY_SQL = sql.statement(
+    sql.SESSIONS,
+    sql.LINE,
+    sql.export_winners("was", "accounts"),
+    sql.export_winners("now", "accounts_next"),
+    f"changes AS ({ACCOUNT_SNAPSHOT_DIFF_SQL})",
+    f"""versions AS (
+        SELECT id_client, 1 AS version_no, NULL AS valid_from,
+            CASE WHEN change_kind IS NOT NULL THEN {_CHANGEOVER} END AS valid_to, contract, email, id_plan
+        FROM was LEFT JOIN changes USING (id_client)
+        UNION ALL
+        SELECT id_client, CASE change_kind WHEN 'added' THEN 1 ELSE 2 END, {_CHANGEOVER}, NULL,
+            contract, email, id_plan
+        FROM now JOIN changes USING (id_client))""",
+    f"""owned AS (SELECT sessions.*, coalesce(line.id_client, '{NO_CLIENT}') AS owner
+        FROM sessions LEFT JOIN line ON line.id = id_subscriber)""",
+    """SELECT versions.*, count(start_session) AS sessions, CAST(coalesce(sum(up_tx), 0) AS BIGINT) AS up_tx,
+        CAST(coalesce(sum(down_tx), 0) AS BIGINT) AS down_tx
+    FROM versions LEFT JOIN owned ON owner = id_client
+        AND start_session >= coalesce(valid_from, '-infinity') AND start_session < coalesce(valid_to, 'infinity')
+    GROUP BY ALL""",
+)

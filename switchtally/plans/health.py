@@ -57,7 +57,7 @@ def stale_open_sessions(
     spark: SparkSession, data_dir: str, as_of: Moment = "2024-03-05 00:10:00"
 ) -> DataFrame:
     """The open sessions that had been silent for over an hour at ``as_of``."""
-    return health.stale_sessions(tables_at(spark, data_dir).reports(), as_of)
+    return health.stale_sessions(tables_at(spark, data_dir).partials(), as_of)
 
 
 STALE_OPEN_SESSIONS_SQL = sql.statement(

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from switchtally.jobs.dimensions import stored_customers
-from switchtally.jobs.layers import current_reports
+from switchtally.jobs.layers import report_versions
 from switchtally.jobs.mart import stored_sessions
 from switchtally.operators.profiles import Customers, with_account
+from switchtally.operators.reports import latest_copies
 from switchtally.schemas import STAGED_COLUMNS
 from switchtally.sources.extracts import Extracts
 from switchtally.warehouse import Warehouse
-from switchtally.warehouse.tables import DIMENSIONS, STAGING
+from switchtally.warehouse.tables import DIMENSIONS, PARTIALS, STAGING
 
 
 class StoredTables:
@@ -28,7 +29,11 @@ class StoredTables:
         return self.warehouse.read(STAGING).select(*STAGED_COLUMNS)
 
     def reports(self) -> DataFrame:
-        return current_reports(self.warehouse)
+        """All reports, expired ones too, so that no session is judged by a part of its own."""
+        return latest_copies(report_versions(self.warehouse))
+
+    def partials(self) -> DataFrame:
+        return self.warehouse.read(PARTIALS)
 
     def sessions(self) -> DataFrame:
         return stored_sessions(self.warehouse)

@@ -139,17 +139,17 @@ REFRESH_LOOKUPS_SQL = sql.statement(
 
 def shard_by_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's shard and row counts, from fact layers that are stored by subscriber."""
-    warehouse = Warehouse.scratch(spark)
-    shards.write_shards(warehouse, Extracts(spark, data_dir).staged())
-    return shards.counts_by_subscriber(warehouse)
+    warehouse = Warehouse.scratch(spark, shards.DEFAULT_SHARDS)
+    ingest.load_history(warehouse, Extracts(spark, data_dir).staged())
+    return shards.totals_by_subscriber(warehouse).select("id_subscriber", "stg_rows", "ods_rows", "sessions", "shard")
 
 
-# Which shard a subscriber lands in is up to Spark's hash, so this leaves that column out.
-SUBSCRIBER_COUNTS_SQL = sql.statement(
+SHARD_BY_SUBSCRIBER_SQL = sql.statement(
     sql.SESSIONS,
-    """SELECT id_subscriber, count(*) AS stg_rows,
+    f"""SELECT id_subscriber, count(*) AS stg_rows,
         (SELECT count(*) FROM reports WHERE id_subscriber = staged.id_subscriber) AS ods_rows,
-        (SELECT count(*) FROM sessions WHERE id_subscriber = staged.id_subscriber) AS sessions
+        (SELECT count(*) FROM sessions WHERE id_subscriber = staged.id_subscriber) AS sessions,
+        {sql.shard_of(shards.DEFAULT_SHARDS)} AS shard
     FROM stg_reports AS staged GROUP BY id_subscriber""",
 )
 

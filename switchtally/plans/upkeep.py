@@ -1,14 +1,20 @@
-"""Running compaction, retention and the check of the totals on a warehouse filled from extracts."""
+"""Running compaction, retention, repairs and the check of the totals on a warehouse filled from extracts."""
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from switchtally.functions.times import Moment
-from switchtally.jobs import ingest, maintenance
-from switchtally.jobs.summaries import effect_on_layers, verify_totals
+from switchtally.functions.times import Moment, instant
+from switchtally.jobs import ingest, maintenance, repairs
+from switchtally.jobs.dimensions import replace_dimensions
+from switchtally.jobs.mart import stored_sessions
+from switchtally.jobs.summaries import effect_on_layers, late_copies, storage_by_layer, verify_totals
+from switchtally.operators.audits import session_outcomes
 from switchtally.plans import common_sql as sql
-from switchtally.runtime import side_by_side
+from switchtally.plans.audits import MISROUTED_REPORTS_SQL
+from switchtally.runtime import materialize
 from switchtally.schemas import SESSION_COLUMNS
 from switchtally.sources.extracts import Extracts
 from switchtally.warehouse import Warehouse
@@ -35,12 +41,8 @@ def apply_retention(
     spark: SparkSession, data_dir: str, as_of: Moment = "2024-03-05 06:00:00"
 ) -> DataFrame:
     """The stored rows of each fact layer and day, before and after expiry at ``as_of``."""
-    staged, warehouse = Extracts(spark, data_dir).staged(), Warehouse.scratch(spark)
-    side_by_side(
-        spark,
-        lambda: ingest.load_reports(warehouse, staged, "history"),
-        lambda: ingest.load_staging(warehouse, staged, "staged-history"),
-    )
+    warehouse = Warehouse.scratch(spark)
+    ingest.load_history(warehouse, Extracts(spark, data_dir).staged())
     return effect_on_layers(warehouse, partial(maintenance.apply_retention, as_of=as_of))
 
 
@@ -77,3 +79,85 @@ STORED_TOTALS_AUDIT_SQL = sql.statement(
           FROM reports GROUP BY {sql.KEY})
     GROUP BY ALL""",
 )
+
+
+def redelivery_after_expiry(
+    spark: SparkSession, data_dir: str, as_of: Moment = "2024-03-07 12:00:00"
+) -> DataFrame:
+    """The session totals after the topic was merged into a warehouse that had expired at ``as_of``."""
+    data, warehouse = Extracts(spark, data_dir), Warehouse.scratch(spark)
+    ingest.load_history(warehouse, data.staged())
+    maintenance.apply_retention(warehouse, as_of)
+    ingest.upsert_messages(warehouse, data.table("report_messages"), "messages")
+    return late_copies(warehouse, "messages")
+
+
+REDELIVERY_AFTER_EXPIRY_SQL = sql.statement(
+    sql.MESSAGES,
+    sql.after_staging("landed"),
+    sql.sessions("stg_reports", "old_"),
+    sql.sessions("combined"),
+    sql.typed("landed", "sent"),
+    f"gone AS (SELECT * FROM old_reports WHERE NOT {sql.is_retained('2024-03-07 12:00:00')})",
+    f"""SELECT sessions.*, coalesce(expired, 0) AS expired_reports, coalesce(late, 0) AS late_copies
+    FROM sessions
+    LEFT JOIN (SELECT {sql.KEY}, count(*) AS expired FROM gone GROUP BY ALL) USING ({sql.KEY})
+    LEFT JOIN (SELECT {sql.KEY}, count(*) AS late FROM sent SEMI JOIN gone USING ({sql.REPORT_KEY})
+               GROUP BY ALL) USING ({sql.KEY})""",
+)
+
+_SCHEDULE = ("2024-03-01 06:00:00", "2024-03-05 06:00:00", "2024-03-09 06:00:00")
+
+
+def scheduled_retention(spark: SparkSession, data_dir: str, runs: Sequence[Moment] = _SCHEDULE) -> DataFrame:
+    """Each layer's content and storage after ``runs`` that each open the warehouse, load what is new, and expire."""
+    location, pending = Warehouse.scratch(spark).folder.root, Extracts(spark, data_dir).staged()
+    accounts = []
+    for number, as_of in enumerate(runs):
+        warehouse, is_due = Warehouse(spark, location), F.col("created_at") < instant(as_of)
+        ingest.load_history(warehouse, pending.filter(is_due), f"run-{number}", as_latest=False)
+        maintenance.apply_retention(warehouse, as_of)
+        accounts.append(materialize(storage_by_layer(warehouse).select(instant(as_of).alias("as_of"), "*")))
+        pending = pending.filter(~is_due)
+    return reduce(DataFrame.union, accounts)
+
+
+def _run_sql(as_of: str) -> str:
+    return f"""(WITH loaded AS (SELECT * FROM stg_reports WHERE created_at < {sql.moscow(repr(as_of))}),
+            {sql.sessions("loaded")}
+        SELECT {sql.moscow(repr(as_of))} AS as_of, layer, count(up_tx) AS kept,
+            CAST(coalesce(sum(up_tx), 0) AS BIGINT) AS up_tx, CAST(coalesce(sum(down_tx), 0) AS BIGINT) AS down_tx
+        FROM (VALUES ('stg'), ('ods'), ('dds')) AS layers(layer)
+        LEFT JOIN (SELECT 'stg' AS layer, up_tx, down_tx FROM loaded WHERE {sql.is_retained(as_of)}
+                   UNION ALL SELECT 'ods', up_tx, down_tx FROM reports WHERE {sql.is_retained(as_of)}
+                   UNION ALL SELECT 'dds', up_tx, down_tx FROM sessions) USING (layer)
+        GROUP BY layer)"""
+
+
+# The sizes depend on the files, so this leaves them out.
+RETAINED_CONTENT_SQL = " UNION ALL ".join(map(_run_sql, _SCHEDULE))
+
+
+def restate_misrouted_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session after misrouted reports were moved to their file's switch, and its fate."""
+    data, warehouse = Extracts(spark, data_dir), Warehouse.scratch(spark)
+    ingest.load_history(warehouse, data.staged())
+    replace_dimensions(warehouse, {"switch_attrs": data.table("switch_attrs")})
+    before = materialize(stored_sessions(warehouse))
+    repairs.restate_misrouted(warehouse)
+    return session_outcomes(before, stored_sessions(warehouse))
+
+
+RESTATE_MISROUTED_REPORTS_SQL = sql.statement(
+    f"""moves AS (SELECT seq, min(id) AS right_psx FROM ({MISROUTED_REPORTS_SQL})
+        JOIN switch_attrs ON psx = file_code GROUP BY seq)""",
+    """repaired AS (SELECT stg_reports.* REPLACE (coalesce(right_psx, id_psx) AS id_psx)
+        FROM stg_reports LEFT JOIN moves USING (seq))""",
+    sql.sessions("stg_reports", "old_"),
+    sql.sessions("repaired"),
+    f"""SELECT {sql.KEY}, sessions.* EXCLUDE ({sql.KEY}), CASE
+        WHEN old_sessions.start_session IS NULL THEN 'inserted'
+        WHEN sessions.start_session IS NULL THEN 'removed'
+        WHEN old_sessions IS DISTINCT FROM sessions THEN 'updated' ELSE 'unchanged' END AS outcome
+    FROM sessions FULL JOIN old_sessions USING ({sql.KEY})""",
+)

@@ -61,6 +61,20 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         Folder(rows.sparkSession, folder).remove()
 
 
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``step`` until ``is_done``. Each result is materialized, and goes once the next one is."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows = _stored_in(folder, rows)
+    while not is_done(rows):
+        earlier, folder = folder, scratch_folder(spark, "rows")
+        rows = _stored_in(folder, step(rows))
+        Folder(spark, earlier).remove()
+    return rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block. Lost parts are recomputed from lineage."""

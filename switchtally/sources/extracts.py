@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from switchtally.operators.dimensions import CONFORM
 from switchtally.operators.profiles import Customers
 from switchtally.operators.reports import clean_reports
-from switchtally.operators.sessions import roll_up
+from switchtally.operators.sessions import as_partials, roll_up
 
 _ACCOUNT = "id string, contract string, documents string, email string, id_plan bigint"
 
@@ -65,5 +65,8 @@ class Extracts:
     def reports(self) -> DataFrame:
         return clean_reports(self.staged())
 
+    def partials(self) -> DataFrame:
+        return as_partials(self.reports()).withColumnRenamed("created_at", "last_heard")
+
     def sessions(self) -> DataFrame:
         return roll_up(self.reports())

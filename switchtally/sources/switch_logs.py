@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchtally.feeds import network_feeds
-from switchtally.files import Folder
+from switchtally.files import Folder, literal_path
 from switchtally.functions.columns import with_computed
 from switchtally.functions.file_names import base_name, decode_uri
 from switchtally.functions.times import Moment, clock_readings, instant
@@ -31,11 +31,14 @@ _WITHOUT_CHECKSUM_FILES = {
 # How Spark's file metadata spells the time in a log's name.
 _ESCAPED_TIME = "yyyy-MM-dd%20HH:mm:ss"
 
+# Any name but one that ends as a log's does, in a colon, the seconds and an extension.
+_NOT_A_LOG = "{[_.]*,*[!:]??????,?,??,???,????,?????,??????}"
+
 _PARSED_COLUMNS = ("file_path", "reason", "line_text", *log_lines.LOG_FIELDS, "source_file", "slot")
 
 
 class LogFolder:
-    """The feed files in all folders under ``path``.
+    """The feed files in all folders under ``path``, whatever these are called.
 
     Switch ``codes`` and the slot range ``since`` (included) to ``until`` (excluded) choose files by
     their names; no other file is opened. Times in the logs are read as warehouse time or, with
@@ -59,9 +62,11 @@ class LogFolder:
         self.until = until
         self.in_switch_zones = in_switch_zones
         self.strict = strict
+        self._visible = [self.root]
         self._options = {
             **_WITHOUT_CHECKSUM_FILES,
             "recursiveFileLookup": "true",
+            "lineSep": "\n",
             "pathGlobFilter": "{" + ",".join(feed.file_pattern for feed in network_feeds(codes)) + "}",
         }
 
@@ -71,6 +76,17 @@ class LogFolder:
         other.since, other.until = since, until
         return other
 
+    def hidden_part(self) -> "LogFolder | None":
+        """The files that ``stream_lines`` cannot see, or None if there is no folder that hides any."""
+        other = copy(self)
+        other._visible = []
+        return other if other._roots() else None
+
+    def _roots(self) -> list[str]:
+        """Spark does not descend into a folder such as ``_resend``, but reads it if it is named."""
+        hidden = Folder(self.spark, self.root).hidden_folders(_NOT_A_LOG)
+        return [literal_path(root) for root in (*self._visible, *hidden)]
+
     def _pruned(self, scanned: DataFrame) -> DataFrame:
         """Leave out the files whose names are clearly outside the slot range, and add each row's ``uri``.
 
@@ -95,9 +111,10 @@ class LogFolder:
         return files.dropna(subset="slot")
 
     def files(self) -> DataFrame:
-        """The ``uri``, ``file_path``, ``length`` and ``slot`` of each file, from the listing alone."""
-        listed = self.spark.read.format("binaryFile").options(**self._options).load(self.root)
-        return self._in_range(self._pruned(listed)).select("uri", "file_path", "length", "slot")
+        """The ``uri``, ``file_path``, ``length``, ``modified`` and ``slot`` of each file, from the listing."""
+        listed = self.spark.read.format("binaryFile").options(**self._options).load(self._roots())
+        modified = F.col("modificationTime").alias("modified")
+        return self._in_range(self._pruned(listed)).select("uri", "file_path", "length", modified, "slot")
 
     def earliest_slots(self, count: int) -> list[datetime]:
         """The first ``count`` slots that have a file."""
@@ -106,23 +123,24 @@ class LogFolder:
         return [datetime.fromtimestamp(row.slot, timezone.utc) for row in earliest]
 
     def _as_lines(self, scanned: DataFrame) -> DataFrame:
+        """A line ends at a line feed, with or without a carriage return before it, and nowhere else."""
         return self._pruned(scanned).select(
             "uri",
             F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line_text"),
+            F.expr("if(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line_text"),
         )
 
     def lines(self) -> DataFrame:
         """Every line, with its file's ``uri`` and the start of the ``block`` that holds it."""
-        return self._as_lines(self.spark.read.options(**self._options).text(self.root))
+        return self._as_lines(self.spark.read.options(**self._options).text(self._roots()))
 
     def stream_lines(self, max_files: int | None = None) -> DataFrame:
-        """Like ``lines``, for files as they appear. A file must be complete when it does."""
+        """Like ``lines``, for files as they appear outside the ``hidden_part``; each must be complete by then."""
         # By default, a stream skips files whose own time is a week behind the newest.
         reader = self.spark.readStream.options(**self._options, maxFileAge="36500d")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return self._as_lines(reader.text(self.root))
+        return self._as_lines(reader.text(literal_path(self.root)))
 
     def _describe_files(self, lines: DataFrame, only: DataFrame | None = None) -> DataFrame:
         headers = _headers(lines) if only is None else _headers(lines).join(only, "uri", "left_semi")

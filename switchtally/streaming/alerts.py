@@ -2,6 +2,7 @@
 
 Both count only the first copy of each report and expect their stream in ``seq`` order. Their
 state is kept in tables and changes in the same load as their output, so the two always agree.
+A batch appends its own share of the state and reads only that of its keys; upkeep folds the shares.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from switchtally.functions.columns import sums
 from switchtally.functions.numbers import total_bytes
 from switchtally.functions.times import day_key, local_date
 from switchtally.operators.reports import typed_reports
+from switchtally.operators.sessions import merge_partials
 from switchtally.operators.triggers import (
     USAGE_KEY,
     limit_crossings,
@@ -21,10 +23,10 @@ from switchtally.operators.triggers import (
 )
 from switchtally.runtime import cached, materialized, side_by_side
 from switchtally.schemas import SESSION_KEY
-from switchtally.streaming.runner import start_loads
+from switchtally.streaming.followers import follow
 from switchtally.streaming.stages import add_first_copies, first_copies_table
 from switchtally.warehouse import Load, Warehouse
-from switchtally.warehouse.lookups import narrow_to_keys, partitions_for
+from switchtally.warehouse.lookups import SessionRanges, narrow_to_keys
 from switchtally.warehouse.tables import SESSION_TOTALS, Table
 
 SESSION_CLOSES = Table(
@@ -33,7 +35,7 @@ SESSION_CLOSES = Table(
     f"{SESSION_TOTALS}, reports bigint, close_seq bigint, closed_at timestamp",
     sort_by=SESSION_KEY,
 )
-OPEN_SESSIONS = Table("state", "open_sessions", f"{SESSION_TOTALS}, reports bigint")
+OPEN_SESSIONS = Table("state", "open_sessions", f"{SESSION_TOTALS}, reports bigint", sort_by=SESSION_KEY)
 SEEN_BY_CLOSES = first_copies_table("state", "seen_by_closes")
 
 USAGE_ALERTS = Table(
@@ -48,40 +50,44 @@ USAGE_SO_FAR = Table(
     "usage_so_far",
     "id_subscriber bigint, reports bigint, total_bytes bigint, usage_day int",
     partition_by=("usage_day",),
+    sort_by=("id_subscriber",),
 )
 SEEN_BY_ALERTS = first_copies_table("state", "seen_by_alerts")
 
 
-def _closed_before(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
-    """The recorded closes that may be of sessions in ``reports``; the scan skips by session number."""
-    closes = warehouse.read(SESSION_CLOSES)
-    if not warehouse.partitions(SESSION_CLOSES):
-        return closes
-    count, lowest, highest = reports.agg(F.count("*"), F.min("id_session"), F.max("id_session")).first()
-    in_range = closes.filter(F.col("id_session").between(F.lit(lowest), F.lit(highest)))
-    return narrow_to_keys(in_range, reports.select(*SESSION_KEY).distinct(), SESSION_KEY, count)
+def fold_open_sessions(warehouse: Warehouse, partials: DataFrame) -> DataFrame:
+    """What must stay of ``OPEN_SESSIONS``: one row for each session that has not closed since."""
+    return merge_partials(_as_open(partials)).join(warehouse.read(SESSION_CLOSES), list(SESSION_KEY), "left_anti")
+
+
+def fold_usage(shares: DataFrame) -> DataFrame:
+    """Rows of ``USAGE_SO_FAR``, summed to one per subscriber and day."""
+    return shares.groupBy(*USAGE_KEY).agg(*sums(("reports", "total_bytes")))
+
+
+def _as_open(partials: DataFrame) -> DataFrame:
+    return OPEN_SESSIONS.conform(partials).withColumn("end_seq", F.lit(None).cast("bigint"))
 
 
 def emit_session_closes(
     staged: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append to ``SESSION_CLOSES`` each session's totals at the moment it first closes."""
+    is_open = F.col("end_seq").isNull()
 
-    def work(load: Load, typed: DataFrame) -> None:
-        add_first_copies(load, SEEN_BY_CLOSES, typed)
+    def work(load: Load, batch: DataFrame) -> None:
+        add_first_copies(load, SEEN_BY_CLOSES, typed_reports(batch))
         reports = load.written(SEEN_BY_CLOSES)
-        still_open = OPEN_SESSIONS.conform(warehouse.read(OPEN_SESSIONS))
-        closed_before = _closed_before(warehouse, reports)
+        touched = SessionRanges(reports)
+        closed_before, earlier = (touched.narrow(warehouse.read(t)) for t in (SESSION_CLOSES, OPEN_SESSIONS))
         with materialized(overrunning_sessions(reports)) as overrunning:
-            advanced = up_to_first_close(still_open, reports, overrunning)
-            with cached(advanced.join(closed_before, list(SESSION_KEY), "left_anti")) as sessions:
-                is_open = F.col("close_seq").isNull()
-                load.write(
-                    {SESSION_CLOSES: sessions.filter(~is_open), OPEN_SESSIONS: sessions.filter(is_open)}
-                )
-        load.replace(OPEN_SESSIONS)
+            advanced = up_to_first_close(reports, overrunning).join(closed_before, list(SESSION_KEY), "left_anti")
+            with cached(advanced):
+                partials = advanced.filter(~is_open).unionByName(_as_open(earlier), allowMissingColumns=True)
+                closes = merge_partials(partials, close_seq="max(end_seq)", closed_at="max(closed_at)")
+                load.write({SESSION_CLOSES: closes.filter(~is_open), OPEN_SESSIONS: advanced.filter(is_open)})
 
-    return start_loads(typed_reports(staged), warehouse, "closes", work, every)
+    return follow(staged, warehouse, "closes", work, every)
 
 
 def raise_usage_alerts(
@@ -101,8 +107,8 @@ def raise_usage_alerts(
             alerts = limit_crossings(before, decisive, limit)
             load.write({USAGE_ALERTS: alerts.withColumn("usage_date", local_date("alert_at"))})
 
-    def work(load: Load, typed: DataFrame) -> None:
-        add_first_copies(load, SEEN_BY_ALERTS, typed)
+    def work(load: Load, batch: DataFrame) -> None:
+        add_first_copies(load, SEEN_BY_ALERTS, typed_reports(batch))
         usage = load.written(SEEN_BY_ALERTS).select(
             "seq",
             "id_subscriber",
@@ -112,15 +118,14 @@ def raise_usage_alerts(
             F.lit(1).alias("reports"),
             total_bytes().alias("total_bytes"),
         )
-        same_days = partitions_for(warehouse, USAGE_SO_FAR, usage)
-        before = USAGE_SO_FAR.conform(warehouse.read(USAGE_SO_FAR, same_days))
-        after = before.union(USAGE_SO_FAR.conform(usage)).groupBy(keys).agg(*sums(("reports", "total_bytes")))
-        days = [int(partition.values["usage_day"]) for partition in same_days]
-        side_by_side(
-            warehouse.spark,
-            lambda: load.write({USAGE_SO_FAR: after}),
-            lambda: add_alerts(load, before, usage, days),
-        )
-        load.replace(USAGE_SO_FAR, same_days)
-
-    return start_loads(typed_reports(staged), warehouse, "alerts", work, every)
+        with cached(fold_usage(usage)) as gains:
+            rows_by_day = dict(gains.groupBy("usage_day").count().collect())
+            same_days = warehouse.read(USAGE_SO_FAR).filter(F.col("usage_day").isin(list(rows_by_day)))
+            before = fold_usage(narrow_to_keys(same_days, gains, keys, sum(rows_by_day.values())))
+            side_by_side(
+                warehouse.spark,
+                lambda: load.write({USAGE_SO_FAR: gains}),
+                lambda: add_alerts(load, before, usage, list(rows_by_day)),
+            )
+
+    return follow(staged, warehouse, "alerts", work, every)

@@ -8,18 +8,18 @@ from switchtally.functions.clients import type_label
 from switchtally.functions.columns import sums
 from switchtally.functions.numbers import total_bytes
 from switchtally.functions.times import HOUR, day_key, floor_time
-from switchtally.jobs.dimensions import stored_customers
+from switchtally.jobs.dimensions import stored_profiles
 from switchtally.operators.heavy_hitters import add_to_summary
 from switchtally.operators.messages import decode_messages, landed_reports
-from switchtally.operators.profiles import Customers, Profiles
 from switchtally.operators.reports import typed_reports, with_slot
 from switchtally.operators.triggers import behind_their_switch
 from switchtally.runtime import cached, spread
 from switchtally.schemas import COUNTERS
+from switchtally.streaming.followers import follow
 from switchtally.streaming.runner import start_loads
 from switchtally.warehouse import Load, Warehouse
-from switchtally.warehouse.lookups import accumulate, upsert
-from switchtally.warehouse.tables import DIMENSIONS, Table
+from switchtally.warehouse.lookups import accumulate
+from switchtally.warehouse.tables import Table
 
 SWITCH_LOAD = Table(
     "dm",
@@ -43,57 +43,30 @@ LATE_REPORTS = Table(
     """seq bigint, id_psx bigint, source_file string, slot timestamp, newest_slot timestamp,
     minutes_behind bigint""",
 )
-_LABELS = "id_client string, id_plan bigint, client_type string, plan_name string"
-LINE_LABELS = Table("state", "line_labels", f"id_on_psx bigint, {_LABELS}")
-FALLBACK_LABELS = Table("state", "fallback_labels", _LABELS)
 NEWEST_SLOTS = Table("state", "newest_slots", "id_psx bigint, slot timestamp")
 FLOOD_SUMMARY = Table("state", "flood_summary", "id_subscriber bigint, estimated_rows bigint")
 
 
-def track_switch_load(
-    staged: DataFrame, warehouse: Warehouse, every: str | None = None, horizon: str | None = None
-) -> StreamingQuery:
+def track_switch_load(staged: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each switch's deliveries over the last hour, for every ten minutes, in ``SWITCH_LOAD``.
 
-    No row is too late, at the price of 144 rows of state per switch and day. A ``horizon`` such as
-    "3 days" bounds the state, and drops the rows that are older than that.
+    Each batch is folded into the days that it touches, so no row is too late and the stream has no state.
     """
-    typed = typed_reports(staged)
-    if horizon:
-        typed = typed.withWatermark("created_at", horizon)
-    windows = (
-        typed.groupBy("id_psx", F.window("created_at", "1 hour", "10 minutes"))
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.count("end_session").alias("closed_reports"),
-            *sums(COUNTERS),
-            F.max(total_bytes()).alias("max_report_bytes"),
-        )
-        .withColumns({"window_start": F.col("window.start"), "window_day": day_key("window.start")})
-    )
-
-    def work(load: Load, updated: DataFrame) -> None:
-        with cached(updated):
-            upsert(load, SWITCH_LOAD, updated, ["id_psx", "window_start"])
-
-    return start_loads(windows, warehouse, "switch_load", work, every, output_mode="update")
+    rules = *sums(("deliveries", "closed_reports", *COUNTERS)), F.max("max_report_bytes").alias("max_report_bytes")
 
+    def work(load: Load, batch: DataFrame) -> None:
+        windows = typed_reports(batch).select(
+            "id_psx",
+            F.window("created_at", "1 hour", "10 minutes")["start"].alias("window_start"),
+            F.lit(1).alias("deliveries"),
+            F.col("end_session").isNotNull().cast("int").alias("closed_reports"),
+            *COUNTERS,
+            total_bytes().alias("max_report_bytes"),
+        )
+        by_day = windows.withColumn("window_day", day_key("window_start"))
+        accumulate(load, SWITCH_LOAD, by_day, ["window_day", "id_psx", "window_start"], *rules)
 
-def _plan_labels(load: Load) -> Profiles:
-    """Each line's plan and client type, resolved anew only after a dimension was replaced."""
-    warehouse, tables = load.warehouse, (LINE_LABELS, FALLBACK_LABELS)
-    load.notes["exports"] = exports = [
-        partition.load_id
-        for name in Customers._fields
-        for partition in warehouse.partitions(DIMENSIONS[name])
-    ]
-    stored = warehouse.partitions(FALLBACK_LABELS)
-    if stored and warehouse.ledger.record(stored[0].load_name)["exports"] == exports:
-        return Profiles(*map(warehouse.read, tables))
-    load.write(dict(zip(tables, Profiles.of(stored_customers(warehouse)))))
-    for table in tables:
-        load.replace(table)
-    return Profiles(*map(load.written, tables))
+    return follow(staged, warehouse, "switch_load", work, every)
 
 
 def track_plan_traffic(
@@ -115,7 +88,7 @@ def track_plan_traffic(
             *sums(COUNTERS),
             F.max("created_at").alias("last_sent_at"),
         )
-        labelled = _plan_labels(load).attach(hourly, "id_plan", "client_type", "plan_name")
+        labelled = stored_profiles(warehouse).attach(hourly, "id_plan", "client_type", "plan_name")
         accumulate(
             load,
             PLAN_TRAFFIC,
@@ -134,9 +107,9 @@ def flag_late_reports(
 ) -> StreamingQuery:
     """Append to ``LATE_REPORTS`` the rows that come after their switch has moved ``minutes`` on."""
 
-    def work(load: Load, slotted: DataFrame) -> None:
+    def work(load: Load, batch: DataFrame) -> None:
         newest = NEWEST_SLOTS.conform(warehouse.read(NEWEST_SLOTS))
-        with cached(slotted):
+        with cached(with_slot(batch.select("seq", "id_psx", "source_file"))) as slotted:
             slots = newest.unionByName(NEWEST_SLOTS.conform(slotted))
             load.write(
                 {
@@ -146,8 +119,7 @@ def flag_late_reports(
             )
         load.replace(NEWEST_SLOTS)
 
-    rows = with_slot(staged.select("seq", "id_psx", "source_file"))
-    return start_loads(rows, warehouse, "late_reports", work, every)
+    return follow(staged, warehouse, "late_reports", work, every)
 
 
 def track_floods(
@@ -159,4 +131,4 @@ def track_floods(
         load.write({FLOOD_SUMMARY: add_to_summary(warehouse.read(FLOOD_SUMMARY), batch, counters)})
         load.replace(FLOOD_SUMMARY)
 
-    return start_loads(staged.select("id_subscriber"), warehouse, "floods", work, every)
+    return follow(staged, warehouse, "floods", work, every)

@@ -3,35 +3,20 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from switchtally.jobs.maintenance import RETAINED
-from switchtally.schemas import STAGED_COLUMNS
 from switchtally.warehouse import Load, Warehouse
-from switchtally.warehouse.tables import LOAD_ID, STAGING
 
-
-def staging_stream(warehouse: Warehouse) -> DataFrame:
-    """The staging table as a stream of the rows that land in it.
-
-    Each batch takes all new files, so loads arrive whole and in order wherever a folder is renamed
-    in one step. Rows that retention has moved to a new file are not delivered again.
-    """
-    warehouse.name(STAGING)
-    reader = warehouse.spark.readStream.schema(STAGING.stored_columns)
-    rows = reader.parquet(warehouse.location(STAGING))
-    return rows.filter(~F.col(LOAD_ID).startswith(f"{RETAINED}-")).select(*STAGED_COLUMNS)
+BatchWork = Callable[[Load, DataFrame], None]
 
 
 def start_loads(
     rows: DataFrame,
     warehouse: Warehouse,
     job: str,
-    work: Callable[[Load, DataFrame], None],
+    work: BatchWork,
     every: str | None = None,
     turn: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that hands each batch of ``rows`` to ``work``, with exactly-once effect.
 
@@ -50,16 +35,12 @@ def start_loads(
             load.notes["batch"] = number
             work(load, batch)
 
-        if output_mode != "append" and warehouse.ledger.record(name):
-            # Spark saves an aggregation's state only for a batch that was evaluated.
-            batch.write.format("noop").mode("append").save()
         with warehouse.turn(turn or job):
             Load.once(warehouse, name, numbered_work)
 
     return (
         rows.writeStream.foreachBatch(each_batch)
         .queryName(warehouse.prefix + job)
-        .outputMode(output_mode)
         .option("checkpointLocation", warehouse.folder.path(progress))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()

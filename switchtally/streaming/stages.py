@@ -12,9 +12,9 @@ from switchtally.operators.reports import first_copies, rejected_reports, typed_
 from switchtally.operators.sessions import hourly_partials, merge_partials
 from switchtally.runtime import cached
 from switchtally.schemas import REPORT_KEY, SESSION_COLUMNS
-from switchtally.streaming.runner import start_loads
+from switchtally.streaming.followers import follow
 from switchtally.warehouse import Load, Warehouse
-from switchtally.warehouse.lookups import possible_copies
+from switchtally.warehouse.lookups import has_reports, possible_copies
 from switchtally.warehouse.tables import BAD_REPORTS, PARTIALS, REPORTS, Table, report_columns
 
 
@@ -28,11 +28,11 @@ FIRST_COPIES = first_copies_table("ods", "first_copies")
 
 
 def add_first_copies(load: Load, table: Table, typed: DataFrame) -> None:
-    """Append the first copy of each report in a batch, unless ``table`` already holds one.
+    """Append the first copy of each report in a batch, unless ``table`` holds or once held one.
 
     Spark's ``dropDuplicates`` would keep an arbitrary one of a batch's copies, not the first.
     """
-    if not load.warehouse.partitions(table):
+    if not has_reports(load.warehouse, table):
         load.write({table: first_copies(typed)})
         return
     with cached(first_copies(typed)) as firsts:
@@ -46,16 +46,16 @@ def normalize(staged: DataFrame, warehouse: Warehouse, every: str | None = None)
     def work(load: Load, batch: DataFrame) -> None:
         load.write({REPORTS: typed_reports(batch), BAD_REPORTS: rejected_reports(batch)})
 
-    return start_loads(staged, warehouse, "normalize", work, every)
+    return follow(staged, warehouse, "normalize", work, every)
 
 
 def deduplicate(staged: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append the first copy of each report to ``FIRST_COPIES``, and drop all later ones."""
 
-    def work(load: Load, typed: DataFrame) -> None:
-        add_first_copies(load, FIRST_COPIES, typed)
+    def work(load: Load, batch: DataFrame) -> None:
+        add_first_copies(load, FIRST_COPIES, typed_reports(batch))
 
-    return start_loads(typed_reports(staged), warehouse, "deduplicate", work, every)
+    return follow(staged, warehouse, "deduplicate", work, every)
 
 
 def count_deliveries(
@@ -67,10 +67,10 @@ def count_deliveries(
     each batch's partial totals needs none.
     """
 
-    def work(load: Load, typed: DataFrame) -> None:
-        load.write({PARTIALS: hourly_partials(typed)})
+    def work(load: Load, batch: DataFrame) -> None:
+        load.write({PARTIALS: hourly_partials(typed_reports(batch))})
 
-    return start_loads(typed_reports(staged), warehouse, "totals", work, every)
+    return follow(staged, warehouse, "totals", work, every)
 
 
 def delivery_totals(warehouse: Warehouse) -> DataFrame:

@@ -5,18 +5,20 @@ import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import functions as F
 
 from switchtally.functions.times import Moment
 from switchtally.jobs import log_intake, maintenance
-from switchtally.streaming import alerts, monitors, stages
+from switchtally.streaming import alerts, followers, monitors, stages
 from switchtally.warehouse import Warehouse, tables
 
 _log = logging.getLogger(__name__)
 
-# What the streams remember of single reports expires together with the reports themselves.
+# The reports that the streams remember expire as well, down to the keys that recognise their copies.
 _EXPIRING = (
     tables.STAGING,
     tables.REPORTS,
@@ -32,6 +34,7 @@ _APPEND_ONLY = (
     alerts.SESSION_CLOSES,
     alerts.USAGE_ALERTS,
     monitors.LATE_REPORTS,
+    *map(tables.remains_of, _EXPIRING),
 )
 
 
@@ -39,18 +42,39 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def maintain(warehouse: Warehouse, as_of: Moment | None = None) -> None:
-    """One pass of upkeep. Expiry comes first, so that nothing is compacted only to be dropped."""
-    maintenance.apply_retention(warehouse, as_of or _now(), tables=filter(warehouse.has, _EXPIRING))
+def latest_landing(warehouse: Warehouse) -> datetime:
+    """A clock that follows the data, for a warehouse that is catching up: when its newest staged row landed."""
+    with warehouse.reading():
+        days = [int(partition.values["ingest_day"]) for partition in warehouse.partitions(tables.STAGING)]
+        newest = warehouse.read(tables.STAGING).filter(F.col("ingest_day") == max(days, default=0))
+        return datetime.fromtimestamp(newest.agg(F.max(F.unix_seconds("created_at"))).first()[0] or 0, timezone.utc)
+
+
+def maintain(
+    warehouse: Warehouse, as_of: Moment | None = None, keep: timedelta = maintenance.RETENTION
+) -> dict[str, int]:
+    """One pass of upkeep. Returns, and logs, the folders that are left for the operator, with their bytes."""
+    maintenance.apply_retention(warehouse, as_of or _now(), keep, filter(warehouse.has, _EXPIRING))
     maintenance.compact_reports(warehouse)
     maintenance.compact_totals(warehouse)
-    for table in filter(warehouse.has, _APPEND_ONLY):
-        maintenance.compact_files(warehouse, table)
+    folds = {alerts.OPEN_SESSIONS: partial(alerts.fold_open_sessions, warehouse), alerts.USAGE_SO_FAR: alerts.fold_usage}
+    for table in warehouse.tables():
+        if table in folds:
+            maintenance.fold_table(warehouse, table, folds[table])
+        elif table in _APPEND_ONLY or table.name.startswith(followers.PORTIONS_PREFIX):
+            maintenance.compact_files(warehouse, table)
+    leftovers = warehouse.leftovers()
+    if leftovers:
+        _log.warning("%d unused folders of earlier runs hold %d bytes", len(leftovers), sum(leftovers.values()))
+    return leftovers
 
 
 @contextmanager
 def background_upkeep(
-    warehouse: Warehouse, pause_seconds: float = 3600, clock: Callable[[], Moment] = _now
+    warehouse: Warehouse,
+    pause_seconds: float = 3600,
+    clock: Callable[[], Moment] = _now,
+    keep: timedelta = maintenance.RETENTION,
 ) -> Iterator[None]:
     """Run ``maintain`` at once and then after every pause, for the length of a block.
 
@@ -65,7 +89,7 @@ def background_upkeep(
         warehouse.spark.sparkContext.setLocalProperty("spark.scheduler.pool", "upkeep")
         while True:
             try:
-                maintain(warehouse, clock())
+                maintain(warehouse, clock(), keep)
             except Exception:
                 _log.exception("a pass of warehouse upkeep failed")
                 if finished.wait(pause_seconds):

@@ -11,6 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from switchtally.files import Folder
+from switchtally.functions.columns import is_among, quoted
 from switchtally.runtime import scratch_folder
 from switchtally.warehouse.ledger import Ledger
 from switchtally.warehouse.locks import SharedLock
@@ -29,15 +30,18 @@ class Warehouse:
     warehouses share one catalog; the one given at creation is remembered. Each table may have one
     writing application at a time, and applications that run at once must share a metastore.
 
+    With ``shards``, the three fact layers are also partitioned by the remainder of ``id_subscriber``.
+    The number is fixed when the warehouse is created.
+
     A partition that is replaced or expires leaves its table at once. Its files are deleted only if
     this very object wrote them. Those of earlier runs are left to the operator: see ``leftovers``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, prefix: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, prefix: str | None = None, shards: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, location)
         self.ledger = Ledger(self.folder)
-        self._opened: set[Table | str] = set()
+        self._opened: set[str] = set()
         self._own_loads: set[tuple[Table, str]] = set()
         self._turns: dict[str, AbstractContextManager] = {}
         self._partitions_in_use = SharedLock()
@@ -46,19 +50,22 @@ class Warehouse:
         self.prefix: str = (marker or {}).get("prefix", "") if prefix is None else prefix
         if not re.fullmatch(r"[a-z0-9_]*", self.prefix):
             raise ValueError("a prefix consists of lower-case letters, digits and underscores")
+        self.shards: int = marker.get("shards", 0) if marker else shards or 0
+        if self.shards < 0 or shards not in (None, self.shards):
+            raise ValueError(f"the warehouse cannot have {shards} shards")
         if marker is None:
             if self.folder.glob("[^_.]*"):
                 raise ValueError(f"{location} holds other files and is not a warehouse")
-            self.folder.write_json(_MARKER, {"prefix": self.prefix})
+            self.folder.write_json(_MARKER, {"prefix": self.prefix, "shards": self.shards})
 
     @staticmethod
     def exists(spark: SparkSession, location: str) -> bool:
         return Folder(spark, location).exists(_MARKER)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
+    def scratch(cls, spark: SparkSession, shards: int = 0) -> "Warehouse":
         """An empty warehouse on shared storage that lasts until this application exits."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
+        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_", shards)
 
     def namespace(self, layer: str) -> str:
         """The catalog name of a layer, which is created if it is missing."""
@@ -66,20 +73,24 @@ class Warehouse:
         with self.turn(f"open {name}"):
             if layer not in self._opened:
                 home = self.folder.path(layer)
-                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(home)}")
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {quoted(home)}")
                 listed = unquote(self.spark.catalog.getDatabase(name).locationUri)
                 if Folder(self.spark, listed).root != home:
                     raise ValueError(f"the namespace {name} is already in use; choose a prefix")
                 self._opened.add(layer)
         return name
 
+    def layout(self, table: Table) -> Table:
+        """A table as this warehouse stores it."""
+        return table.in_shards(self.shards)
+
     def name(self, table: Table) -> str:
         """The catalog name of a table, which is created if it is missing."""
         name = f"{self.namespace(table.layer)}.{table.name}"
         with self.turn(f"open {name}"):
-            if table not in self._opened:
-                self._open(table, name)
-                self._opened.add(table)
+            if table.folder not in self._opened:
+                self._open(self.layout(table), name)
+                self._opened.add(table.folder)
         return name
 
     def location(self, table: Table) -> str:
@@ -116,8 +127,8 @@ class Warehouse:
         if not paths:
             return rows.limit(0)
         # A metastore can answer the first condition, which leaves few partitions for the second.
-        of_loads = rows.filter(f"{LOAD_ID} IN ({', '.join(map(_quoted, set(paths.values())))})")
-        return of_loads.filter(table.partition_of_row().isin(list(paths)))
+        of_loads = rows.filter(is_among(LOAD_ID, set(paths.values())))
+        return of_loads.filter(self.layout(table).partition_of_row().isin(list(paths)))
 
     def partitions(self, table: Table) -> list[Partition]:
         """The partitions that readers of the table see."""
@@ -126,22 +137,27 @@ class Warehouse:
 
     def folders(self, table: Table, load_id: str = "*") -> list[Partition]:
         """The partitions in storage, whether readers see them or not."""
-        levels = (f"{name}=*" for name in table.partition_by)
+        levels = (f"{name}=*" for name in self.layout(table).partition_by)
         found = self.folder.glob("/".join([table.load_folder(load_id), *levels]))
         return [Partition(path.split("/", 2)[2]) for path in found]
 
-    def leftovers(self) -> list[str]:
-        """The folders that no table uses or ever will, and that are therefore safe to delete.
+    def live_size(self, table: Table) -> int:
+        """The bytes of the files that readers of the table see."""
+        return sum(self.folder.size(table.folder, partition.path) for partition in self.partitions(table))
+
+    def leftovers(self, tables: Iterable[Table] | None = None) -> dict[str, int]:
+        """The folders that no table uses or ever will, and that are safe to delete, with their bytes.
 
         These are retired partitions, and failed attempts at loads that have since finished.
         """
-        unused = []
-        for table in self.tables():
+        unused = {}
+        for table in self.tables() if tables is None else tables:
             retired = self.ledger.retired(table)
             for partition in self.folders(table):
                 finished = self.ledger.record(partition.load_name) is not None
                 if partition in retired or (finished and not self.ledger.counts(partition.load_id)):
-                    unused.append(f"{self.location(table)}/{partition.path}")
+                    place = table.folder, partition.path
+                    unused[self.folder.path(*place)] = self.folder.size(*place)
         return unused
 
     def note_created(self, table: Table, load_id: str) -> None:
@@ -167,7 +183,7 @@ class Warehouse:
             self.publish(added, replaced)
         except BaseException:
             # Their next use opens the tables again, which settles the change from the ledger.
-            self._opened.difference_update(added, replaced)
+            self._opened.difference_update(table.folder for table in (*added, *replaced))
             raise
 
     def publish(self, added: Partitions, replaced: Partitions) -> None:
@@ -203,7 +219,7 @@ class Warehouse:
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {name} ({table.stored_columns}) USING parquet
             PARTITIONED BY ({", ".join(table.partition_columns)})
-            LOCATION {_quoted(self.location(table))}"""
+            LOCATION {quoted(self.location(table))}"""
         )
         finished = {part for part in self.folders(table) if self.ledger.counts(part.load_id)}
         self._alter(name, finished - self.ledger.retired(table), ())
@@ -221,7 +237,3 @@ class Warehouse:
 
 def _declaration_file(table: Table) -> str:
     return f"_tables/{table.layer}.{table.name}.json"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,6 +6,8 @@ from typing import Any
 from switchtally.files import Folder
 from switchtally.warehouse.tables import Partition, Table
 
+_CACHED_RECORDS = 20_000
+
 
 class Ledger:
     """Small JSON files, kept beside the data so that any catalog can be rebuilt from them.
@@ -20,12 +22,12 @@ class Ledger:
 
     def record(self, name: str) -> dict[str, Any] | None:
         """What a finished load noted about itself, or None if it has not finished."""
-        if name not in self._known:
-            saved = self._folder.read_json(f"_loads/{name}.json")
-            if saved is None:
-                return None
+        saved = self._known.get(name) or self._folder.read_json(f"_loads/{name}.json")
+        if saved is not None:
+            if len(self._known) >= _CACHED_RECORDS:
+                self._known.clear()
             self._known[name] = saved
-        return self._known[name]
+        return saved
 
     def counts(self, load_id: str) -> bool:
         """Whether rows written under this id belong to a finished load."""

@@ -83,18 +83,18 @@ class Load:
 
     def _read(self, table: Table) -> DataFrame:
         path = self.warehouse.folder.path(table.load_folder(self._id_in(table)))
-        return self.warehouse.spark.read.schema(table.columns).parquet(path)
+        return self.warehouse.spark.read.schema(self.warehouse.layout(table).columns).parquet(path)
 
     def _write(self, table: Table, rows: DataFrame) -> None:
         self.warehouse.name(table)
         root, load_id = self.warehouse.folder, self._id_in(table)
-        home = table.load_folder(load_id)
+        home, layout = table.load_folder(load_id), self.warehouse.layout(table)
         if table.streamed_by and root.exists(home):
             missing = rows.join(self._read(table), table.streamed_by, "left_anti")
-            _writer(table, missing).parquet(root.path(home), mode="append")
+            _writer(layout, missing).parquet(root.path(home), mode="append")
         else:
             with root.appearing_whole(home) if table.streamed_by else nullcontext(root.path(home)) as path:
-                _writer(table, rows).parquet(path)
+                _writer(layout, rows).parquet(path)
             self.warehouse.note_created(table, load_id)
         self._written[table] = self.warehouse.folders(table, load_id)
         if not self._written[table] and not table.streamed_by:

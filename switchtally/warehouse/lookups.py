@@ -1,15 +1,18 @@
 """Finding and updating the stored rows that a batch concerns, leaving the rest of a table be."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchtally.runtime import cached, side_by_side
-from switchtally.schemas import REPORT_KEY
+from switchtally.functions.columns import is_among
+from switchtally.functions.file_names import file_day
+from switchtally.runtime import cached
+from switchtally.schemas import REPORT_KEY, SESSION_KEY
 from switchtally.warehouse.catalog import Warehouse
 from switchtally.warehouse.loads import Load
-from switchtally.warehouse.tables import Partition, Table
+from switchtally.warehouse.tables import Partition, Table, remains_of
 
 # How many 8-byte key hashes may be broadcast.
 BROADCAST_SETTING = "spark.switchtally.maxBroadcastKeys"
@@ -17,24 +20,59 @@ DEFAULT_BROADCAST_KEYS = 2_000_000
 
 # How many file names may be listed in a filter: half a day of six feeds.
 MAX_LISTED_FILES = 500
+_MAX_LISTED_SWITCHES = 100
 
 
 def _can_broadcast(batch: DataFrame, batch_rows: int) -> bool:
     return batch_rows <= int(batch.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_KEYS)))
 
 
-def _places(warehouse: Warehouse, table: Table, batch: DataFrame) -> tuple[list[Partition], int]:
-    """The stored partitions where rows of ``batch`` belong, and the batch's row count."""
+def partitions_for(warehouse: Warehouse, table: Table, batch: DataFrame) -> list[Partition]:
+    """The stored partitions of the days and switches that occur in ``batch``, in all shards."""
     stored = warehouse.partitions(table)
     if not stored:
-        return [], 0
-    rows = dict(batch.groupBy(*table.partition_by).count().select(table.place_of_row(), "count").collect())
-    return [partition for partition in stored if partition.place in rows], sum(rows.values())
-
-
-def partitions_for(warehouse: Warehouse, table: Table, batch: DataFrame) -> list[Partition]:
-    """The stored partitions of the days and switches that occur in ``batch``."""
-    return _places(warehouse, table, batch)[0]
+        return []
+    places = batch.select(*table.partition_by).distinct().select(table.place_of_row()).collect()
+    wanted = {place for (place,) in places}
+    return [partition for partition in stored if partition.place.partition("/shard=")[0] in wanted]
+
+
+class Extent(NamedTuple):
+    """What a batch of typed reports touches. ``files`` is None if there are too many to list."""
+
+    rows: int
+    first_seq: int | None
+    last_seq: int | None
+    places: set[str]
+    file_days: set[int]
+    files: list[str] | None
+
+    @classmethod
+    def of(cls, batch: DataFrame, layout: Table) -> "Extent":
+        """Measure a batch in one pass; its ``places`` are those that it would take in ``layout``."""
+        days = (
+            layout.with_shard(batch)
+            .groupBy("source_file", *layout.partition_by)
+            .agg(F.count("*").alias("rows"), F.min("seq").alias("first"), F.max("seq").alias("last"))
+            .groupBy(file_day("source_file").alias("day"))
+            .agg(
+                F.sum("rows").alias("rows"),
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.collect_set(layout.place_of_row()).alias("places"),
+                F.slice(F.collect_set("source_file"), 1, MAX_LISTED_FILES + 1).alias("files"),
+            )
+            .collect()
+        )
+        files = [name for day in days for name in day.files]
+        return cls(
+            sum(day.rows for day in days),
+            min((day.first for day in days), default=None),
+            max((day.last for day in days), default=None),
+            {place for day in days for place in day.places},
+            {day.day for day in days},
+            files if len(files) <= MAX_LISTED_FILES else None,
+        )
 
 
 def narrow_to_keys(
@@ -51,20 +89,50 @@ def narrow_to_keys(
     return stored.join(hashes, F.xxhash64(*keys) == F.col("key_hash"), "left_semi")
 
 
-def possible_copies(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
-    """The stored reports that a batch of typed reports may hold copies of.
+def within_session_ranges(rows: DataFrame, by_switch: Mapping[int, tuple[int, int]]) -> DataFrame:
+    """Thin ``rows`` out to a range of session numbers per switch, unless these are too many to list."""
+    ranges = (
+        f"(id_psx = {switch}L AND id_session >= {lowest}L AND id_session <= {highest}L)"
+        for switch, (lowest, highest) in by_switch.items()
+    )
+    return rows.filter(" OR ".join(ranges) or "false") if len(by_switch) <= _MAX_LISTED_SWITCHES else rows
+
+
+class SessionRanges:
+    """The sessions of a batch, known by the range of their numbers on each switch."""
+
+    def __init__(self, batch: DataFrame):
+        self._keys = batch.select(*SESSION_KEY)
+        spans = batch.groupBy("id_psx").agg(F.min("id_session"), F.max("id_session"), F.count("*")).collect()
+        self.by_switch = {switch: (lowest, highest) for switch, lowest, highest, _ in spans}
+        self._rows = sum(span[-1] for span in spans)
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """Like ``narrow_to_keys``, but files whose session numbers lie elsewhere are skipped unread."""
+        return narrow_to_keys(within_session_ranges(stored, self.by_switch), self._keys, SESSION_KEY, self._rows)
+
+
+def has_reports(warehouse: Warehouse, table: Table) -> bool:
+    """Whether a table of reports holds any, or has held some that expired."""
+    return warehouse.has(remains_of(table)) or bool(warehouse.partitions(table))
+
+
+def possible_copies(
+    warehouse: Warehouse, table: Table, batch: DataFrame, extent: Extent | None = None
+) -> DataFrame:
+    """The stored reports, and remains of expired ones, that a batch of typed reports may hold copies of.
 
     Copies share their file name, by which stored reports are sorted. A batch from a few files
     therefore skips nearly all of a table by its Parquet statistics, however many days are retained.
     """
-    (partitions, batch_rows), files = side_by_side(
-        warehouse.spark,
-        lambda: _places(warehouse, table, batch),
-        lambda: batch.select("source_file").distinct().take(MAX_LISTED_FILES + 1),
-    )
-    stored = warehouse.read(table, partitions)
-    if len(files) <= MAX_LISTED_FILES:
-        stored = stored.filter(F.col("source_file").isin([row.source_file for row in files]))
+    extent, remains = extent or Extent.of(batch, warehouse.layout(table)), remains_of(table)
+    stored = warehouse.read(table, [part for part in warehouse.partitions(table) if part.place in extent.places])
+    if warehouse.has(remains):
+        expired = warehouse.read(remains).filter(F.col("file_day").isin(extent.file_days))
+        stored = stored.unionByName(expired.drop("file_day"), allowMissingColumns=True)
+    if extent.files is not None:
+        stored = stored.filter(is_among("source_file", extent.files))
+    batch_rows = extent.rows
     if not _can_broadcast(batch, batch_rows):
         # Most of a batch comes from new files, and only the rest can repeat anything.
         batch = batch.join(stored.select("source_file").distinct(), "source_file", "left_semi")

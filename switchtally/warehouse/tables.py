@@ -5,10 +5,12 @@
     ods   typed reports, kept for three days
     dds   partial session totals, kept for ever
     dm    the session view, and tables derived for dashboards
+
+What jobs must remember for themselves, such as the remains of expired reports, is kept in ``state``.
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -31,6 +33,7 @@ class Table:
     ``partition_by`` names integer columns. ``rebalance`` shuffles rows into well-sized files on
     their way in; it is off where they arrive in such portions anyway. ``streamed_by`` is set for a
     table whose folder is read as a stream, and names the column that identifies a row in a load.
+    A table that goes ``by_subscriber`` gets ``shards`` in a warehouse that has them.
     """
 
     layer: str
@@ -40,6 +43,8 @@ class Table:
     sort_by: tuple[str, ...] = ()
     rebalance: bool = True
     streamed_by: str | None = None
+    by_subscriber: bool = False
+    shards: int = 0
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[a-z0-9_]+\.[a-z0-9_]+", f"{self.layer}.{self.name}"):
@@ -62,11 +67,21 @@ class Table:
         """The path in the warehouse of all that one load wrote to the table."""
         return f"{self.folder}/{LOAD_ID}={load_id}"
 
+    def in_shards(self, shards: int) -> "Table":
+        """The table as a warehouse with so many shards stores it: with ``shard`` as the last partition."""
+        if self.shards or not (shards and self.by_subscriber):
+            return self
+        partition_by = (*self.partition_by, "shard")
+        return replace(self, columns=f"{self.columns}, shard int", partition_by=partition_by, shards=shards)
+
+    def with_shard(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("shard", F.pmod("id_subscriber", F.lit(self.shards))) if self.shards else rows
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the table's columns from ``rows``, in their declared types."""
         fields = StructType.fromDDL(self.columns)
         casts = (f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields)
-        return rows.selectExpr(*casts).toDF(*fields.names)
+        return self.with_shard(rows).selectExpr(*casts).toDF(*fields.names)
 
     def partition_of_row(self) -> Column:
         """The ``Partition.path`` of a stored row."""
@@ -156,14 +171,16 @@ def report_columns(time_type: str) -> str:
 SESSION_TOTALS = """id_psx bigint, id_session bigint, id_subscriber bigint, start_session timestamp,
     end_session timestamp, duration bigint, up_tx bigint, down_tx bigint"""
 
+# ``origin`` names the load that landed a row, once retention has moved the row to another.
 STAGING = Table(
     "stg",
     "traffic",
-    f"{report_columns('string')}, ingest_day int",
+    f"{report_columns('string')}, origin string, ingest_day int",
     partition_by=("ingest_day",),
     sort_by=("seq",),
     rebalance=False,
     streamed_by="seq",
+    by_subscriber=True,
 )
 
 REPORTS = Table(
@@ -172,18 +189,36 @@ REPORTS = Table(
     f"{report_columns('timestamp')}, last_seq bigint, start_day int",
     partition_by=("start_day", "id_psx"),
     sort_by=REPORT_KEY,
+    by_subscriber=True,
 )
 
 PARTIALS = Table(
     "dds",
     "traffic",
-    f"batch_hour timestamp, {SESSION_TOTALS}, end_seq bigint, reports bigint, ingest_day int",
+    f"batch_hour timestamp, {SESSION_TOTALS}, end_seq bigint, reports bigint, last_heard timestamp, "
+    "ingest_day int",
     partition_by=("ingest_day", "id_psx"),
     sort_by=SESSION_KEY,
+    by_subscriber=True,
 )
 
 FACTS = (STAGING, REPORTS, PARTIALS)
 
+
+def remains_of(table: Table) -> Table:
+    """What is kept for ever of a table's expired reports, so that a late copy is still recognised.
+
+    That is their keys and, of the reports behind the totals, what a correction must take back. They
+    lie by the day in their file's name, and a batch reads only the days that its own files name.
+    """
+    keys = "id_psx bigint, source_file string, id_subscriber bigint, id_session bigint, start_session timestamp"
+    columns = f"{report_columns('timestamp')}, last_seq bigint" if table == REPORTS else keys
+    name = f"expired_{table.layer}_{table.name}"
+    return Table("state", name, f"{columns}, file_day int", partition_by=("file_day",), sort_by=REPORT_KEY)
+
+
+EXPIRED_REPORTS = remains_of(REPORTS)
+
 BAD_LINES = Table(
     "quarantine", "log_lines", "file_path string, line_no bigint, reason string, line_text string"
 )

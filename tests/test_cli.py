@@ -5,7 +5,7 @@ import pytest
 
 from switchtally.cli import main
 from switchtally.sources.exports import EXPORT_FILES
-from tests.rows import arrow_table, client, log_line, write_log
+from tests.rows import arrow_table, client, log_line, report, write_log
 
 
 def write_exports(folder):
@@ -36,7 +36,7 @@ def test_from_exports_and_logs_to_sql(spark, tmp_path_factory, capsys):
         run(command, *arguments, "--output", output)
         return sorted(tuple(row.values()) for row in pq.read_table(output).to_pylist())
 
-    run("bootstrap", "--exports", exports, "--prefix", "cli_")
+    run("bootstrap", "--exports", exports, "--prefix", "cli_", "--shards", 2)
     run("resume", "--logs", logs, "--topic", topic)
     run("stream", "--topic", topic, "--follow", "floods")
     run("compact")
@@ -56,3 +56,11 @@ def test_from_exports_and_logs_to_sql(spark, tmp_path_factory, capsys):
 def test_two_writers_of_the_same_layer_are_refused(spark, tmp_path):
     with pytest.raises(SystemExit, match="--land-only"):
         main(["stream", str(tmp_path / "w"), "--topic", str(tmp_path), "--follow", "normalize"], spark)
+
+
+def test_a_query_with_an_instant_is_run_for_the_given_one_only(spark, tmp_path, capsys):
+    pq.write_table(arrow_table("stg_reports", [report(1)]), tmp_path / "stg_reports.parquet")
+    with pytest.raises(SystemExit, match="needs --at for as_of"):
+        main(["query", "stale_open_sessions", str(tmp_path)], spark)
+    main(["query", "stale_open_sessions", str(tmp_path), "--at", "2024-01-01 14:11:01"], spark)
+    assert "7201" in capsys.readouterr().out

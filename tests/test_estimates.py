@@ -4,10 +4,9 @@ import math
 
 import pytest
 
-from switchtally.jobs import shards, sketches
-from switchtally.plans import layers, usage
-from switchtally.sources.extracts import Extracts
-from tests.compare import assert_matches_sql, run_sql
+from switchtally.jobs import sketches
+from switchtally.plans import usage
+from tests.compare import run_sql
 from tests.rows import report, staged, values
 
 
@@ -42,18 +41,3 @@ def test_quantiles_are_real_values_within_half_a_percent_of_rank(spark, samples,
         first = max(1, math.floor((percent - 0.5) * count / 100))
         assert count == len(amounts)
         assert estimate in amounts[first - 1 : math.ceil((percent + 0.5) * count / 100)]
-
-
-def test_sharded_layers_count_every_subscriber_once(spark, folders):
-    counts = layers.shard_by_subscriber(spark, folders["sample"])
-    assert_matches_sql(counts.drop("shard"), layers.SUBSCRIBER_COUNTS_SQL, folders["sample"])
-    assert set(values(counts, "shard")) == {(shard,) for shard in range(shards.DEFAULT_SHARDS)}
-
-
-def test_a_subscriber_is_found_whole_in_one_shard_of_each_layer(spark, warehouse, awkward):
-    shards.write_shards(warehouse, Extracts(spark, awkward).staged(), shards=3)
-    [counted] = shards.counts_by_subscriber(warehouse).filter("id_subscriber = 1").collect()
-    found = {name: values(shards.subscriber_rows(warehouse, name, 1), "shard") for name in shards.SHARDED}
-    assert found["stg"] == [(counted.shard,)] * counted.stg_rows
-    assert found["ods"] == [(counted.shard,)] * counted.ods_rows
-    assert set(found["dds"]) == {(counted.shard,)}

@@ -101,6 +101,7 @@ def test_phone_lists_must_be_strict_json_arrays(spark):
     lists = {
         '["+1", 22, null, "\\u0041"]': ["+1", "22", None, "A"],
         ' [" 1 "] ': [" 1 "],
+        '["1"],["end"]] junk': [],
         **dict.fromkeys([None, "", "null", "['1']", '["1"', '["1"] x', '["1"],["2"]', '"1"', "{}"], []),
     }
     assert apply(spark, lists, F.expr(json_list("x"))) == list(lists.values())

@@ -1,18 +1,22 @@
 """Publishing and loading folders of log files."""
 
 import json
+import os
+import time
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
 from switchtally.jobs import ingest, maintenance, publish
+from switchtally.jobs.layers import current_reports
 from switchtally.jobs.mart import stored_sessions
 from switchtally.sources.switch_logs import LogFolder
 from switchtally.sources.topics import FolderTopic
-from switchtally.warehouse.tables import BAD_LINES, FACTS, REPORTS
+from switchtally.streaming import logs as watching
+from switchtally.warehouse.tables import BAD_LINES, FACTS, REPORTS, STAGING
 from tests.rows import log_line, moscow, report, staged, values, write_log
-from tests.stops import STOPS, data_files, stopped_at
+from tests.stops import STOPS, data_files, forget_last_batch, stopped_at
 
 
 @pytest.fixture
@@ -92,9 +96,71 @@ def test_a_backfill_corrects_its_switch_and_touches_nothing_else(spark, warehous
     others = {path for path in data_files(warehouse, REPORTS) if "id_psx=3" in path}
 
     ingest.backfill_switch(warehouse, logs, "66.2")
-    assert values(warehouse.read(REPORTS), "seq", "id_session", "up_tx") == [(50, 1, 10), (60, 2, 10)]
+    assert values(current_reports(warehouse), "seq", "id_session", "up_tx") == [(50, 1, 10), (60, 2, 10)]
     assert values(stored_sessions(warehouse), "id_session", "duration") == [(1, 60), (2, 595)]
     files = [data_files(warehouse, table) for table in FACTS]
     assert others < files[1]
     ingest.backfill_switch(warehouse, logs, "66.2")
     assert [data_files(warehouse, table) for table in FACTS] == files
+
+
+NAME = "psx_66.1_2024-01-02 00:10:00.txt"
+
+
+def write_version(folder, version, *lines):
+    write_log(folder, NAME, *lines)
+    os.utime(folder / NAME, (version, version))
+
+
+def test_a_correction_of_the_same_length_is_loaded_and_a_touched_file_is_not(warehouse, tmp_path):
+    for version, up_tx in enumerate((80, 96, 96), 1):
+        write_version(tmp_path / "logs", version, log_line(1, up_tx=up_tx), log_line(2))
+        ingest.load_logs(warehouse, str(tmp_path / "logs"))
+    assert values(stored_sessions(warehouse), "id_session", "up_tx") == [(1, 12), (2, 10)]
+    assert warehouse.read(STAGING).count() == 4
+
+
+def test_a_growing_file_sends_each_report_once(warehouse, topic, tmp_path):
+    lines = [log_line(session) for session in range(5)]
+    for version, content in enumerate((lines[:2], [*lines[:3], lines[3][:9]], lines), 1):
+        write_version(tmp_path / "logs", version, *content)
+        publish.publish_logs(warehouse, str(tmp_path / "logs"), topic)
+    assert sent(topic) == [0, 1, 2, 3, 4]
+
+
+def test_folders_of_any_name_are_read_and_only_line_feeds_end_lines(spark, tmp_path):
+    for session, folder in enumerate(("plain", "_resend", "a/.old/b", "_x/_y", "_a=1", "_[1]")):
+        write_log(tmp_path, f"{folder}/{NAME}", log_line(session) + "\r", "junk\r" + log_line(9))
+    assert values(LogFolder(spark, tmp_path).reports(), "id_session") == [(n,) for n in range(6)]
+
+
+def test_a_watched_folder_sends_late_and_hidden_files_once_across_stops(spark, warehouse, reopen, logs, topic):
+    def run(warehouse):
+        query = watching.publish_watched_logs(LogFolder(spark, logs), warehouse, topic)
+        query.awaitTermination()
+        return query.name.removeprefix(warehouse.prefix)
+
+    with stopped_at(*STOPS["before_record"]):
+        run(warehouse)
+    write_log(Path(logs), "late/psx_66.3_2023-12-01 00:10:00.txt", log_line(4))
+    write_log(Path(logs), f"_resend/{NAME}", log_line(1))
+    later = reopen()
+    forget_last_batch(later, run(later))
+    run(later)
+    assert sorted(sent(topic)) == [1, 1, 2, 2, 3, 4]
+    assert values(later.read(BAD_LINES), "line_no", "reason") == [(4, "field_count")]
+
+
+def test_a_hidden_folder_that_appears_under_a_running_stream_is_found(spark, warehouse, tmp_path):
+    (tmp_path / "logs").mkdir()
+    with mock.patch.object(watching, "SWEEP_SECONDS", 0.5):
+        query = watching.watch_logs(LogFolder(spark, tmp_path / "logs"), warehouse, every="1 second")
+        try:
+            write_log(tmp_path / "arriving", NAME, log_line(1))
+            (tmp_path / "arriving").rename(tmp_path / "logs" / "_resend")
+            deadline = time.monotonic() + 120
+            while not warehouse.partitions(STAGING) and time.monotonic() < deadline:
+                time.sleep(0.2)
+        finally:
+            query.stop()
+    assert values(warehouse.read(STAGING), "id_session") == [(1,)]

@@ -6,10 +6,13 @@ from switchtally.jobs import ingest, maintenance
 from switchtally.jobs.mart import stored_sessions
 from switchtally.jobs.summaries import verify_totals
 from switchtally.operators.reports import clean_reports, typed_reports
+from switchtally.plans import upkeep
+from switchtally.streaming.upkeep import maintain
 from switchtally.warehouse import Load
 from switchtally.warehouse.tables import BAD_LINES, FACTS, PARTIALS, REPORTS, STAGING
+from tests.compare import assert_matches_sql
 from tests.rows import moscow, report, staged, values
-from tests.stops import STOPS, data_files, stopped_at
+from tests.stops import STOPS, data_files, local_path, stopped_at
 
 AS_OF = moscow("2024-01-10 06:00:00")
 
@@ -58,7 +61,7 @@ def test_retention_goes_by_landing_time_and_spares_the_totals(aged):
     assert values(aged.read(STAGING), "seq") == values(aged.read(REPORTS), "seq") == [(2,)]
     assert aged.folder.glob("stg/traffic/*/*") == ["stg/traffic/" + aged.partitions(STAGING)[0].path]
     assert [partition.place for partition in aged.partitions(STAGING)] == ["ingest_day=20240107"]
-    assert data_files(aged, PARTIALS) == totals and aged.leftovers() == []
+    assert data_files(aged, PARTIALS) == totals and aged.leftovers() == {}
 
     remaining = [data_files(aged, table) for table in FACTS]
     maintenance.apply_retention(aged, AS_OF)
@@ -76,11 +79,25 @@ def test_a_later_run_expires_rows_but_leaves_deleting_earlier_files_to_the_opera
     maintenance.apply_retention(later, AS_OF + timedelta(days=1))
     assert reopen().partitions(STAGING) == []
     assert files < data_files(later, STAGING)
-    assert set(later.leftovers()) == {
-        f"{later.location(table)}/{path.rpartition('/')[0]}"
-        for table in (STAGING, REPORTS)
-        for path in data_files(later, table)
-    }
+    paths = [f"{later.location(table)}/{path}" for table in (STAGING, REPORTS) for path in data_files(later, table)]
+    assert later.leftovers() == {path.rpartition("/")[0]: local_path(path).stat().st_size for path in paths}
+
+
+def test_upkeep_keeps_reports_as_long_as_asked_and_reports_what_it_leaves_behind(aged, reopen):
+    later = reopen()
+    leftovers = maintain(later, AS_OF, keep=timedelta(days=5))
+    assert values(later.read(REPORTS), "seq") == [(1,), (2,)]
+    assert leftovers == later.leftovers() and min(leftovers.values()) > 0
+    assert any(path.endswith("ingest_day=20240104") for path in leftovers)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_scheduled_runs_account_for_content_and_storage(spark, folders, tables):
+    accounts = upkeep.scheduled_retention(spark, folders[tables])
+    assert_matches_sql(accounts.drop("live_size", "leftover_size"), upkeep.RETAINED_CONTENT_SQL, folders[tables])
+    assert all((live > 0) == (kept > 0) for kept, live in values(accounts, "kept", "live_size"))
+    last_run = values(accounts, "as_of", "layer", "leftover_size")[-3:]
+    assert [(layer, size > 0) for _, layer, size in last_run] == [("dds", False), ("ods", True), ("stg", True)]
 
 
 def test_small_loads_are_gathered_once_they_pile_up(spark, warehouse):

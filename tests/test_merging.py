@@ -1,17 +1,19 @@
 """Merging loads of reports into a filled warehouse."""
 
+from unittest import mock
+
 import pytest
 
-from switchtally.jobs import ingest, maintenance
+from switchtally.jobs import ingest, layers, maintenance
 from switchtally.jobs.layers import current_reports
 from switchtally.jobs.mart import stored_sessions
 from switchtally.operators.reports import clean_reports, typed_reports
 from switchtally.operators.sessions import roll_up
-from switchtally.warehouse import lookups
+from switchtally.warehouse import loads, lookups
 from switchtally.warehouse.tables import BAD_MESSAGES, BAD_REPORTS, REPORTS
 from tests.compare import final_plan
 from tests.rows import frame, message, moscow, report, staged, values
-from tests.stops import STOPS, stopped_at
+from tests.stops import STOPS, data_files, stopped_at
 
 ONE, TWO, THREE = (f"2024-01-01 {hour}:00:00" for hour in (13, 14, 15))
 
@@ -80,6 +82,8 @@ def test_messages_merged_after_a_stop_and_again_count_once(spark, warehouse, reo
     assert values(later.read(BAD_REPORTS), "seq", "reason") == [(3, "bad_end")]
     ingest.upsert_messages(later, messages, "same-messages")
     assert values(stored_sessions(later), "up_tx") == [(17,)]
+    assert values(current_reports(later), "up_tx") == [(7,), (10,)]
+    maintenance.compact_reports(later)
     assert values(later.read(REPORTS), "up_tx") == [(7,), (10,)]
 
 
@@ -90,6 +94,36 @@ def test_a_later_end_wins_after_all_reports_have_expired(spark, warehouse):
     assert values(stored_sessions(warehouse), "end_session", "up_tx") == [(moscow(ONE), 20)]
 
 
+def test_copies_and_corrections_of_expired_reports_give_what_one_load_would(spark, warehouse, reopen):
+    def in_logs(parts):
+        names = {"a": "psx_62.0_2024-01-01 23:50:00.csv", "b": "no log name"}
+        return [{**fields, "source_file": names[fields["source_file"]]} for fields in parts]
+
+    deliveries = [in_logs(parts) for parts in (*LOADS, LOADS[2])]
+    for number, parts in enumerate(deliveries):
+        run = reopen()
+        maintenance.apply_retention(run, "2024-02-01")
+        assert run.partitions(REPORTS) == []
+        ingest.load_reports(run, staged(spark, numbered(parts)), f"load-{number}")
+        at_once = clean_reports(staged(spark, numbered(sum(deliveries[: number + 1], []))))
+        assert values(stored_sessions(run)) == values(roll_up(at_once))
+
+
+def test_a_merge_parses_its_times_once_and_rewrites_nothing(spark, warehouse):
+    ingest.load_reports(warehouse, staged(spark, numbered(part(n, "a") for n in range(100))), "history")
+    files = data_files(warehouse, REPORTS)
+    with (
+        mock.patch.object(layers, "materialized", wraps=layers.materialized) as scratch,
+        mock.patch.object(loads, "_writer", wraps=loads._writer) as writer,
+        mock.patch.object(layers.Extent, "of", wraps=layers.Extent.of) as extent,
+    ):
+        ingest.load_reports(warehouse, staged(spark, numbered([part(1, "a", ONE)])), "resent")
+    computed = [call.args[0] for call in scratch.mock_calls + extent.mock_calls]
+    computed += [call.args[1] for call in writer.mock_calls]
+    assert sum("RLIKE" in rows._jdf.queryExecution().analyzed().toString() for rows in computed) == 1
+    assert files < data_files(warehouse, REPORTS) and warehouse.read(REPORTS).count() == 101
+
+
 def test_loading_an_hour_again_replaces_only_that_hour(spark, warehouse):
     def load(*rows):
         ingest.load_hourly_totals(warehouse, clean_reports(staged(spark, list(rows))))

@@ -25,12 +25,12 @@ def test_query_matches_its_statement(outcomes, name, tables):
     outcomes[name, tables].result()
 
 
-def test_only_estimates_and_models_lack_a_statement():
+def test_only_estimates_models_and_measured_sizes_lack_a_statement():
     assert set(QUERIES) - set(STATEMENTS) == {
         "approx_active_subscribers",
         "approx_session_quantiles",
         "compromise_classifier",
-        "shard_by_subscriber",
+        "scheduled_retention",
         "switch_load_forecast",
         "usage_segments",
     }

@@ -1,5 +1,7 @@
 """The session view on a hand-made example whose expected rows were worked out on paper."""
 
+from unittest import mock
+
 import pytest
 
 from switchtally.jobs import dashboard, ingest, mart
@@ -8,6 +10,7 @@ from switchtally.operators.reports import clean_reports
 from switchtally.plans.usage import client_usage_statement
 from switchtally.warehouse import Warehouse
 from switchtally.warehouse.tables import PARTIALS
+from tests.compare import final_plan
 from tests.rows import client, frame, moscow, report, staged, values
 from tests.stops import data_files
 
@@ -141,3 +144,29 @@ def test_the_latest_sessions_are_exact_when_later_reports_move_starts_back(spark
     ingest.load_hourly_totals(warehouse, clean_reports(staged(spark, closed + corrections)))
     latest = mart.latest_closed_sessions(warehouse, 2).collect()
     assert [row.id_session for row in latest] == [backdated, backdated + 1]
+
+
+def test_the_view_reads_resolved_profiles_and_not_the_exports(filled):
+    plan = final_plan(mart.session_view(filled))
+    assert plan.count("FileScan") == 3 and plan.count("Exchange hashpartitioning") == 1
+    assert "documents" not in plan and "SortAggregate" not in plan
+
+
+def test_searches_by_start_skip_the_partitions_of_other_days(spark, warehouse):
+    def on_day(day, number):
+        noon = f"2024-01-{day:02} 12:00:0{number}"
+        times = {"start_session": noon, "end_session": noon, "created_at": moscow(noon)}
+        return report(10 * day + number, id_session=10 * day + number, **times)
+
+    def days_read(search, *arguments):
+        with mock.patch.object(warehouse, "read", wraps=warehouse.read) as read:
+            sessions = values(search(warehouse, *arguments), "id_session")
+        chosen = [part for call in read.mock_calls if call.args[0] == PARTIALS for part in call.args[1]]
+        return [session for (session,) in sessions], {part.values["ingest_day"] for part in chosen}
+
+    rows = [on_day(day, number) for day in (1, 11, 21) for number in range(4)]
+    ingest.load_hourly_totals(warehouse, clean_reports(staged(spark, rows)))
+    assert days_read(mart.latest_closed_sessions, 2) == ([212, 213], {"20240121"})
+    assert days_read(mart.sessions_started, "2024-01-11 12:00:02", "2024-01-12") == ([112, 113], {"20240111"})
+    assert days_read(mart.latest_closed_sessions, 5)[0] == [113, 210, 211, 212, 213]
+    assert len(days_read(mart.latest_closed_sessions, 20_000)[0]) == 12

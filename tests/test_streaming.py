@@ -1,9 +1,11 @@
 """Each stream on a few hand-made batches, restarted after each and given the last one twice."""
 
 import threading
+from datetime import timedelta
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from switchtally.jobs import maintenance
 from switchtally.jobs.dimensions import replace_dimensions
@@ -13,8 +15,9 @@ from switchtally.operators.heavy_hitters import heavy_subscribers
 from switchtally.sources.switch_logs import LogFolder
 from switchtally.sources.topics import FolderTopic
 from switchtally.streaming import alerts, ingest, monitors, stages, upkeep
-from switchtally.streaming.runner import staging_stream
-from switchtally.warehouse.tables import BAD_LINES, BAD_MESSAGES, BAD_REPORTS, REPORTS, STAGING
+from switchtally.streaming.followers import staging_stream
+from switchtally.streaming.logs import watch_logs
+from switchtally.warehouse.tables import BAD_LINES, BAD_MESSAGES, BAD_REPORTS, EXPIRED_REPORTS, REPORTS, STAGING
 from tests.rows import client, frame, log_line, message, moscow, report, staged, values, write_log
 from tests.stops import STOPS, data_files, forget_last_batch, stopped_at
 
@@ -85,9 +88,9 @@ def test_dealing_out_a_small_batch_does_not_multiply_its_files(spark, warehouse,
 def test_a_file_that_appears_after_newer_ones_is_ingested_once(spark, warehouse, tmp_path):
     write_log(tmp_path / "logs", "psx_66.1_2024-01-02 00:20:00.txt", log_line(1), "cut|off")
     logs = LogFolder(spark, tmp_path / "logs")
-    finish(ingest.watch_logs(logs, warehouse, to_mart=True), warehouse, repeat=True)
+    finish(watch_logs(logs, warehouse, to_mart=True), warehouse, repeat=True)
     write_log(tmp_path / "logs", "late/psx_62.0_2024-01-02 00:10:00.csv", log_line(1))
-    finish(ingest.watch_logs(logs, warehouse, to_mart=True), warehouse)
+    finish(watch_logs(logs, warehouse, to_mart=True), warehouse)
     assert values(stored_sessions(warehouse), "up_tx") == [(20,)]
     assert len(set(values(warehouse.read(STAGING), "seq"))) == 2
     assert values(warehouse.read(BAD_LINES), "line_no") == [(3,)]
@@ -101,6 +104,52 @@ def test_every_delivery_counts_but_rows_moved_by_retention_do_not(warehouse):
     assert values(stored_sessions(warehouse), "up_tx") == [(20,)]
 
 
+@pytest.mark.parametrize("files", ["deleted", "left_behind"])
+def test_a_follower_started_after_retention_gets_each_remaining_row_once(spark, warehouse, reopen, files):
+    rows = [distinct_report(hour, created_at=moscow(f"2024-01-01 {hour}:00")) for hour in (10, 15, 20)]
+    load_staging(warehouse, staged(spark, rows), "early")
+    for hour in (12, 18):
+        maintenance.apply_retention(warehouse if files == "deleted" else reopen(), f"2024-01-04 {hour}:00")
+    finish(stages.normalize(staging_stream(warehouse), warehouse), warehouse)
+    delivered = [seq for (seq,) in values(warehouse.read(REPORTS), "seq")]
+    assert delivered == ([20] if files == "deleted" else [10, 15, 20])
+
+
+def test_a_copy_is_still_known_after_the_first_one_expired(warehouse):
+    follow(warehouse, stages.deduplicate, [report(1)])
+    upkeep.maintain(warehouse, "2024-02-01")
+    load_staging(warehouse, staged(warehouse.spark, [report(2), distinct_report(3)]), "late")
+    finish(stages.deduplicate(staging_stream(warehouse), warehouse), warehouse)
+    assert values(warehouse.read(stages.FIRST_COPIES), "seq") == [(3,)]
+
+
+@pytest.mark.parametrize(
+    "job, state",
+    [(alerts.emit_session_closes, alerts.OPEN_SESSIONS), (alerts.raise_usage_alerts, alerts.USAGE_SO_FAR)],
+    ids=["closes", "alerts"],
+)
+def test_a_small_batch_writes_only_its_own_share_of_a_large_state(spark, warehouse, job, state):
+    def land(count, file):
+        fields = {name: F.lit(value) for name, value in report(0, source_file=file).items()}
+        own = {"id_session": F.col("id"), "id_subscriber": F.col("id"), "seq": F.col("id") + len(file) * 10**6}
+        load_staging(warehouse, spark.range(count).withColumns({**fields, **own}), file)
+        finish(job(staging_stream(warehouse), warehouse), warehouse)
+        return data_files(warehouse, state)
+
+    assert land(100_000, "many") < land(10, "a-few")
+    assert warehouse.read(state).count() == 100_010
+    upkeep.maintain(warehouse, END)
+    assert values(warehouse.read(state).groupBy("reports").count()) == [(1, 99_990), (2, 10)]
+
+
+def test_a_backlog_is_taken_in_portions_and_in_full(spark, warehouse, tmp_path):
+    topic = FolderTopic(spark, tmp_path / "topic", bytes_per_trigger=1)
+    for seq in (1, 2):
+        frame(spark, "report_messages", [message(report(seq))]).coalesce(1).write.parquet(topic.address, "append")
+    finish(ingest.land_topic(topic.stream(), warehouse), warehouse)
+    assert len(warehouse.partitions(STAGING)) == 2 and values(warehouse.read(STAGING), "seq") == [(1,), (2,)]
+
+
 def test_only_the_first_copy_is_passed_on(warehouse):
     respelled = report(4, start_session="1.1.2024 12:00:00", up_tx=4)
     follow(warehouse, stages.deduplicate, [report(2, up_tx=2), report(1)], [distinct_report(3), respelled])
@@ -115,6 +164,7 @@ def test_a_session_is_reported_at_its_first_close_only(warehouse):
     follow(warehouse, alerts.emit_session_closes, first, second)
     closes = warehouse.read(alerts.SESSION_CLOSES)
     assert values(closes, "id_session", "close_seq", "reports", "up_tx") == [(1, 4, 2, 20), (2, 2, 1, 10)]
+    upkeep.maintain(warehouse, END)
     assert warehouse.read(alerts.OPEN_SESSIONS).isEmpty()
 
 
@@ -160,19 +210,21 @@ def test_plan_traffic_picks_up_a_new_export(spark, warehouse, topic):
     assert totals == [(5, "Unknown", 1), (6, "Unknown", 1)]
 
 
-def test_upkeep_beside_a_running_stream_never_changes_the_totals(warehouse, topic):
-    with upkeep.background_upkeep(warehouse, pause_seconds=0.1):
+@pytest.mark.parametrize("keep_days", [3, 0], ids=["compacting", "expiring"])
+def test_upkeep_beside_a_stream_with_copies_never_changes_the_totals(warehouse, topic, keep_days):
+    with upkeep.background_upkeep(warehouse, pause_seconds=0.1, keep=timedelta(keep_days)):
         query = ingest.topic_to_mart(topic.stream(), warehouse, every="100 milliseconds")
         try:
             for count in (1, 2):
-                send(topic, message(distinct_report(count)))
+                send(topic, *(message(distinct_report(seq)) for seq in range(count)))
                 query.processAllAvailable()
                 for _ in range(4):
                     with warehouse.reading():
                         assert values(stored_sessions(warehouse), "up_tx") == [(10 * count,)]
         finally:
             query.stop()
-    assert any(part.load_id.startswith("compacted") for part in warehouse.partitions(REPORTS))
+    table, label = (REPORTS, "compacted") if keep_days else (EXPIRED_REPORTS, "retained")
+    assert any(part.load_id.startswith(label) for part in warehouse.partitions(table))
 
 
 def test_failed_upkeep_is_tried_again_and_reported(warehouse):
