@@ -24,6 +24,7 @@ from switchtally.llm.scratch import Keep, scratch_tables
 from switchtally.llm.shingles import shingle_sets
 
 MOST_EDITS = 2
+_LEAST_EXAMPLES = 3
 
 # A word, which may hide letters behind signs as in "id!ot", or any other single character.
 _TOKEN = r"[\pL\pN\pM]+(?:['’!*@$]+[\pL\pN\pM]+)*|\S"
@@ -73,9 +74,12 @@ class _Tokens:
         self.vocabulary, self.codes = parts.vocabulary, tokens.values.to_numpy()
         self.bounds = tokens.offsets.to_numpy()[offsets_of(words.counts)]
 
+    def is_among(self, words: Sequence[str]) -> np.ndarray:
+        """Marks the entries of the vocabulary that are one of ``words``."""
+        return pc.is_in(self.vocabulary, pa.array(words, self.vocabulary.type)).to_numpy(zero_copy_only=False)
+
     def _places_of(self, cues: str) -> np.ndarray:
-        is_cue = pc.is_in(self.vocabulary, pa.array(cues.split())).to_numpy(zero_copy_only=False)
-        return np.flatnonzero(is_cue[self.codes])
+        return np.flatnonzero(self.is_among(cues.split())[self.codes])
 
     def context_scores(self, places: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The product of the factors of the cues around each place, within its own text."""
@@ -159,27 +163,46 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
     return families.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id"))
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice and word, the number of examples that hold it and of toxic ones among them."""
+def _count_words(batches: Iterable[pa.RecordBatch], terms: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Per slice and word: its ``holders`` among the examples without any of ``terms``, and the toxic ones.
+
+    The empty word counts all those examples.
+    """
     for batch in text_slices(batches):
-        tokens, size = _Tokens(batch["text"]), batch.num_rows
+        tokens, size, labels = _Tokens(batch["text"]), batch.num_rows, batch["label"].to_numpy()
         pairs = np.sort(tokens.codes.astype(np.int64) * size + np.repeat(np.arange(size), np.diff(tokens.bounds)))
         codes, rows = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
-        toxic = np.bincount(codes[batch["label"].to_numpy()[rows] == 1], minlength=len(tokens.vocabulary))
-        counts = pa.record_batch({"word": tokens.vocabulary, "holders": np.bincount(codes), "toxic": toxic})
-        yield counts.filter(pc.greater(pc.utf8_length(tokens.vocabulary), 1))
+        is_open = np.bincount(rows[tokens.is_among(terms)[codes]], minlength=size) == 0
+        holders, toxic = (
+            np.append(np.bincount(codes[chosen[rows]], minlength=len(tokens.vocabulary)), chosen.sum())
+            for chosen in (is_open, is_open & (labels == 1))
+        )
+        words = pa.concat_arrays([tokens.vocabulary, pa.array([""], tokens.vocabulary.type)])
+        counts = pa.record_batch({"word": words, "holders": holders, "toxic": toxic})
+        yield counts.filter((holders > 0) & (pc.utf8_length(words).to_numpy() != 1))
+
 
+def _further_terms(examples: DataFrame, terms: Sequence[str], most: int, keep: Keep) -> list[str]:
+    """The words that mark the examples which ``terms`` miss.
 
-def _learn_terms(examples: DataFrame, base_rate: float, max_terms: int, keep: Keep) -> list[str]:
-    """The words whose texts are mostly toxic, and more often so than chance explains among so many words."""
-    counts = examples.select("label", "text").mapInArrow(_count_words, "word string, holders long, toxic long")
+    Their texts must be mostly toxic, and more often so than chance explains among so many words.
+    """
+    counts = examples.select("label", "text").mapInArrow(
+        lambda batches: _count_words(batches, terms), "word string, holders long, toxic long"
+    )
     words = keep(counts.groupBy("word").agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic")))
     toxic, holders = F.col("toxic"), F.col("holders")
-    rate = toxic / holders
-    of_clean = F.coalesce((holders - toxic) * F.log((1 - rate) / (1 - base_rate)), F.lit(0.0))
-    surprise = toxic * F.log(rate / base_rate) + of_clean
-    telling = words.filter((rate >= (1 + base_rate) / 2) & (surprise > math.log(words.count() + 1)))
-    return [row.word for row in telling.orderBy(surprise.desc(), "word").limit(max_terms).collect()]
+    n_words, n_examples, n_toxic = words.agg(F.count("*"), F.max(holders), F.max(toxic)).first()
+    if not n_toxic:
+        return []
+    rate, base_rate = toxic / holders, _base_rate(n_toxic, n_examples)
+    surprise = toxic * F.log(rate / base_rate) + F.zeroifnull((holders - toxic) * F.log((1 - rate) / (1 - base_rate)))
+    telling = words.filter((toxic >= _LEAST_EXAMPLES) & (rate >= (2 + base_rate) / 3) & (surprise > math.log(n_words)))
+    return [row.word for row in telling.orderBy(surprise.desc(), "word").limit(most).collect() if row.word]
+
+
+def _base_rate(toxic: int, examples: int) -> float:
+    return (toxic + 0.5) / (examples + 1)
 
 
 def _strengths(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
@@ -239,8 +262,10 @@ def train_toxicity(
     with scratch_tables() as keep:
         distinct = keep(_one_per_family(labelled_examples(docs, labels, column, max_examples)))
         examples = keep(labelled_examples(docs, distinct, "label", max_examples))
-        count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        base_rate = (toxic + 0.5) / (count + 1)
-        learned = _learn_terms(examples, base_rate, max_terms, keep)
-        terms = list(dict.fromkeys([*(term.lower() for term in known_terms), *learned]))
+        base_rate = _base_rate(*examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first())
+        known, learned = list(dict.fromkeys(term.lower() for term in known_terms)), []
+        # Once the common terms are set aside, those of rarer languages or kinds of abuse stand out.
+        for _ in range(2):
+            learned += _further_terms(examples, known + learned, max_terms - len(learned), keep)
+        terms = known + learned
         return _calibrate(keep(find_terms(examples, terms, ("label",))), terms, base_rate)
