@@ -1,5 +1,6 @@
 """Intermediate tables on shared storage, which cut lineage and outlive any executor."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
@@ -11,16 +12,26 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Keep = Callable[[DataFrame], DataFrame]
 
+# Per session with writes under way: the setting that each of them must leave behind if it ends last.
+_settings: dict[SparkSession, list[str]] = {}
+_changing = threading.Lock()
+
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark release a write's shuffle files when it ends, since nothing can need them again."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    with _changing:
+        saved = _settings.setdefault(spark, [])
+        saved.append(saved[0] if saved else spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        with _changing:
+            before = saved.pop()
+            if not saved:
+                del _settings[spark]
+                spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def stored(rows: DataFrame) -> DataFrame:
