@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -13,12 +13,17 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
-def words_of(text: Column) -> Column:
-    """The runs of characters other than ASCII white space."""
+def split_at_blanks(text: Column, blanks: str = "\t\n\v\f\r") -> Column:
+    """The parts of a text between spaces and other ``blanks``, empty ones included."""
     # Splitting at one fixed character needs no regular expression, which makes it much faster.
-    for blank in "\t\n\v\f\r":
+    for blank in blanks:
         text = F.replace(text, F.lit(blank), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+    return F.split(text, " ")
+
+
+def words_of(text: Column) -> Column:
+    """The runs of characters other than ASCII white space."""
+    return F.array_remove(split_at_blanks(text), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -45,6 +50,12 @@ def keyed(docs: DataFrame, *also: str) -> DataFrame:
     return docs.select(row_key(*also).alias("key"), F.struct("*").alias("row"))
 
 
+def one_row_per(rows: DataFrame, key: str) -> DataFrame:
+    """Any one of the rows that share a key. Spark drops most others before they are shuffled."""
+    turn = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return rows.withColumn("turn", turn).filter(F.col("turn") == 1).drop("turn")
+
+
 def ceil_div(dividend: Column, divisor: Column | int) -> Column:
     """Exact division of whole numbers that are not negative, upward."""
     return F.call_function("div", dividend.cast("long") + divisor - 1, F.lit(divisor))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchtally.llm.batches import lists_of, map_texts
-from switchtally.llm.columns import ceil_div, keyed, row_key
+from switchtally.llm.columns import ceil_div, keyed, one_row_per, row_key
 from switchtally.llm.metric_regions import BOTH, MOST_PIVOTS, SAMPLE, divide_chunk, join_region
 from switchtally.llm.scratch import Keep, scratch_tables, stored
 from switchtally.llm.shingles import shingle_sets
@@ -81,15 +81,10 @@ def _not_alone(sets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 def _points(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """The ``node``, ``copies`` and all ``shingles`` of some sets."""
     texts = docs.select(row_key().alias("key"), "text").join(sets.hint("shuffle_hash"), "key")
-    once = _one_row_per(texts, "key")
+    once = one_row_per(texts, "key")
     return map_texts(once, lambda some: [_as_lists(shingle_sets(some, width))], "shingles array<long>", ("node", "copies"))
 
 
-def _one_row_per(rows: DataFrame, key: str) -> DataFrame:
-    turn = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    return rows.withColumn("turn", turn).filter(F.col("turn") == 1).drop("turn")
-
-
 def _islands(points: DataFrame, percent: int, keep: Keep) -> DataFrame:
     """The first regions, as ``region``, ``node``, ``weight`` and ``side``.
 
@@ -212,4 +207,4 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The one row of each component that has the least id, with all its columns; a repeated row stays once."""
     firsts = _classes(docs, settings).filter(F.col("key") == F.col("first")).select("key").distinct()
-    return _one_row_per(keyed(docs).join(firsts.hint("shuffle_hash"), "key", "left_semi"), "key").select("row.*")
+    return one_row_per(keyed(docs).join(firsts.hint("shuffle_hash"), "key", "left_semi"), "key").select("row.*")

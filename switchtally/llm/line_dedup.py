@@ -7,181 +7,236 @@ set rules out most other pairs, and those left are verified. No filter can lose
 
 Only the existence of an earlier match matters, so no group of similar lines is expanded into its pairs:
 
-1. Equal sets are aggregated, and only the first goes on.
-2. A semi-join finds the few *suspects* that have any partner under the filters.
-3. Each suspect is verified against its neighbours in the lists of its prefix words, which settles most.
-4. Only the rest are joined with all earlier suspects.
+1. Of equal lines only the first goes on.
+2. A semi-join finds the few prefix words, the *hits*, through which a line has any partner at all.
+3. A line is verified against its neighbours in the lists of its hits, which settles most.
+4. Only the rest are joined with all earlier lines in those lists.
 
-Everything is a DataFrame operation. Words are compared by 56-bit hashes.
+Everything is a DataFrame operation. The filters know a word by its hash slot, which can only make lines
+seem more alike; verification compares 64-bit hashes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from switchtally.llm.columns import WORD, ceil_div, computed_once, keyed, row_key, whole_text, words_of
+from switchtally.llm.columns import (
+    WORD,
+    ceil_div,
+    computed_once,
+    keyed,
+    one_row_per,
+    row_key,
+    split_at_blanks,
+    whole_text,
+)
 from switchtally.llm.scratch import Keep, scratch_tables, stored
 
-_SET = ("digest", "low_bits", "high_bits")
-# A token is its word's hash below the word's rarity class, the binary logarithm of its count.
-_HASH_BITS = 56
+# A token is its word's slot below the slot's rarity class, the binary logarithm of its count.
+_SLOT_BITS = 24
 # From this class on a word is hot, and its list is never scanned in one piece.
 _HOT_CLASS = 14
-# Lists are salted into parts of up to two to this power lines to find neighbours.
+# Lines that share a word are salted into parts of up to two to this power before they are sorted.
 _SALTED_CLASS = 9
-# Bitmaps say little about long lines, so a suspect must share one more prefix word per so many words.
-_EXTRA_EVERY = 32
-
-
-class _Rarity:
-    """The class of each hash slot, counted over all words. Any order of tokens keeps the join exact."""
-
-    def __init__(self, docs: DataFrame, slots: int, keep: Keep):
-        self._mask = slots - 1
-        words = docs.select(F.explode_outer(words_of(F.lower(whole_text()))).alias("word"))
-        counts = words.groupBy(F.xxhash64("word").bitwiseAND(self._mask).alias("slot")).count()
-        # Eight classes travel in one number, and zeros stand in for unused slots.
-        packed = (
-            counts.selectExpr("slot div 8 AS id", "shiftleft(floor(log2(count)), int(slot % 8 * 8)) AS bytes")
-            .union(docs.sparkSession.range(slots // 8).selectExpr("id", "0L"))
-            .groupBy("id")
-            .agg(F.bit_or("bytes").alias("bytes"))
-        )
-
-        def unpack(eight: Column) -> Column:
-            return F.array(*(F.shiftleft(F.shiftright(eight, 8 * place), _HASH_BITS) for place in range(8)))
+# Bitmaps say little about long lines, so a pair must share one more prefix word per so many words.
+_EXTRA_EVERY = 64
+_COUNTERS_PER_ROW = 8
 
-        in_order = F.sort_array(F.collect_list(F.struct("id", "bytes")))["bytes"]
-        self._classes = keep(packed.agg(F.flatten(F.transform(in_order, unpack)).alias("classes")))
 
-    def tokenized(self, lines: DataFrame) -> DataFrame:
-        """Replace ``line`` by its ordered ``tokens``; lines without words go."""
+def _hashed_words(hashed: Callable[[Column], Column]) -> Column:
+    """The distinct hashes of the lower-cased words of ``line``."""
+    parts = split_at_blanks(F.lower("line"), "\t\v\f\r")
+    return F.array_except(F.transform(parts, lambda part: hashed(part)), F.array(hashed(F.lit(""))))
 
-        def token(hashed: Column) -> Column:
-            rarity = F.col("classes")[hashed.bitwiseAND(self._mask).cast("int")]
-            return F.coalesce(rarity.bitwiseOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS)), F.lit(0))
 
-        hashes = F.array_distinct(F.transform(words_of(F.lower("line")), lambda word: F.xxhash64(word)))
-        others = [name for name in lines.columns if name != "line"]
-        # The classes must be named only once. The optimiser then reads them in place, and copies none into a row.
-        return (
-            lines.withColumn("classes", self._classes.scalar())
-            .select(*others, F.sort_array(F.transform(hashes, token)).alias("tokens"))
-            .select(*others, computed_once(F.col("tokens")).alias("tokens"))
-            .filter(F.size("tokens") > 0)
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Per line: its ``place``, a ``digest`` of its text, and the 32-bit ``hashes`` of its words."""
+    return (
+        docs.select(row_key().alias("key"), F.split(whole_text(), "\n").alias("lines"))
+        .select("key", F.posexplode_outer("lines").alias("line_no", "line"))
+        .select(
+            F.struct("key", "line_no").alias("place"),
+            F.xxhash64("line").alias("digest"),
+            _hashed_words(F.hash).alias("hashes"),
         )
+    )
+
+
+def _token_table(lines: DataFrame, bits: int) -> DataFrame:
+    """One row with the token of each slot, from counting the lines that hold it. Any order would be exact."""
+    # Several counters to a row keep the aggregate's table small enough for the processor's cache.
+    rows, lanes = (1 << bits) // _COUNTERS_PER_ROW, range(_COUNTERS_PER_ROW)
+    counts = (
+        lines.select(F.explode("hashes").alias("hashed"))
+        .select(F.shiftrightunsigned("hashed", 32 - bits).alias("slot"))
+        .selectExpr(f"slot div {_COUNTERS_PER_ROW} AS id", f"slot & {_COUNTERS_PER_ROW - 1} AS lane")
+        .groupBy("id")
+        .agg(F.array(*(F.sum((F.col("lane") == lane).cast("double")) for lane in lanes)).alias("counts"))
+    )
 
+    def token(lane: int) -> Column:
+        rarity = F.zeroifnull(F.floor(F.log2(F.col("counts")[lane])))
+        return (F.shiftleft(rarity, _SLOT_BITS) + F.col("id") * _COUNTERS_PER_ROW + lane).cast("int")
 
-def _prefix(percent: int, extra: Column | int = 0) -> Column:
-    size = F.size("tokens")
-    return F.slice("tokens", 1, (size - ceil_div(size.cast("long") * percent, 100) + 1 + extra).cast("int"))
+    page = F.struct("id", F.array(*map(token, lanes)).alias("tokens"))
+    pages = lines.sparkSession.range(rows).join(counts, "id", "left").select(page.alias("page"))
+    return pages.agg(F.flatten(F.sort_array(F.collect_list("page"))["tokens"]).alias("table"))
 
 
-def _signatures(docs: DataFrame, rarity: _Rarity, percent: int) -> DataFrame:
-    """Per line: its ``place``, and its set's ``size``, ``prefix``, ``digest`` and bitmap.
+def _signatures(lines: DataFrame, table: DataFrame, bits: int, percent: int) -> DataFrame:
+    """Per line with a word: its ``place``, ``digest``, ``size``, ``prefix`` and two halves of a bitmap.
 
-    Each token flips one of 128 bits, so two bitmaps differ in no more bits than the sets in tokens.
+    Each word flips one of 128 bits, so two bitmaps differ in no more bits than the sets in words. The
+    size counts one further word that all lines share, to make up for two words that have the same hash.
     """
-    flip = "bits ^ shiftleft({}, int(token & 63))"
-    lines = (
-        docs.select(row_key().alias("key"), F.split(whole_text(), "\n").alias("lines"))
-        .select("key", F.posexplode_outer("lines").alias("line_no", "line"))
-        .select(F.struct("key", "line_no").alias("place"), "line")
+    size = F.size("tokens").cast("long") + 1
+    length = size - ceil_div(size * percent, 100) + 1 + F.floor(size / _EXTRA_EVERY)
+    flips = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, token))"
+
+    # The table must be named only once. The optimiser then reads it in place, and copies it into no row.
+    def token(hashed: Column) -> Column:
+        return F.coalesce(F.col("table")[F.shiftrightunsigned(hashed, 32 - bits)], F.lit(0))
+
+    return (
+        lines.filter(F.size("hashes") > 0)
+        .withColumn("table", table.scalar())
+        .select("place", "digest", F.sort_array(F.transform("hashes", token)).alias("tokens"))
+        .select(
+            "place",
+            "digest",
+            size.alias("size"),
+            F.slice("tokens", 1, length.cast("int")).alias("prefix"),
+            F.expr(flips.format("1L")).alias("both_halves"),
+            F.expr(flips.format("bigint(getbit(token, 6))")).alias("high_bits"),
+        )
+        .withColumn("low_bits", F.col("both_halves").bitwiseXOR(F.col("high_bits")))
+        .drop("both_halves")
+    )
+
+
+def _salt(token: Column, *identity: str) -> Column:
+    """Deals the lines that hold a token into as many parts as its count requires."""
+    parts = F.pow(2, F.greatest(F.shiftright(token, _SLOT_BITS) + 1 - _SALTED_CLASS, F.lit(0)))
+    return F.pmod(F.xxhash64(token, *identity), parts.cast("long"))
+
+
+def _marked_copies(lines: DataFrame) -> DataFrame:
+    """Give each line an ``id``, and take away the ``prefix`` of those that follow an equal one in their part."""
+    equal = Window.partitionBy("digest", "low_bits", "salt").orderBy("place")
+    return (
+        lines.withColumn("salt", _salt(F.col("prefix")[0], "place"))
+        .withColumns({"turn": F.row_number().over(equal), "rank": F.rank().over(equal)})
+        # Repeated rows bring the same place several times, and it counts once.
+        .filter(F.col("turn") == F.col("rank"))
+        .withColumns({"prefix": F.when(F.col("rank") == 1, F.col("prefix")), "id": F.monotonically_increasing_id()})
+        .drop("digest", "salt", "turn", "rank")
     )
-    return rarity.tokenized(lines).select(
-        "place",
-        F.size("tokens").alias("size"),
-        _prefix(percent).alias("prefix"),
-        F.xxhash64("tokens").alias("digest"),
-        F.expr(f"aggregate(tokens, 0L, (bits, token) -> {flip.format('(~token & 64) >> 6')}) AS low_bits"),
-        F.expr(f"aggregate(tokens, 0L, (bits, token) -> {flip.format('(token & 64) >> 6')}) AS high_bits"),
+
+
+def _may_match(percent: int) -> Column:
+    """The bitmap, length and positional filters on two lines' postings ``a`` and ``b`` of the same token."""
+    a, b = F.col("a.size"), F.col("b.size")
+    return (
+        ((100 + percent) * _differing() <= (100 - percent) * (a + b))
+        & (100 * F.least(a, b) >= percent * F.greatest(a, b))
+        & ((100 + percent) * (F.least("a.rest", "b.rest") + _extra()) >= percent * (a + b))
+        & (F.col("a.id") != F.col("b.id"))
     )
 
 
-def _postings(sets: DataFrame, *columns: str) -> DataFrame:
-    """One row per prefix ``token``, with the ``rest`` of the set's tokens from that one on."""
-    entries = sets.select(*columns, *_SET, "size", F.posexplode("prefix").alias("position", "token"))
-    return entries.withColumn("rest", F.col("size") - F.col("position")).drop("position")
+def _differing() -> Column:
+    return F.expr("bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)")
+
+
+def _extra() -> Column:
+    return F.expr(f"least(a.size, b.size) div {_EXTRA_EVERY}")
 
 
-def _may_match(percent: int, extra: Column | int = 0) -> Column:
-    """The bitmap, length and positional filters on postings ``a`` and ``b`` of the same token."""
-    a, b = F.col("a.size").cast("long"), F.col("b.size").cast("long")
-    differing = F.expr("bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)")
-    reachable = F.least("a.rest", "b.rest").cast("long") + extra
+def _hits(lines: DataFrame, percent: int) -> DataFrame:
+    """The postings that may have a partner; those of hot words are taken untested.
+
+    A posting is a ``token`` of a line's prefix, with the ``rest`` of its tokens from that one on.
+    """
+    entries = lines.select("id", "size", "low_bits", "high_bits", F.posexplode("prefix").alias("position", "token"))
+    postings = entries.withColumn("rest", F.col("size") - F.col("position")).drop("position")
+    rarity = F.shiftright("token", _SLOT_BITS)
+    others = (F.col("a.token") == F.col("b.token")) & _may_match(percent)
+    tested = postings.filter(rarity.between(1, _HOT_CLASS - 1))
+    paired = tested.alias("a").join(tested.alias("b").hint("merge"), others, "left_semi")
+    hits = paired.union(postings.filter(rarity >= _HOT_CLASS))
+    return hits.hint("shuffle_hash").join(lines.filter(F.col("prefix").isNotNull()).select("id", "place"), "id")
+
+
+def _word_sets(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """The ``id``, ``place`` and 64-bit ``words`` of the lines with hits, read from their texts again."""
+    suspects = hits.select("place.*", "id").distinct()
+    wanted = suspects.groupBy("key").agg(F.collect_list(F.struct("id", "line_no")).alias("wanted"))
+    chosen = F.transform("wanted", lambda one: one.withField("line", F.col("lines")[one["line_no"]]))
     return (
-        (100 * F.least(a, b) >= percent * F.greatest(a, b))
-        & ((100 + percent) * reachable >= percent * (a + b))
-        & ((100 + percent) * differing <= (100 - percent) * (a + b))
+        docs.select(row_key().alias("key"), "text")
+        .join(wanted.hint("shuffle_hash"), "key")
+        .select("key", "wanted", computed_once(F.split(whole_text(), "\n")).alias("lines"))
+        .select("key", chosen.alias("chosen"))
+        .transform(one_row_per, "key")
+        .select("key", F.inline_outer("chosen"))
+        .select("id", F.struct("key", "line_no").alias("place"), _hashed_words(F.xxhash64).alias("words"))
     )
 
 
-def _suspects(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that may match any other. Those with a hot word in their prefix are suspects untested."""
-    first_hot = _HOT_CLASS << _HASH_BITS
-    postings = _postings(sets).filter(F.col("token") < first_hot)
-    others = (F.col("a.token") == F.col("b.token")) & (F.col("a.digest") != F.col("b.digest"))
-    paired = postings.alias("a").join(postings.alias("b").hint("merge"), others & _may_match(percent), "left_semi")
-    untested = sets.filter(F.element_at("prefix", -1) >= first_hot)
-    digests = paired.select("digest").union(untested.select("digest")).distinct()
-    return sets.select("place", *_SET, "size").join(digests, "digest", "left_semi")
-
-
-def _with_tokens(docs: DataFrame, suspects: DataFrame, rarity: _Rarity) -> DataFrame:
-    """Read the suspects' lines again, which is cheaper than having carried all tokens of all lines."""
-    wanted = suspects.groupBy("place.key").agg(F.collect_list(F.struct("*")).alias("suspects"))
-    texts = docs.select(row_key().alias("key"), "text").join(wanted.hint("shuffle_hash"), "key")
-    split = texts.select("suspects", computed_once(F.split(whole_text(), "\n")).alias("lines"))
-    lines = F.transform("suspects", lambda one: one.withField("line", F.col("lines")[one["place"]["line_no"]]))
-    return rarity.tokenized(split.select(F.inline(lines)).distinct())
-
-
-def _neighbours(postings: DataFrame) -> DataFrame:
-    """Each posting ``a`` with the one before it and the first in its part of its token's list, as ``b``."""
-    parts = F.expr(f"shiftleft(1L, int(greatest(shiftright(token, {_HASH_BITS}) + 1 - {_SALTED_CLASS}, 0)))")
-    part = Window.partitionBy("token", "salt").orderBy("a.place").rowsBetween(Window.unboundedPreceding, -1)
-    salted = postings.select("token", F.pmod(F.xxhash64("token", "digest"), parts).alias("salt"), F.struct("*").alias("a"))
-    earlier = salted.select("a", F.array(F.first("a").over(part), F.last("a").over(part)).alias("earlier"))
-    return earlier.select("a", F.explode(F.array_distinct("earlier")).alias("b"))
-
-
-def _verified(pairs: DataFrame, suspects: DataFrame, percent: int) -> DataFrame:
-    """The places of the postings ``a`` whose line is similar enough to that of their ``b``."""
-    extra = F.floor(F.least("a.size", "b.size") / _EXTRA_EVERY)
-    candidates = (
-        pairs.filter(_may_match(percent, extra))
-        .groupBy(F.col("a.place").alias("place"), F.col("b.place").alias("other"), extra.alias("extra"))
+def _likeliest_neighbours(hits: DataFrame, percent: int) -> DataFrame:
+    """Per ``id``, the most alike ``other`` among the lines just before it, or first, in its parts of lists."""
+    part = Window.partitionBy("token", "salt").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    posting = F.struct("id", "size", "rest", "low_bits", "high_bits")
+    return (
+        hits.select("token", "place", _salt(F.col("token"), "id").alias("salt"), posting.alias("a"))
+        .select("a", F.array(F.first("a").over(part), F.last("a").over(part)).alias("earlier"))
+        .select("a", F.explode("earlier").alias("b"))
+        .filter(_may_match(percent))
+        .groupBy("a.id")
+        .agg(F.min_by("b.id", _differing()).alias("other"))
+    )
+
+
+def _all_earlier(unsettled: DataFrame, hits: DataFrame, percent: int) -> DataFrame:
+    """Each ``id`` of some hits with every earlier ``other`` that passes the filters."""
+    is_earlier = (F.col("a.token") == F.col("b.token")) & _may_match(percent) & (F.col("b.place") < F.col("a.place"))
+    return (
+        hits.alias("b")
+        .join(unsettled.alias("a"), is_earlier)
+        .groupBy("a.id", F.col("b.id").alias("other"), _extra().alias("extra"))
         .count()
         .filter(F.col("count") > F.col("extra"))
     )
-    others = suspects.select(F.col("place").alias("other"), F.col("tokens").alias("other_tokens"))
-    overlap = F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
-    is_similar = (100 + percent) * overlap >= percent * (F.size("tokens").cast("long") + F.size("other_tokens"))
-    return candidates.join(others, "other").join(suspects, "place").filter(is_similar).select("place").distinct()
 
 
-def _later_matches(suspects: DataFrame, percent: int, keep: Keep) -> DataFrame:
-    prefix = _prefix(percent, F.floor(F.col("size") / _EXTRA_EVERY))
-    postings = _postings(suspects.withColumn("prefix", prefix), "place")
-    settled = keep(_verified(_neighbours(postings), suspects, percent))
-    unsettled = _postings(suspects.withColumn("prefix", prefix).join(settled, "place", "left_anti"), "place")
-    is_earlier = (F.col("a.token") == F.col("b.token")) & (F.col("b.place") < F.col("a.place"))
-    return settled.union(_verified(postings.alias("b").join(unsettled.alias("a"), is_earlier), suspects, percent))
+def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``id`` and ``place`` of the candidates that are similar enough to their ``other``."""
+    others = sets.select(F.col("id").alias("other"), F.col("words").alias("other_words"))
+    overlap = F.size(F.array_intersect("words", "other_words")).cast("long")
+    is_similar = (100 + percent) * overlap >= percent * (F.size("words").cast("long") + F.size("other_words"))
+    offered = candidates.join(others, "other").withColumnRenamed("id", "own")
+    return sets.join(offered, (F.col("id") == F.col("own")) & is_similar, "left_semi").drop("words")
+
+
+def _later_matches(hits: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    settled = keep(_verified(_likeliest_neighbours(hits, percent), sets, percent))
+    unsettled = hits.join(settled, "id", "left_anti")
+    return settled.union(_verified(_all_earlier(unsettled, hits, percent), sets, percent)).select("place")
 
 
 def _removals(docs: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
     """Per ``key`` that loses lines, their numbers: ``removed_lines``."""
-    if not 0 < percent <= 100 or not 3 <= rarity_bits <= 24:
-        raise ValueError("percent must be from 1 to 100, and rarity_bits from 3 to 24")
+    if not 10 <= percent <= 100 or not 7 <= rarity_bits <= _SLOT_BITS:
+        raise ValueError(f"percent must be from 10 to 100, and rarity_bits from 7 to {_SLOT_BITS}")
     with scratch_tables() as keep:
-        rarity = _Rarity(docs, 1 << rarity_bits, keep)
         with scratch_tables() as keep_briefly:
-            lines = keep_briefly(_signatures(docs, rarity, percent))
-            firsts = F.min("place").alias("place"), F.any_value("prefix").alias("prefix"), F.count("*").alias("lines")
-            sets = keep(lines.groupBy(*_SET, "size").agg(*firsts))
-            repeated = sets.filter(F.col("lines") > 1).select(*_SET, F.col("place").alias("first"))
-            copies = keep(lines.join(repeated, list(_SET)).filter(F.col("place") != F.col("first")).select("place"))
-        suspects = keep(_with_tokens(docs, keep(_suspects(sets, percent)), rarity))
-        places = copies.union(_later_matches(suspects, percent, keep)).select("place.*")
+            hashed = keep_briefly(_hashed_lines(docs))
+            table = keep_briefly(_token_table(hashed, rarity_bits))
+            lines = keep(_marked_copies(_signatures(hashed, table, rarity_bits, percent)))
+        hits = keep(_hits(lines, percent))
+        matches = _later_matches(hits, keep(_word_sets(docs, hits)), percent, keep)
+        places = lines.filter(F.isnull("prefix")).select("place").union(matches).select("place.*").repartition("key")
         return stored(places.groupBy("key").agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines")))
 
 

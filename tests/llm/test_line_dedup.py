@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from switchtally.llm import line_dedup
 from switchtally.llm.line_dedup import dedup_lines, drop_duplicate_lines
@@ -38,12 +37,12 @@ def awkward_corpus():
     return [*("\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)), *ODD_TEXTS, *ODD_TEXTS[:6]]
 
 
-@pytest.mark.parametrize("percent, hot_class", [(80, 14), (55, 7)], ids=["usual", "with_hot_words"])
-def test_exactly_the_lines_with_an_earlier_match_go(spark, monkeypatch, percent, hot_class):
+@pytest.mark.parametrize("percent, hot_class, bits", [(80, 14, 14), (55, 7, 9)], ids=["usual", "hot_and_crowded"])
+def test_exactly_the_lines_with_an_earlier_match_go(spark, monkeypatch, percent, hot_class, bits):
     monkeypatch.setattr(line_dedup, "_HOT_CLASS", hot_class)
     monkeypatch.setattr(line_dedup, "_SALTED_CLASS", hot_class - 3)
     texts = awkward_corpus()
-    rows = by_id(dedup_lines(documents(spark, texts), percent, rarity_bits=14))
+    rows = by_id(dedup_lines(documents(spark, texts), percent, bits))
     assert [(row.text, row.removed_lines) for row in rows] == brute_force(texts, percent)
 
 
@@ -55,6 +54,6 @@ def test_emptied_texts_go_while_repeated_rows_share_their_result(spark):
 
 
 def test_the_table_of_rarities_is_never_copied_into_rows(spark):
-    docs = stored(documents(spark, ["a few words"]))
-    plan = final_plan(line_dedup._Rarity(docs, 64, stored).tokenized(docs.select(F.col("text").alias("line"))))
-    assert "Subquery" in plan and " AS classes" not in plan
+    lines = stored(line_dedup._hashed_lines(documents(spark, ["a few words"])))
+    plan = final_plan(line_dedup._signatures(lines, stored(line_dedup._token_table(lines, 8)), 8, 80))
+    assert "Subquery" in plan and " AS table" not in plan
