@@ -65,7 +65,8 @@ def test_a_unigram_model_gives_the_library_s_own_ranking(spark, tmp_path):
 def test_every_segmentation_of_odd_texts_decodes_to_the_text(spark, path):
     library = SentencePieceProcessor(model_file=path)
     for text, found in zip(ODD_TEXTS, segmentations(spark, ODD_TEXTS, path, 3), strict=True):
-        assert [library.decode(ids) for _, ids in found] == ([text] * 3 if text else [""])
+        # An empty text can be cut in one way only, and the one of blanks in two.
+        assert [library.decode(ids) for _, ids in found] == ([text] * (3 if text.strip() else 2) if text else [""])
     decoded = encode_pieces(documents(spark, ODD_TEXTS), path, 1).withColumn("text", decode_pieces("ids", path))
     assert [(row.text, row.round_trip) for row in by_id(decoded)] == [(text or "", True) for text in ODD_TEXTS]
 
