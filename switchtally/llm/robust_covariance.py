@@ -21,6 +21,7 @@ from switchtally.runtime import broadcast_if_few
 _BINS_PER_E = 32
 _MOST_STEPS = 30
 _LEAST_GAIN = 0.01
+_FITS_PER_TASK = 100
 
 
 def chi_square_share(value: float, freedom: int) -> float:
@@ -112,7 +113,8 @@ def robust_fits(points: DataFrame, columns: Sequence[str], support: float, keep:
     fits = keep(_starts(points, columns))
     count = fits.count()
     for _ in range(_MOST_STEPS):
-        fits = keep(_concentrated(points, broadcast_if_few(fits, count), columns, support))
+        refitted = _concentrated(points, broadcast_if_few(fits, count), columns, support)
+        fits = keep(refitted.coalesce(count // _FITS_PER_TASK + 1))
         if fits.filter(F.col("previous") - F.col("log_determinant") > _LEAST_GAIN).isEmpty():
             break
     best = fits.groupBy("peers").agg(F.min_by(F.struct("*"), F.struct("log_determinant", "start")).alias("fit"))
