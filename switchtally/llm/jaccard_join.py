@@ -81,8 +81,11 @@ def _not_alone(sets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 def _points(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """The ``node``, ``copies`` and all ``shingles`` of some sets."""
     texts = docs.select(row_key().alias("key"), "text").join(sets.hint("shuffle_hash"), "key")
-    once = one_row_per(texts, "key")
-    return map_texts(once, lambda some: [_as_lists(shingle_sets(some, width))], "shingles array<long>", ("node", "copies"))
+
+    def shingled(some: pa.Array) -> list[pa.Array]:
+        return [_as_lists(shingle_sets(some, width))]
+
+    return map_texts(one_row_per(texts, "key"), shingled, "shingles array<long>", ("node", "copies"))
 
 
 def _islands(points: DataFrame, percent: int, keep: Keep) -> DataFrame:

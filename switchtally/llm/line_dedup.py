@@ -244,7 +244,8 @@ def _without_lines(lines: Column, removed: Column) -> Column:
     """Join the runs of ``lines`` between the ascending numbers ``removed``."""
     starts = F.array_prepend(F.transform(removed, lambda number: number + 1), 0)
     ends = F.array_append(removed, F.size(lines))
-    return F.array_join(F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))), "\n")
+    runs = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
+    return F.array_join(F.flatten(runs), "\n")
 
 
 def _cleaned(docs: DataFrame, percent: int, rarity_bits: int) -> DataFrame:

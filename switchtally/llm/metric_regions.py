@@ -36,7 +36,8 @@ class Space:
         coded = pa.array(self._shingles[ranges(self._starts[both], self.sizes[both])]).dictionary_encode()
         rows, columns = np.repeat(np.arange(len(both)), self.sizes[both]), coded.indices.to_numpy()
         is_left, shape = rows < len(left), (len(left), len(right))
-        in_left, in_right = (np.bincount(columns[side], minlength=len(coded.dictionary)) for side in (is_left, ~is_left))
+        in_left = np.bincount(columns[is_left], minlength=len(coded.dictionary))
+        in_right = np.bincount(columns) - in_left
         is_common = in_left * in_right * _PRODUCT_SPEEDUP > shape[0] * shape[1]
         common, rare = is_common[columns], ((in_left * in_right > 0) & ~is_common)[columns]
         overlaps = _multiply(rows[common], (np.cumsum(is_common) - 1)[columns[common]], shape)

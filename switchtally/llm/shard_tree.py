@@ -48,36 +48,43 @@ def hypergeometric(total: Column, marked: Column, draws: Column, seed: Column) -
     return F.aggregate(outcomes, start, advance)["best"]["outcome"]
 
 
+def _draw_from_sources(total: Column, draws: Column, seed: Column) -> Column:
+    """How many of ``draws`` fall on each of a node's ``quotas``: each source against those after it."""
+
+    def urn(total: Column, draws: Column, drawn: Column) -> Column:
+        return F.struct(total.alias("total"), draws.alias("draws"), drawn.alias("drawn"))
+
+    def draw(left: Column, quota: Column) -> Column:
+        def without(drawn: Column) -> Column:
+            return urn(left["total"] - quota["slots"], left["draws"] - drawn, F.array_append(left["drawn"], drawn))
+
+        own_seed = F.xxhash64(seed, quota["source_no"])
+        return let(hypergeometric(left["total"], quota["slots"], left["draws"], own_seed), without)
+
+    return F.aggregate("quotas", urn(total, draws, F.array().cast("array<long>")), draw)["drawn"]
+
+
 def _children(blocks: int, shards: int, seed: int) -> Column:
     """The halves of a node with ``low``, ``high`` and ``quotas``; a single shard is its own only child."""
     low, high = F.col("low"), F.col("high")
     middle = F.shiftright(low + high, 1)
 
     def room(first: Column, end: Column) -> Column:
-        return F.call_function("div", end * blocks, F.lit(shards)) - F.call_function("div", first * blocks, F.lit(shards))
-
-    def urn(total: Column, draws: Column, drawn: Column) -> Column:
-        return F.struct(total.alias("total"), draws.alias("draws"), drawn.alias("drawn"))
-
-    def draw_source(left: Column, quota: Column) -> Column:
-        drawn = hypergeometric(left["total"], quota["slots"], left["draws"], F.xxhash64(F.lit(seed), low, high, quota["source_no"]))
-        return let(drawn, lambda n: urn(left["total"] - quota["slots"], left["draws"] - n, F.array_append(left["drawn"], n)))
-
-    def halves(drawn: Column) -> Column:
-        lower = F.zip_with("quotas", drawn, lambda quota, n: quota.withField("slots", n))
-        upper = F.zip_with(
-            "quotas",
-            drawn,
-            lambda quota, n: quota.withField("first", quota["first"] + n).withField("slots", quota["slots"] - n),
-        )
-        return F.array(node(low, middle, lower), node(middle, high, upper))
+        return ceil_div(end * blocks, shards) - ceil_div(first * blocks, shards)
 
     def node(first: Column, end: Column, quotas: Column) -> Column:
         filled = F.filter(quotas, lambda quota: quota["slots"] > 0)
         return F.struct(first.alias("low"), end.alias("high"), filled.alias("quotas"))
 
-    full = urn(room(low, high), room(low, middle), F.array().cast("array<long>"))
-    return F.filter(let(F.aggregate("quotas", full, draw_source)["drawn"], halves), lambda half: F.size(half["quotas"]) > 0)
+    def after(quota: Column, drawn: Column) -> Column:
+        return quota.withField("first", quota["first"] + drawn).withField("slots", quota["slots"] - drawn)
+
+    def halves(drawn: Column) -> Column:
+        lower = F.zip_with("quotas", drawn, lambda quota, own: quota.withField("slots", own))
+        return F.array(node(low, middle, lower), node(middle, high, F.zip_with("quotas", drawn, after)))
+
+    drawn = _draw_from_sources(room(low, high), room(low, middle), F.xxhash64(F.lit(seed), low, high))
+    return F.filter(let(drawn, halves), lambda half: F.size(half["quotas"]) > 0)
 
 
 def deal_blocks(quotas: DataFrame, blocks: int, shards: int, seed: int) -> DataFrame:

@@ -45,5 +45,6 @@ def test_an_insertion_into_a_long_text_opens_few_branches():
 
 def test_empty_texts_are_alike_and_a_missing_tree_gives_null(spark):
     trees = fingerprint_documents(documents(spark, [None]))
-    same, missing = trees.select(compare_trees("tree", "tree"), compare_trees("tree", F.lit(None).cast("binary"))).first()
+    no_tree = F.lit(None).cast("binary")
+    same, missing = trees.select(compare_trees("tree", "tree"), compare_trees("tree", no_tree)).first()
     assert (tuple(same), missing) == ((1.0, [], []), None)

@@ -59,7 +59,8 @@ def test_a_text_is_judged_among_its_own_language_and_source(spark):
     usual = [prose(dice, dice.randint(10, 300)) for _ in range(120)]
     usual += [{"source": "telegrams", "text": prose(dice, 150).upper()} for _ in range(55)]
     usual += [{"source": None, "text": prose(dice, 99)}, {"lang": None, "text": prose(dice, 99)}]
-    outliers = [*[menu] * 25, shouting, {"source": "rare", "text": menu}, {"source": "telegrams", "text": prose(dice, 150)}]
+    outliers = [*[menu] * 25, shouting, {"source": "rare", "text": menu}]
+    outliers.append({"source": "telegrams", "text": prose(dice, 150)})
     rows = by_id(judge_quality(documents(spark, usual + outliers + ODD_TEXTS)))
     expected = [(False, True)] * len(usual) + [(False, False)] * len(outliers) + [(True, False)] * len(ODD_TEXTS)
     assert [(row.base_failed, row.kept) for row in rows] == expected

@@ -21,7 +21,8 @@ def segmentations(spark, texts, path, count):
     """Per text, the score and ids of its best segmentations."""
     ranked = F.array_compact(F.array(*map(nth_segmentation, range(count)))).alias("ranked")
     rows = by_id(encode_pieces(documents(spark, texts), path, count).select("*", ranked))
-    return [list(zip([row.score, *(other.score for other in row.alternatives)], row.ranked, strict=True)) for row in rows]
+    scores = ([row.score, *(other.score for other in row.alternatives)] for row in rows)
+    return [list(zip(own, row.ranked, strict=True)) for own, row in zip(scores, rows)]
 
 
 def all_paths(pieces, text):
@@ -39,7 +40,7 @@ def unigram_model(scores):
         return bytes([number << 3 | 2, len(content)]) + content
 
     unknown = field(1, field(1, b"<unk>") + b"\x18\x02")
-    pieces = (field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<f", score)) for piece, score in scores.items())
+    pieces = (field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", scores[text])) for text in scores)
     return unknown + b"".join(pieces) + field(2, b"\x18\x01") + field(3, field(1, b"identity"))
 
 
@@ -54,7 +55,8 @@ def test_the_best_paths_are_those_of_listing_all(spark, path):
 
 def test_a_unigram_model_gives_the_library_s_own_ranking(spark, tmp_path):
     dice, file = random.Random(17), tmp_path / "unigram.model"
-    pieces = {*"▁abc", *(dice.choice(["", "▁"]) + "".join(dice.choices("abc", k=dice.randint(1, 4))) for _ in range(60))}
+    pieces = {dice.choice(["", "▁"]) + "".join(dice.choices("abc", k=dice.randint(1, 4))) for _ in range(60)}
+    pieces.update("▁abc")
     file.write_bytes(unigram_model({piece: -dice.uniform(2, 9) for piece in sorted(pieces)}))
     library = SentencePieceProcessor(model_file=str(file))
     texts = ["abcab cabbac", "cbaabc?ab bca", "acbbcaacb"]

@@ -15,7 +15,7 @@ MIXTURE = Mixture((5, 2, 1), block_words=100, min_shards=5)
 DOCUMENTS_PER_SOURCE = {"B": 3, "a": 400, "b": 60, "empty": 0, "z": 20, "é": 90, None: 100}
 DICE = random.Random(12)
 ROWS = [
-    *({"source": source, "text": "w " * DICE.randint(0, 60)} for source, n in DOCUMENTS_PER_SOURCE.items() for _ in range(n)),
+    *({"source": source, "text": "w " * DICE.randint(0, 60)} for source in Counter(DOCUMENTS_PER_SOURCE).elements()),
     {"source": "empty", "text": None},
     *[{"doc_id": 9_000, "source": None, "text": "the very same row"}] * 2,
 ]

@@ -50,7 +50,8 @@ def test_terms_are_learned_but_not_the_words_of_copies_or_innocent_neighbours(sp
     assert sorted(model.terms) == ["blorp", "grumblefink"]
 
     probes = [f"{prose(dice, 40)} {word}" for word in ("blorp", "grumbelfink", "blurp", "bystander")]
-    assert [row.score >= 0.5 for row in by_id(score_toxicity(documents(spark, probes), model))] == [True, True, False, False]
+    rows = by_id(score_toxicity(documents(spark, probes), model))
+    assert [row.score >= 0.5 for row in rows] == [True, True, False, False]
 
 
 def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, samples):
