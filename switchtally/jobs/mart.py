@@ -104,7 +104,7 @@ def _leaders(totals: DataFrame, rows: int) -> list[_Rank]:
 
 def _short_list(warehouse: Warehouse, bounds: Mapping[Partition, Bounds], length: int) -> list[_Rank]:
     """The closed partials that started last, from as few of the partitions with late starts as will do."""
-    latest = {partition: own.last_closed_start for partition, own in bounds.items() if own.last_closed_start is not None}
+    latest = {part: own.last_closed_start for part, own in bounds.items() if own.last_closed_start is not None}
     newest, span = max(filter(math.isfinite, latest.values()), default=0), DAY
     while True:
         recent = [partition for partition, start in latest.items() if start > newest - span]

@@ -131,6 +131,6 @@ CLIENT_HISTORY_SQL = sql.statement(
     """SELECT versions.*, count(start_session) AS sessions, CAST(coalesce(sum(up_tx), 0) AS BIGINT) AS up_tx,
         CAST(coalesce(sum(down_tx), 0) AS BIGINT) AS down_tx
     FROM versions LEFT JOIN owned ON owner = id_client
-        AND start_session >= coalesce(valid_from, '-infinity') AND start_session < coalesce(valid_to, 'infinity')
+        AND coalesce(start_session >= valid_from, true) AND coalesce(start_session < valid_to, true)
     GROUP BY ALL""",
 )

@@ -57,7 +57,10 @@ def maintain(
     maintenance.apply_retention(warehouse, as_of or _now(), keep, filter(warehouse.has, _EXPIRING))
     maintenance.compact_reports(warehouse)
     maintenance.compact_totals(warehouse)
-    folds = {alerts.OPEN_SESSIONS: partial(alerts.fold_open_sessions, warehouse), alerts.USAGE_SO_FAR: alerts.fold_usage}
+    folds = {
+        alerts.OPEN_SESSIONS: partial(alerts.fold_open_sessions, warehouse),
+        alerts.USAGE_SO_FAR: alerts.fold_usage,
+    }
     for table in warehouse.tables():
         if table in folds:
             maintenance.fold_table(warehouse, table, folds[table])

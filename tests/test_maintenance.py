@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -79,8 +80,11 @@ def test_a_later_run_expires_rows_but_leaves_deleting_earlier_files_to_the_opera
     maintenance.apply_retention(later, AS_OF + timedelta(days=1))
     assert reopen().partitions(STAGING) == []
     assert files < data_files(later, STAGING)
-    paths = [f"{later.location(table)}/{path}" for table in (STAGING, REPORTS) for path in data_files(later, table)]
-    assert later.leftovers() == {path.rpartition("/")[0]: local_path(path).stat().st_size for path in paths}
+    sizes = Counter()
+    for table in (STAGING, REPORTS):
+        for path in (f"{later.location(table)}/{name}" for name in data_files(later, table)):
+            sizes[path.rpartition("/")[0]] += local_path(path).stat().st_size
+    assert later.leftovers() == sizes
 
 
 def test_upkeep_keeps_reports_as_long_as_asked_and_reports_what_it_leaves_behind(aged, reopen):

@@ -16,7 +16,8 @@ from tests.stops import STOPS, data_files, stopped_at
 def test_a_repair_converts_afresh_merges_copies_and_survives_a_stop(spark, warehouse, reopen):
     switches = [{"id": 0, "psx": "66.1", "transmit_units": "bits"}, {"id": 3, "psx": "62.0", "transmit_units": "bytes"}]
     replace_dimensions(warehouse, {"switch_attrs": frame(spark, "switch_attrs", switches)})
-    rows = [report(1), report(2, id_psx=0, up_tx=15), report(3, id_psx=9, id_session=2), report(4, id_psx=9, source_file="x")]
+    rows = [report(1), report(2, id_psx=0, up_tx=15), report(3, id_psx=9, id_session=2)]
+    rows.append(report(4, id_psx=9, source_file="of no switch"))
     ingest.load_history(warehouse, staged(spark, rows))
     staging = data_files(warehouse, STAGING)
     with stopped_at(*STOPS["before_record"]):
