@@ -9,7 +9,7 @@ shards differ in size by one block at most, although nothing is ever sorted as a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from switchtally.llm.columns import let
+from switchtally.llm.columns import ceil_div, let
 
 # A prime above any number of blocks, so multiplying by it permutes the remainders of that number.
 _PRIME = (1 << 61) - 1
