@@ -7,7 +7,7 @@ copies and session ends need every load to come after the ones before it.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchtally.warehouse import Load, Warehouse
+from switchtally.warehouse import Load
 from switchtally.warehouse.tables import EXPIRED_REPORTS, PARTIALS, REPORTS, Table
 
 # The notes in which a load bounds the arrival numbers that it wrote.
@@ -15,12 +15,10 @@ FIRST_SEQ = "first_seq"
 LAST_SEQ = "last_seq"
 
 
-def _bounds(warehouse: Warehouse, table: Table, column: str) -> list[int]:
+def _bounds(load: Load, table: Table, column: str) -> list[int]:
     """Numbers that the table's arrivals do not exceed. Only partitions whose load noted none are read."""
-    noted = {
-        partition: warehouse.ledger.record(partition.load_name).get(LAST_SEQ)
-        for partition in (warehouse.partitions(table) if warehouse.has(table) else ())
-    }
+    warehouse = load.warehouse
+    noted = {part: warehouse.ledger.record(part.load_name).get(LAST_SEQ) for part in load.found(table)}
     bounds = list(noted.values())
     unknown = [partition for partition, bound in noted.items() if bound is None]
     if unknown:
@@ -28,17 +26,17 @@ def _bounds(warehouse: Warehouse, table: Table, column: str) -> list[int]:
     return [bound for bound in bounds if bound is not None]
 
 
-def latest_arrival(warehouse: Warehouse) -> int | None:
+def _latest_arrival(load: Load) -> int | None:
     """A number that no stored or expired arrival exceeds, or None for a warehouse without any."""
-    of_reports = _bounds(warehouse, REPORTS, "last_seq") + _bounds(warehouse, EXPIRED_REPORTS, "last_seq")
-    return max(of_reports or _bounds(warehouse, PARTIALS, "end_seq"), default=None)
+    of_reports = _bounds(load, REPORTS, "last_seq") + _bounds(load, EXPIRED_REPORTS, "last_seq")
+    return max(of_reports or _bounds(load, PARTIALS, "end_seq"), default=None)
 
 
 def numbered(load: Load, typed: DataFrame, first: int | None, last: int | None, as_latest: bool) -> DataFrame:
     """Note the range of some typed reports' arrivals; ``as_latest``, shift it above all stored ones first."""
     if first is None:
         return typed
-    after_seq = latest_arrival(load.warehouse) if as_latest else None
+    after_seq = _latest_arrival(load) if as_latest else None
     shift = 0 if after_seq is None else max(0, after_seq + 1 - first)
     load.notes.update({FIRST_SEQ: first + shift, LAST_SEQ: last + shift})
     return typed.withColumns({name: F.col(name) + shift for name in ("seq", "last_seq")}) if shift else typed

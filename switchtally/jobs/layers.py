@@ -99,7 +99,7 @@ def merge_reports(load: Load, staged: DataFrame, with_totals: bool = True, as_la
     def merge() -> None:
         typed = readable_rows(checked)
         extent = Extent.of(typed, warehouse.layout(REPORTS))
-        stored = possible_copies(warehouse, REPORTS, typed, extent)
+        stored = possible_copies(load, REPORTS, typed, extent)
         incoming = numbered(load, typed, extent.first_seq, extent.last_seq, as_latest)
         with materialized(report_changes(stored, incoming)) as changes:
             writes = [lambda: load.write({REPORTS: changes})]
@@ -108,7 +108,7 @@ def merge_reports(load: Load, staged: DataFrame, with_totals: bool = True, as_la
             side_by_side(warehouse.spark, *writes)
 
     # A merge reads its rows several times, so their times are parsed once, into a scratch table.
-    is_merge = has_reports(warehouse, REPORTS)
+    is_merge = has_reports(load, REPORTS)
     with materialized(checked) if is_merge else nullcontext(checked) as checked:
         rejected = {BAD_REPORTS: rejected_rows(checked)}
         side_by_side(warehouse.spark, merge if is_merge else fill, lambda: load.write(rejected))

@@ -71,14 +71,18 @@ def traffic_cube(sessions: DataFrame, customers: Customers) -> DataFrame:
 def top_subscribers(daily: DataFrame, customers: Customers, places: int = 100) -> DataFrame:
     """The heaviest subscribers of each day, with their share of it and who they are.
 
-    For up to 1000 places, Spark cuts each task's rows to its own best before it shuffles by day.
+    For up to 1000 places, Spark cuts each task's rows to its own best before it shuffles by day. For
+    more, a day is first ranked in parts, so that no task gets all its subscribers.
     """
     totals = daily.select("usage_date", "id_subscriber", total_bytes().alias("total_bytes"))
     days = totals.groupBy("usage_date").agg(F.sum("total_bytes").alias("day_bytes"))
-    heaviest_first = Window.partitionBy("usage_date").orderBy(F.desc("total_bytes"), "id_subscriber")
+
+    def best(rows: DataFrame, *within: Column) -> DataFrame:
+        heaviest_first = Window.partitionBy("usage_date", *within).orderBy(F.desc("total_bytes"), "id_subscriber")
+        return rows.withColumn("place", F.row_number().over(heaviest_first)).filter(F.col("place") <= places)
+
     ranked = (
-        totals.withColumn("place", F.row_number().over(heaviest_first))
-        .filter(F.col("place") <= places)
+        best(totals if places <= 1000 else best(totals, F.xxhash64("id_subscriber") % 32))
         .join(days, "usage_date")
         .select(
             "usage_date",

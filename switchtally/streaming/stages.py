@@ -32,11 +32,11 @@ def add_first_copies(load: Load, table: Table, typed: DataFrame) -> None:
 
     Spark's ``dropDuplicates`` would keep an arbitrary one of a batch's copies, not the first.
     """
-    if not has_reports(load.warehouse, table):
+    if not has_reports(load, table):
         load.write({table: first_copies(typed)})
         return
     with cached(first_copies(typed)) as firsts:
-        known = possible_copies(load.warehouse, table, firsts)
+        known = possible_copies(load, table, firsts)
         load.write({table: firsts.join(known, list(REPORT_KEY), "left_anti")})
 
 

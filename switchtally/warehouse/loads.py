@@ -37,6 +37,7 @@ class Load:
         self._id = f"{name}.{uuid.uuid4().hex[:8]}"
         self._written: dict[Table, list[Partition]] = {}
         self._replaced: dict[Table, list[Partition]] = {}
+        self._found: dict[Table, list[Partition]] = {}
 
     @classmethod
     def once(cls, warehouse: Warehouse, name: str, work: Work, guard: bool = True) -> dict:
@@ -57,6 +58,12 @@ class Load:
         """Run ``work`` under a fresh name, for changes that are harmless to make again."""
         return cls.once(warehouse, f"{label}-{uuid.uuid4().hex[:12]}", work, guard)
 
+    def found(self, table: Table) -> list[Partition]:
+        """A table's partitions as this load first saw them; the catalog is asked once."""
+        if table not in self._found:
+            self._found[table] = self.warehouse.partitions(table) if self.warehouse.has(table) else []
+        return self._found[table]
+
     def write(self, outputs: Mapping[Table, DataFrame]) -> None:
         """Write rows to several tables side by side. A load writes to each table once."""
         again = [table.name for table in outputs if table in self._written]

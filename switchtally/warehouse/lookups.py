@@ -112,21 +112,20 @@ class SessionRanges:
         return narrow_to_keys(within_session_ranges(stored, self.by_switch), self._keys, SESSION_KEY, self._rows)
 
 
-def has_reports(warehouse: Warehouse, table: Table) -> bool:
+def has_reports(load: Load, table: Table) -> bool:
     """Whether a table of reports holds any, or has held some that expired."""
-    return warehouse.has(remains_of(table)) or bool(warehouse.partitions(table))
+    return load.warehouse.has(remains_of(table)) or bool(load.found(table))
 
 
-def possible_copies(
-    warehouse: Warehouse, table: Table, batch: DataFrame, extent: Extent | None = None
-) -> DataFrame:
+def possible_copies(load: Load, table: Table, batch: DataFrame, extent: Extent | None = None) -> DataFrame:
     """The stored reports, and remains of expired ones, that a batch of typed reports may hold copies of.
 
     Copies share their file name, by which stored reports are sorted. A batch from a few files
     therefore skips nearly all of a table by its Parquet statistics, however many days are retained.
     """
-    extent, remains = extent or Extent.of(batch, warehouse.layout(table)), remains_of(table)
-    stored = warehouse.read(table, [part for part in warehouse.partitions(table) if part.place in extent.places])
+    warehouse, remains = load.warehouse, remains_of(table)
+    extent = extent or Extent.of(batch, warehouse.layout(table))
+    stored = warehouse.read(table, [part for part in load.found(table) if part.place in extent.places])
     if warehouse.has(remains):
         expired = warehouse.read(remains).filter(F.col("file_day").isin(extent.file_days))
         stored = stored.unionByName(expired.drop("file_day"), allowMissingColumns=True)

@@ -9,7 +9,7 @@ from switchtally.jobs.layers import current_reports
 from switchtally.jobs.mart import stored_sessions
 from switchtally.operators.reports import clean_reports, typed_reports
 from switchtally.operators.sessions import roll_up
-from switchtally.warehouse import loads, lookups
+from switchtally.warehouse import Load, loads, lookups
 from switchtally.warehouse.tables import BAD_MESSAGES, BAD_REPORTS, REPORTS
 from tests.compare import final_plan
 from tests.rows import frame, message, moscow, report, staged, values
@@ -63,7 +63,7 @@ def test_copies_are_looked_for_in_a_batch_s_own_files(spark, warehouse, setting,
     setting("spark.sql.maxMetadataStringLength", 1000)
     ingest.load_reports(warehouse, staged(spark, numbered([part(1, "old"), part(1, "file-1")])), "history")
     batch = typed_reports(staged(spark, numbered(part(1, f"file-{n}") for n in range(files))))
-    stored = lookups.possible_copies(warehouse, REPORTS, batch)
+    stored = lookups.possible_copies(Load(warehouse, "next"), REPORTS, batch)
     assert values(stored, "source_file") == [("file-1",)]
     assert ("PushedFilters: [In(source_file" in final_plan(stored)) == (files == 2)
 
