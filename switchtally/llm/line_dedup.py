@@ -32,6 +32,7 @@ from switchtally.llm.columns import (
     whole_text,
 )
 from switchtally.llm.scratch import Keep, scratch_tables, stored
+from switchtally.runtime import cached
 
 # A token is its word's slot below the slot's rarity class, the binary logarithm of its count.
 _SLOT_BITS = 24
@@ -230,9 +231,8 @@ def _removals(docs: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
     if not 10 <= percent <= 100 or not 7 <= rarity_bits <= _SLOT_BITS:
         raise ValueError(f"percent must be from 10 to 100, and rarity_bits from 7 to {_SLOT_BITS}")
     with scratch_tables() as keep:
-        with scratch_tables() as keep_briefly:
-            hashed = keep_briefly(_hashed_lines(docs))
-            table = keep_briefly(_token_table(hashed, rarity_bits))
+        with cached(_hashed_lines(docs)) as hashed:
+            table = keep(_token_table(hashed, rarity_bits))
             lines = keep(_marked_copies(_signatures(hashed, table, rarity_bits, percent)))
         hits = keep(_hits(lines, percent))
         matches = _later_matches(hits, keep(_word_sets(docs, hits)), percent, keep)
