@@ -10,7 +10,6 @@ from switchtally.operators.heavy_hitters import add_to_summary
 from switchtally.operators.linking import connected_components
 from switchtally.operators.reports import typed_reports
 from switchtally.operators.running import Running, even_stretch, with_running
-from switchtally.operators.sessions import roll_up
 from switchtally.operators.triggers import (
     USAGE_KEY,
     limit_crossings,
@@ -93,8 +92,8 @@ def test_first_closes_and_limit_crossings_agree_with_a_walk_through_the_reports(
             crossings.setdefault(who, (who, row["seq"], totals[who]))
 
     typed = typed_reports(staged(spark, dice.sample(rows, len(rows))))
-    sessions = up_to_first_close(roll_up(typed).limit(0), typed, overrunning_sessions(typed))
-    closed = values(sessions.dropna(subset="close_seq"), "id_subscriber", "close_seq", "up_tx")
+    sessions = up_to_first_close(typed, overrunning_sessions(typed))
+    closed = values(sessions.dropna(subset="end_seq"), "id_subscriber", "end_seq", "up_tx")
     assert closed == sorted(closes.values())
 
     usage = typed.withColumns({"usage_day": F.lit(1), "reports": F.lit(1), "total_bytes": F.col("up_tx")})
