@@ -123,7 +123,10 @@ def _salt(token: Column, *identity: str) -> Column:
 
 
 def _marked_copies(lines: DataFrame) -> DataFrame:
-    """Give each line an ``id``, and take away the ``prefix`` of those that follow an equal one in their part."""
+    """Give each line an ``id``, and take away the ``prefix`` of those that follow an equal one in their part.
+
+    Each partition is sorted completely, so one that is lost and computed again gets the same ids.
+    """
     equal = Window.partitionBy("digest", "low_bits", "salt").orderBy("place")
     return (
         lines.withColumn("salt", _salt(F.col("prefix")[0], "place"))
@@ -154,6 +157,24 @@ def _extra() -> Column:
     return F.expr(f"least(a.size, b.size) div {_EXTRA_EVERY}")
 
 
+def _paired(postings: DataFrame, percent: int) -> DataFrame:
+    """The postings that pass the filters with any other.
+
+    Of such a pair, the smaller line's posting is *early*: a line of its own size could use it too. Early
+    postings are those of the rarest words, so their lists are short, and only they are scanned. The few
+    postings that find one of them then bring in their early partners.
+    """
+    reachable = F.col("rest") + F.expr(f"size div {_EXTRA_EVERY}")
+    early = postings.filter((100 + percent) * reachable >= 2 * percent * F.col("size"))
+    same_token, same_line = F.col("a.token") == F.col("b.token"), F.col("a.id") == F.col("b.id")
+
+    def having(partners: DataFrame, condition: Column) -> DataFrame:
+        return postings.alias("a").join(partners.alias("b"), same_token & condition, "left_semi")
+
+    finders = having(early.hint("merge"), _may_match(percent))
+    return having(finders.hint("shuffle_hash"), same_line | _may_match(percent))
+
+
 def _hits(lines: DataFrame, percent: int) -> DataFrame:
     """The postings that may have a partner; those of hot words are taken untested.
 
@@ -162,10 +183,8 @@ def _hits(lines: DataFrame, percent: int) -> DataFrame:
     entries = lines.select("id", "size", "low_bits", "high_bits", F.posexplode("prefix").alias("position", "token"))
     postings = entries.withColumn("rest", F.col("size") - F.col("position")).drop("position")
     rarity = F.shiftright("token", _SLOT_BITS)
-    others = (F.col("a.token") == F.col("b.token")) & _may_match(percent)
-    tested = postings.filter(rarity.between(1, _HOT_CLASS - 1))
-    paired = tested.alias("a").join(tested.alias("b").hint("merge"), others, "left_semi")
-    hits = paired.union(postings.filter(rarity >= _HOT_CLASS))
+    tested = _paired(postings.filter(rarity.between(1, _HOT_CLASS - 1)), percent)
+    hits = tested.union(postings.filter(rarity >= _HOT_CLASS))
     return hits.hint("shuffle_hash").join(lines.filter(F.col("prefix").isNotNull()).select("id", "place"), "id")
 
 
@@ -230,13 +249,14 @@ def _removals(docs: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
     """Per ``key`` that loses lines, their numbers: ``removed_lines``."""
     if not 10 <= percent <= 100 or not 7 <= rarity_bits <= _SLOT_BITS:
         raise ValueError(f"percent must be from 10 to 100, and rarity_bits from 7 to {_SLOT_BITS}")
-    with scratch_tables() as keep:
-        with cached(_hashed_lines(docs)) as hashed:
-            table = keep(_token_table(hashed, rarity_bits))
-            lines = keep(_marked_copies(_signatures(hashed, table, rarity_bits, percent)))
-        hits = keep(_hits(lines, percent))
+    with scratch_tables() as keep, cached(_hashed_lines(docs)) as hashed:
+        table = keep(_token_table(hashed, rarity_bits))
+        with cached(_marked_copies(_signatures(hashed, table, rarity_bits, percent))) as lines:
+            copies = keep(lines.filter(F.isnull("prefix")).select("place"))
+            hashed.unpersist()
+            hits = keep(_hits(lines, percent))
         matches = _later_matches(hits, keep(_word_sets(docs, hits)), percent, keep)
-        places = lines.filter(F.isnull("prefix")).select("place").union(matches).select("place.*").repartition("key")
+        places = copies.union(matches).select("place.*").repartition("key")
         return stored(places.groupBy("key").agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines")))
 
 
