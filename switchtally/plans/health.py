@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from switchtally.functions.times import Moment
 from switchtally.operators import health
-from switchtally.operators.reports import typed_reports
 from switchtally.plans import common_sql as sql
 from switchtally.plans.inputs import tables_at
 
@@ -21,7 +20,7 @@ _GAPS_SQL = f"""{sql.SESSIONS}, {sql.SLOTTED}, gaps AS (
 def switch_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a switch reported nothing. Copies cannot change them, so they stay."""
     data = tables_at(spark, data_dir)
-    return health.feed_gaps(typed_reports(data.staged()), data.dimension("switch_attrs"))
+    return health.feed_gaps(data.report_copies(), data.dimension("switch_attrs"))
 
 
 SWITCH_FEED_GAPS_SQL = sql.statement(_GAPS_SQL, "SELECT * FROM gaps")

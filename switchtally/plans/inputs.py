@@ -28,9 +28,12 @@ class StoredTables:
     def staged(self) -> DataFrame:
         return self.warehouse.read(STAGING).select(*STAGED_COLUMNS)
 
+    def report_copies(self) -> DataFrame:
+        return report_versions(self.warehouse)
+
     def reports(self) -> DataFrame:
         """All reports, expired ones too, so that no session is judged by a part of its own."""
-        return latest_copies(report_versions(self.warehouse))
+        return latest_copies(self.report_copies())
 
     def partials(self) -> DataFrame:
         return self.warehouse.read(PARTIALS)

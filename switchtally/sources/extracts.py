@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from switchtally.operators.dimensions import CONFORM
 from switchtally.operators.profiles import Customers
-from switchtally.operators.reports import clean_reports
+from switchtally.operators.reports import clean_reports, typed_reports
 from switchtally.operators.sessions import as_partials, roll_up
 
 _ACCOUNT = "id string, contract string, documents string, email string, id_plan bigint"
@@ -62,6 +62,10 @@ class Extracts:
     def staged(self) -> DataFrame:
         return self.table("stg_reports")
 
+    def report_copies(self) -> DataFrame:
+        """Every report at least once, for questions that copies cannot affect."""
+        return typed_reports(self.staged())
+
     def reports(self) -> DataFrame:
         return clean_reports(self.staged())
 
