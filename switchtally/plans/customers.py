@@ -119,7 +119,7 @@ CLIENT_HISTORY_SQL = sql.statement(
     sql.export_winners("now", "accounts_next"),
     f"changes AS ({ACCOUNT_SNAPSHOT_DIFF_SQL})",
     f"""versions AS (
-        SELECT id_client, 1 AS version_no, NULL AS valid_from,
+        SELECT id_client, 1 AS version_no, CAST(NULL AS TIMESTAMPTZ) AS valid_from,
             CASE WHEN change_kind IS NOT NULL THEN {_CHANGEOVER} END AS valid_to, contract, email, id_plan
         FROM was LEFT JOIN changes USING (id_client)
         UNION ALL
