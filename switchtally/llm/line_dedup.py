@@ -157,25 +157,22 @@ def _extra() -> Column:
     return F.expr(f"least(a.size, b.size) div {_EXTRA_EVERY}")
 
 
-def _paired(postings: DataFrame, percent: int) -> DataFrame:
+def _paired(postings: DataFrame, percent: int, keep: Keep) -> DataFrame:
     """The postings that pass the filters with any other.
 
     Of such a pair, the smaller line's posting is *early*: a line of its own size could use it too. Early
     postings are those of the rarest words, so their lists are short, and only they are scanned. The few
     postings that find one of them then bring in their early partners.
     """
-    reachable = F.col("rest") + F.expr(f"size div {_EXTRA_EVERY}")
-    early = postings.filter((100 + percent) * reachable >= 2 * percent * F.col("size"))
-    same_token, same_line = F.col("a.token") == F.col("b.token"), F.col("a.id") == F.col("b.id")
+    is_early = (100 + percent) * F.expr(f"rest + size div {_EXTRA_EVERY}") >= 2 * percent * F.col("size")
+    is_pair = (F.col("a.token") == F.col("b.token")) & _may_match(percent)
+    early = postings.filter(is_early)
+    finders = keep(postings.alias("a").join(early.alias("b").hint("merge"), is_pair, "left_semi"))
+    found = early.alias("a").join(finders.alias("b").hint("shuffle_hash"), is_pair, "left_semi")
+    return found.union(finders.filter(~is_early))
 
-    def having(partners: DataFrame, condition: Column) -> DataFrame:
-        return postings.alias("a").join(partners.alias("b"), same_token & condition, "left_semi")
 
-    finders = having(early.hint("merge"), _may_match(percent))
-    return having(finders.hint("shuffle_hash"), same_line | _may_match(percent))
-
-
-def _hits(lines: DataFrame, percent: int) -> DataFrame:
+def _hits(lines: DataFrame, percent: int, keep: Keep) -> DataFrame:
     """The postings that may have a partner; those of hot words are taken untested.
 
     A posting is a ``token`` of a line's prefix, with the ``rest`` of its tokens from that one on.
@@ -183,7 +180,7 @@ def _hits(lines: DataFrame, percent: int) -> DataFrame:
     entries = lines.select("id", "size", "low_bits", "high_bits", F.posexplode("prefix").alias("position", "token"))
     postings = entries.withColumn("rest", F.col("size") - F.col("position")).drop("position")
     rarity = F.shiftright("token", _SLOT_BITS)
-    tested = _paired(postings.filter(rarity.between(1, _HOT_CLASS - 1)), percent)
+    tested = _paired(postings.filter(rarity.between(1, _HOT_CLASS - 1)), percent, keep)
     hits = tested.union(postings.filter(rarity >= _HOT_CLASS))
     return hits.hint("shuffle_hash").join(lines.filter(F.col("prefix").isNotNull()).select("id", "place"), "id")
 
@@ -254,7 +251,7 @@ def _removals(docs: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
         with cached(_marked_copies(_signatures(hashed, table, rarity_bits, percent))) as lines:
             copies = keep(lines.filter(F.isnull("prefix")).select("place"))
             hashed.unpersist()
-            hits = keep(_hits(lines, percent))
+            hits = keep(_hits(lines, percent, keep))
         matches = _later_matches(hits, keep(_word_sets(docs, hits)), percent, keep)
         places = copies.union(matches).select("place.*").repartition("key")
         return stored(places.groupBy("key").agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines")))
