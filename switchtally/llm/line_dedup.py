@@ -42,6 +42,7 @@ _HOT_CLASS = 14
 _SALTED_CLASS = 9
 # Bitmaps say little about long lines, so a pair must share one more prefix word per so many words.
 _EXTRA_EVERY = 64
+_SHORT_LINE = 60
 _COUNTERS_PER_ROW = 8
 
 
@@ -86,10 +87,11 @@ def _token_table(lines: DataFrame, bits: int) -> DataFrame:
 
 
 def _signatures(lines: DataFrame, table: DataFrame, bits: int, percent: int) -> DataFrame:
-    """Per line with a word: its ``place``, ``digest``, ``size``, ``prefix`` and two halves of a bitmap.
+    """Per line with a word: its ``place``, ``digest``, ``size``, ``prefix`` and bitmaps.
 
-    Each word flips one of 128 bits, so two bitmaps differ in no more bits than the sets in words. The
-    size counts one further word that all lines share, to make up for two words that have the same hash.
+    Each word flips one of 64 bits, so two bitmaps differ in no more bits than the sets in words. Longer
+    lines also get the map of half of all words, which makes 128 bits in effect. The size counts one
+    further word that all lines share, to make up for two words that have the same hash.
     """
     size = F.size("tokens").cast("long") + 1
     length = size - ceil_div(size * percent, 100) + 1 + F.floor(size / _EXTRA_EVERY)
@@ -108,11 +110,9 @@ def _signatures(lines: DataFrame, table: DataFrame, bits: int, percent: int) ->
             "digest",
             size.alias("size"),
             F.slice("tokens", 1, length.cast("int")).alias("prefix"),
-            F.expr(flips.format("1L")).alias("both_halves"),
-            F.expr(flips.format("bigint(getbit(token, 6))")).alias("high_bits"),
+            F.expr(flips.format("1L")).alias("bitmap"),
+            F.when(size > _SHORT_LINE, F.expr(flips.format("bigint(getbit(token, 6))"))).otherwise(0).alias("half_map"),
         )
-        .withColumn("low_bits", F.col("both_halves").bitwiseXOR(F.col("high_bits")))
-        .drop("both_halves")
     )
 
 
@@ -127,7 +127,7 @@ def _marked_copies(lines: DataFrame) -> DataFrame:
 
     Each partition is sorted completely, so one that is lost and computed again gets the same ids.
     """
-    equal = Window.partitionBy("digest", "low_bits", "salt").orderBy("place")
+    equal = Window.partitionBy("digest", "bitmap", "salt").orderBy("place")
     return (
         lines.withColumn("salt", _salt(F.col("prefix")[0], "place"))
         .withColumns({"turn": F.row_number().over(equal), "rank": F.rank().over(equal)})
@@ -150,7 +150,9 @@ def _may_match(percent: int) -> Column:
 
 
 def _differing() -> Column:
-    return F.expr("bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)")
+    whole, half = F.expr("a.bitmap ^ b.bitmap"), F.expr("a.half_map ^ b.half_map")
+    by_halves = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
+    return F.when(F.least("a.size", "b.size") > _SHORT_LINE, by_halves).otherwise(F.bit_count(whole))
 
 
 def _extra() -> Column:
@@ -177,7 +179,7 @@ def _hits(lines: DataFrame, percent: int, keep: Keep) -> DataFrame:
 
     A posting is a ``token`` of a line's prefix, with the ``rest`` of its tokens from that one on.
     """
-    entries = lines.select("id", "size", "low_bits", "high_bits", F.posexplode("prefix").alias("position", "token"))
+    entries = lines.select("id", "size", "bitmap", "half_map", F.posexplode("prefix").alias("position", "token"))
     postings = entries.withColumn("rest", F.col("size") - F.col("position")).drop("position")
     rarity = F.shiftright("token", _SLOT_BITS)
     tested = _paired(postings.filter(rarity.between(1, _HOT_CLASS - 1)), percent, keep)
@@ -204,7 +206,7 @@ def _word_sets(docs: DataFrame, hits: DataFrame) -> DataFrame:
 def _likeliest_neighbours(hits: DataFrame, percent: int) -> DataFrame:
     """Per ``id``, the most alike ``other`` among the lines just before it, or first, in its parts of lists."""
     part = Window.partitionBy("token", "salt").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    posting = F.struct("id", "size", "rest", "low_bits", "high_bits")
+    posting = F.struct("id", "size", "rest", "bitmap", "half_map")
     return (
         hits.select("token", "place", _salt(F.col("token"), "id").alias("salt"), posting.alias("a"))
         .select("a", F.array(F.first("a").over(part), F.last("a").over(part)).alias("earlier"))
