@@ -10,7 +10,8 @@ Only the existence of an earlier match matters, so no group of similar lines is
 1. Of equal lines only the first goes on.
 2. A semi-join finds the few prefix words, the *hits*, through which a line has any partner at all.
 3. A line is verified against its neighbours in the lists of its hits, which settles most.
-4. Only the rest are joined with all earlier lines in those lists.
+4. If it is left over, it is tried against a bounded draw from each long list, where partners abound.
+5. Only the rest are joined with all earlier lines in their lists, so no match is missed.
 
 Everything is a DataFrame operation. The filters know a word by its hash slot, which can only make lines
 seem more alike; verification compares 64-bit hashes.
@@ -40,6 +41,8 @@ _SLOT_BITS = 24
 _HOT_CLASS = 14
 # Lines that share a word are salted into parts of up to two to this power before they are sorted.
 _SALTED_CLASS = 9
+# The draw from a long list holds up to about two to this power lines.
+_DRAWN_CLASS = 7
 # Bitmaps say little about long lines, so a pair must share one more prefix word per so many words.
 _EXTRA_EVERY = 64
 _SHORT_LINE = 60
@@ -116,10 +119,14 @@ def _signatures(lines: DataFrame, table: DataFrame, bits: int, percent: int) ->
     )
 
 
-def _salt(token: Column, *identity: str) -> Column:
-    """Deals the lines that hold a token into as many parts as its count requires."""
-    parts = F.pow(2, F.greatest(F.shiftright(token, _SLOT_BITS) + 1 - _SALTED_CLASS, F.lit(0)))
-    return F.pmod(F.xxhash64(token, *identity), parts.cast("long"))
+def _rarity(token: Column | str = "token") -> Column:
+    return F.shiftright(token, _SLOT_BITS)
+
+
+def _salt(token: Column | str, identity: str, part_class: int) -> Column:
+    """Deals the lines that hold a token into parts of up to about two to the power ``part_class``."""
+    parts = F.pow(2, F.greatest(_rarity(token) + 1 - part_class, F.lit(0)))
+    return F.pmod(F.xxhash64(token, identity), parts.cast("long"))
 
 
 def _marked_copies(lines: DataFrame) -> DataFrame:
@@ -129,7 +136,7 @@ def _marked_copies(lines: DataFrame) -> DataFrame:
     """
     equal = Window.partitionBy("digest", "bitmap", "salt").orderBy("place")
     return (
-        lines.withColumn("salt", _salt(F.col("prefix")[0], "place"))
+        lines.withColumn("salt", _salt(F.col("prefix")[0], "place", _SALTED_CLASS))
         .withColumns({"turn": F.row_number().over(equal), "rank": F.rank().over(equal)})
         # Repeated rows bring the same place several times, and it counts once.
         .filter(F.col("turn") == F.col("rank"))
@@ -181,9 +188,8 @@ def _hits(lines: DataFrame, percent: int, keep: Keep) -> DataFrame:
     """
     entries = lines.select("id", "size", "bitmap", "half_map", F.posexplode("prefix").alias("position", "token"))
     postings = entries.withColumn("rest", F.col("size") - F.col("position")).drop("position")
-    rarity = F.shiftright("token", _SLOT_BITS)
-    tested = _paired(postings.filter(rarity.between(1, _HOT_CLASS - 1)), percent, keep)
-    hits = tested.union(postings.filter(rarity >= _HOT_CLASS))
+    tested = _paired(postings.filter(_rarity().between(1, _HOT_CLASS - 1)), percent, keep)
+    hits = tested.union(postings.filter(_rarity() >= _HOT_CLASS))
     return hits.hint("shuffle_hash").join(lines.filter(F.col("prefix").isNotNull()).select("id", "place"), "id")
 
 
@@ -208,7 +214,7 @@ def _likeliest_neighbours(hits: DataFrame, percent: int) -> DataFrame:
     part = Window.partitionBy("token", "salt").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     posting = F.struct("id", "size", "rest", "bitmap", "half_map")
     return (
-        hits.select("token", "place", _salt(F.col("token"), "id").alias("salt"), posting.alias("a"))
+        hits.select("token", "place", _salt("token", "id", _SALTED_CLASS).alias("salt"), posting.alias("a"))
         .select("a", F.array(F.first("a").over(part), F.last("a").over(part)).alias("earlier"))
         .select("a", F.explode("earlier").alias("b"))
         .filter(_may_match(percent))
@@ -217,12 +223,24 @@ def _likeliest_neighbours(hits: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _with_earlier(unsettled: DataFrame, hits: DataFrame, percent: int) -> DataFrame:
+    """Each unsettled hit ``a`` with the earlier hits ``b`` of its token that pass the filters."""
+    is_earlier = (F.col("a.token") == F.col("b.token")) & _may_match(percent) & (F.col("b.place") < F.col("a.place"))
+    return hits.alias("b").join(unsettled.alias("a"), is_earlier)
+
+
+def _drawn_earlier(unsettled: DataFrame, hits: DataFrame, percent: int) -> DataFrame:
+    """Each ``id`` of some hits with a bounded number of earlier lines, its ``other``, from each long list."""
+    is_long = _rarity() >= _DRAWN_CLASS
+    drawn = hits.filter(is_long & (_salt("token", "id", _DRAWN_CLASS) == 0))
+    pairs = _with_earlier(unsettled.filter(is_long), drawn, percent)
+    return pairs.select("a.id", F.col("b.id").alias("other")).distinct()
+
+
 def _all_earlier(unsettled: DataFrame, hits: DataFrame, percent: int) -> DataFrame:
     """Each ``id`` of some hits with every earlier ``other`` that passes the filters."""
-    is_earlier = (F.col("a.token") == F.col("b.token")) & _may_match(percent) & (F.col("b.place") < F.col("a.place"))
     return (
-        hits.alias("b")
-        .join(unsettled.alias("a"), is_earlier)
+        _with_earlier(unsettled, hits, percent)
         .groupBy("a.id", F.col("b.id").alias("other"), _extra().alias("extra"))
         .count()
         .filter(F.col("count") > F.col("extra"))
@@ -240,8 +258,10 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 def _later_matches(hits: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
     settled = keep(_verified(_likeliest_neighbours(hits, percent), sets, percent))
-    unsettled = hits.join(settled, "id", "left_anti")
-    return settled.union(_verified(_all_earlier(unsettled, hits, percent), sets, percent)).select("place")
+    for search in (_drawn_earlier, _all_earlier):
+        candidates = search(hits.join(settled, "id", "left_anti"), hits, percent)
+        settled = settled.union(keep(_verified(candidates, sets, percent)))
+    return settled.select("place")
 
 
 def _removals(docs: DataFrame, percent: int, rarity_bits: int) -> DataFrame:

@@ -41,6 +41,7 @@ def awkward_corpus():
 def test_exactly_the_lines_with_an_earlier_match_go(spark, monkeypatch, percent, hot_class, bits):
     monkeypatch.setattr(line_dedup, "_HOT_CLASS", hot_class)
     monkeypatch.setattr(line_dedup, "_SALTED_CLASS", hot_class - 3)
+    monkeypatch.setattr(line_dedup, "_DRAWN_CLASS", hot_class // 2)
     texts = awkward_corpus()
     rows = by_id(dedup_lines(documents(spark, texts), percent, bits))
     assert [(row.text, row.removed_lines) for row in rows] == brute_force(texts, percent)
@@ -53,6 +54,14 @@ def test_emptied_texts_go_while_repeated_rows_share_their_result(spark):
     assert [(row.doc_id, row.text) for row in by_id(kept)] == expected
 
 
+def test_a_draw_does_not_grow_with_its_list(spark):
+    for rarity in (10, 16):
+        token, alike = rarity << line_dedup._SLOT_BITS, ("20L AS size", "20L AS rest", "0L AS bitmap", "0L AS half_map")
+        hits = spark.range(1 << rarity).selectExpr("id", "id AS place", f"{token} AS token", *alike)
+        drawn = line_dedup._drawn_earlier(hits.filter(hits.id == (1 << rarity) - 1), hits, 80)
+        assert 0 < drawn.count() <= 1 << line_dedup._DRAWN_CLASS
+
+
 def test_the_table_of_rarities_is_never_copied_into_rows(spark):
     lines = stored(line_dedup._hashed_lines(documents(spark, ["a few words"])))
     plan = final_plan(line_dedup._signatures(lines, stored(line_dedup._token_table(lines, 8)), 8, 80))
