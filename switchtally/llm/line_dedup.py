@@ -167,18 +167,20 @@ def _extra() -> Column:
 
 
 def _paired(postings: DataFrame, percent: int, keep: Keep) -> DataFrame:
-    """The postings that pass the filters with any other.
+    """The postings that pass the filters with any other, some of them twice.
 
     Of such a pair, the smaller line's posting is *early*: a line of its own size could use it too. Early
-    postings are those of the rarest words, so their lists are short, and only they are scanned. The few
-    postings that find one of them then bring in their early partners.
+    postings are those of the rarest words, so their lists are short, and only they are scanned. Two early
+    postings find each other. The few late ones that find a partner then bring it in, from their lists alone.
     """
     is_early = (100 + percent) * F.expr(f"rest + size div {_EXTRA_EVERY}") >= 2 * percent * F.col("size")
     is_pair = (F.col("a.token") == F.col("b.token")) & _may_match(percent)
     early = postings.filter(is_early)
     finders = keep(postings.alias("a").join(early.alias("b").hint("merge"), is_pair, "left_semi"))
-    found = early.alias("a").join(finders.alias("b").hint("shuffle_hash"), is_pair, "left_semi")
-    return found.union(finders.filter(~is_early))
+    late = finders.filter(~is_early)
+    # There is one token to a slot, so this is never longer than the table of tokens.
+    sought = early.join(F.broadcast(late.select("token").distinct()), "token", "left_semi")
+    return finders.unionByName(sought.alias("a").join(late.alias("b").hint("shuffle_hash"), is_pair, "left_semi"))
 
 
 def _hits(lines: DataFrame, percent: int, keep: Keep) -> DataFrame:
@@ -190,7 +192,8 @@ def _hits(lines: DataFrame, percent: int, keep: Keep) -> DataFrame:
     postings = entries.withColumn("rest", F.col("size") - F.col("position")).drop("position")
     tested = _paired(postings.filter(_rarity().between(1, _HOT_CLASS - 1)), percent, keep)
     hits = tested.union(postings.filter(_rarity() >= _HOT_CLASS))
-    return hits.hint("shuffle_hash").join(lines.filter(F.col("prefix").isNotNull()).select("id", "place"), "id")
+    places = lines.filter(F.col("prefix").isNotNull()).select("id", "place")
+    return hits.hint("shuffle_hash").join(places, "id").distinct()
 
 
 def _word_sets(docs: DataFrame, hits: DataFrame) -> DataFrame:
