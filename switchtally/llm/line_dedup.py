@@ -251,12 +251,12 @@ def _all_earlier(unsettled: DataFrame, hits: DataFrame, percent: int) -> DataFra
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``id`` and ``place`` of the candidates that are similar enough to their ``other``."""
-    others = sets.select(F.col("id").alias("other"), F.col("words").alias("other_words"))
-    overlap = F.size(F.array_intersect("words", "other_words")).cast("long")
-    is_similar = (100 + percent) * overlap >= percent * (F.size("words").cast("long") + F.size("other_words"))
-    offered = candidates.join(others, "other").withColumnRenamed("id", "own")
-    return sets.join(offered, (F.col("id") == F.col("own")) & is_similar, "left_semi").drop("words")
+    """The ``id`` of the candidates that are similar enough to their ``other``."""
+    own, others = (sets.selectExpr(f"id AS {side}", f"words AS {side}_words") for side in ("own", "other"))
+    overlap = F.size(F.array_intersect("own_words", "other_words")).cast("long")
+    is_similar = (100 + percent) * overlap >= percent * (F.size("own_words").cast("long") + F.size("other_words"))
+    offered = candidates.join(others, "other")
+    return own.join(offered, (F.col("own") == F.col("id")) & is_similar, "left_semi").selectExpr("own AS id")
 
 
 def _later_matches(hits: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
@@ -264,7 +264,7 @@ def _later_matches(hits: DataFrame, sets: DataFrame, percent: int, keep: Keep) -
     for search in (_drawn_earlier, _all_earlier):
         candidates = search(hits.join(settled, "id", "left_anti"), hits, percent)
         settled = settled.union(keep(_verified(candidates, sets, percent)))
-    return settled.select("place")
+    return sets.join(settled, "id", "left_semi").select("place")
 
 
 def _removals(docs: DataFrame, percent: int, rarity_bits: int) -> DataFrame:
