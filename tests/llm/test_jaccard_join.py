@@ -1,11 +1,14 @@
 import random
+from contextlib import contextmanager
 from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from switchtally.llm import jaccard_join as joining
+from switchtally.llm import scratch
 from switchtally.llm.jaccard_join import JoinSettings, drop_near_duplicates, jaccard_join
 from switchtally.llm.metric_regions import BOTH, Space, join_region
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, lower_words, some_words
@@ -55,6 +58,27 @@ def test_components_and_links_match_all_pairs(spark, task_weight):
     assert divided.called == (task_weight == 50_000)
 
 
+def test_at_most_about_half_of_the_shingles_are_stored_at_once_even_if_every_text_has_a_link(spark):
+    dice = random.Random(6)
+    originals = [some_words(dice, 200) for _ in range(20)]
+    texts = [" ".join(words[start:]) for words in originals for start in (0, 10)]
+    sets, held, peaks, materialized = [shingles(text) for text in texts], [], [], scratch.materialized
+
+    @contextmanager
+    def watched(rows):
+        with materialized(rows) as table:
+            lists = [name for name, kind in table.dtypes if kind == "array<bigint>"]
+            held.append(count := sum(table.agg(F.sum(F.size(name))).first()[0] for name in lists))
+            peaks.append(sum(held))
+            yield table
+            held.remove(count)
+
+    with mock.patch.object(scratch, "materialized", watched):
+        rows = by_id(jaccard_join(documents(spark, texts), JoinSettings(task_weight=3_000)))
+    assert [row[1:] for row in rows] == brute_force(sets)
+    assert 0 < max(peaks) < 0.6 * sum(map(len, sets))
+
+
 @pytest.mark.parametrize("percent", [50, 80, 95])
 def test_windows_lose_and_repeat_no_link_while_pivots_spare_most_pairs(percent):
     dice = random.Random(percent)
