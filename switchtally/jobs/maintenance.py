@@ -64,7 +64,11 @@ def _uncompacted(
 
 
 def rewrite(
-    warehouse: Warehouse, label: str, replaced: Mapping[Table, list[Partition]], outputs: Mapping[Table, DataFrame]
+    warehouse: Warehouse,
+    label: str,
+    replaced: Mapping[Table, list[Partition]],
+    outputs: Mapping[Table, DataFrame],
+    arranged: bool = False,
 ) -> None:
     """Put ``outputs`` in the place of some partitions, handing on their bound on arrivals."""
 
@@ -72,7 +76,7 @@ def rewrite(
         loads = {partition.load_name for partitions in replaced.values() for partition in partitions}
         bounds = [warehouse.ledger.record(name).get(LAST_SEQ) for name in loads]
         load.notes[LAST_SEQ] = None if None in bounds else max(bounds)
-        load.write(outputs)
+        load.write(outputs, arranged)
         if PARTIALS in outputs:
             note_bounds(load)
         for table, partitions in replaced.items():
@@ -82,9 +86,12 @@ def rewrite(
         Load.anew(warehouse, label, work, guard=False)
 
 
-def _compact(warehouse: Warehouse, table: Table, partitions: list[Partition], fold: Fold) -> None:
+def _compact(
+    warehouse: Warehouse, table: Table, partitions: list[Partition], fold: Fold, arranged: bool = False
+) -> None:
     if partitions:
-        rewrite(warehouse, _COMPACTED, {table: partitions}, {table: fold(warehouse.read(table, partitions))})
+        folded = fold(warehouse.read(table, partitions))
+        rewrite(warehouse, _COMPACTED, {table: partitions}, {table: folded}, arranged)
 
 
 def fold_table(
@@ -95,22 +102,32 @@ def fold_table(
         _compact(warehouse, table, _uncompacted(warehouse, table, since, before), fold)
 
 
+def _merge_by_key(
+    warehouse: Warehouse, table: Table, merge: Callable[..., DataFrame], since: int | None, before: int | None
+) -> None:
+    """Like ``fold_table`` in one shuffle, for a ``merge`` by the table's sort key within the columns given to it."""
+    layout = warehouse.layout(table)
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return merge(layout.arrange(rows), *layout.partition_by)
+
+    with warehouse.turn(UPKEEP):
+        _compact(warehouse, table, _uncompacted(warehouse, table, since, before), fold, arranged=True)
+
+
 def compact_reports(
     warehouse: Warehouse, since: int | None = None, before: int | None = None
 ) -> None:
     """Store each typed report once, for the start days (yyyyMMdd) in a range or for all."""
-    fold_table(warehouse, REPORTS, latest_copies, since, before)
+    _merge_by_key(warehouse, REPORTS, latest_copies, since, before)
 
 
 def compact_totals(
     warehouse: Warehouse, since: int | None = None, before: int | None = None
 ) -> None:
     """Fold each session's partial totals within an ingest day; the session view stays the same."""
-
-    def fold(partials: DataFrame) -> DataFrame:
-        return merge_partials(partials, "ingest_day", batch_hour="max(batch_hour)", last_heard="max(last_heard)")
-
-    fold_table(warehouse, PARTIALS, fold, since, before)
+    merge = partial(merge_partials, batch_hour="max(batch_hour)", last_heard="max(last_heard)")
+    _merge_by_key(warehouse, PARTIALS, merge, since, before)
 
 
 def compact_files(warehouse: Warehouse, table: Table, min_loads: int = 100) -> None:
