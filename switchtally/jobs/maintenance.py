@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from switchtally.functions.file_names import file_day
 from switchtally.functions.times import Moment, day_key, instant, plus_seconds
 from switchtally.jobs.arrivals import LAST_SEQ
+from switchtally.jobs.layers import DISTINCT_REPORTS
 from switchtally.jobs.session_bounds import note_bounds
 from switchtally.operators.reports import latest_copies
 from switchtally.operators.sessions import merge_partials
@@ -46,10 +47,17 @@ def _is_compacted(partition: Partition) -> bool:
     return partition.load_id.startswith(f"{_COMPACTED}-")
 
 
+def _is_folded(warehouse: Warehouse, table: Table, partition: Partition) -> bool:
+    """Whether compacting a partition on its own would give the rows that it already has."""
+    return _is_compacted(partition) or (
+        table == REPORTS and warehouse.ledger.record(partition.load_name).get(DISTINCT_REPORTS, False)
+    )
+
+
 def _uncompacted(
     warehouse: Warehouse, table: Table, since: int | None = None, before: int | None = None
 ) -> list[Partition]:
-    """The partitions in a range of days, unless nothing was added since they were compacted."""
+    """The partitions in a range of days, unless nothing was added since they were written folded."""
 
     def day(partition: Partition) -> int:
         return int(partition.values[table.partition_by[0]])
@@ -57,7 +65,7 @@ def _uncompacted(
     return [
         partition
         for group in _by_day_and_switch(warehouse.partitions(table))
-        if len(group) > 1 or not _is_compacted(group[0])
+        if len(group) > 1 or not _is_folded(warehouse, table, group[0])
         for partition in group
         if (since is None or day(partition) >= since) and (before is None or day(partition) < before)
     ]

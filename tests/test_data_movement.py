@@ -50,3 +50,14 @@ def test_a_first_load_and_compaction_shuffle_once_into_dense_files(spark, tmp_pa
         assert values(warehouse.read(table), "id_subscriber", "up_tx") == [(1, 7), (2, 10)]
     files = [local_path(warehouse.location(table)) / name for table in FACTS for name in data_files(warehouse, table)]
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_compaction_rewrites_merged_reports_only_where_several_loads_meet(spark, warehouse, reopen):
+    quiet_day = {"start_session": "2024-01-02 12:00:00"}
+    ingest.load_reports(warehouse, staged(spark, [report(1), report(2, **quiet_day), report(3, **quiet_day)]), "first")
+    ingest.load_reports(warehouse, staged(spark, [report(4, up_tx=7)]), "corrected")
+    later = reopen()
+    maintenance.compact_reports(later)
+    writers = sorted((part.values["start_day"], part.load_name.partition("-")[0]) for part in later.partitions(REPORTS))
+    assert writers == [("20240101", "compacted"), ("20240102", "first")]
+    assert values(later.read(REPORTS), "seq", "up_tx") == [(1, 7), (2, 10)]
