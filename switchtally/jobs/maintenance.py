@@ -182,7 +182,8 @@ def apply_retention(
             outputs[remains_of(table)] = expired.withColumn("file_day", file_day("source_file"))
         elif mixed:
             outputs[table] = outputs[table].withColumn("origin", F.coalesce("origin", LOAD_ID))
-        rewrite(warehouse, _RETAINED, {table: replaced}, outputs)
+        # The rows come from files that lie by day already, so they move without a shuffle.
+        rewrite(warehouse, _RETAINED, {table: replaced}, outputs, arranged=True)
 
     with warehouse.turn(UPKEEP):
         side_by_side(warehouse.spark, *(partial(expire, table) for table in tables))

@@ -52,10 +52,15 @@ def verify_totals(warehouse: Warehouse) -> DataFrame:
 def late_copies(warehouse: Warehouse, load_name: str) -> DataFrame:
     """Each session with its ``expired_reports``, and the ``late_copies`` of these that a load has staged."""
     key = list(SESSION_KEY)
-    expired = warehouse.read(EXPIRED_REPORTS).select(*REPORT_KEY).distinct()
+    expired = warehouse.read(EXPIRED_REPORTS).select(*REPORT_KEY, F.lit(True).alias("is_expired"))
     brought = typed_reports(warehouse.read(STAGING).filter(F.col(LOAD_ID) == load_name))
+    # One shuffle by session serves both groupings and the join.
     counts = (
-        expired.join(brought.groupBy(*REPORT_KEY).count(), list(REPORT_KEY), "left")
+        expired.union(brought.select(*REPORT_KEY, F.lit(False)).dropna())
+        .repartition(*key)
+        .groupBy(*REPORT_KEY)
+        .agg(F.bool_or("is_expired").alias("has_expired"), F.count_if(~F.col("is_expired")).alias("count"))
+        .filter("has_expired")
         .groupBy(key)
         .agg(F.count("*").alias("expired_reports"), F.sum("count").alias("late_copies"))
     )

@@ -10,10 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from switchtally.jobs import ingest, maintenance
+from switchtally.jobs.summaries import late_copies
 from switchtally.warehouse import Warehouse, loads
-from switchtally.warehouse.tables import FACTS, PARTIALS, REPORTS
+from switchtally.warehouse.tables import EXPIRED_REPORTS, FACTS, PARTIALS, REPORTS, STAGING
 from tests.compare import final_plan
-from tests.rows import report, staged, values
+from tests.rows import frame, message, moscow, report, staged, values
 from tests.stops import data_files, local_path
 
 
@@ -61,3 +62,18 @@ def test_compaction_rewrites_merged_reports_only_where_several_loads_meet(spark,
     writers = sorted((part.values["start_day"], part.load_name.partition("-")[0]) for part in later.partitions(REPORTS))
     assert writers == [("20240101", "compacted"), ("20240102", "first")]
     assert values(later.read(REPORTS), "seq", "up_tx") == [(1, 7), (2, 10)]
+
+
+def test_expiry_shuffles_no_report_and_late_copies_are_counted_in_one_shuffle(spark, warehouse):
+    recent = {"source_file": "recent", "created_at": moscow("2024-01-01 14:00:00")}
+    ingest.load_history(warehouse, staged(spark, [report(1), report(2, **recent)]))
+    with counting_shuffles() as counts:
+        maintenance.apply_retention(warehouse, "2024-01-04 13:00:00")
+    assert counts == {STAGING.folder: 0, REPORTS.folder: 0, EXPIRED_REPORTS.folder: 0}
+    assert values(warehouse.read(EXPIRED_REPORTS), "seq") == [(1,)] and values(warehouse.read(REPORTS), "seq") == [(2,)]
+
+    resent = [report(3), report(4), report(5, **recent), report(6, id_session=2)]
+    ingest.upsert_messages(warehouse, frame(spark, "report_messages", [*map(message, resent)]), "resent")
+    counted = late_copies(warehouse, "resent")
+    assert values(counted, "id_session", "up_tx", "expired_reports", "late_copies") == [(1, 20, 1, 2), (2, 10, 0, 0)]
+    assert shuffles(counted) == shuffles(counted, by=r"id_psx#\w+, id_session") == 2
