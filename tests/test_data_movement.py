@@ -10,8 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from switchtally.jobs import ingest, maintenance
+from switchtally.jobs.mart import stored_sessions
 from switchtally.jobs.summaries import late_copies
-from switchtally.warehouse import Warehouse, loads
+from switchtally.operators.reports import typed_reports
+from switchtally.warehouse import Load, Warehouse, loads
+from switchtally.warehouse.lookups import BROADCAST_SETTING, possible_copies
 from switchtally.warehouse.tables import EXPIRED_REPORTS, FACTS, PARTIALS, REPORTS, STAGING
 from tests.compare import final_plan
 from tests.rows import frame, message, moscow, report, staged, values
@@ -77,3 +80,20 @@ def test_expiry_shuffles_no_report_and_late_copies_are_counted_in_one_shuffle(sp
     counted = late_copies(warehouse, "resent")
     assert values(counted, "id_session", "up_tx", "expired_reports", "late_copies") == [(1, 20, 1, 2), (2, 10, 0, 0)]
     assert shuffles(counted) == shuffles(counted, by=r"id_psx#\w+, id_session") == 2
+
+
+def test_a_large_merge_shuffles_its_reports_neither_to_find_copies_nor_to_store_them(spark, warehouse, setting):
+    ingest.load_reports(warehouse, staged(spark, [report(1), report(2, id_session=2)]), "history")
+    setting(BROADCAST_SETTING, 1)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    batch = staged(spark, [report(3, up_tx=7), report(4, source_file="new")])
+    stored = possible_copies(Load(warehouse, "trial"), REPORTS, typed_reports(batch))
+    assert "SortMergeJoin" not in final_plan(stored) and values(stored, "seq") == [(1,)]
+    with counting_shuffles() as counts:
+        ingest.load_reports(warehouse, batch, "batch")
+    assert counts[REPORTS.folder] == 0
+    assert values(warehouse.read(REPORTS), "seq", "up_tx") == [(1, 7), (1, 10), (2, 10), (4, 10)]
+
+    maintenance.apply_retention(warehouse, "2024-02-01")
+    ingest.load_reports(warehouse, batch, "after-expiry")
+    assert values(stored_sessions(warehouse), "id_session", "up_tx") == [(1, 17), (2, 10)]
