@@ -1,4 +1,5 @@
 import random
+import re
 from contextlib import contextmanager
 from unittest import mock
 
@@ -79,6 +80,40 @@ def test_at_most_about_half_of_the_shingles_are_stored_at_once_even_if_every_tex
     assert 0 < max(peaks) < 0.6 * sum(map(len, sets))
 
 
+def test_shingle_lists_are_stored_by_quarters_and_not_shuffled_when_nothing_is_broadcast(spark, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    dice = random.Random(7)
+    originals = [some_words(dice, 200) for _ in range(20)]
+    texts = [" ".join(words) for words in (*originals, originals[0], originals[1][10:])]
+    sets, sizes, shuffled, materialized = [shingles(text) for text in texts], [], set(), scratch.materialized
+
+    @contextmanager
+    def watched(rows):
+        rows.explain("formatted")
+        for columns in re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out):
+            shuffled.update(re.findall(r"(\w+)#", columns))
+        with materialized(rows) as table:
+            lists = [name for name, kind in table.dtypes if kind == "array<bigint>"]
+            sizes.append({name: table.agg(F.sum(F.size(name))).first()[0] for name in lists})
+            yield table
+
+    with mock.patch.object(scratch, "materialized", watched):
+        rows = by_id(jaccard_join(documents(spark, texts)))
+    assert [row[1:] for row in rows] == brute_force(sets)
+    assert "shingle" in shuffled
+    assert not shuffled & set().union(*sizes)
+    assert 0 < max(sum(table.values()) for table in sizes) < 0.3 * sum(map(len, sets))
+
+
+def test_a_shingle_is_private_if_only_copies_of_one_set_hold_it(spark):
+    holders = spark.createDataFrame(
+        [(1, 1, [10, 11, 12]), (4, 1, [10, 11, 12]), (2, 1, [12, 13]), (3, 2, [14, 15, 16]), (5, 1, [])],
+        "node long, copies long, shingles array<long>",
+    )
+    sets = spark.createDataFrame([(1, 2, 2), (2, 1, 2), (3, 2, 2), (5, 1, 2)], "node long, copies long, spare long")
+    assert {row.node: row.spare for row in joining._not_alone(sets, holders).collect()} == {1: 0, 2: 1, 5: 2}
+
+
 @pytest.mark.parametrize("percent", [50, 80, 95])
 def test_windows_lose_and_repeat_no_link_while_pivots_spare_most_pairs(percent):
     dice = random.Random(percent)
